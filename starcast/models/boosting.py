@@ -1,7 +1,7 @@
-"""The trainable rating model: MLlib gradient-boosted trees over named input columns."""
+"""The trainable rating model: MLlib gradient-boosted trees over a choice of the rating inputs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import SEED
+from starcast.functions.vectors import fill_missing
 from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS
-from starcast.runtime import shared_folder, small_frame, task_count
+from starcast.operators.pairs import assemble_inputs
+from starcast.runtime import shared_folder, task_count, union_all
 from starcast.sources.store import Output
 
 # MLlib trees reject NaN. A missing input becomes a value below all real ones, and so not 0.
@@ -23,27 +25,25 @@ _TASK_ROWS = (5000, 2_000_000)
 class BoostingSettings:
     """Size and pace of the ensemble."""
 
-    tree_count: int = 24
-    max_depth: int = 4
+    tree_count: int = 20
+    max_depth: int = 3
     step_size: float = 0.15
     min_leaf_rows: int = 40
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = SEED
 
 
 def _features(inputs: Sequence[str]) -> Column:
-    entries = (f"nanvl(coalesce(double(`{name}`), {MISSING}D), {MISSING}D)" for name in inputs)
-    vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
+    vector = array_to_vector(fill_missing(assemble_inputs(inputs), len(inputs), MISSING))
     return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The first `tree_count` trees of a fitted ensemble, and the order of its inputs."""
+    """A fitted ensemble and the order of its inputs."""
 
     ensemble: GBTRegressionModel
     inputs: tuple[str, ...]
-    tree_count: int
 
     @classmethod
     def fit(
@@ -52,7 +52,7 @@ class BoostedTrees:
         inputs: Sequence[str] = RATING_INPUTS,
         settings: BoostingSettings = BoostingSettings(),
     ) -> "BoostedTrees":
-        """Fit `true_star` under squared error. The examples are read several times.
+        """Fit `true_star` under squared error, on pairs with input vectors that are read twice.
 
         Without examples the model predicts the middle of the scale.
         """
@@ -61,9 +61,8 @@ class BoostedTrees:
         shared_folder(spark)
         rows = examples.count()
         if not rows:
-            neutral = [*(None for _ in inputs), (MIN_STARS + MAX_STARS) / 2]
-            schema = ", ".join(f"`{name}` double" for name in (*inputs, "true_star"))
-            examples = small_frame(spark, [neutral], schema)
+            neutral = spark.range(1).select(F.lit((MIN_STARS + MAX_STARS) / 2).alias("true_star"))
+            examples = union_all([examples, neutral])
         trainer = GBTRegressor(
             labelCol="true_star",
             predictionCol="raw_score",
@@ -74,35 +73,27 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        balanced = examples.repartition(task_count(spark, rows, *_TASK_ROWS))
-        ensemble = trainer.fit(balanced.select("true_star", _features(inputs)))
-        return cls(ensemble, tuple(inputs), settings.tree_count)
+        assembled = examples.select("true_star", _features(inputs))
+        ensemble = trainer.fit(assembled.repartition(task_count(spark, rows, *_TASK_ROWS)))
+        return cls(ensemble, tuple(inputs))
 
     def first(self, tree_count: int) -> "BoostedTrees":
         """The model that training would have given had it stopped at this many trees."""
-        return replace(self, tree_count=min(tree_count, self.tree_count))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `raw_score` to rows that have the input columns."""
-        if self.tree_count < self.ensemble.getNumTrees:
-            staged = self.transform_staged(rows, [self.tree_count])
-            return staged.withColumn("raw_score", F.expr("raw_scores[0]")).drop("raw_scores")
-        return self.ensemble.transform(rows.select("*", _features(self.inputs))).drop("features")
-
-    def transform_staged(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
-        """Add `raw_scores`: the score at each ensemble size, with every tree evaluated once."""
-        scored, terms = rows.select("*", _features(self.inputs)), []
-        for tree, weight in zip(self.ensemble.trees[: max(tree_counts)], self.ensemble.treeWeights):
-            name = f"_tree_{len(terms)}"
-            scored = tree.setPredictionCol(name).transform(scored)
-            terms.append(f"{weight!r}D * {name}")
-        sums = ", ".join(" + ".join(terms[:count]) for count in tree_counts)
-        return scored.select(*rows.columns, F.expr(f"array({sums}) AS raw_scores"))
+        # MLlib offers the constructor for this only on its JVM side.
+        jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
+        regression, to_array = jvm.org.apache.spark.ml.regression, self.ensemble._new_java_array
+        trees = to_array(list(whole.trees())[:tree_count], regression.DecisionTreeRegressionModel)
+        weights = to_array(self.ensemble.treeWeights[:tree_count], jvm.double)
+        shorter = regression.GBTRegressionModel(whole.uid(), trees, weights)
+        return BoostedTrees(GBTRegressionModel(shorter).setPredictionCol("raw_score"), self.inputs)
+
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        """Add `raw_score` to pairs with input vectors."""
+        return self.ensemble.transform(pairs.select("*", _features(self.inputs))).drop("features")
 
     def save(self, spark: SparkSession, path: str, **notes) -> None:
         """Store the model with its input order, as the next version at the path."""
-        notes.update(inputs=self.inputs, tree_count=self.tree_count)
-        with Output(spark, path).publish(**notes) as version:
+        with Output(spark, path).publish(inputs=self.inputs, **notes) as version:
             self.ensemble.save(f"{version.folder}/ensemble")
 
     @classmethod
@@ -110,4 +101,4 @@ class BoostedTrees:
         """Read the newest model saved at the path."""
         version = Output(spark, path).current()
         ensemble = GBTRegressionModel.load(f"{version.folder}/ensemble")
-        return cls(ensemble, tuple(version.notes["inputs"]), version.notes["tree_count"])
+        return cls(ensemble, tuple(version.notes["inputs"]))

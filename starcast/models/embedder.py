@@ -108,8 +108,9 @@ def pool_tags(
 
 
 class PrincipalAxis(NamedTuple):
-    """Mean of some vectors, the unit direction of their greatest variance, and its share of it."""
+    """Number and mean of some vectors, their direction of greatest variance, and its share."""
 
+    rows: int
     mean: np.ndarray
     direction: np.ndarray
     variance_share: float | None
@@ -122,14 +123,14 @@ def principal_axis(
 
     Its largest entry is made positive. If all vectors are equal the direction is zero.
     """
-    _, mean, covariance = moments(pooled, {"category_vector": size}, partitions=partitions)
+    rows, mean, covariance = moments(pooled, {"category_vector": size}, partitions=partitions)
     variance = np.trace(covariance)
     if variance <= _NO_VARIANCE * (mean @ mean):
-        return PrincipalAxis(mean, np.zeros(size), None)
+        return PrincipalAxis(int(rows), mean, np.zeros(size), None)
     values, directions = np.linalg.eigh(covariance)
     direction = directions[:, -1]
     sign = np.sign(direction[np.abs(direction).round(12).argmax()])
-    return PrincipalAxis(mean, sign * direction, float(values[-1] / variance))
+    return PrincipalAxis(int(rows), mean, sign * direction, float(values[-1] / variance))
 
 
 @dataclass(frozen=True, eq=False)

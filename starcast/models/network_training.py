@@ -22,7 +22,7 @@ from starcast.functions.vectors import pack
 from starcast.layout import PROFILE_INPUTS, PROFILE_VECTORS, TARGETS
 from starcast.models.network import Layer, Network
 from starcast.models.scaler import VARIANCE_FLOOR
-from starcast.operators.batches import Moments, moments, reduce_partitions, to_matrix, zero_filled
+from starcast.operators.batches import Moments, moments, reduce_partitions, to_matrix
 from starcast.runtime import task_count
 
 # Training stops after this many rounds without a lower holdout error, or at the maximum.
@@ -41,7 +41,10 @@ _MAX_BATCH_ROWS = 1024
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Shape of a new network and how it is trained."""
+    """Shape of a new network and how it is trained.
+
+    A round counts as better only if it lowers the best holdout error by over `min_gain` of it.
+    """
 
     hidden: tuple[int, ...] = (64, 32)
     learning_rate: float = 0.01
@@ -49,6 +52,7 @@ class NetworkSettings:
     batch_rows: int = 256
     max_rounds: int = MAX_ROUNDS
     patience: int = PATIENCE
+    min_gain: float = 0.002
     seed: int = SEED
 
 
@@ -68,10 +72,12 @@ class TrainingRun(NamedTuple):
     curve: list[Progress]
 
 
-def next_progress(curve: Sequence[Progress], fit_mse: float, holdout_mse: float) -> Progress:
+def next_progress(
+    curve: Sequence[Progress], fit_mse: float, holdout_mse: float, min_gain: float = 0.0
+) -> Progress:
     """The entry that follows a loss curve. An equal holdout error is no improvement."""
     number = len(curve) + 1
-    if curve and not holdout_mse < curve[curve[-1].best_round - 1].holdout_mse:
+    if curve and not holdout_mse < (1 - min_gain) * curve[curve[-1].best_round - 1].holdout_mse:
         return Progress(number, fit_mse, holdout_mse, curve[-1].best_round)
     return Progress(number, fit_mse, holdout_mse, number)
 
@@ -109,7 +115,7 @@ def train_network(
         while not curve or not should_stop(curve[-1], settings):
             layers, seed = trained, [settings.seed, len(curve) + 1]
             errors, trained = _run_round(shards, shard_count, layers, pace, seed)
-            curve.append(next_progress(curve, *(errors * unit**2).tolist()))
+            curve.append(next_progress(curve, *(errors * unit**2).tolist(), settings.min_gain))
     finally:
         shards.unpersist()
     return TrainingRun(Network((*scaling, *_scale_outputs(layers, unit))), curve)

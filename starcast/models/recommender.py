@@ -9,7 +9,7 @@ from starcast.layout import RATING_INPUTS
 from starcast.models.boosting import BoostedTrees
 from starcast.models.embedder import CategoryEmbedder, embeddable
 from starcast.models.network import Network, load_network, save_network
-from starcast.operators.pairs import Profiles, expand_inputs
+from starcast.operators.pairs import Profiles
 from starcast.operators.scoring import Model, Scorer, with_interactions
 from starcast.runtime import materialize, together
 from starcast.sources.store import Output
@@ -25,9 +25,9 @@ def interaction_examples(targets: DataFrame, profiles: Profiles, seed: int = SEE
 def rating_examples(
     ratings: DataFrame, profiles: Profiles, interaction_model: Model, seed: int = SEED
 ) -> DataFrame:
-    """Labelled pairs with their `fold` and the 85 rating inputs as columns."""
+    """Labelled pairs with their `fold` and all three input vectors."""
     attached = profiles.attach(ratings.withColumn("fold", fold(seed)))
-    return expand_inputs(with_interactions(attached, interaction_model))
+    return with_interactions(attached, interaction_model)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ def key_audit(sources: Mapping[str, DataFrame], profiles: Mapping[str, DataFrame
     `profiles` maps an id column to the table that defines those ids. Rows are counted per id
     first, so only distinct ids are joined.
     """
-    audited = [(table, key) for table in sources for key in profiles if key in sources[table].columns]
+    audited = [(name, key) for name in sources for key in profiles if key in sources[name].columns]
     mentions = (
         sources[table].selectExpr(f"'{table}' table_name", f"'{key}' column_name", f"{key} id")
         for table, key in audited

@@ -13,7 +13,8 @@ SIDES = ("user", "business")
 
 def _microseconds(timestamp: str) -> Column:
     """A zone-less timestamp as an integer, whatever the session's time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{timestamp}`)")
+    seconds = f"CAST(`{timestamp}` - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
+    return F.expr(f"bigint({seconds} * 1000000)")
 
 
 def _count_and_average(side: str, count: str, stars: str) -> list[str]:

@@ -132,27 +132,38 @@ def side_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], slice_rows: int
+) -> Dimension | None:
+    """The keys with over `slice_rows` rows and how many slices each side needs, if there are any.
+
+    The count over all rows shuffles only hashes. Just the suspects are counted by their keys.
+    """
+    hashed = [side.select(*keys, F.xxhash64(*keys).alias("_hash")) for side in (left, right)]
+    counts = hashed[0].union(hashed[1]).groupBy("_hash").count()
+    suspects = Dimension.computed(counts.where(F.col("count") > slice_rows), "_hash")
+    if suspects.is_empty:
+        return None
+    slices = side_counts(*(restrict(side, suspects) for side in hashed), keys).select(
+        *keys,
+        F.ceil(F.col("left_rows") / slice_rows).alias("_left_slices"),
+        F.ceil(F.col("right_rows") / slice_rows).alias("_right_slices"),
+    )
+    return Dimension.computed(slices, *keys)
+
+
 def full_outer_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 1000
 ) -> DataFrame:
     """Many-to-many full outer join, in which no task multiplies out a crowded key alone.
 
     Adaptive execution cannot split a full outer join, and cannot foresee how rows multiply. So a
-    key with over `slice_rows` rows on a side has both sides cut into slices of about that size,
-    and each combination of two slices is joined on its own.
+    key with over `slice_rows` rows has both sides cut into slices of about that size, and each
+    combination of two slices is joined on its own.
     """
     keys = list(keys)
-    slice_counts = (
-        side_counts(left, right, keys)
-        .where(F.greatest("left_rows", "right_rows") > slice_rows)
-        .select(
-            *keys,
-            F.ceil(F.col("left_rows") / slice_rows).alias("_left_slices"),
-            F.ceil(F.col("right_rows") / slice_rows).alias("_right_slices"),
-        )
-    )
-    crowded = Dimension.computed(slice_counts, *keys)
-    if crowded.is_empty:
+    crowded = _crowded_keys(left, right, keys, slice_rows)
+    if crowded is None:
         return left.join(right, keys, "full")
 
     cell = [*keys, "_left_slices", "_right_slices", "_left_slice", "_right_slice"]

@@ -3,10 +3,13 @@
 Businesses with equal embeddings search once, as one. A large scope is divided into cells around
 k-means centres. A search looks in its own cell first, and then only in cells whose border is
 nearer than the worst neighbour found there, since nothing beyond that can improve on it.
+
+An approximate search looks only part of that way. How far is enough for the wanted recall is
+measured on a few queries whose true neighbours are worked out first.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,19 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.layout import EMBEDDING_SIZE
-from starcast.operators.batches import BLOCK_ROWS, apply_to_vectors, to_matrix
+from starcast.operators.batches import BLOCK_ROWS, apply_to_vectors, reduce_partitions, to_matrix
 from starcast.operators.clusters import cell_centres, with_direction
 from starcast.operators.joins import Dimension, attach
 from starcast.operators.ordered import first_per_group
 from starcast.operators.tiles import Tiling
-from starcast.runtime import materialize
-
-# How far past its own cell a search looks, as a share of the distance to its worst neighbour.
-# Neighbours scatter in many directions, so few of them lie straight across a distant border.
-EXACT = 1.0
-APPROXIMATE = 0.3
+from starcast.runtime import materialize, together
 
 MAX_CELLS = 32_768
+TRIAL_QUERIES = 512
 
 # Similarities that agree to six decimals tie, and the smaller id goes first.
 _PRECISION = 1e6
@@ -41,15 +40,15 @@ def nearest_neighbours(
     embedded: DataFrame,
     count: int,
     scope: Sequence[str] = (),
-    reach: float = EXACT,
+    recall: float = 1.0,
     cell_rows: int = 2048,
     size: int = EMBEDDING_SIZE,
 ) -> DataFrame:
     """For each business, the `count` most similar others that share its `scope` columns.
 
     Returns `business_id`, `rank`, `neighbour_id` and the true `similarity`. Businesses with a
-    zero embedding or a null in their scope take no part. With a `reach` below `EXACT` some
-    neighbours give way to slightly less similar ones, but no list is shorter.
+    zero embedding or a null in their scope take no part. With a `recall` below 1, about that share
+    of the true neighbours is found and slightly less similar ones fill the lists up.
     """
     identity = (F.xxhash64(F.lit(half), *scope, "direction") for half in range(2))
     directions = with_direction(embedded.select("business_id", *scope, "category_vector"))
@@ -64,7 +63,8 @@ def nearest_neighbours(
         candidates = candidates.withColumn("cell", F.lit(-1))
         found = search(candidates.where("rank = 1"), candidates)
     else:
-        centres = cell_centres(candidates, min(largest // cell_rows, math.isqrt(largest), MAX_CELLS))
+        cell_count = min(largest // cell_rows, math.isqrt(largest), MAX_CELLS)
+        centres = cell_centres(candidates, cell_count)
         cell = _nearest_cell(centres)
         if scope:
             large = Dimension.computed(sizes.where(F.col("count") > 2 * cell_rows), *scope)
@@ -72,7 +72,11 @@ def nearest_neighbours(
             cell = F.when(F.col("count").isNull(), -1).otherwise(cell)
         candidates = materialize(candidates.withColumn("cell", cell))
         queries = candidates.where("rank = 1")
-        at_home = materialize(search(queries, candidates))
+        at_home, reach = together(
+            embedded.sparkSession,
+            lambda: materialize(search(queries, candidates)),
+            lambda: _reach_for(recall, queries, candidates, centres, count + 1),
+        )
         abroad = search(_further_cells(queries, at_home, centres, count + 1, reach), candidates)
         found = first_per_group(at_home.union(abroad), ["twins"], _closest_first(), count + 1)
     return _hand_out(members, found, count)
@@ -118,25 +122,66 @@ def _nearest_cell(centres: np.ndarray) -> Column:
     return apply_to_vectors(nearest, {"direction": centres.shape[1]}, "int")
 
 
+def _reach_to_cells(
+    directions: np.ndarray, homes: np.ndarray, worst: np.ndarray, centres: np.ndarray
+) -> np.ndarray:
+    """Per query and cell, the distance to its border as a share of that to the worst neighbour.
+
+    A cell beyond 1 holds nothing better. The border is the plane midway between two centres.
+    """
+    closeness = directions @ centres.T
+    lead = closeness[np.arange(len(homes)), homes, None] - closeness
+    apart = np.sqrt((2 - 2 * centres[homes] @ centres.T).clip(1 / _PRECISION**2))
+    # A slightly less similar candidate may still tie after rounding.
+    cosine = worst[:, None] - 2 / _PRECISION
+    return np.where(cosine > 0, lead.clip(0) / apart / np.sqrt(1 - cosine.clip(0) ** 2), 0.0)
+
+
+def _reach_for(
+    recall: float, queries: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int
+) -> float:
+    """The least reach at which trial queries find that share of their true neighbours."""
+    if recall >= 1:
+        return 1.0
+    # Sets of twins are named by a hash, so the first few are a random choice.
+    trial = queries.orderBy("twins").select("direction", "cell").take(TRIAL_QUERIES)
+    directions, homes = (np.array(column) for column in zip(*trial))
+
+    def keep_best(cosines: np.ndarray, cells: np.ndarray, at_home: np.ndarray) -> tuple:
+        kept = min(count, cosines.shape[1])
+        best = np.argpartition(cosines, -kept)[:, -kept:]
+        closest = (np.take_along_axis(part, best, axis=1) for part in (cosines, cells))
+        return *closest, np.partition(at_home, -kept)[:, -kept:]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in filter(len, batches):
+            cosines = directions @ to_matrix(batch["direction"], centres.shape[1]).T
+            cells = np.broadcast_to(batch["cell"].to_numpy(), cosines.shape)
+            yield keep_best(cosines, cells, np.where(cells == homes[:, None], cosines, -1.0))
+
+    cosines, cells, at_home = reduce_partitions(
+        candidates.select("direction", "cell"),
+        summarize,
+        lambda left, right: keep_best(*map(np.hstack, zip(left, right))),
+    )
+    # The closest match of a query is itself.
+    cells = np.take_along_axis(cells, np.argsort(cosines)[:, :-1], axis=1)
+    reaches = _reach_to_cells(directions, homes, at_home.min(axis=1), centres)
+    return float(np.quantile(np.take_along_axis(reaches, cells, axis=1), recall, method="higher"))
+
+
 def _further_cells(
     queries: DataFrame, at_home: DataFrame, centres: np.ndarray, count: int, reach: float
 ) -> DataFrame:
-    """The queries again, once for each other cell that could hold a better neighbour."""
+    """The queries again, once for each other cell within reach."""
 
     def within_reach(direction: pa.Array, home: pa.Array, worst: pa.Array) -> pa.Array:
-        directions, homes = to_matrix(direction, centres.shape[1]), home.to_numpy()
-        # A slightly less similar candidate may still tie after rounding.
-        cosine = worst.to_numpy() - 2 / _PRECISION
-        radius = np.where(cosine > 0, reach * np.sqrt(1 - cosine.clip(0, 1) ** 2), 2.0)
+        columns = to_matrix(direction, centres.shape[1]), home.to_numpy(), worst.to_numpy()
         lengths, cells = [[0]], [np.empty(0, int)]
-        for start in range(0, len(directions), BLOCK_ROWS):
-            block = slice(start, start + BLOCK_ROWS)
-            closeness = directions[block] @ centres.T
-            own = (np.arange(len(closeness)), homes[block])
-            # The border between two cells is the plane midway between their centres.
-            apart = np.sqrt((2 - 2 * centres[homes[block]] @ centres.T).clip(0))
-            near = closeness[own][:, None] - closeness <= radius[block, None] * apart + 1e-7
-            near[own] = False
+        for start in range(0, len(home), BLOCK_ROWS):
+            directions, homes, cosines = (part[start : start + BLOCK_ROWS] for part in columns)
+            near = _reach_to_cells(directions, homes, cosines, centres) <= reach
+            near[np.arange(len(homes)), homes] = False
             lengths.append(near.sum(axis=1))
             cells.append(near.nonzero()[1])
         offsets = np.concatenate(lengths).cumsum().astype(np.int32)

@@ -1,10 +1,10 @@
 """Giving pairs the features of their user and their business."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import constant, fill_missing, pack
@@ -24,6 +24,11 @@ from starcast.operators.joins import Dimension, attach
 from starcast.runtime import spread, together
 
 _ENTRY_NAMES = dict(zip(RATING_VECTORS, (TARGETS, BUSINESS_INPUTS, USER_INPUTS)))
+_ENTRY_PLACES = {
+    name: (vector, index)
+    for vector, names in _ENTRY_NAMES.items()
+    for index, name in enumerate(names)
+}
 
 
 def labelled(ratings: DataFrame, *carried: str) -> DataFrame:
@@ -89,16 +94,44 @@ class Profiles:
         return Profiles(*sides).attach(pairs).withColumns(unknown)
 
 
-def expand_inputs(pairs: DataFrame, nested: bool = False) -> DataFrame:
-    """Replace the input vectors that pairs carry with one column per input, in model order.
+def assemble_inputs(names: Sequence[str], overrides: Mapping[str, str] | None = None) -> Column:
+    """One vector of the named inputs, cut from the vectors that pairs carry; gaps stay null.
+
+    An input listed in `overrides` is taken from the given column instead.
+    """
+    pieces: list[tuple[str, int, int]] = []
+    for name in names:
+        if name in (overrides or {}):
+            source, index = f"array(double(`{overrides[name]}`))", 0
+        else:
+            source, index = _ENTRY_PLACES[name]
+        start = pieces.pop()[1] if pieces and pieces[-1][::2] == (source, index) else index
+        pieces.append((source, start, index + 1))
+    slices = (
+        f"""coalesce(slice({source}, {start + 1}, {end - start}),
+                     array_repeat(double(NULL), {end - start}))"""
+        for source, start, end in pieces
+    )
+    return F.expr(f"concat({', '.join(slices)})")
+
+
+def input_columns(vectors: Sequence[str], nested: bool = False) -> list[str]:
+    """SQL for one named column per input in the given vectors, in model order.
 
     With `nested`, the category embedding stays together as `category_vector`.
     """
-    columns = [f"`{name}`" for name in pairs.columns if name not in _ENTRY_NAMES]
-    for vector, names in _ENTRY_NAMES.items():
-        for index, name in enumerate(names if vector in pairs.columns else ()):
-            if not nested or name not in CATEGORY_INPUTS:
-                columns.append(f"{vector}[{index}] AS `{name}`")
-            elif name == CATEGORY_INPUTS[0]:
-                columns.append(f"slice({vector}, {index + 1}, {EMBEDDING_SIZE}) AS category_vector")
-    return pairs.selectExpr(*columns)
+    columns = []
+    for name, (vector, index) in _ENTRY_PLACES.items():
+        if vector not in vectors:
+            continue
+        if not nested or name not in CATEGORY_INPUTS:
+            columns.append(f"get({vector}, {index}) AS `{name}`")
+        elif name == CATEGORY_INPUTS[0]:
+            columns.append(f"slice({vector}, {index + 1}, {EMBEDDING_SIZE}) AS category_vector")
+    return columns
+
+
+def expand_inputs(pairs: DataFrame, nested: bool = False) -> DataFrame:
+    """Replace the input vectors that pairs carry with their `input_columns`."""
+    kept = [f"`{name}`" for name in pairs.columns if name not in RATING_VECTORS]
+    return pairs.selectExpr(*kept, *input_columns(pairs.columns, nested))

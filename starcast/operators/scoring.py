@@ -1,8 +1,8 @@
 """Applying the interaction model and the rating model to pairs.
 
 A model is either an object whose `predict` takes a NumPy matrix, which then runs on Arrow batches
-inside the tasks, or a Spark transformer whose `transform` reads the named input columns. An
-interaction transformer must add the four target columns, and a rating transformer `raw_score`.
+inside the tasks, or a Spark transformer, which sees the inputs as vectors and as named columns.
+An interaction transformer must add the four target columns, and a rating transformer `raw_score`.
 """
 
 from collections.abc import Callable
@@ -13,11 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.planning import evaluated_once
 from starcast.functions.ratings import clamp_stars
 from starcast.functions.vectors import pack
 from starcast.layout import PROFILE_VECTORS, RATING_VECTORS, TARGETS
 from starcast.operators.batches import apply_to_vectors, zero_filled
-from starcast.operators.pairs import Profiles, expand_inputs
+from starcast.operators.pairs import Profiles, input_columns
 
 
 class Predictor(Protocol):
@@ -39,10 +40,10 @@ Model = Predictor | Transformer
 
 
 def _transform(pairs: DataFrame, model: Transformer, output: Column) -> DataFrame:
-    """Run a transformer on named inputs, and keep just its output beside the original columns."""
+    """Show a transformer just the inputs, and keep just its output beside the original columns."""
     vectors = [name for name in pairs.columns if name in RATING_VECTORS]
-    named = expand_inputs(pairs.select(F.struct("*").alias("_row"), *vectors))
-    return model.transform(named).select("_row.*", output)
+    inputs = pairs.selectExpr("struct(*) AS _row", *vectors, *input_columns(vectors))
+    return model.transform(inputs).select("_row.*", output)
 
 
 def with_interactions(pairs: DataFrame, model: Model) -> DataFrame:
@@ -56,7 +57,7 @@ def with_interactions(pairs: DataFrame, model: Model) -> DataFrame:
     estimates = apply_to_vectors(
         lambda profiles: model.predict(zero_filled(profiles)), PROFILE_VECTORS, "array<double>"
     )
-    return pairs.withColumn("interaction_inputs", estimates)
+    return pairs.withColumn("interaction_inputs", evaluated_once(estimates))
 
 
 def with_ratings(pairs: DataFrame, model: Model) -> DataFrame:
@@ -64,7 +65,7 @@ def with_ratings(pairs: DataFrame, model: Model) -> DataFrame:
     if isinstance(model, Transformer):
         return _clamped(_transform(pairs, model, F.col("raw_score")))
     score = apply_to_vectors(model.predict, RATING_VECTORS, "double")
-    return _clamped(pairs.withColumn("raw_score", score))
+    return _clamped(pairs.withColumn("raw_score", evaluated_once(score)))
 
 
 def _clamped(scored: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ class Scorer:
             estimated = with_interactions(attached, self.interaction_model)
             return with_ratings(estimated, self.rating_model)
         score = self.from_inputs(self.rating_model.predict, "double")
-        return _clamped(attached.withColumn("raw_score", score))
+        return _clamped(attached.withColumn("raw_score", evaluated_once(score)))
 
     def from_inputs(self, function: Callable[[np.ndarray], np.ndarray], returns: str) -> Column:
         """A function of the rating inputs, for pairs with profile vectors.

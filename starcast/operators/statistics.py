@@ -6,27 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import constant, pack
-from starcast.layout import (
-    BUSINESS_NUMBERS,
-    PLAIN_INPUTS,
-    RATING_INPUTS,
-    RATING_VECTORS,
-    USER_NUMBERS,
-)
+from starcast.layout import BUSINESS_NUMBERS, PLAIN_INPUTS, RATING_INPUTS, USER_NUMBERS
 from starcast.operators.joins import side_counts
 from starcast.operators.metrics import with_empty_groups
 from starcast.operators.ordered import SLICE_ROWS, accumulate_before, total
+from starcast.operators.pairs import assemble_inputs
 from starcast.runtime import materialize
 
 
 def _input_values(pairs: DataFrame, *carried: str) -> DataFrame:
     """One row per pair and rating input: its `position` in the layout and its `value`."""
-    vectors = (
-        f"coalesce({name}, array_repeat(double(NULL), {width}))"
-        for name, width in RATING_VECTORS.items()
-    )
-    values = f"posexplode_outer(concat({', '.join(vectors)})) AS (position, value)"
-    return pairs.selectExpr(*carried, values)
+    values = F.posexplode_outer(assemble_inputs(RATING_INPUTS)).alias("position", "value")
+    return pairs.select(*carried, values)
 
 
 def _name_features(report: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -60,22 +51,23 @@ def input_profile(examples: DataFrame) -> DataFrame:
     return _name_features(report, RATING_INPUTS)
 
 
-def input_percentiles(examples: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Percentiles 1 to 99 of each rating input, from mergeable sketches. Gaps are left out."""
-    percents = range(1, 100)
-    shares = constant(percent / 100 for percent in percents)
-    sketches = (
+def input_percentiles(examples: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """Percentiles 1 to 99 of each rating input, from mergeable KLL sketches. Gaps are left out.
+
+    At the default size, ranks are off by less than 0.07% with 99% confidence.
+    """
+    shares = constant(percent / 100 for percent in range(1, 100))
+    sketch = F.kll_sketch_agg_double("value", sketch_size)
+    values = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, shares))
+    per_input = (
         _input_values(examples)
         .groupBy("position")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", shares, round(1 / rank_error)).alias("values"),
-        )
+        .agg(F.count("value").alias("value_count"), values.alias("percentiles"))
     )
     return (
-        _name_features(sketches, RATING_INPUTS)
-        .selectExpr("*", f"explode(sequence({percents[0]}, {percents[-1]})) AS percent")
-        .selectExpr("feature", "percent", "value_count", "`values`[percent - 1] AS value")
+        _name_features(per_input, RATING_INPUTS)
+        .selectExpr("*", "explode(sequence(1, 99)) AS percent")
+        .selectExpr("feature", "percent", "value_count", "percentiles[percent - 1] AS value")
     )
 
 

@@ -13,6 +13,7 @@ from starcast.operators.joins import Dimension, attach, side_counts, total_bytes
 from starcast.runtime import materialize, shuffle_width
 
 _TILES_PER_TASK = 4
+_MAX_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Tiling:
     def place(
         self, rows: DataFrame, query_id: str | None = None, candidate_id: str | None = None
     ) -> DataFrame:
-        """Send rows to the slice that each given id hashes to, and to all slices of the other side."""
+        """Send rows to the slice that each given id hashes to; without an id, to every slice."""
         placed = attach(rows, self.slices).where("_query_slices IS NOT NULL")
         for side, name in (("query", query_id), ("candidate", candidate_id)):
             count = f"_{side}_slices"
@@ -74,7 +75,8 @@ class Tiling:
 
         # A tile is little data but much work, so its tasks must not be merged by their bytes.
         width = shuffle_width(queries.sparkSession)
-        tasks = max(1, min(self.tile_count, width), min(self.tile_count // _TILES_PER_TASK, 4 * width))
+        waves = min(max(self.tile_count // (width * _TILES_PER_TASK), 1), _MAX_WAVES)
+        tasks = max(min(self.tile_count, waves * width), 1)
         # Naming the columns afresh lets both sides derive from the same frame.
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile)

@@ -93,11 +93,10 @@ def merge_businesses(
     after = materialize(
         offered.rows.join(before, key, "left")
         .withColumns(merged)
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull() | (F.col("old_versions") != F.struct(*versions)))
-        .select(*stored.columns, "change")
+        .select(*stored.columns, "old_versions", change.alias("change"))
     )
-    table.upsert(after.drop("change"), [key])
+    differs = F.col("change").isNotNull() | (F.col("old_versions") != F.struct(*versions))
+    table.upsert(after.where(differs).select(*stored.columns), [key])
     return after.where("change IS NOT NULL").select(key, "change")
 
 

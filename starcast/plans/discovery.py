@@ -6,7 +6,7 @@ from starcast.functions.ratings import SEED
 from starcast.layout import PLACE
 from starcast.models.embedder import CategoryEmbedder
 from starcast.operators.clusters import SEGMENTS, segment
-from starcast.operators.neighbours import APPROXIMATE, nearest_neighbours
+from starcast.operators.neighbours import nearest_neighbours
 from starcast.operators.ranking import LIST_LENGTH, recommend
 from starcast.plans.assets import Workspace, business_table, saved_scorer
 from starcast.sources.tables import Tables
@@ -33,10 +33,10 @@ def similar_businesses(spark: SparkSession, data_dir: str, count: int = 5) -> Da
 
 
 def similar_businesses_approx(
-    spark: SparkSession, data_dir: str, count: int = 10, reach: float = APPROXIMATE
+    spark: SparkSession, data_dir: str, count: int = 10, recall: float = 0.96
 ) -> DataFrame:
-    """List near neighbours of each business across the whole catalogue; `reach` 1 is exact."""
-    return nearest_neighbours(_category_vectors(spark, data_dir), count, reach=reach)
+    """List near neighbours of each business across the whole catalogue, at a chosen recall."""
+    return nearest_neighbours(_category_vectors(spark, data_dir), count, recall=recall)
 
 
 def cluster_businesses(

@@ -61,7 +61,8 @@ def category_principal_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the direction that pooled category vectors share, and the variance it explains."""
     tables = Tables(spark, data_dir)
     axis = principal_axis(pool_tags(_category_lists(tables), tables["tag_vectors"]))
-    coordinates = enumerate(zip(axis.mean.tolist(), axis.direction.tolist()))
+    means = [mean if axis.rows else None for mean in axis.mean.tolist()]
+    coordinates = enumerate(zip(means, axis.direction.tolist()))
     rows = [(dim, mean, loading, axis.variance_share) for dim, (mean, loading) in coordinates]
     schema = "dim int, mean_value double, loading double, variance_share double"
     return small_frame(spark, rows, schema)

@@ -1,9 +1,9 @@
 """Jobs that compare rating models: other settings, other inputs, later data, simpler methods."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import (
@@ -14,14 +14,23 @@ from starcast.functions.ratings import (
     prediction_error,
     root_mean_square,
 )
-from starcast.layout import PAIR, PLAIN_INPUTS, PROFILE_INPUTS, RATING_INPUTS, TARGETS
+from starcast.layout import (
+    BUSINESS_INPUTS,
+    PAIR,
+    PLAIN_INPUTS,
+    PROFILE_INPUTS,
+    RATING_INPUTS,
+    TARGETS,
+    USER_INPUTS,
+)
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import FactorModel, FactorSettings, fit_biases
 from starcast.models.recommender import rating_examples
 from starcast.operators.history import point_in_time
-from starcast.operators.pairs import expand_inputs, labelled
+from starcast.operators.pairs import assemble_inputs, labelled
+from starcast.operators.scoring import with_ratings
 from starcast.plans.assets import Workspace, pretrained_profiles, profiles_and_network
-from starcast.runtime import materialize, small_frame, together, union_all
+from starcast.runtime import materialize, small_frame, together
 from starcast.sources.tables import Tables
 
 DEPTHS = (3, 6)
@@ -51,9 +60,20 @@ def _examples(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame,
     return examples, dict(examples.groupBy("fold").agg(F.avg("true_star")).collect())
 
 
-def _predict(model: BoostedTrees, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows).withColumn("prediction", clamp_stars(F.col("raw_score")))
-    return scored.drop("raw_score")
+def _predict_with_each(
+    examples: DataFrame, models: Mapping[tuple, BoostedTrees], label_names: Sequence[str]
+) -> DataFrame:
+    """One row per example and model, named by the model's labels, from a single pass."""
+    outcomes = []
+    for number, (labels, model) in enumerate(models.items()):
+        examples = model.transform(examples).withColumnRenamed("raw_score", f"score_{number}")
+        named = (F.lit(label).alias(name) for label, name in zip(labels, label_names))
+        outcomes.append(F.struct(*named, clamp_stars(F.col(f"score_{number}")).alias("prediction")))
+    return examples.select(*PAIR, "true_star", "fold", F.inline(F.array(*outcomes)))
+
+
+def _error_on(fold_name: str, error: Column) -> Column:
+    return root_mean_square(F.when(F.col("fold") == fold_name, error))
 
 
 def tune_rating_model(
@@ -74,42 +94,33 @@ def tune_rating_model(
     examples, means = _examples(spark, data_dir, seed)
     if set(means) != set(FOLDS):
         return small_frame(spark, [], schema)
+    training, test = examples.where("fold = 'train'"), examples.where("fold = 'test'")
 
-    def try_depth(depth: int) -> tuple[BoostedTrees, DataFrame]:
+    def fit(depth: int) -> BoostedTrees:
         settings = BoostingSettings(tree_count=max(tree_counts), max_depth=depth, seed=seed)
-        model = BoostedTrees.fit(examples.where("fold = 'train'"), settings=settings)
-        staged = model.transform_staged(examples.where("fold != 'test'"), tree_counts)
-        sizes = F.explode(F.map_from_arrays(F.lit(list(tree_counts)), "raw_scores"))
-        return model, staged.select(*PAIR, "true_star", "fold", sizes).select(
-            F.lit(depth).alias("max_depth"),
-            F.col("key").alias("tree_count"),
-            *PAIR,
-            "true_star",
-            "fold",
-            clamp_stars(F.col("value")).alias("prediction"),
-        )
-
-    def error_on(name: str, error=prediction_error()):
-        return root_mean_square(F.when(F.col("fold") == name, error))
+        return BoostedTrees.fit(training, settings=settings)
 
-    models, frames = zip(*together(spark, *(partial(try_depth, depth) for depth in depths)))
-    predictions = materialize(union_all(frames))
+    largest = dict(zip(depths, together(spark, *(partial(fit, depth) for depth in depths))))
+    models = {(depth, size): largest[depth].first(size) for depth in depths for size in tree_counts}
+    predictions = materialize(
+        _predict_with_each(examples.where("fold != 'test'"), models, ("max_depth", "tree_count"))
+    )
     results = (
         predictions.groupBy("max_depth", "tree_count")
         .agg(
-            error_on("train"),
-            error_on("validation").alias("validation_rmse"),
-            error_on("validation", F.col("true_star") - means["train"]),
+            _error_on("train", prediction_error()),
+            _error_on("validation", prediction_error()).alias("validation_rmse"),
+            _error_on("validation", F.col("true_star") - means["train"]),
         )
         .collect()
     )
     best = min(results, key=lambda row: (row.validation_rmse, row.tree_count, row.max_depth))
-    winner = models[depths.index(best.max_depth)].first(best.tree_count)
+    winner = models[best.max_depth, best.tree_count]
 
     workspace = Workspace(spark, output_dir)
     (test_rmse,), *_ = together(
         spark,
-        lambda: _predict(winner, examples.where("fold = 'test'")).agg(error_on("test")).first(),
+        lambda: with_ratings(test, winner).agg(root_mean_square(prediction_error())).first(),
         lambda: winner.save(spark, workspace.path("rating_model"), seed=seed),
         lambda: workspace["tuning_predictions"].write(predictions.where("fold = 'validation'")),
     )
@@ -125,16 +136,14 @@ def retrain_feature_ablation(
     The validation predictions of every feature set are stored.
     """
     examples, means = _examples(spark, data_dir, seed)
+    training = examples.where("fold = 'train'")
     validation = examples.where((F.col("fold") == "validation") & F.lit("train" in means))
-
-    def try_set(name: str, inputs: Sequence[str]) -> DataFrame:
-        training = examples.where("fold = 'train'")
-        model = BoostedTrees.fit(training, inputs, BoostingSettings(seed=seed))
-        labels = (f"'{name}' AS feature_set", f"{len(inputs)} AS input_count")
-        return _predict(model, validation).selectExpr(*labels, *PAIR, "true_star", "prediction")
-
-    frames = together(spark, *(partial(try_set, *entry) for entry in FEATURE_SETS.items()))
-    predictions = Workspace(spark, output_dir)["ablation_predictions"].write(union_all(frames))
+    fit = partial(BoostedTrees.fit, training, settings=BoostingSettings(seed=seed))
+    fitted = together(spark, *(partial(fit, inputs) for inputs in FEATURE_SETS.values()))
+    models = {(name, len(model.inputs)): model for name, model in zip(FEATURE_SETS, fitted)}
+    predictions = Workspace(spark, output_dir)["ablation_predictions"].write(
+        _predict_with_each(validation, models, ("feature_set", "input_count"))
+    )
     return predictions.groupBy("feature_set", "input_count").agg(
         F.count("*").alias("validation_count"),
         root_mean_square(prediction_error()).alias("rmse"),
@@ -152,13 +161,18 @@ def backtest_rating_model(spark: SparkSession, data_dir: str, seed: int = SEED)
         lambda: point_in_time(ratings),
         lambda: ratings.agg(F.year(F.max("rated_at"))).first(),
     )
-    replacements = {name: F.col(known) for name, known in KNOWN_AT_THE_TIME.items()}
-    examples = materialize(expand_inputs(profiles.attach(history)).withColumns(replacements))
+    examples = materialize(
+        profiles.attach(history).select(
+            *ratings.columns,
+            assemble_inputs(BUSINESS_INPUTS, KNOWN_AT_THE_TIME).alias("business_inputs"),
+            assemble_inputs(USER_INPUTS, KNOWN_AT_THE_TIME).alias("user_inputs"),
+        )
+    )
     is_past = F.year("rated_at") < F.lit(last_year)
     past = examples.where(is_past)
     model = BoostedTrees.fit(past, PROFILE_INPUTS, BoostingSettings(seed=seed))
     future = examples.where(~is_past & F.lit(not past.isEmpty()))
-    return _predict(model, future).select(*ratings.columns, "prediction")
+    return with_ratings(future, model).select(*ratings.columns, "prediction")
 
 
 def fit_rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def ingest_json_feed(
     def store(source: str, records: DataFrame) -> DataFrame:
         table = workspace[f"accepted/{source}"]
         table.upsert(records, ["line_id"])
-        ids = [name for name in PAIR if name in records.columns]
+        ids = SOURCES[source].ids
         return table.read().selectExpr("line_id", f"'{source}' source", "'accepted' verdict", *ids)
 
     sound = admit(Tables(spark, data_dir)["feed_lines"], list(SOURCES), quarantine)

@@ -1,7 +1,7 @@
 """Jobs that predict stars for requested pairs."""
 
 from dataclasses import replace
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import unpack
 from starcast.layout import PAIR, TARGETS
+from starcast.models.network_training import NetworkSettings
 from starcast.models.recommender import Recommender
 from starcast.models.symmetric_trees import trees_from_table
 from starcast.operators.explanations import group_contributions
@@ -50,7 +51,7 @@ def score_pairs(
         lambda: read_pairs(spark, pair_file).select(*PAIR),
         lambda: trees_from_table(tables["rating_trees"]),
     )
-    run, _, profiles = store_interaction_model(tables, workspace, seed)
+    run, _, profiles = store_interaction_model(tables, workspace, NetworkSettings(seed=seed))
     scored = with_ratings(with_interactions(profiles.attach(pairs), run.network), trees)
     estimates = unpack("interaction_inputs", TARGETS)
     stored = workspace["scored_pairs"].write(scored.select(*PAIR, *estimates, "prediction"))
@@ -95,45 +96,58 @@ def score_pair_files(
 ) -> DataFrame:
     """Score the feed's pair files into one CSV output each, resuming where the last run stopped.
 
-    Files are scored in batches, each as one Spark job however uneven the files are. A file is
-    done once it is listed in the table `finished_files`, and its output is then
-    `<batch_folder>/csv/file_name=<name>`. A batch that was cut short is never listed, and the
-    next run writes its files anew. Returns the scored lines of all finished files.
+    Files are scored in batches, each as one Spark job however uneven the files are. A batch is a
+    version of `scored_files` and holds the CSV outputs together with the record of which files
+    they finish; `finished_pair_files` lists them. A batch that was cut short never counts, and
+    the next run writes its files anew. Returns the scored lines of all finished files.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    finished, batches = workspace["finished_files"], Output(spark, workspace.path("scored_files"))
+    batches = Output(spark, workspace.path("scored_files"))
     scorer, (lines, _) = together(
         spark,
         lambda: workspace.saved_scorer(tables),
         lambda: store_pair_lines(tables["feed_lines"], workspace),
     )
-    pending = lines.groupBy("file_name").count()
-    if finished.exists():
-        pending = pending.join(finished.read(), "file_name", "left_anti")
-    pending = remaining = materialize(pending)
+    finished = finished_pair_files(spark, output_dir)
+    pending = materialize(lines.groupBy("file_name").count().join(finished, "file_name", "anti"))
 
-    for _ in range(max_batches) if max_batches is not None else count():
+    remaining = pending
+    for _ in islice(count(), max_batches):
         batch = remaining.orderBy("file_name").take(files_per_batch)
         if not batch:
             break
         chosen = small_frame(spark, batch, "file_name string, row_count bigint")
-        with batches.publish() as version:
-            # A batch names at most `files_per_batch` files.
-            scored = scorer.score(lines.join(F.broadcast(chosen), "file_name", "left_semi"))
-            _write_batch(scored, version.folder)
-        entries = chosen.withColumn("batch_folder", F.lit(version.folder)).coalesce(1)
-        finished.append(entries, batches=[*finished.note("batches", []), version.number])
+        # A batch names at most `files_per_batch` files.
+        scored = scorer.score(lines.join(F.broadcast(chosen), "file_name", "semi"))
+        _publish_batch(batches, chosen, scored)
         remaining = pending.where(F.col("file_name") > batch[-1].file_name)
+    return _read_batches(batches, "lines", _SCORED_LINES)
 
-    folders = [f"{batches.folder(number)}/lines" for number in finished.note("batches", [])]
-    return spark.read.schema(_SCORED_LINES).parquet(*folders)
 
+def finished_pair_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the files that `score_pair_files` has finished.
 
-def _write_batch(scored: DataFrame, folder: str) -> None:
-    scored.select("line_id", "file_name", *PAIR, "prediction").write.parquet(f"{folder}/lines")
-    stored = scored.sparkSession.read.schema(_SCORED_LINES).parquet(f"{folder}/lines")
-    # Rebalancing gathers a small file into one part, and splits a large one over several tasks.
-    write_csv(stored.drop("line_id").hint("rebalance", "file_name"), f"{folder}/csv", "file_name")
+    The predictions for a file are in `<csv_folder>/file_name=<file_name>`.
+    """
+    batches = Output(spark, Workspace(spark, output_dir).path("scored_files"))
+    return _read_batches(batches, "files", "file_name string, row_count bigint, csv_folder string")
+
+
+def _read_batches(batches: Output, part: str, schema: str) -> DataFrame:
+    folders = (f"{batches.folder(number)}/{part}" for number in batches.note("parts", []))
+    return batches.spark.read.schema(schema).parquet(*folders)
+
+
+def _publish_batch(batches: Output, chosen: DataFrame, scored: DataFrame) -> None:
+    earlier = batches.note("parts", [])
+    with batches.publish() as version:
+        lines, outputs, record = (f"{version.folder}/{part}" for part in ("lines", "csv", "files"))
+        scored.select("line_id", "file_name", *PAIR, "prediction").write.parquet(lines)
+        stored = batches.spark.read.schema(_SCORED_LINES).parquet(lines).drop("line_id")
+        # Rebalancing gathers a small file into one part, and splits a large one over many tasks.
+        write_csv(stored.hint("rebalance", "file_name"), outputs, split_by="file_name")
+        chosen.withColumn("csv_folder", F.lit(outputs)).write.parquet(record)
+        version.notes["parts"] = [*earlier, version.number]
 
 
 def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

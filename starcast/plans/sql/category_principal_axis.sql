@@ -1,2 +1,3 @@
 WITH entries AS (${summed_entries})
-SELECT * FROM (${axis_of_entries})
+SELECT dim::INT AS dim, mean_value, coalesce(loading, 0) AS loading, variance_share
+FROM range(50) dims(dim) LEFT JOIN (${axis_of_entries}) USING (dim)

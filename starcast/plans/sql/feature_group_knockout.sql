@@ -1,5 +1,6 @@
-WITH cases AS (SELECT feature_group, low, high FROM (${input_groups}) UNION ALL SELECT 'none', 0, 0),
-pairs AS (${labelled_ratings}),
+WITH cases AS (
+    SELECT feature_group, low, high FROM (${input_groups}) UNION ALL SELECT 'none', 0, 0
+), pairs AS (${labelled_ratings}),
 profiled AS (
     SELECT * REPLACE ([if(i + 4 BETWEEN low AND high, NULL, p) FOR p, i IN profile] AS profile)
     FROM (${pair_profiles}), cases

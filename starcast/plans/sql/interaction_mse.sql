@@ -1,6 +1,7 @@
 WITH pairs AS (${interaction_targets}), profiled AS (${pair_profiles}),
 compared AS (
-    SELECT [useful_review, funny_review, cool_review, likes] AS seen, estimates FROM (${pair_inputs})
+    SELECT [useful_review, funny_review, cool_review, likes] AS seen, estimates
+    FROM (${pair_inputs})
 ), per_target AS (
     SELECT ['useful_review', 'funny_review', 'cool_review', 'likes'][i] AS target,
            count(seen) AS row_count, avg((estimates[i] - seen[i]) ^ 2) AS mse,

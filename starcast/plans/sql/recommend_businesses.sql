@@ -9,7 +9,7 @@ WITH homes AS (
     EXCEPT SELECT user_id, business_id FROM ratings
 )
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, business_id))::INT
-           AS rank,
+       (row_number() OVER (PARTITION BY user_id
+                           ORDER BY round(prediction, 9) DESC, business_id))::INT AS rank,
        business_id, prediction
 FROM (${scored_pairs}) QUALIFY rank <= 10

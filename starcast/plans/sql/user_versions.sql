@@ -7,6 +7,7 @@ FROM (
         "fans": "BIGINT", "compliment_hot": "BIGINT", "compliment_more": "BIGINT",
         "compliment_profile": "BIGINT", "compliment_cute": "BIGINT", "compliment_list": "BIGINT",
         "compliment_note": "BIGINT", "compliment_plain": "BIGINT", "compliment_cool": "BIGINT",
-        "compliment_funny": "BIGINT", "compliment_writer": "BIGINT", "compliment_photos": "BIGINT"}'))
+        "compliment_funny": "BIGINT", "compliment_writer": "BIGINT",
+        "compliment_photos": "BIGINT"}'))
     FROM (${accepted_lines}) WHERE source = 'user'
 )

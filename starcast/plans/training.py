@@ -1,11 +1,12 @@
 """Jobs that train and save the models."""
 
 import math
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import SEED, clamp_stars, fold, is_holdout
+from starcast.functions.ratings import SEED, fold, is_holdout
 from starcast.functions.vectors import unpack
 from starcast.layout import PAIR, TARGETS
 from starcast.models.boosting import BoostedTrees, BoostingSettings
@@ -18,7 +19,7 @@ from starcast.operators.features import user_features
 from starcast.operators.interactions import interaction_targets, targets_of
 from starcast.operators.metrics import fold_report
 from starcast.operators.pairs import Profiles, labelled
-from starcast.operators.scoring import Scorer, with_interactions
+from starcast.operators.scoring import Scorer, with_interactions, with_ratings
 from starcast.plans.assets import Workspace, business_table, profiles_and_network
 from starcast.plans.features import store_export
 from starcast.runtime import materialize, small_frame, together
@@ -28,8 +29,8 @@ from starcast.sources.json_lines import JsonExport
 from starcast.sources.tables import Tables
 
 
-def _fit_network(targets: DataFrame, profiles: Profiles, seed: int) -> TrainingRun:
-    return train_network(interaction_examples(targets, profiles, seed), NetworkSettings(seed=seed))
+def _fit_network(targets: DataFrame, profiles: Profiles, settings: NetworkSettings) -> TrainingRun:
+    return train_network(interaction_examples(targets, profiles, settings.seed), settings)
 
 
 def _fit_trees(ratings: DataFrame, profiles: Profiles, network: Network, seed: int) -> BoostedTrees:
@@ -45,14 +46,14 @@ def _labelled_pairs(spark: SparkSession, ratings_file: str) -> DataFrame:
 
 
 def store_interaction_model(
-    tables: Tables, workspace: Workspace, seed: int
+    tables: Tables, workspace: Workspace, settings: NetworkSettings
 ) -> tuple[TrainingRun, DataFrame, Profiles]:
     """Train on the stored tables and save the network; returns the run, targets and profiles."""
     workspace.provide(tables, "embedded_businesses", "user_features", "interaction_targets")
     targets = workspace["interaction_targets"].read().select(*PAIR, *TARGETS)
     profiles = workspace.profiles()
-    run = _fit_network(targets, profiles, seed)
-    save_network(tables.spark, run.network, workspace.path("interaction_model"), seed=seed)
+    run = _fit_network(targets, profiles, settings)
+    save_network(tables.spark, run.network, workspace.path("interaction_model"), **asdict(settings))
     return run, targets, profiles
 
 
@@ -64,7 +65,7 @@ def train_interaction_model(
     Returns every target row with its holdout mark and the model's four estimates.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    run, targets, profiles = store_interaction_model(tables, workspace, seed)
+    run, targets, profiles = store_interaction_model(tables, workspace, NetworkSettings(seed=seed))
     estimated = with_interactions(interaction_examples(targets, profiles, seed), run.network)
     estimates = unpack("interaction_inputs", (f"predicted_{name}" for name in TARGETS))
     return estimated.select(*targets.columns, "is_holdout", *estimates)
@@ -75,10 +76,11 @@ def interaction_early_stopping(
 ) -> DataFrame:
     """Train the interaction model and report its loss curve up to the point where it stopped.
 
-    Saves the last model and the pairs that were held out.
+    Any fall in the holdout error counts as progress. Saves the last model and the held-out pairs.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    run, targets, _ = store_interaction_model(tables, workspace, seed)
+    settings = NetworkSettings(min_gain=0.0, seed=seed)
+    run, targets, _ = store_interaction_model(tables, workspace, settings)
     workspace["held_out_pairs"].write(targets.where(is_holdout(seed)).select(*PAIR).distinct())
     measured = [step for step in run.curve if not math.isnan(step.holdout_mse)]
     rows = [(*step, step.round == len(run.curve)) for step in measured]
@@ -105,8 +107,7 @@ def train_rating_model(
     examples = materialize(rating_examples(ratings, profiles, network, seed))
     model = BoostedTrees.fit(examples.where("fold = 'train'"), settings=BoostingSettings(seed=seed))
     model.save(spark, Workspace(spark, output_dir).path("rating_model"), seed=seed)
-    prediction = clamp_stars(F.col("raw_score")).alias("prediction")
-    return model.transform(examples).select(*PAIR, "true_star", "fold", prediction)
+    return with_ratings(examples, model).select(*PAIR, "true_star", "fold", "prediction")
 
 
 def train_and_evaluate(
@@ -142,7 +143,8 @@ def train_and_evaluate(
     profiles = workspace.profiles()
 
     if is_due("interaction_model", sources):
-        run = _fit_network(targets_of(workspace["interactions"].read()), profiles, seed)
+        targets = targets_of(workspace["interactions"].read())
+        run = _fit_network(targets, profiles, NetworkSettings(seed=seed))
         save_network(spark, run.network, workspace.path("interaction_model"), made_from=sources)
 
     if is_due("recommender", everything):
@@ -176,7 +178,7 @@ def save_and_reload_models(
     )
     embedder, embedded = CategoryEmbedder.fit_transform(embeddable(businesses), vectors)
     profiles = Profiles.of(embedded, users)
-    network = _fit_network(targets, profiles, seed).network
+    network = _fit_network(targets, profiles, NetworkSettings(seed=seed)).network
     trees = _fit_trees(labelled(tables["ratings"]), profiles, network, seed)
 
     path = Workspace(spark, output_dir).path("recommender")

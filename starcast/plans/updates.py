@@ -128,13 +128,10 @@ def rescore_changed_users(
         lambda: workspace.saved_scorer(tables),
         lambda: admit(tables["feed_lines"], ["user"], workspace["quarantine/user_features"]),
     )
-
-    def provide_predictions() -> None:
-        if not predictions.exists():
-            requests = tables["score_requests"].select("request_id", *PAIR)
-            predictions.write(scorer.score(requests).select(*requests.columns, "prediction"))
-
-    together(spark, provide_predictions, lambda: updates.merge_users(users, profiles))
+    if not predictions.exists():
+        requests = tables["score_requests"].select("request_id", *PAIR)
+        predictions.write(scorer.score(requests).select(*requests.columns, "prediction"))
+    updates.merge_users(users, profiles)
     updates.rescore_users(predictions, users.read(), scorer)
     return predictions.read().selectExpr(
         "request_id",

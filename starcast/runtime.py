@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles longer methods, which rows of 85 columns would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -44,14 +44,13 @@ def _parse(name: str, kind: str) -> str:
     text = f"`{name}`"
     if kind == "string":
         return text
-    if kind == "double":
-        value = f"try_cast({text} AS double)"
-        sound = f"abs({value}) < double('Infinity')"
-    else:
-        # Counts may be written like 1.0. Going through a decimal keeps all their digits.
-        exact = f"try_cast({text} AS decimal(38, 18))"
-        value = f"try_cast({exact} AS {kind})"
-        sound = f"{value} = {exact}"
+    value = number = f"try_cast({text} AS double)"
+    sound = f"abs({number}) < double('Infinity')"
+    if kind != "double":
+        # A count may be written like 1.0. Its digits are exact where a double would round.
+        digits = f"try_cast(substring_index({text}, '.', 1) AS {kind})"
+        value = f"if({digits} = {number}, {digits}, try_cast({number} AS {kind}))"
+        sound = f"{value} = {number}"
     return f"""CASE WHEN {text} IS NULL OR {text} = '' THEN NULL WHEN {sound} THEN {value}
                     ELSE raise_error(concat('{name} is not a number of type {kind}: ', {text}))
                END AS {text}"""

@@ -1,9 +1,8 @@
 """Strict decoding of the six JSON-lines sources.
 
-Spark's JSON reader is forgiving in ways that lose data: it ignores whatever follows the first
-object of a line, flattens arrays and turns values of the wrong kind into text. Lines are
-therefore parsed as variants, which keep the kind of every value, and checked against the
-declared schemas.
+Spark's JSON parsers stop after the first value of a line, and so would silently lose a record
+that is glued to another. Every line is therefore parsed inside an envelope that ends with the
+line's own hash, which the parser reaches only if the line was exactly one value.
 """
 
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.planning import evaluated_once
 from starcast.layout import PAIR
 from starcast.sources.tables import COLUMNS, ddl
 
@@ -33,6 +33,11 @@ class Source:
         """The columns that features are built from."""
         return {name: kind for name, kind in self.columns.items() if name not in self.extras}
 
+    @property
+    def ids(self) -> list[str]:
+        """Those of `user_id` and `business_id` that the source has."""
+        return [name for name in PAIR if name in self.columns]
+
 
 SOURCES = {
     "business": Source("businesses", "business.json"),
@@ -43,12 +48,33 @@ SOURCES = {
     "tip": Source("tips", "tip.json", ("posted_at",)),
 }
 
+_ENVELOPE = """concat('{"record":', line, ',"seal":', xxhash64(line), '}')"""
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_json_lines(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """Read the needed columns from a source's file or folder; other keys are ignored.
+
+    Any use of the result fails on the first line that is malformed, does not fit the declared
+    types or lacks an id. Another absent key is read as null.
+    """
+    schema = f"record struct<{ddl(source.needed)}>, seal bigint, misfit string"
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"}
+    lines = spark.read.text(path, lineSep="\n").toDF("line")
+    envelope = F.from_json(F.expr(_ENVELOPE), schema, options)
+    parsed = lines.withColumn("parsed", evaluated_once(envelope))
+    is_whole = F.expr("parsed.misfit IS NULL AND parsed.seal <=> xxhash64(line)")
+    has_ids = F.expr(" AND ".join(f"parsed.record.{name} IS NOT NULL" for name in source.ids))
+    problem = F.when(is_whole, "line without an id").otherwise("malformed line")
+    complaint = F.format_string("%s in %s: %.200s", problem, F.lit(path), "line")
+    checked = parsed.where(F.assert_true(is_whole & has_ids, complaint).isNull())
+    return checked.select("parsed.record.*")
 
-def _fits(value: str, kind: str, allow_gaps: bool) -> str:
+
+def _fits(value: str, kind: str) -> str:
     """SQL that tests whether a non-null variant is of the JSON kind that a column type takes."""
     found = f"schema_of_variant({value})"
     entries = f"try_cast({value} AS map<string,variant>)"
-    counts = "'BIGINT', 'VOID'" if allow_gaps else "'BIGINT'"
     return {
         "string": f"{found} = 'STRING'",
         "bigint": f"{found} = 'BIGINT'",
@@ -56,54 +82,42 @@ def _fits(value: str, kind: str, allow_gaps: bool) -> str:
         "double": f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
         "map<string,string>": f"{entries} IS NOT NULL",
         "map<string,bigint>": (
-            f"forall(map_values({entries}), n -> schema_of_variant(n) IN ({counts})) IS TRUE"
+            f"forall(map_values({entries}), n -> schema_of_variant(n) = 'BIGINT') IS TRUE"
         ),
     }[kind]
 
 
-def _verdict(source: Source, allow_gaps: bool) -> str:
-    ids = [name for name in PAIR if name in source.columns]
-    absent = [f"_record.`{name}` IS NULL" for name in (ids if allow_gaps else source.needed)]
-    wrong = [f"is_variant_null(_record.`{name}`)" for name in ids]
+def _verdict(source: Source) -> str:
+    absent, sound = [], []
     for name, kind in source.needed.items():
         value = f"_record.`{name}`"
-        fits = _fits(value, kind, allow_gaps)
-        wrong.append(f"NOT ({value} IS NULL OR is_variant_null({value}) OR ({fits}))")
+        or_null = "" if name in source.ids else f" OR is_variant_null({value})"
+        absent.append(f"{value} IS NULL")
+        sound.append(f"({_fits(value, kind)}{or_null})")
     return f"""CASE WHEN _record IS NULL THEN 'malformed'
                     WHEN {" OR ".join(absent)} THEN 'missing_key'
-                    WHEN {" OR ".join(wrong)} THEN 'bad_value'
-                    ELSE 'accepted' END"""
+                    WHEN {" AND ".join(sound)} THEN 'accepted'
+                    ELSE 'bad_value' END"""
 
 
-def decode(lines: DataFrame, source: Source, allow_gaps: bool = False) -> DataFrame:
+def decode(lines: DataFrame, source: Source) -> DataFrame:
     """Add a `verdict` and the source's typed columns to rows that have a JSON `line`.
 
     The verdict is the first that applies of `malformed` (not exactly one standard JSON object),
     `missing_key`, `bad_value` (a null id or a value of the wrong kind) and `accepted`. Keys are
-    case-sensitive and unknown ones are ignored. With `allow_gaps`, only ids must be present and
-    a check-in slot may lack its count.
+    case-sensitive and unknown ones are ignored. Lines are parsed as variants, which tell an
+    absent key from a null and keep the kind of every value.
     """
-    # The parser stops after one value. Putting the line in an array, ahead of its own hash,
-    # exposes trailing text: the hash is the second element only if the line was a single value.
-    sealed = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
     fields = ddl(dict.fromkeys(source.columns, "variant"))
-    record = f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(line)
-                      THEN try_variant_get(_sealed, '$[0]', 'struct<{fields}>') END"""
-    # Filters are not pushed through a generator, so a filter on the verdict parses nothing twice.
-    parsed = lines.selectExpr("*", f"{sealed} AS _sealed").selectExpr(
-        "*", f"explode(array({record})) AS _record"
-    )
+    record = f"""CASE WHEN try_variant_get(_envelope, '$.seal', 'bigint') = xxhash64(line)
+                      THEN try_variant_get(_envelope, '$.record', 'struct<{fields}>') END"""
     typed = [f"try_cast(_record.`{n}` AS {kind}) AS `{n}`" for n, kind in source.columns.items()]
-    verdict = f"{_verdict(source, allow_gaps)} AS verdict"
-    return parsed.selectExpr("*", verdict, *typed).drop("_sealed", "_record")
-
-
-def read_json_lines(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Read a source's file or folder. Any use of the result fails on the first unsound line."""
-    lines = spark.read.text(path, lineSep="\n").toDF("line")
-    complaint = F.format_string("%s line in %s: %.200s", "verdict", F.lit(path), "line")
-    sound = F.assert_true(F.col("verdict") == "accepted", complaint).isNull()
-    return decode(lines, source, allow_gaps=True).where(sound).select(*source.columns)
+    return (
+        lines.withColumn("_envelope", F.try_parse_json(F.expr(_ENVELOPE)))
+        .withColumn("_record", evaluated_once(F.expr(record)))
+        .selectExpr("*", f"{_verdict(source)} AS verdict", *typed)
+        .drop("_envelope", "_record")
+    )
 
 
 class JsonExport:

@@ -59,14 +59,14 @@ def stream_cold_start_rate(
         Dimension.stored(tables[table].selectExpr(key, f"true AS has_{key}"), key)
         for table, key in (("user_profiles", "user_id"), ("businesses", "business_id"))
     ]
-    # Counting hours from a fixed moment keeps the session's time zone out of it.
-    origin = "TIMESTAMP_NTZ '0001-01-01'"
-    hour = f"timestampadd(HOUR, timestampdiff(HOUR, {origin}, requested_at), {origin})"
+    # Unlike date_trunc, rebuilding the timestamp keeps the session's time zone out of it.
+    parts = (part("requested_at") for part in (F.year, F.month, F.day, F.hour))
+    hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
     def hourly_sums(requests: DataFrame) -> DataFrame:
         return (
             attach(requests, *known)
-            .groupBy(F.expr(hour).alias("hour_start"))
+            .groupBy(hour.alias("hour_start"))
             .agg(
                 F.expr("count(*) AS request_count"),
                 F.expr("count_if(has_user_id IS NULL) AS unknown_users"),

@@ -45,5 +45,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        wrong = {n: (a, b) for n, a, b in zip(actual.column_names, found, wanted) if not close(a, b)}
+        cells = zip(actual.column_names, found, wanted)
+        wrong = {name: (a, b) for name, a, b in cells if not close(a, b)}
         assert not wrong, f"the row starting {found[:3]} differs: {wrong}"
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """A frame's rows as plain tuples, in a stable order."""
+    return sorted(map(tuple, frame.collect()), key=repr)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and describe the physical plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
