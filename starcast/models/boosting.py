@@ -12,14 +12,12 @@ from starcast.functions.ratings import SEED
 from starcast.functions.vectors import fill_missing
 from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS
 from starcast.operators.pairs import assemble_inputs
-from starcast.runtime import shared_folder, task_count, union_all
+from starcast.runtime import arranged, materialize, small_frame
 from starcast.sources.store import Output
 
 # MLlib trees reject NaN. A missing input becomes a value below all real ones, and so not 0.
 MISSING = -1e30
 
-_TASK_ROWS = (5000, 2_000_000)
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -33,9 +31,12 @@ class BoostingSettings:
     seed: int = SEED
 
 
-def _features(inputs: Sequence[str]) -> Column:
-    vector = array_to_vector(fill_missing(assemble_inputs(inputs), len(inputs), MISSING))
-    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
+def _filled(inputs: Sequence[str]) -> Column:
+    return fill_missing(assemble_inputs(inputs), len(inputs), MISSING)
+
+
+def _as_features(values: Column, width: int) -> Column:
+    return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": width}})
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,23 @@ class BoostedTrees:
         inputs: Sequence[str] = RATING_INPUTS,
         settings: BoostingSettings = BoostingSettings(),
     ) -> "BoostedTrees":
-        """Fit `true_star` under squared error, on pairs with input vectors that are read twice.
+        """Fit `true_star` under squared error, on pairs with input vectors.
 
-        Without examples the model predicts the middle of the scale.
+        Examples with equal inputs are merged into one weighted example with their mean stars,
+        which has the same best fit. Without examples the model predicts the middle of the scale.
         """
-        spark = examples.sparkSession
-        # Boosting cuts its growing lineage with checkpoints, once it has a folder for them.
-        shared_folder(spark)
-        rows = examples.count()
+        merged = materialize(
+            examples.groupBy(_filled(inputs).alias("inputs")).agg(
+                F.avg("true_star").alias("true_star"), F.count("*").alias("weight")
+            )
+        )
+        rows = merged.count()
         if not rows:
-            neutral = spark.range(1).select(F.lit((MIN_STARS + MAX_STARS) / 2).alias("true_star"))
-            examples = union_all([examples, neutral])
+            neutral = ([MISSING] * len(inputs), (MIN_STARS + MAX_STARS) / 2, 1)
+            merged = small_frame(examples.sparkSession, [neutral], merged.schema.toDDL())
         trainer = GBTRegressor(
             labelCol="true_star",
+            weightCol="weight",
             predictionCol="raw_score",
             maxIter=settings.tree_count,
             maxDepth=settings.max_depth,
@@ -73,8 +78,8 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        assembled = examples.select("true_star", _features(inputs))
-        ensemble = trainer.fit(assembled.repartition(task_count(spark, rows, *_TASK_ROWS)))
+        features = _as_features(F.col("inputs"), len(inputs))
+        ensemble = trainer.fit(arranged(merged, rows, "inputs").select("*", features))
         return cls(ensemble, tuple(inputs))
 
     def first(self, tree_count: int) -> "BoostedTrees":
@@ -89,7 +94,8 @@ class BoostedTrees:
 
     def transform(self, pairs: DataFrame) -> DataFrame:
         """Add `raw_score` to pairs with input vectors."""
-        return self.ensemble.transform(pairs.select("*", _features(self.inputs))).drop("features")
+        features = _as_features(_filled(self.inputs), len(self.inputs))
+        return self.ensemble.transform(pairs.select("*", features)).drop("features")
 
     def save(self, spark: SparkSession, path: str, **notes) -> None:
         """Store the model with its input order, as the next version at the path."""

@@ -31,7 +31,6 @@ MAX_ROUNDS = 50
 
 _INPUTS = len(PROFILE_INPUTS)
 _EXAMPLE_VECTORS = {**PROFILE_VECTORS, "_targets": len(TARGETS)}
-_SHARD_ROWS = (4096, 4_000_000)
 
 # The learning rate suits this many steps per round. Longer passes take larger batches and smaller
 # steps, which keeps the shards close enough to each other to be averaged.
@@ -105,7 +104,7 @@ def train_network(
     scaling = tuple(takewhile(lambda layer: layer.activation != "relu", network.layers[:-1]))
     unit = math.sqrt(np.diag(spread.covariance)[_INPUTS:].mean()) or 1.0
     layers = _scale_outputs(network.layers[len(scaling) :], 1 / unit)
-    shard_count = task_count(examples.sparkSession, int(spread.weight), *_SHARD_ROWS)
+    shard_count = task_count(int(spread.weight))
     pace = _pace(settings, spread.weight / shard_count)
     shards = _shards(examples, Network(scaling), unit, shard_count, settings.seed).persist()
     try:

@@ -9,7 +9,7 @@ from starcast.functions.ratings import SEED
 from starcast.functions.tags import split_tags
 from starcast.layout import EMBEDDING_SIZE
 from starcast.operators.tags import CONTEXT, MIN_COUNT, tag_counts
-from starcast.runtime import cores, materialize, small_frame
+from starcast.runtime import materialize, small_frame, task_count
 from starcast.sources.tables import schema_of
 
 # Training makes this many passes, at a rate that starts here and falls to zero.
@@ -19,7 +19,6 @@ STARTING_RATE = 0.03
 # Word2Vec sends its two weight matrices to every task; this keeps each under 1 GiB.
 MAX_WEIGHTS = 250_000_000
 
-_MIN_TAGS_PER_TASK = 4000
 _UNLIMITED_LENGTH = 2**31 - 1
 
 
@@ -48,7 +47,7 @@ def learn_tag_vectors(
         maxIter=PASSES,
         stepSize=STARTING_RATE,
         maxSentenceLength=_UNLIMITED_LENGTH,
-        numPartitions=max(1, min(cores(spark), tag_total // _MIN_TAGS_PER_TASK)),
+        numPartitions=task_count(tag_total),
         seed=seed,
     )
     learned = trainer.fit(businesses.select(split_tags("categories").alias("tags"))).getVectors()

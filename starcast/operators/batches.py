@@ -70,6 +70,13 @@ def apply_to_vectors(
     return F.arrow_udf(apply, returns)(*vectors)
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into non-empty pieces, so that matrices made from them stay small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def add_up(left: tuple, right: tuple) -> tuple:
     """Merge two summaries by adding their parts."""
     return tuple(a + b for a, b in zip(left, right, strict=True))
@@ -130,7 +137,7 @@ def moments(
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, 4 * BLOCK_ROWS):
             parts = [to_matrix(batch[name], width) for name, width in vectors.items()]
             matrix, weights = prepare(zero_filled(np.hstack(parts))), batch["_weight"].to_numpy()
             mean = matrix[0] + weights @ (matrix - matrix[0]) / weights.sum()

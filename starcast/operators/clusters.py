@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import by_entry, distance, dot
 from starcast.layout import EMBEDDING_SIZE
-from starcast.runtime import materialize, task_count
+from starcast.runtime import arranged, materialize
 
 SEGMENTS = 20
 
-_TASK_ROWS = (5000, 2_000_000)
 _SAMPLE_PER_CELL = 100
 
 
@@ -33,10 +32,7 @@ def _with_features(points: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, rows: int, trainer: KMeans) -> KMeansModel:
-    """Fit on a fixed arrangement of the rows, so that the result depends only on the seed."""
-    tasks = task_count(points.sparkSession, rows, *_TASK_ROWS)
-    arranged = points.repartition(tasks, "business_id").sortWithinPartitions("business_id")
-    return trainer.fit(_with_features(arranged).select("features"))
+    return trainer.fit(_with_features(arranged(points, rows, "business_id")).select("features"))
 
 
 def cell_centres(points: DataFrame, count: int, seed: int = SEED) -> np.ndarray:

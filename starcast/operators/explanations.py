@@ -20,7 +20,7 @@ from starcast.layout import (
     RATING_INPUTS,
     TARGETS,
 )
-from starcast.operators.batches import in_blocks, reduce_partitions, to_matrix
+from starcast.operators.batches import BLOCK_ROWS, in_pieces, reduce_partitions, to_matrix
 from starcast.operators.metrics import with_empty_groups
 from starcast.operators.scoring import Scorer, rating_inputs
 from starcast.runtime import small_frame
@@ -90,15 +90,12 @@ def tree_curve(ratings: DataFrame, scorer: Scorer, patience: int) -> DataFrame:
     """
     network, trees = scorer.interaction_model, scorer.rating_model
 
-    def squared_errors(block: np.ndarray) -> np.ndarray:
-        scores = trees.staged_scores(rating_inputs(block[:, :-1], network))
-        return np.square(scores.clip(MIN_STARS, MAX_STARS) - block[:, -1:])
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, BLOCK_ROWS):
             vectors = [to_matrix(batch[name], width) for name, width in PROFILE_VECTORS.items()]
-            rows = np.column_stack([*vectors, batch["true_star"].to_numpy()])
-            yield len(rows), in_blocks(squared_errors, rows).sum(axis=0)
+            scores = trees.staged_scores(rating_inputs(np.hstack(vectors), network))
+            misses = scores.clip(MIN_STARS, MAX_STARS) - batch["true_star"].to_numpy()[:, None]
+            yield len(batch), np.square(misses).sum(axis=0)
 
     examples = scorer.profiles.attach(ratings).select(*PROFILE_VECTORS, "true_star")
     count, sums = reduce_partitions(examples, summarize) or (1, np.empty(0))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -34,18 +34,30 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures the memory which the rows take, uncompressed."""
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+def total_bytes(rows: DataFrame, widths: Mapping[str, int] | None = None) -> Column:
+    """An aggregate that measures the memory which the rows take, uncompressed.
+
+    Vector columns whose fixed length is given in `widths` need not be read for it.
+    """
+    known = {name: f"{24 + 8 * width}L" for name, width in (widths or {}).items()}
+    sizes = (known.get(f.name) or _bytes_of(f"`{f.name}`", f.dataType) for f in rows.schema)
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, found by a frequent-items sketch in one scan with no row shuffle."""
-    hashed = rows.select(F.xxhash64(*keys).alias("key"))
-    sketch = f"approx_top_k(key, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})"
-    total, frequent = hashed.selectExpr("count(*)", sketch).first()
-    return [key for key, count in frequent or () if count * MAX_HOT_KEYS >= total]
+def hot_keys(rows: DataFrame, *key_sets: tuple[str, ...]) -> dict[tuple[str, ...], list[int]]:
+    """For each set of key columns, the hashes of its hot values.
+
+    Frequent-items sketches find them all in one scan, without shuffling any rows.
+    """
+    if not key_sets:
+        return {}
+    hashes = (f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for keys in key_sets)
+    sketches = (f"approx_top_k({value}, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})" for value in hashes)
+    total, *found = rows.selectExpr("count(*)", *sketches).first()
+    return {
+        keys: [value for value, count in frequent or () if count * MAX_HOT_KEYS >= total]
+        for keys, frequent in zip(key_sets, found)
+    }
 
 
 def row_salt(rows: DataFrame, splits: int) -> Column:
@@ -66,9 +78,11 @@ class Dimension:
     size_bytes: int
 
     @classmethod
-    def stored(cls, rows: DataFrame, *keys: str) -> "Dimension":
+    def stored(
+        cls, rows: DataFrame, *keys: str, widths: Mapping[str, int] | None = None
+    ) -> "Dimension":
         """Measure rows that are cheap to read again."""
-        return cls(rows, keys, rows.agg(total_bytes(rows)).first()[0])
+        return cls(rows, keys, rows.agg(total_bytes(rows, widths)).first()[0])
 
     @classmethod
     def computed(cls, rows: DataFrame, *keys: str) -> "Dimension":
@@ -86,22 +100,25 @@ class Dimension:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         return self.size_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
-    def keys_to_salt(self, facts: DataFrame) -> list[int]:
-        """The hot keys of the facts, if joining will shuffle them."""
-        return [] if self.is_small else hot_keys(facts, self.keys)
+    def join_onto(self, facts: DataFrame, hot: Mapping[tuple[str, ...], list[int]]) -> DataFrame:
+        """Left-join onto facts, whose `hot_keys` must be given unless the rows are small.
 
-    def join_onto(self, facts: DataFrame, salted_keys: Sequence[int]) -> DataFrame:
-        """Left-join onto facts. A salted key's facts are scattered, and its one row is copied."""
+        The facts of a hot key are scattered, and its one row is copied to meet them.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), "left")
         splits = 4 * shuffle_width(facts.sparkSession)
-        is_hot = F.xxhash64(*self.keys).isin(list(salted_keys))
+        key_hash = F.xxhash64(*self.keys)
+        is_hot = key_hash.isin(hot[self.keys])
         salt = F.when(is_hot, row_salt(facts, splits)).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0))
+        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0)))
+        # A leading numeric key spares the sort most comparisons of ids.
+        scattered, copies = (
+            side.withColumn("_slot", values).withColumn("_slot", F.xxhash64(key_hash, "_slot"))
+            for side, values in ((facts, salt), (self.rows, salts))
+        )
         # Spark judges by compressed file size, and must not broadcast what was measured as large.
-        copies = self.rows.withColumn("_salt", F.explode(salts)).hint("merge")
-        joined = facts.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], "left")
-        return joined.drop("_salt")
+        return scattered.join(copies.hint("merge"), ["_slot", *self.keys], "left").drop("_slot")
 
 
 def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
@@ -110,10 +127,10 @@ def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     A small dimension is broadcast. A large one is joined by a shuffle with its hot keys salted;
     a null key counts as a key there, and matches nothing.
     """
-    joined = facts
+    hot = hot_keys(facts, *(dimension.keys for dimension in dimensions if not dimension.is_small))
     for dimension in dimensions:
-        joined = dimension.join_onto(joined, dimension.keys_to_salt(facts))
-    return joined
+        facts = dimension.join_onto(facts, hot)
+    return facts
 
 
 def restrict(facts: DataFrame, dimension: Dimension) -> DataFrame:

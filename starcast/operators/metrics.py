@@ -18,13 +18,14 @@ from starcast.functions.ratings import (
     root_mean_square,
 )
 from starcast.layout import MAX_STARS, MIN_STARS, PLACE, TARGETS
-from starcast.operators.batches import reduce_partitions
+from starcast.operators.batches import BLOCK_ROWS, in_pieces, reduce_partitions
 from starcast.operators.interactions import rows_per_pair
 from starcast.operators.tags import per_distinct_tag
 from starcast.runtime import small_frame
 
 CALIBRATION_BINS = 8
 
+_DRAW_BITS = 16
 _ERROR_SUMS = ("rating_count", "error_sum", "absolute_sum", "squared_sum")
 _MEASURES = {
     "rmse": "sqrt(squared_sum / rating_count)",
@@ -211,13 +212,16 @@ def interaction_errors(summaries: DataFrame) -> DataFrame:
     return weighted.selectExpr(f"array({rows}) AS report").select(F.inline("report"))
 
 
-def _poisson_counts(keys: np.ndarray, resamples: int) -> np.ndarray:
-    """How often each key is drawn in each resample; a function of the key, not of its batch."""
-    steps = 1 << 16
+def _poisson_quantiles() -> np.ndarray:
+    """The Poisson distribution with mean 1, as a table to be indexed by random bits."""
     mass = np.exp(-1) / np.cumprod([1, *range(1, 12)])
-    quantiles = np.searchsorted(mass.cumsum(), (np.arange(steps) + 0.5) / steps).astype(float)
-    multipliers = np.random.default_rng(0).integers(1 << 63, size=resamples, dtype=np.uint64)
-    return quantiles[(keys.view(np.uint64)[:, None] * (2 * multipliers + 1)) >> np.uint64(48)]
+    shares = (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS)
+    return np.searchsorted(mass.cumsum(), shares).astype(np.uint8)
+
+
+def _poisson_counts(keys: np.ndarray, quantiles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """How often each key is drawn in each resample, by multiply-shift hashing of the key alone."""
+    return quantiles[(keys.view(np.uint64)[:, None] * multipliers) >> (64 - _DRAW_BITS)]
 
 
 def rmse_interval(
@@ -232,13 +236,14 @@ def rmse_interval(
     draws = per_user.select(
         F.xxhash64(F.lit(seed), "user_id").alias("key"), "squared_sum", "rating_count"
     )
+    quantiles = _poisson_quantiles()
+    multipliers = np.random.default_rng(seed).integers(1 << 64, size=resamples, dtype=np.uint64) | 1
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, len(batch), 2048):
-                key, *columns = (column.to_numpy() for column in batch.slice(start, 2048).columns)
-                sums = np.array(columns, float)
-                yield len(key), sums.sum(axis=1), sums @ _poisson_counts(key, resamples)
+        for batch in in_pieces(batches, BLOCK_ROWS):
+            key, *columns = (column.to_numpy() for column in batch.columns)
+            sums = np.array(columns, float)
+            yield len(key), sums.sum(axis=1), sums @ _poisson_counts(key, quantiles, multipliers)
 
     row = (0, None, None, None)
     if summary := reduce_partitions(draws, summarize):

@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.layout import EMBEDDING_SIZE
-from starcast.operators.batches import BLOCK_ROWS, apply_to_vectors, reduce_partitions, to_matrix
+from starcast.operators.batches import (
+    BLOCK_ROWS,
+    apply_to_vectors,
+    in_pieces,
+    reduce_partitions,
+    to_matrix,
+)
 from starcast.operators.clusters import cell_centres, with_direction
 from starcast.operators.joins import Dimension, attach
 from starcast.operators.ordered import first_per_group
@@ -154,7 +160,7 @@ def _reach_for(
         return *closest, np.partition(at_home, -kept)[:, -kept:]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, BLOCK_ROWS):
             cosines = directions @ to_matrix(batch["direction"], centres.shape[1]).T
             cells = np.broadcast_to(batch["cell"].to_numpy(), cosines.shape)
             yield keep_best(cosines, cells, np.where(cells == homes[:, None], cosines, -1.0))

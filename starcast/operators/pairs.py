@@ -43,12 +43,13 @@ def business_vectors(embedded: DataFrame) -> Dimension:
     else:
         vector = pack((*BUSINESS_NUMBERS, *CATEGORY_INPUTS))
     rows = embedded.select("business_id", vector.alias("business_inputs"))
-    return Dimension.stored(rows, "business_id")
+    return Dimension.stored(rows, "business_id", widths=PROFILE_VECTORS)
 
 
 def user_vectors(users: DataFrame, keys: Sequence[str] = ("user_id",)) -> Dimension:
     """A user feature table as one `user_inputs` vector per key."""
-    return Dimension.stored(users.select(*keys, pack(USER_NUMBERS).alias("user_inputs")), *keys)
+    rows = users.select(*keys, pack(USER_NUMBERS).alias("user_inputs"))
+    return Dimension.stored(rows, *keys, widths=PROFILE_VECTORS)
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,9 @@ class Profiles:
         Users are joined first, so that the much wider business vectors are never shuffled
         along with the pairs.
         """
-        joined = attach(spread(pairs), self.users, self.businesses)
-        return joined.select(*pairs.columns, *PROFILE_VECTORS)
+        if self.users.is_small and self.businesses.is_small:
+            pairs = spread(pairs)
+        return attach(pairs, self.users, self.businesses).select(*pairs.columns, *PROFILE_VECTORS)
 
     def attach_filled(
         self, pairs: DataFrame, mean: np.ndarray | float = 0.0, deviation: np.ndarray | float = 1.0

@@ -35,7 +35,7 @@ def _fit_network(targets: DataFrame, profiles: Profiles, settings: NetworkSettin
 
 def _fit_trees(ratings: DataFrame, profiles: Profiles, network: Network, seed: int) -> BoostedTrees:
     examples = rating_examples(ratings.where(fold(seed) == "train"), profiles, network, seed)
-    return BoostedTrees.fit(materialize(examples), settings=BoostingSettings(seed=seed))
+    return BoostedTrees.fit(examples, settings=BoostingSettings(seed=seed))
 
 
 def _labelled_pairs(spark: SparkSession, ratings_file: str) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,7 @@ SESSION_DEFAULTS = {
 
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
+_TASKS_PER_WAVE = 8
 
 
 def start_session(app_name: str = "starcast", settings: dict | None = None) -> SparkSession:
@@ -77,9 +79,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
-    """Tasks for an iterative fit: one per core, while each holds `min_rows` to `max_rows` rows."""
-    return max(1, min(cores(spark), rows // min_rows), math.ceil(rows / max_rows))
+def task_count(rows: int, min_rows: int = 5000, max_rows: int = 2_000_000) -> int:
+    """Tasks for an iterative fit: about `min_rows` each at first, and never over `max_rows`.
+
+    Every task costs a model update per iteration, so large inputs get tasks that are both more
+    numerous and larger. The cluster's size plays no part, which keeps fits repeatable.
+    """
+    small_tasks = rows // min_rows
+    waves = math.isqrt(small_tasks // _TASKS_PER_WAVE**2) or 1
+    return max(1, min(small_tasks, waves * _TASKS_PER_WAVE), math.ceil(rows / max_rows))
+
+
+def arranged(frame: DataFrame, rows: int, key: str) -> DataFrame:
+    """Lay out rows by a unique key, so that a seeded fit does not depend on how they arrived."""
+    dealt = frame.withColumn("_place", F.xxhash64(key)).repartition(task_count(rows), "_place")
+    return dealt.sortWithinPartitions("_place").drop("_place")
 
 
 def spread(frame: DataFrame) -> DataFrame:
