@@ -8,33 +8,42 @@ SGD; Stich, ICLR 2019). Only weights and error sums leave the executors.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, takewhile
+from itertools import count, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import pack
 from starcast.layout import PROFILE_INPUTS, PROFILE_VECTORS, TARGETS
 from starcast.models.network import Layer, Network
 from starcast.models.scaler import VARIANCE_FLOOR
-from starcast.operators.batches import Moments, moments, reduce_partitions, to_matrix
-from starcast.runtime import task_count
+from starcast.operators.batches import (
+    Moments,
+    in_pieces,
+    matrix_moments,
+    reduce_partitions,
+    side_by_side,
+    zero_filled,
+)
+from starcast.runtime import materialize, task_count
 
 # Training stops after this many rounds without a lower holdout error, or at the maximum.
 PATIENCE = 5
 MAX_ROUNDS = 50
 
+# Examples travel as binary blocks of float32 rows: the inputs, the targets and a holdout flag.
 _INPUTS = len(PROFILE_INPUTS)
-_EXAMPLE_VECTORS = {**PROFILE_VECTORS, "_targets": len(TARGETS)}
+_ROW_WIDTH = _INPUTS + len(TARGETS) + 1
+_BLOCK_ROWS = 64
+_BLOCKS_AT_ONCE = 128
 
-# The learning rate suits this many steps per round. Longer passes take larger batches and smaller
-# steps, which keeps the shards close enough to each other to be averaged.
-_STEPS_PER_ROUND = 32
+# The settings suit this many examples, and this many steps per round.
+_USUAL_ROWS = 5000
+_USUAL_STEPS = 32
 _MAX_BATCH_ROWS = 1024
 
 
@@ -42,16 +51,18 @@ _MAX_BATCH_ROWS = 1024
 class NetworkSettings:
     """Shape of a new network and how it is trained.
 
-    A round counts as better only if it lowers the best holdout error by over `min_gain` of it.
+    After each round the learning rate is multiplied by `cooling`. A round counts as better only
+    if it lowers the best holdout error by over `min_gain` of it.
     """
 
     hidden: tuple[int, ...] = (64, 32)
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
+    cooling: float = 0.85
     weight_decay: float = 0.3
     batch_rows: int = 256
     max_rounds: int = MAX_ROUNDS
     patience: int = PATIENCE
-    min_gain: float = 0.002
+    min_gain: float = 0.005
     seed: int = SEED
 
 
@@ -95,8 +106,8 @@ def train_network(
     `examples` has the profile vectors, the target columns and `is_holdout`. Held-out rows only
     decide when to stop. Layers ahead of the first ReLU scale the inputs and are not trained.
     """
-    examples = examples.select(*PROFILE_VECTORS, pack(TARGETS).alias("_targets"), "is_holdout")
-    spread = moments(examples.where("NOT is_holdout"), _EXAMPLE_VECTORS, prepare=_compress_inputs)
+    blocks = materialize(_to_blocks(examples, settings.seed))
+    spread = matrix_moments(blocks, _fitted_rows, _ROW_WIDTH - 1, blocks.rdd.getNumPartitions())
     network = start or _new_network(spread, settings)
     if not spread.weight:
         return TrainingRun(network, [])
@@ -105,23 +116,58 @@ def train_network(
     unit = math.sqrt(np.diag(spread.covariance)[_INPUTS:].mean()) or 1.0
     layers = _scale_outputs(network.layers[len(scaling) :], 1 / unit)
     shard_count = task_count(int(spread.weight))
-    pace = _pace(settings, spread.weight / shard_count)
-    shards = _shards(examples, Network(scaling), unit, shard_count, settings.seed).persist()
+    shards = _to_shards(blocks, shard_count, Network(scaling), unit).persist()
+    paces = _paces(settings, spread.weight, shard_count)
     try:
         curve: list[Progress] = []
         # Each job measures the weights it is given while it trains the next ones.
-        _, trained = _run_round(shards, shard_count, layers, pace, [settings.seed, 0])
+        _, trained = _run_round(shards, shard_count, layers, next(paces))
         while not curve or not should_stop(curve[-1], settings):
-            layers, seed = trained, [settings.seed, len(curve) + 1]
-            errors, trained = _run_round(shards, shard_count, layers, pace, seed)
+            layers = trained
+            errors, trained = _run_round(shards, shard_count, layers, next(paces))
             curve.append(next_progress(curve, *(errors * unit**2).tolist(), settings.min_gain))
     finally:
         shards.unpersist()
     return TrainingRun(Network((*scaling, *_scale_outputs(layers, unit))), curve)
 
 
-def _compress_inputs(examples: np.ndarray) -> np.ndarray:
-    return np.hstack([np.arcsinh(examples[:, :_INPUTS]), examples[:, _INPUTS:]])
+def _to_blocks(examples: DataFrame, seed: int) -> DataFrame:
+    """Small blocks of mixed examples, each with a random `place`; far cheaper to move than rows."""
+    vectors = {**PROFILE_VECTORS, "_labels": _ROW_WIDTH - _INPUTS}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in filter(len, batches):
+            rows = random.permutation(zero_filled(side_by_side(batch, vectors)).astype(np.float32))
+            blocks = [rows[i : i + _BLOCK_ROWS].tobytes() for i in range(0, len(rows), _BLOCK_ROWS)]
+            yield pa.record_batch({"place": random.random(len(blocks)), "block": blocks})
+
+    labels = pack((*TARGETS, "is_holdout")).alias("_labels")
+    return examples.select(*PROFILE_VECTORS, labels).mapInArrow(cut, "place double, block binary")
+
+
+def _rows_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, targets and holdout flags of a batch of blocks."""
+    rows = np.frombuffer(b"".join(batch["block"].to_pylist()), np.float32).reshape(-1, _ROW_WIDTH)
+    return rows[:, :_INPUTS], rows[:, _INPUTS:-1], rows[:, -1] > 0
+
+
+def _fitted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Compressed inputs beside the targets, with weight 0 for held-out rows."""
+    for inputs, targets, held_out in map(_rows_in, in_pieces(batches, _BLOCKS_AT_ONCE)):
+        yield np.hstack([np.arcsinh(inputs), targets], dtype=float), 1.0 - held_out
+
+
+def _to_shards(blocks: DataFrame, shard_count: int, scaling: Network, unit: float) -> DataFrame:
+    """The blocks in random order, merged into larger ones, with inputs and targets scaled."""
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inputs, targets, held_out in map(_rows_in, in_pieces(batches, _BLOCKS_AT_ONCE)):
+            rows = np.column_stack([scaling.predict(inputs), targets / unit, held_out])
+            yield pa.record_batch({"block": [rows.astype(np.float32).tobytes()]})
+
+    mixed = blocks.repartition(shard_count, "place").sortWithinPartitions("place")
+    return mixed.mapInArrow(scale, "block binary")
 
 
 def _new_network(spread: Moments, settings: NetworkSettings) -> Network:
@@ -151,28 +197,25 @@ def _scale_outputs(layers: Sequence[Layer], factor: float) -> list[Layer]:
 
 class _Pace(NamedTuple):
     batch_rows: int
+    steps: float
     rate: float
     decay: float
+    seed: tuple[int, int]
 
 
-def _pace(settings: NetworkSettings, shard_rows: float) -> _Pace:
-    batch_rows = max(settings.batch_rows, min(int(shard_rows / _STEPS_PER_ROUND), _MAX_BATCH_ROWS))
-    damping = min(1.0, math.sqrt(_STEPS_PER_ROUND * batch_rows / shard_rows))
-    return _Pace(batch_rows, settings.learning_rate * damping, settings.weight_decay * damping)
-
+def _paces(settings: NetworkSettings, rows: float, shard_count: int) -> Iterator[_Pace]:
+    """How to step in each round.
 
-def _shards(examples: DataFrame, scaling: Network, unit: float, count: int, seed: int) -> DataFrame:
-    """Examples in random order, as blocks of float32 rows: scaled inputs, targets, holdout flag."""
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *profile, targets = (to_matrix(batch[n], w) for n, w in _EXAMPLE_VECTORS.items())
-            held_out = batch["is_holdout"].to_numpy(zero_copy_only=False)
-            block = np.column_stack([scaling.predict(np.hstack(profile)), targets / unit, held_out])
-            yield pa.record_batch({"block": [block.astype(np.float32).tobytes()]})
-
-    mixed = examples.repartition(count).sortWithinPartitions(F.rand(seed))
-    return mixed.mapInArrow(to_blocks, "block binary")
+    Long passes take larger batches and smaller steps, which keeps the shards close enough to be
+    averaged. More examples need less weight decay.
+    """
+    shard_rows = rows / shard_count
+    batch_rows = max(settings.batch_rows, min(int(shard_rows / _USUAL_STEPS), _MAX_BATCH_ROWS))
+    steps = shard_rows / batch_rows
+    rate = settings.learning_rate * min(1.0, math.sqrt(_USUAL_STEPS / steps))
+    decay = settings.weight_decay * min(1.0, math.sqrt(_USUAL_ROWS / rows))
+    for done in count():
+        yield _Pace(batch_rows, steps, rate * settings.cooling**done, decay, (settings.seed, done))
 
 
 def _flatten(layers: Sequence[Layer]) -> np.ndarray:
@@ -197,6 +240,8 @@ class _Learner:
         self.slopes = _as_layers(self.gradient, layers)
 
     def step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        # Steps shrink towards the end of a pass, so that it does not end on one batch's noise.
+        rate = self.pace.rate * max(1 - self.steps / self.pace.steps, 0.1)
         values = [inputs]
         for layer in self.layers:
             values.append(layer.apply(values[-1]))
@@ -210,29 +255,26 @@ class _Learner:
             self.slopes[depth].bias[:] = error.sum(axis=0)
             if depth:
                 error = error @ layer.weights.T
-            layer.weights[:] *= 1 - self.pace.rate * self.pace.decay
+            layer.weights[:] *= 1 - rate * self.pace.decay
 
         self.steps += 1
         self.momentum += 0.1 * (self.gradient - self.momentum)
         self.energy += 0.001 * (self.gradient**2 - self.energy)
         size = np.sqrt(self.energy / (1 - 0.999**self.steps)) + 1e-7
-        self.parameters -= self.pace.rate / (1 - 0.9**self.steps) * self.momentum / size
+        self.parameters -= rate / (1 - 0.9**self.steps) * self.momentum / size
 
 
 def _run_round(
-    shards: DataFrame, shard_count: int, layers: Sequence[Layer], pace: _Pace, seed: list[int]
+    shards: DataFrame, shard_count: int, layers: Sequence[Layer], pace: _Pace
 ) -> tuple[np.ndarray, list[Layer]]:
     """The fit and holdout errors of `layers`, and the layers after one more pass."""
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+        random = np.random.default_rng([*pace.seed, TaskContext.get().partitionId()])
         learner = _Learner(layers, pace)
         given = Network(tuple(_as_layers(learner.parameters.copy(), layers)))
         rows, errors = np.zeros(2), np.zeros(2)
-        for value in (value for batch in batches for value in batch["block"]):
-            block = np.frombuffer(value.as_buffer(), np.float32)
-            block = block.reshape(-1, _INPUTS + len(TARGETS) + 1)
-            inputs, targets, side = block[:, :_INPUTS], block[:, _INPUTS:-1], block[:, -1] > 0
+        for inputs, targets, side in map(_rows_in, in_pieces(batches, 1)):
             rows += np.bincount(side, minlength=2)
             errors += np.bincount(side, np.square(given.predict(inputs) - targets).mean(axis=1), 2)
             order = random.permutation(np.flatnonzero(~side))

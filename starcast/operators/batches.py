@@ -30,6 +30,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def side_by_side(batch: pa.RecordBatch, vectors: Mapping[str, int]) -> np.ndarray:
+    """One matrix from several vector columns (name to width) of a batch."""
+    return np.hstack([to_matrix(batch[name], width) for name, width in vectors.items()])
+
+
 def to_arrow(values: np.ndarray) -> pa.Array:
     """A column of numbers from a one-dimensional array, or of vectors from a matrix."""
     if values.ndim == 1:
@@ -123,26 +128,24 @@ class Moments(NamedTuple):
     covariance: np.ndarray
 
 
-def moments(
+def matrix_moments(
     rows: DataFrame,
-    vectors: Mapping[str, int],
-    weight: Column | None = None,
-    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    weighted_matrices: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
+    size: int,
     partitions: int | None = None,
 ) -> Moments:
-    """Moments of the given vector columns (name to width) laid end to end, in one pass.
+    """Moments of the (matrix, row weights) pieces made from each partition, in one pass.
 
-    Missing entries count as 0, and `prepare` may transform each batch first. Batches are centred
-    before they are merged, so large means cost no precision. No rows give all zeros.
+    Pieces are centred before they are merged, so large means cost no precision. No rows give
+    all zeros.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in in_pieces(batches, 4 * BLOCK_ROWS):
-            parts = [to_matrix(batch[name], width) for name, width in vectors.items()]
-            matrix, weights = prepare(zero_filled(np.hstack(parts))), batch["_weight"].to_numpy()
-            mean = matrix[0] + weights @ (matrix - matrix[0]) / weights.sum()
-            centred = matrix - mean
-            yield weights.sum(), mean, (centred.T * weights) @ centred
+        for matrix, weights in weighted_matrices(batches):
+            if weights.any():
+                mean = matrix[0] + weights @ (matrix - matrix[0]) / weights.sum()
+                centred = matrix - mean
+                yield weights.sum(), mean, (centred.T * weights) @ centred
 
     def merge(left: tuple, right: tuple) -> tuple:
         (weight_a, mean_a, scatter_a), (weight_b, mean_b, scatter_b) = left, right
@@ -150,10 +153,25 @@ def moments(
         between = weight_a * share * np.outer(gap, gap)
         return weight_a + weight_b, mean_a + share * gap, scatter_a + scatter_b + between
 
-    row_weight = (F.lit(1) if weight is None else weight).cast("double").alias("_weight")
-    summary = reduce_partitions(rows.select(*vectors, row_weight), summarize, merge, partitions)
+    summary = reduce_partitions(rows, summarize, merge, partitions)
     if summary is None:
-        size = sum(vectors.values())
         return Moments(0.0, np.zeros(size), np.zeros((size, size)))
     total_weight, mean, scatter = summary
     return Moments(float(total_weight), mean, scatter / total_weight)
+
+
+def moments(
+    rows: DataFrame,
+    vectors: Mapping[str, int],
+    weight: Column | None = None,
+    partitions: int | None = None,
+) -> Moments:
+    """Moments of vector columns (name to width) laid end to end. Missing entries count as 0."""
+
+    def weighted_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in in_pieces(batches, 4 * BLOCK_ROWS):
+            yield zero_filled(side_by_side(batch, vectors)), batch["_weight"].to_numpy()
+
+    row_weight = (F.lit(1) if weight is None else weight).cast("double").alias("_weight")
+    weighted = rows.select(*vectors, row_weight)
+    return matrix_moments(weighted, weighted_matrices, sum(vectors.values()), partitions)

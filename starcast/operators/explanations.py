@@ -20,7 +20,7 @@ from starcast.layout import (
     RATING_INPUTS,
     TARGETS,
 )
-from starcast.operators.batches import BLOCK_ROWS, in_pieces, reduce_partitions, to_matrix
+from starcast.operators.batches import BLOCK_ROWS, in_pieces, reduce_partitions, side_by_side
 from starcast.operators.metrics import with_empty_groups
 from starcast.operators.scoring import Scorer, rating_inputs
 from starcast.runtime import small_frame
@@ -92,8 +92,8 @@ def tree_curve(ratings: DataFrame, scorer: Scorer, patience: int) -> DataFrame:
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in in_pieces(batches, BLOCK_ROWS):
-            vectors = [to_matrix(batch[name], width) for name, width in PROFILE_VECTORS.items()]
-            scores = trees.staged_scores(rating_inputs(np.hstack(vectors), network))
+            profiles = side_by_side(batch, PROFILE_VECTORS)
+            scores = trees.staged_scores(rating_inputs(profiles, network))
             misses = scores.clip(MIN_STARS, MAX_STARS) - batch["true_star"].to_numpy()[:, None]
             yield len(batch), np.square(misses).sum(axis=0)
 

@@ -30,7 +30,7 @@ from starcast.operators.joins import Dimension, attach, restrict
 from starcast.operators.ordered import first_per_group
 from starcast.operators.scoring import Predictor, Scorer, rating_inputs
 from starcast.operators.tiles import Tiling
-from starcast.runtime import materialize
+from starcast.runtime import materialize, spread
 
 LIST_LENGTH = 10
 
@@ -94,10 +94,10 @@ def recommend(
     tiling = Tiling.of(homes.rows, on_offer, PLACE, tile_users, tile_businesses)
     users = tiling.place(attach(homes.rows, scorer.profiles.users), query_id="user_id")
     rated = tiling.place(restrict(visits, homes).distinct(), "user_id", "business_id")
-    offers = tiling.place(attach(on_offer, scorer.profiles.businesses), candidate_id="business_id")
+    offers = attach(spread(on_offer), scorer.profiles.businesses)
     shortlists = tiling.search(
         users.unionByName(rated, allowMissingColumns=True),
-        offers,
+        tiling.place(offers, candidate_id="business_id"),
         partial(_best_in_tile, scorer.interaction_model, scorer.rating_model, count),
         "user_id string, business_id string, prediction double",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.embedder import CategoryEmbedder, embeddable, flatten_categories
 from starcast.models.network import Network, network_from_table
+from starcast.models.recommender import Recommender
 from starcast.models.symmetric_trees import trees_from_table
 from starcast.operators.features import business_features, user_features
 from starcast.operators.interactions import interaction_targets
@@ -55,8 +56,11 @@ def with_saved_inputs(tables: Tables, pairs: DataFrame) -> DataFrame:
     return with_interactions(profiles.attach(pairs), network)
 
 
-def saved_scorer(tables: Tables) -> Scorer:
-    """A scorer with both ready-made models."""
+def saved_scorer(tables: Tables, recommender: str | None = None) -> Scorer:
+    """A scorer with both ready-made models, or with the bundle saved at `recommender`."""
+    if recommender:
+        features = business_table(tables), user_features(tables["user_profiles"])
+        return Recommender.load(tables.spark, recommender).scorer(*features)
     (profiles, network), trees = together(
         tables.spark,
         lambda: profiles_and_network(tables),

@@ -1,4 +1,7 @@
-"""Jobs that measure the ready-made models against what users actually did."""
+"""Jobs that measure models against what users actually did.
+
+They measure the ready-made models, unless `recommender` is the path of a saved bundle.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,61 +16,75 @@ from starcast.plans.assets import saved_scorer, with_saved_inputs
 from starcast.sources.tables import Tables
 
 
-def _scored_ratings(tables: Tables) -> DataFrame:
-    return saved_scorer(tables).score(labelled(tables["ratings"]))
+def _scored_ratings(tables: Tables, recommender: str | None) -> DataFrame:
+    return saved_scorer(tables, recommender).score(labelled(tables["ratings"]))
 
 
-def rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_rmse(spark: SparkSession, data_dir: str, recommender: str | None = None) -> DataFrame:
     """Measure the root mean squared error, and what clamping to the star scale contributes."""
     tables = Tables(spark, data_dir)
     ratings = tables["ratings"].selectExpr(*PAIR, "stars AS true_star")
-    return metrics.overall_error(saved_scorer(tables).score(ratings))
+    return metrics.overall_error(saved_scorer(tables, recommender).score(ratings))
 
 
-def rating_error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_error_distribution(
+    spark: SparkSession, data_dir: str, recommender: str | None = None
+) -> DataFrame:
     """Count the absolute errors in five bands of one star."""
-    return metrics.error_distribution(_scored_ratings(Tables(spark, data_dir)))
+    return metrics.error_distribution(_scored_ratings(Tables(spark, data_dir), recommender))
 
 
-def rating_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_calibration(
+    spark: SparkSession, data_dir: str, recommender: str | None = None
+) -> DataFrame:
     """Check that predicted stars match actual stars on average, from low predictions to high."""
-    return metrics.calibration(_scored_ratings(Tables(spark, data_dir)))
+    return metrics.calibration(_scored_ratings(Tables(spark, data_dir), recommender))
 
 
-def rmse_confidence_interval(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def rmse_confidence_interval(
+    spark: SparkSession, data_dir: str, recommender: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Put a 95% interval around the RMSE, to tell a real gain from noise."""
-    return metrics.rmse_interval(_scored_ratings(Tables(spark, data_dir)), seed=seed)
+    return metrics.rmse_interval(_scored_ratings(Tables(spark, data_dir), recommender), seed=seed)
 
 
-def error_by_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_cold_start(
+    spark: SparkSession, data_dir: str, recommender: str | None = None
+) -> DataFrame:
     """Compare the error for users and businesses with and without a profile."""
     tables = Tables(spark, data_dir)
-    return metrics.cold_start_errors(_scored_ratings(tables), tables["businesses"])
+    return metrics.cold_start_errors(_scored_ratings(tables, recommender), tables["businesses"])
 
 
-def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_category(
+    spark: SparkSession, data_dir: str, recommender: str | None = None
+) -> DataFrame:
     """Find the category tags whose businesses are predicted badly."""
     tables = Tables(spark, data_dir)
-    return metrics.category_errors(_scored_ratings(tables), tables["businesses"])
+    return metrics.category_errors(_scored_ratings(tables, recommender), tables["businesses"])
 
 
-def error_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_place(spark: SparkSession, data_dir: str, recommender: str | None = None) -> DataFrame:
     """Break the error down by state, city and business."""
     tables = Tables(spark, data_dir)
-    return metrics.place_errors(_scored_ratings(tables), tables["businesses"])
+    return metrics.place_errors(_scored_ratings(tables, recommender), tables["businesses"])
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_comparison(
+    spark: SparkSession, data_dir: str, recommender: str | None = None
+) -> DataFrame:
     """Compare the rating model with predictors made from the profile averages alone."""
     tables = Tables(spark, data_dir)
     overall = metrics.mean_stars(labelled(tables["ratings"]))
-    return metrics.baseline_errors(expand_inputs(_scored_ratings(tables)), overall)
+    return metrics.baseline_errors(expand_inputs(_scored_ratings(tables, recommender)), overall)
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession, data_dir: str, recommender: str | None = None
+) -> DataFrame:
     """Measure per user how well predictions order the businesses that they rated."""
     tables = Tables(spark, data_dir)
-    return ranking_gain(labelled(tables["ratings"]), saved_scorer(tables))
+    return ranking_gain(labelled(tables["ratings"]), saved_scorer(tables, recommender))
 
 
 def feature_group_knockout(spark: SparkSession, data_dir: str) -> DataFrame:

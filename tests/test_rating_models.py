@@ -5,15 +5,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.functions.ratings import fold
 from starcast.layout import PAIR, RATING_INPUTS
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.models.recommender import Recommender
 from starcast.operators.pairs import labelled
 from starcast.operators.scoring import with_ratings
-from starcast.plans import experiments, scoring, training
+from starcast.plans import evaluation, experiments, scoring, training
 from starcast.plans.assets import Workspace, with_saved_inputs
+from starcast.runtime import materialize
 from starcast.sources.store import MARKER
 from starcast.sources.tables import Tables
 from tests import samples
@@ -70,6 +73,19 @@ def test_rating_model_beats_the_mean_and_is_saved(spark, medium_dir, tmp_path):
     assert_same_rows(again.select(*PAIR, "true_star", "prediction"), scored.drop("fold"))
 
 
+def test_fit_depends_neither_on_row_order_nor_on_test_labels(spark, medium_dir):
+    tables = Tables(spark, medium_dir)
+    examples = materialize(with_saved_inputs(tables, labelled(tables["ratings"])))
+    spoiled = F.when(fold() == "train", F.col("true_star")).otherwise(1.0)
+    scores = [
+        BoostedTrees.fit(rows.where(fold() == "train"), settings=BoostingSettings(tree_count=4))
+        .transform(examples)
+        .select(*PAIR, "raw_score")
+        for rows in (examples, examples.withColumn("true_star", spoiled).repartition(5))
+    ]
+    assert rows_of(scores[0]) == rows_of(scores[1])
+
+
 def test_raw_files_to_recommender_with_a_stop_on_the_way(spark, medium_dir, tmp_path, monkeypatch):
     export, workspace = samples.write_export(tmp_path, medium_dir), Workspace(spark)
     ratings_file = samples.write_pair_file(tmp_path / "ratings.csv", medium_dir, "ratings", "stars")
@@ -98,6 +114,8 @@ def test_raw_files_to_recommender_with_a_stop_on_the_way(spark, medium_dir, tmp_
 
     served = scoring.score_with_recommender(spark, workspace.folder, ratings_file, f"{export}/out")
     assert stored.select(*PAIR, "prediction").subtract(served).isEmpty()
+    measured = evaluation.rating_rmse(spark, medium_dir, workspace.path("recommender")).first()
+    assert measured.rmse == pytest.approx(rmse(rows.prediction - rows.true_star))
 
 
 def test_bundle_scores_the_same_and_must_be_whole(spark, awkward_dir, tmp_path):
