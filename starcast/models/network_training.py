@@ -105,6 +105,7 @@ def train_network(
 
     `examples` has the profile vectors, the target columns and `is_holdout`. Held-out rows only
     decide when to stop. Layers ahead of the first ReLU scale the inputs and are not trained.
+    The default rate suits networks made here; one trained elsewhere may need a far smaller one.
     """
     blocks = materialize(_to_blocks(examples, settings.seed))
     spread = matrix_moments(blocks, _fitted_rows, _ROW_WIDTH - 1, blocks.rdd.getNumPartitions())

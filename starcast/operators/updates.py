@@ -5,6 +5,10 @@ both lose against it, so the outcome does not depend on how lines are batched. O
 that change are written.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +21,10 @@ from starcast.operators.features import (
     photo_flags,
     user_features,
 )
-from starcast.operators.interactions import interaction_targets
 from starcast.operators.joins import Dimension, attach, restrict
-from starcast.operators.pairs import Profiles, user_vectors
+from starcast.operators.pairs import user_vectors
 from starcast.operators.scoring import Scorer
-from starcast.runtime import materialize, together
+from starcast.runtime import materialize, together, union_all
 from starcast.sources.feed import latest_versions, line_version
 from starcast.sources.store import Table
 
@@ -117,15 +120,28 @@ def merge_embeddings(table: Table, profiles: DataFrame, embedder: CategoryEmbedd
     table.upsert(flatten_categories(rows, embedder.settings.size), ["business_id"])
 
 
-def targets_of_pairs(pairs: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
-    """The training targets of just the given pairs, which may repeat."""
-    touched = Dimension.computed(pairs.select(*PAIR).distinct(), *PAIR)
-    sides = together(
-        pairs.sparkSession,
-        lambda: materialize(restrict(reviews.select(*PAIR, "useful", "funny", "cool"), touched)),
-        lambda: materialize(restrict(tips.select(*PAIR, "likes"), touched)),
-    )
-    return interaction_targets(*sides)
+def log_interactions(
+    arrivals: Sequence[DataFrame], exported: Sequence[DataFrame], logs: Sequence[Table]
+) -> tuple[tuple[DataFrame, ...], tuple[DataFrame, ...]]:
+    """Log new reviews and tips, and return all those of the pairs they touch: before and after.
+
+    Each argument, and each half of the result, is a pair of reviews and tips. A line that was
+    logged earlier counts once.
+    """
+    pairs = union_all(records.select(*PAIR) for records in arrivals)
+    touched = Dimension.computed(pairs.distinct(), *PAIR)
+
+    def log_side(records: DataFrame, history: DataFrame, log: Table, counts: tuple) -> tuple:
+        new = records.select("line_id", *PAIR, *counts).distinct()
+        log.upsert(new, ["line_id"])
+        earlier = log.read().join(new, "line_id", "anti")
+        known = union_all([earlier, history.select(*PAIR, *counts)])
+        before = materialize(restrict(known, touched))
+        return before, before.unionByName(new)
+
+    sides = zip(arrivals, exported, logs, (("useful", "funny", "cool"), ("likes",)))
+    before, after = zip(*together(pairs.sparkSession, *(partial(log_side, *s) for s in sides)))
+    return before, after
 
 
 def rescore_users(predictions: Table, users: DataFrame, scorer: Scorer) -> None:
@@ -141,6 +157,6 @@ def rescore_users(predictions: Table, users: DataFrame, scorer: Scorer) -> None:
         .where(_is_newer("newest", "profile_version"))
         .selectExpr("request_id", *PAIR, "prediction old_prediction", "newest profile_version")
     )
-    profiles = Profiles(scorer.profiles.businesses, user_vectors(changed))
-    rescored = Scorer(profiles, scorer.interaction_model, scorer.rating_model).score(stale)
+    profiles = replace(scorer.profiles, users=user_vectors(changed))
+    rescored = replace(scorer, profiles=profiles).score(stale)
     predictions.upsert(rescored.select(*stale.columns, "prediction"), ["request_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.layout import CATEGORY_INPUTS, PAIR, USER_NUMBERS
 from starcast.models.embedder import CategoryEmbedder
 from starcast.operators import updates
+from starcast.operators.interactions import interaction_targets
 from starcast.plans.assets import Workspace
 from starcast.runtime import together
 from starcast.sources.feed import admit
@@ -58,25 +59,6 @@ def upsert_user_features(
     return table.read().select("user_id", *USER_NUMBERS, "profile_version.line_id")
 
 
-def refreshed_targets(
-    tables: Tables, workspace: Workspace, reviews: DataFrame, tips: DataFrame
-) -> DataFrame:
-    """Record newly arrived reviews and tips, and return all targets of the pairs they touch."""
-
-    def with_arrivals(name: str, records: DataFrame, *counts: str) -> DataFrame:
-        arrivals = workspace[f"added_{name}"]
-        arrivals.upsert(records.select("line_id", *PAIR, *counts), ["line_id"])
-        return tables[name].select(*PAIR, *counts).union(arrivals.read().drop("line_id"))
-
-    all_reviews, all_tips = together(
-        tables.spark,
-        lambda: with_arrivals("reviews", reviews, "useful", "funny", "cool"),
-        lambda: with_arrivals("tips", tips, "likes"),
-    )
-    touched = reviews.select(*PAIR).union(tips.select(*PAIR))
-    return updates.targets_of_pairs(touched, all_reviews, all_tips)
-
-
 def merge_interaction_targets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,9 +68,10 @@ def merge_interaction_targets(
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     arrivals = _admit(tables, workspace, "interaction_targets", "review", "tip")
-    refreshed = refreshed_targets(tables, workspace, *arrivals)
+    logs = workspace["added_reviews"], workspace["added_tips"]
+    _, merged = updates.log_interactions(arrivals, (tables["reviews"], tables["tips"]), logs)
     table = workspace["interaction_targets"]
-    table.upsert(refreshed.withColumn("touched", F.lit(True)), PAIR)
+    table.upsert(interaction_targets(*merged).withColumn("touched", F.lit(True)), PAIR)
     return table.read().fillna(False, ["touched"])
 
 

@@ -1,21 +1,21 @@
 """Streams that score requests as they arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starcast.models.network import load_network, save_network
-from starcast.models.network_training import NetworkSettings, train_network
-from starcast.models.recommender import interaction_examples
+from starcast.models.network import Network, load_network, save_network
+from starcast.models.network_updates import gather_evidence, refit_output
+from starcast.operators.interactions import pair_summaries, rows_per_pair
 from starcast.operators.scoring import Scorer
+from starcast.operators.updates import log_interactions
 from starcast.plans.assets import Workspace
-from starcast.plans.updates import refreshed_targets
-from starcast.runtime import materialize
 from starcast.sources.feed import admit
 from starcast.sources.store import Table
 from starcast.sources.tables import Tables, schema_of
@@ -28,9 +28,6 @@ from starcast.streaming.runner import (
     start,
 )
 
-# A few gentle passes over new data adjust the network without erasing what it knew.
-FINE_TUNING = NetworkSettings(learning_rate=1e-4, weight_decay=0.0, max_rounds=3, patience=1)
-
 
 def _append_scores(
     requests: DataFrame,
@@ -67,6 +64,44 @@ def stream_score_requests(
     return Stream((query,), table.read)
 
 
+class LiveNetwork:
+    """The saved versions of an interaction model that follows the feed."""
+
+    def __init__(self, tables: Tables, workspace: Workspace, scorer: Scorer):
+        self.versions = workspace["live_interaction_model"]
+        self.quarantine = workspace["quarantine/live_interaction_model"]
+        self.logs = workspace["live_reviews"], workspace["live_tips"]
+        self.exported = tables["reviews"], tables["tips"]
+        self.profiles, self.original = scorer.profiles, scorer.interaction_model
+
+    def begin(self) -> None:
+        """Save the original network as version 1, with the evidence of all exported examples."""
+        if not self.versions.exists():
+            self._save(self.original, self._evidence(self._examples(self.exported, +1)))
+
+    def retrain(self, lines: DataFrame, batch_id: int) -> None:
+        """Exchange the examples of the pairs that a batch touches, and save the next version."""
+        if is_applied(self.versions, batch_id):
+            return
+        arrivals = admit(lines, ["review", "tip"], self.quarantine)
+        before, after = log_interactions(arrivals, self.exported, self.logs)
+        change = self._evidence(self._examples(after, +1).union(self._examples(before, -1)))
+        if change.any():
+            evidence = change + self.versions.note("evidence")
+            self._save(refit_output(self.original, evidence), evidence, batch_id=batch_id)
+
+    @staticmethod
+    def _examples(reviews_and_tips: Sequence[DataFrame], sign: int) -> DataFrame:
+        return pair_summaries(*reviews_and_tips).withColumn("weight", sign * rows_per_pair())
+
+    def _evidence(self, examples: DataFrame) -> np.ndarray:
+        return gather_evidence(self.profiles.attach(examples), self.original)
+
+    def _save(self, network: Network, evidence: np.ndarray, **notes) -> None:
+        spark, path = self.versions.spark, self.versions.path
+        save_network(spark, network, path, evidence=evidence.tolist(), **notes)
+
+
 def stream_retrain_and_score(
     spark: SparkSession,
     data_dir: str,
@@ -78,39 +113,28 @@ def stream_retrain_and_score(
 ) -> Stream:
     """Keep training the interaction model on new reviews and tips, and score with its newest form.
 
-    The first query tunes the network on the pairs that each batch of the feed touches, and saves
-    it as a new version; version 1 is the ready-made network. The second scores each batch of
+    The first query refits the network's output layer after each batch of the feed, and saves it
+    as a new version; version 1 is the ready-made network. The second scores each batch of
     requests with the version that is current then, and records it as `model_version`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     scorer = workspace.saved_scorer(tables)
-    model, predictions = workspace["live_interaction_model"], workspace["live_predictions"]
-    if not model.exists():
-        save_network(spark, scorer.interaction_model, model.path)
-
-    def retrain(lines: DataFrame, batch_id: int) -> None:
-        if is_applied(model, batch_id):
-            return
-        arrivals = admit(lines, ["review", "tip"], workspace["quarantine/live_interaction_model"])
-        targets = materialize(refreshed_targets(tables, workspace, *arrivals))
-        examples = interaction_examples(targets, scorer.profiles)
-        run = train_network(examples, FINE_TUNING, start=load_network(spark, model.path))
-        if run.curve:
-            save_network(spark, run.network, model.path, batch_id=batch_id)
+    live, predictions = LiveNetwork(tables, workspace, scorer), workspace["live_predictions"]
+    live.begin()
 
     @lru_cache(maxsize=1)
     def scorer_at(version: int) -> Scorer:
-        return replace(scorer, interaction_model=load_network(spark, model.path, version))
+        return replace(scorer, interaction_model=load_network(spark, live.versions.path, version))
 
     def score(requests: DataFrame) -> DataFrame:
-        version = model.current().number
+        version = live.versions.current().number
         return scorer_at(version).score(requests).withColumn("model_version", F.lit(version))
 
     feed = read_stream(spark, feed_dir, "feed_lines", files_per_batch)
     requests = read_stream(spark, request_dir, "score_requests", files_per_batch)
     added = "prediction double, model_version int"
     queries = (
-        start(feed.where("source IN ('review', 'tip')"), model, retrain, interval),
+        start(feed.where("source IN ('review', 'tip')"), live.versions, live.retrain, interval),
         _append_scores(requests, score, added, predictions, interval),
     )
     return Stream(queries, predictions.read)

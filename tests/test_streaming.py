@@ -7,10 +7,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.models.network import load_network
+from starcast.operators.interactions import pair_summaries
+from starcast.operators.metrics import interaction_errors
+from starcast.operators.scoring import with_interactions
 from starcast.plans import evaluation
-from starcast.plans.assets import Workspace
+from starcast.plans.assets import Workspace, saved_scorer
 from starcast.plans.scoring import score_pairs_frozen
 from starcast.sources.store import Table
+from starcast.sources.tables import Tables
 from starcast.streaming import features, monitoring, scoring
 from tests import samples
 from tests.comparison import assert_same_rows, rows_of
@@ -178,3 +183,22 @@ def test_running_scorer_switches_to_the_retrained_model(spark, awkward_dir, tmp_
     assert Workspace(spark, output_dir)["live_interaction_model"].current().number == 2
     assert_same_rows(before, frozen)
     assert after.count() == len(rows) and rows_of(after) != rows_of(before)
+
+
+def test_live_network_improves_and_does_not_depend_on_batching(spark, medium_dir):
+    tables = Tables(spark, medium_dir)
+    scorer, feed = saved_scorer(tables), tables["feed_lines"]
+    observed = scorer.profiles.attach(pair_summaries(tables["reviews"], tables["tips"], True))
+
+    def errors_after(*batches) -> dict[str, float]:
+        live = scoring.LiveNetwork(tables, Workspace(spark), scorer)
+        live.begin()
+        for batch_id, lines in batches:
+            live.retrain(lines, batch_id)
+        estimated = with_interactions(observed, load_network(spark, live.versions.path))
+        return dict(interaction_errors(estimated).select("target", "mse").collect())
+
+    early, late = feed.where("line_id < 600"), feed.where("line_id >= 600")
+    at_once = errors_after((0, feed))
+    assert errors_after((0, late), (1, early), (1, early)) == pytest.approx(at_once, rel=1e-9)
+    assert at_once["all"] < errors_after()["all"]
