@@ -16,7 +16,7 @@ from starcast.functions.ratings import SEED, clamp_stars
 from starcast.functions.vectors import by_entry, dot
 from starcast.layout import MAX_STARS, MIN_STARS, PAIR
 from starcast.operators.batches import apply_to_vectors
-from starcast.operators.joins import Dimension, attach, hot_keys
+from starcast.operators.joins import Dimension, attach, key_usage
 from starcast.runtime import materialize, together
 from starcast.sources.store import Output
 
@@ -60,7 +60,7 @@ def _alternate(
     that is `first_guess`. Sizes and hot keys never change, so they are measured only once.
     """
     fitted: dict[str, Dimension] = {}
-    hot = {}
+    usages = {}
     joined = first_guess
     steps = [("business", "user"), ("user", "business")] * sweeps
     for number, (side, other) in enumerate(steps, start=1):
@@ -68,12 +68,12 @@ def _alternate(
         if side not in fitted:
             fitted[side] = Dimension.computed(rows, f"{side}_id")
             if not fitted[side].is_small:
-                hot |= hot_keys(pairs, fitted[side].keys)
+                usages |= key_usage(pairs, fitted[side].keys)
         else:
             is_due = number % _STEPS_PER_CHECKPOINT == 0 or number >= len(steps) - 1
             keep_lazy = fitted[side].is_small and not is_due
             fitted[side] = replace(fitted[side], rows=rows if keep_lazy else materialize(rows))
-        joined = fitted[side].join_onto(pairs, hot)
+        joined = fitted[side].join_onto(pairs, usages.get(fitted[side].keys))
     return fitted["user"].rows, fitted["business"].rows
 
 

@@ -1,9 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -13,9 +15,22 @@ from starcast.runtime import materialize, shuffle_width
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# A key is hot if it holds at least one in this many rows, so there are never more than this many.
+# At most this many keys are salted. Any other holds under 0.5% of the rows, and is left to the
+# skew handling of adaptive execution.
 MAX_HOT_KEYS = 200
 
+_SPLITS_PER_PARTITION = 32
+_MIN_SPLIT_ROWS = 64
+_HASH_BYTES = 24
+_EXACT_TYPES = ("string", "int", "bigint", "timestamp_ntz")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; none by default if the session forbids broadcasts."""
+    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = -1 if forbidden else DEFAULT_BROADCAST_LIMIT
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the memory that a value takes in a row."""
@@ -44,29 +59,41 @@ def total_bytes(rows: DataFrame, widths: Mapping[str, int] | None = None) -> Col
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
-def hot_keys(rows: DataFrame, *key_sets: tuple[str, ...]) -> dict[tuple[str, ...], list[int]]:
-    """For each set of key columns, the hashes of its hot values.
+class KeyUsage(NamedTuple):
+    """How a table of facts uses a key: its rows, their key hashes, and how to split hot hashes."""
 
-    Frequent-items sketches find them all in one scan, without shuffling any rows.
-    """
+    rows: int
+    hashes: DataFrame
+    splits: dict[int, int]
+
+
+def key_usage(facts: DataFrame, *key_sets: tuple[str, ...]) -> dict[tuple[str, ...], KeyUsage]:
+    """The usage of each set of key columns, from frequent-items sketches filled in one scan."""
     if not key_sets:
         return {}
-    hashes = (f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for keys in key_sets)
+    hashes = [f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for keys in key_sets]
     sketches = (f"approx_top_k({value}, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})" for value in hashes)
-    total, *found = rows.selectExpr("count(*)", *sketches).first()
+    total, *found = facts.selectExpr("count(*)", *sketches).first()
+    splits_in_all = _SPLITS_PER_PARTITION * shuffle_width(facts.sparkSession)
+    split_rows = max(total / splits_in_all, _MIN_SPLIT_ROWS)
     return {
-        keys: [value for value, count in frequent or () if count * MAX_HOT_KEYS >= total]
-        for keys, frequent in zip(key_sets, found)
+        keys: KeyUsage(
+            total,
+            facts.selectExpr(f"{value} AS _used"),
+            {key: math.ceil(n / split_rows) for key, n in frequent or () if n > split_rows},
+        )
+        for keys, value, frequent in zip(key_sets, hashes, found)
     }
 
 
-def row_salt(rows: DataFrame, splits: int) -> Column:
+def row_salt(rows: DataFrame, splits: Column | int) -> Column:
     """A number below `splits` that scatters rows, and comes out the same when a task is retried.
 
-    The partition takes part so that exact copies of a row are scattered too.
+    The partition takes part so that exact copies of a row are scattered too. Floating-point
+    columns do not, as a recomputed sum may differ in its last digit.
     """
-    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), F.lit(splits)).cast("int")
+    stable = [name for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.lit(splits)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -97,25 +124,31 @@ class Dimension:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.size_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
-    def join_onto(self, facts: DataFrame, hot: Mapping[tuple[str, ...], list[int]]) -> DataFrame:
-        """Left-join onto facts, whose `hot_keys` must be given unless the rows are small.
+    def join_onto(self, facts: DataFrame, usage: KeyUsage | None) -> DataFrame:
+        """Left-join onto facts, whose `usage` of the key must be given unless the rows are small.
 
         The facts of a hot key are scattered, and its one row is copied to meet them.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), "left")
-        splits = 4 * shuffle_width(facts.sparkSession)
-        key_hash = F.xxhash64(*self.keys)
-        is_hot = key_hash.isin(hot[self.keys])
-        salt = F.when(is_hot, row_salt(facts, splits)).otherwise(0)
-        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, splits - 1).otherwise(0)))
+        rows, key_hash = self.rows, F.xxhash64(*self.keys)
+        # A few facts, such as one batch of a stream, need not cost a shuffle of all the rows.
+        few = min(broadcast_limit(facts.sparkSession), self.size_bytes / 32) / _HASH_BYTES
+        if usage.rows <= few:
+            rows = rows.join(F.broadcast(usage.hashes), key_hash == F.col("_used"), "semi")
+
+        splits = F.lit(1)
+        if usage.splits:
+            entries = ", ".join(f"{key}L, {count}" for key, count in usage.splits.items())
+            is_hot = key_hash.isin(list(usage.splits))
+            splits = F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
+        salt, salts = row_salt(facts, splits), F.explode(F.sequence(F.lit(0), splits - 1))
         # A leading numeric key spares the sort most comparisons of ids.
         scattered, copies = (
             side.withColumn("_slot", values).withColumn("_slot", F.xxhash64(key_hash, "_slot"))
-            for side, values in ((facts, salt), (self.rows, salts))
+            for side, values in ((facts, salt), (rows, salts))
         )
         # Spark judges by compressed file size, and must not broadcast what was measured as large.
         return scattered.join(copies.hint("merge"), ["_slot", *self.keys], "left").drop("_slot")
@@ -127,9 +160,9 @@ def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     A small dimension is broadcast. A large one is joined by a shuffle with its hot keys salted;
     a null key counts as a key there, and matches nothing.
     """
-    hot = hot_keys(facts, *(dimension.keys for dimension in dimensions if not dimension.is_small))
+    usages = key_usage(facts, *(large.keys for large in dimensions if not large.is_small))
     for dimension in dimensions:
-        facts = dimension.join_onto(facts, hot)
+        facts = dimension.join_onto(facts, usages.get(dimension.keys))
     return facts
 
 

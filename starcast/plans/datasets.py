@@ -20,7 +20,7 @@ from starcast.plans.assets import (
     profiles_and_network,
     with_saved_inputs,
 )
-from starcast.runtime import together
+from starcast.runtime import materialize, together
 from starcast.sources.csv_files import write_csv
 from starcast.sources.store import Output
 from starcast.sources.tables import Tables
@@ -79,9 +79,12 @@ def standardize_features(
     The statistics are stored for later scoring; requests never influence them.
     """
     tables = Tables(spark, data_dir)
-    profiles = pretrained_profiles(tables)
     summaries = pair_summaries(tables["reviews"], tables["tips"])
-    observed = summaries.select(*PAIR, rows_per_pair().alias("rows"))
+    profiles, observed = together(
+        spark,
+        lambda: pretrained_profiles(tables),
+        lambda: materialize(summaries.select(*PAIR, rows_per_pair().alias("rows"))),
+    )
     scaler = Scaler.fit(profiles.attach(observed), F.col("rows"))
     scaler.save(spark, Workspace(spark, output_dir).path("scaler"))
     requests = tables["score_requests"].select("request_id", *PAIR)

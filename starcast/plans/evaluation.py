@@ -12,7 +12,9 @@ from starcast.operators import explanations, metrics
 from starcast.operators.interactions import pair_summaries
 from starcast.operators.pairs import expand_inputs, labelled
 from starcast.operators.ranking import ranking_gain
-from starcast.plans.assets import saved_scorer, with_saved_inputs
+from starcast.operators.scoring import with_interactions
+from starcast.plans.assets import profiles_and_network, saved_scorer
+from starcast.runtime import materialize, together
 from starcast.sources.tables import Tables
 
 
@@ -103,4 +105,7 @@ def interaction_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the interaction model's squared error against observed votes and likes."""
     tables = Tables(spark, data_dir)
     summaries = pair_summaries(tables["reviews"], tables["tips"], variances=True)
-    return metrics.interaction_errors(with_saved_inputs(tables, summaries))
+    observed, (profiles, network) = together(
+        spark, lambda: materialize(summaries), lambda: profiles_and_network(tables)
+    )
+    return metrics.interaction_errors(with_interactions(profiles.attach(observed), network))

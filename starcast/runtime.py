@@ -10,7 +10,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,13 +33,20 @@ SESSION_DEFAULTS = {
 
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
+_MIN_TASK_ROWS = 5000
+_MAX_TASK_ROWS = 2_000_000
 _TASKS_PER_WAVE = 8
 
 
 def start_session(app_name: str = "starcast", settings: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for. Any other session works as well."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """A session with the settings that the jobs are tuned for; any other works as well.
+
+    What `settings` or `spark-submit` says takes precedence over `SESSION_DEFAULTS`.
+    """
+    # The settings of spark-submit can be read only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
+    options = {**SESSION_DEFAULTS, **dict(SparkConf().getAll()), **(settings or {})}
+    return SparkSession.builder.config(map=options).appName(app_name).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,15 +86,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_count(rows: int, min_rows: int = 5000, max_rows: int = 2_000_000) -> int:
-    """Tasks for an iterative fit: about `min_rows` each at first, and never over `max_rows`.
+def task_count(rows: int) -> int:
+    """Tasks for an iterative fit. The cluster's size plays no part, which keeps fits repeatable.
 
-    Every task costs a model update per iteration, so large inputs get tasks that are both more
-    numerous and larger. The cluster's size plays no part, which keeps fits repeatable.
+    Every task costs a model update per iteration, so their number grows with the square root of
+    the rows, as long as that leaves each a sensible share.
     """
-    small_tasks = rows // min_rows
-    waves = math.isqrt(small_tasks // _TASKS_PER_WAVE**2) or 1
-    return max(1, min(small_tasks, waves * _TASKS_PER_WAVE), math.ceil(rows / max_rows))
+    fewest, most = math.ceil(rows / _MAX_TASK_ROWS), rows // _MIN_TASK_ROWS
+    balanced = _TASKS_PER_WAVE * max(math.isqrt(most) // _TASKS_PER_WAVE, 1)
+    return max(min(balanced, most), fewest, 1)
 
 
 def arranged(frame: DataFrame, rows: int, key: str) -> DataFrame:

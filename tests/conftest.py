@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.runtime import start_session
 from tests import samples
 
@@ -26,12 +25,9 @@ def spark():
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as it would be on a big cluster."""
-    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in limits.items():
-        spark.conf.set(name, value)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
-    for name in limits:
-        spark.conf.unset(name)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(scope="session")

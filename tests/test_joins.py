@@ -46,6 +46,17 @@ def test_dimension_over_the_limit_is_never_broadcast(spark, facts, details):
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
+def test_few_facts_thin_out_a_large_dimension_before_it_is_shuffled(spark, facts, details):
+    few = facts.where("id < 30")
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 1000)
+    try:
+        joined = attach(few, Dimension.stored(details, "key"))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert "LeftSemi, BuildRight" in final_plan(joined)
+    assert_same_rows(joined, few.join(details, "key", "left"))
+
+
 def test_size_counts_long_and_nested_values(spark):
     long = "repeat('x', 1000)"
     rows = spark.range(10).selectExpr(f"{long} a", f"array(struct({long})) b", f"map(1, {long}) c")
