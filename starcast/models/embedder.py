@@ -9,13 +9,16 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.planning import evaluated_once
 from starcast.functions.tags import SMOOTHING, inverse_frequency, split_tags
 from starcast.functions.vectors import by_entry, constant, dot, pack, unpack
 from starcast.layout import BUSINESS_NUMBERS, EMBEDDING_SIZE, category_columns
-from starcast.operators.batches import moments
+from starcast.operators.batches import moments, to_arrow, to_matrix
 from starcast.operators.joins import Dimension, attach, total_bytes
 from starcast.runtime import materialize
 from starcast.sources.store import Table
@@ -86,23 +89,54 @@ def pool_tags(
 ) -> DataFrame:
     """Replace `categories` with `tag_count`, `known_count` and the pooled `category_vector`.
 
-    `business_id` must be unique. The tags of a business never leave its task when the vectors
-    are broadcast, so only one pooled row per business is shuffled.
+    `business_id` must be unique. Vectors that are small enough go to the tasks, and nothing is
+    shuffled; larger ones are joined to the tags.
     """
-    carried = [name for name in businesses.columns if name not in ("business_id", "categories")]
     # Summing in sorted order gives lists that differ only in order exactly equal vectors.
-    tag = F.explode_outer(F.sort_array(split_tags("categories")))
-    tags = businesses.withColumn("tag", tag).drop("categories")
-    divisor = " / greatest(count(tag), 1)" if settings.pooling == "mean" else ""
-    pooled = by_entry("coalesce(sum(weight * vector[{i}]), 0D)" + divisor, settings.size)
+    tags = F.sort_array(split_tags("categories"))
+    tagged = businesses.withColumn("_tags", tags).drop("categories")
+    weighted = weigh_vectors(vectors, settings)
+    sum_up = _sum_in_tasks if weighted.is_small else _sum_by_join
+    pooled = f"slice(_sums, 2, {settings.size})"
+    if settings.pooling == "mean":
+        pooled = f"transform({pooled}, total -> total / greatest(tag_count, 1))"
+    counted = tagged.withColumn("tag_count", F.size("_tags").cast("long"))
     return (
-        attach(tags, weigh_vectors(vectors, settings))
+        sum_up(counted, weighted, settings.size)
+        .selectExpr("*", "bigint(_sums[0]) AS known_count", f"{pooled} AS category_vector")
+        .drop("_sums")
+    )
+
+
+def _sum_in_tasks(businesses: DataFrame, weighted: Dimension, size: int) -> DataFrame:
+    """Replace `_tags` with `_sums`: the number of known tags, then their weighted vector sum."""
+    table = weighted.rows.toArrow()
+    words = table["tag"].combine_chunks()
+    scaled = to_matrix(table["vector"], size).T * table["weight"].to_numpy()
+    terms = np.vstack([np.ones(len(words)), scaled])
+
+    def sum_up(tags: pa.Array) -> pa.Array:
+        found = pc.index_in(tags.flatten(), words)
+        owners = pc.list_parent_indices(tags).filter(found.is_valid()).to_numpy()
+        known = found.drop_null().to_numpy()
+        sums = [np.bincount(owners, entries[known], len(tags)) for entries in terms]
+        return to_arrow(np.array(sums, float).T)
+
+    sums = F.arrow_udf(sum_up, "array<double>")("_tags")
+    return businesses.withColumn("_sums", evaluated_once(sums)).drop("_tags")
+
+
+def _sum_by_join(businesses: DataFrame, weighted: Dimension, size: int) -> DataFrame:
+    """The same as `_sum_in_tasks`, for a vocabulary of any size."""
+    carried = [name for name in businesses.columns if name not in ("business_id", "_tags")]
+    tags = businesses.withColumn("tag", F.explode_outer("_tags")).drop("_tags")
+    entries = by_entry("coalesce(sum(weight * vector[{i}]), 0D)", size)
+    return (
+        attach(tags, weighted)
         .groupBy("business_id")
         .agg(
             *(F.expr(f"any_value(`{name}`) AS `{name}`") for name in carried),
-            F.count("tag").alias("tag_count"),
-            F.count("weight").alias("known_count"),
-            pooled.alias("category_vector"),
+            F.array_prepend(entries, F.count("weight").cast("double")).alias("_sums"),
         )
     )
 

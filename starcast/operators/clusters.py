@@ -38,7 +38,8 @@ def _fit(points: DataFrame, rows: int, trainer: KMeans) -> KMeansModel:
 def cell_centres(points: DataFrame, count: int, seed: int = SEED) -> np.ndarray:
     """Up to `count` unit vectors that divide the points' directions into cells for a search.
 
-    They are placed using a sample: where they lie changes a search's speed, not its guarantees.
+    They come in random order, so any leading part of them is a coarser division. They are placed
+    using a sample: where they lie changes a search's speed, not its guarantees.
     """
     rows = points.count()
     share = min(1.0, count * _SAMPLE_PER_CELL / rows)
@@ -46,7 +47,8 @@ def cell_centres(points: DataFrame, count: int, seed: int = SEED) -> np.ndarray:
     model = _fit(points.sample(share, seed), round(rows * share), trainer)
     centres = np.array(model.clusterCenters())
     lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-    return np.unique(centres / np.where(lengths > 0, lengths, 1), axis=0)
+    distinct = np.unique(centres / np.where(lengths > 0, lengths, 1), axis=0)
+    return np.random.default_rng(seed).permutation(distinct)
 
 
 def segment(

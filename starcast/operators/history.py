@@ -1,11 +1,19 @@
 """Features as they could honestly have been known: without the label, or before a moment."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.layout import PAIR
 from starcast.operators.joins import Dimension, attach
-from starcast.operators.ordered import SLICE_ROWS, accumulate_before, highest, total
+from starcast.operators.ordered import (
+    SLICE_ROWS,
+    accumulate_before,
+    highest,
+    plan_accumulation,
+    total,
+)
 from starcast.runtime import materialize, together
 
 SIDES = ("user", "business")
@@ -43,12 +51,15 @@ def leave_one_out(ratings: DataFrame) -> DataFrame:
 
 def point_in_time(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add count and mean stars of the user's, and of the business's, strictly earlier ratings."""
-    rows, columns = ratings.withColumn("_time", _microseconds("rated_at")), list(ratings.columns)
+    rows = ratings.withColumn("_time", _microseconds("rated_at"))
+    plans, columns = [], list(ratings.columns)
     for side in SIDES:
+        key = f"{side}_id"
         sums = {f"{side}_n": total(F.lit(1)), f"{side}_stars": total(F.col("true_star"))}
-        rows = accumulate_before(rows, f"{side}_id", "_time", sums, slice_rows=slice_rows)
+        plans.append(partial(plan_accumulation, rows, key, "_time", sums, slice_rows=slice_rows))
         columns += _count_and_average(side, *sums)
-    return rows.selectExpr(*columns)
+    by_user, by_business = together(ratings.sparkSession, *plans)
+    return by_business(by_user(rows)).selectExpr(*columns)
 
 
 def version_as_of(

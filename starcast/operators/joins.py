@@ -14,6 +14,7 @@ from starcast.runtime import materialize, shuffle_width
 # A table is broadcast only if its measured size stays within this session setting.
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+CAUTIOUS_BROADCAST_LIMIT = 1024 * 1024
 
 # At most this many keys are salted. Any other holds under 0.5% of the rows, and is left to the
 # skew handling of adaptive execution.
@@ -26,9 +27,9 @@ _EXACT_TYPES = ("string", "int", "bigint", "timestamp_ntz")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; none by default if the session forbids broadcasts."""
-    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    default = -1 if forbidden else DEFAULT_BROADCAST_LIMIT
+    """The most bytes that may be broadcast. A session that shuns broadcasts lowers the default."""
+    shunned = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = CAUTIOUS_BROADCAST_LIMIT if shunned else DEFAULT_BROADCAST_LIMIT
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
 
 
@@ -169,7 +170,11 @@ def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
 def restrict(facts: DataFrame, dimension: Dimension) -> DataFrame:
     """The facts whose key is in the dimension."""
     marks = dimension.rows.select(*dimension.keys, F.lit(True).alias("_listed"))
-    return attach(facts, replace(dimension, rows=marks)).where("_listed").select(*facts.columns)
+    # The keys alone may be small enough to broadcast where the whole rows are not.
+    keys = replace(dimension, rows=marks)
+    if not keys.is_small:
+        keys = Dimension.stored(marks, *dimension.keys)
+    return attach(facts, keys).where("_listed").select(*facts.columns)
 
 
 def side_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.vectors import pack
 from starcast.layout import EMBEDDING_SIZE
 from starcast.operators.batches import (
     BLOCK_ROWS,
@@ -34,6 +35,9 @@ from starcast.runtime import materialize, together
 MAX_CELLS = 32_768
 TRIAL_QUERIES = 512
 
+# With fewer cells than this, they would save less than the second look costs.
+_MIN_CELLS = 16
+
 # Similarities that agree to six decimals tie, and the smaller id goes first.
 _PRECISION = 1e6
 
@@ -53,9 +57,11 @@ def nearest_neighbours(
     """For each business, the `count` most similar others that share its `scope` columns.
 
     Returns `business_id`, `rank`, `neighbour_id` and the true `similarity`. Businesses with a
-    zero embedding or a null in their scope take no part. With a `recall` below 1, about that share
-    of the true neighbours is found and slightly less similar ones fill the lists up.
+    zero embedding or a null in their scope take no part. Without a scope, `recall` may be below
+    1; about that share of the true neighbours is then found, and close seconds fill the lists.
     """
+    if scope and recall < 1:
+        raise ValueError("a search within a scope is always exact")
     identity = (F.xxhash64(F.lit(half), *scope, "direction") for half in range(2))
     directions = with_direction(embedded.select("business_id", *scope, "category_vector"))
     members = materialize(directions.withColumn("twins", F.concat_ws(":", *identity))).dropna()
@@ -63,28 +69,28 @@ def nearest_neighbours(
     candidates = materialize(first_per_group(members, ["twins"], ["business_id"], count + 1))
     search = partial(_search, keys=[*scope, "cell"], count=count + 1, rows=cell_rows, size=size)
 
-    sizes = candidates.groupBy(*scope).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest <= 2 * cell_rows:
-        candidates = candidates.withColumn("cell", F.lit(-1))
-        found = search(candidates.where("rank = 1"), candidates)
+    # A scope uses as many of the shared centres as its size calls for, so its cells stay full.
+    cells = f"greatest(least(count DIV {cell_rows}, floor(sqrt(count)), {MAX_CELLS}), 1) AS cells"
+    divisions = candidates.groupBy(*scope).count().selectExpr("*", cells)
+    largest, most = divisions.agg(F.max("count"), F.max("cells")).first()
+    if (largest or 0) < _MIN_CELLS * cell_rows:
+        candidates = candidates.withColumn("cell", F.lit(0))
+        return _hand_out(members, search(candidates.where("rank = 1"), candidates), count)
+
+    centres = cell_centres(candidates, most)
+    if scope:
+        candidates = attach(candidates, Dimension.computed(divisions, *scope))
     else:
-        cell_count = min(largest // cell_rows, math.isqrt(largest), MAX_CELLS)
-        centres = cell_centres(candidates, cell_count)
-        cell = _nearest_cell(centres)
-        if scope:
-            large = Dimension.computed(sizes.where(F.col("count") > 2 * cell_rows), *scope)
-            candidates = attach(candidates, large)
-            cell = F.when(F.col("count").isNull(), -1).otherwise(cell)
-        candidates = materialize(candidates.withColumn("cell", cell))
-        queries = candidates.where("rank = 1")
-        at_home, reach = together(
-            embedded.sparkSession,
-            lambda: materialize(search(queries, candidates)),
-            lambda: _reach_for(recall, queries, candidates, centres, count + 1),
-        )
-        abroad = search(_further_cells(queries, at_home, centres, count + 1, reach), candidates)
-        found = first_per_group(at_home.union(abroad), ["twins"], _closest_first(), count + 1)
+        candidates = candidates.withColumn("cells", F.lit(most))
+    candidates = materialize(_with_nearest_cell(candidates, centres))
+    queries = candidates.where("rank = 1")
+    at_home, reach = together(
+        embedded.sparkSession,
+        lambda: materialize(search(queries, candidates)),
+        lambda: _reach_for(recall, queries, candidates, centres, count + 1),
+    )
+    abroad = search(_further_cells(queries, at_home, centres, count + 1, reach), candidates)
+    found = first_per_group(at_home.union(abroad), ["twins"], _closest_first(), count + 1)
     return _hand_out(members, found, count)
 
 
@@ -121,11 +127,17 @@ def _closest_in_tile(count: int, size: int, queries: pa.Table, candidates: pa.Ta
     )
 
 
-def _nearest_cell(centres: np.ndarray) -> Column:
-    def nearest(directions: np.ndarray) -> np.ndarray:
-        return (directions @ centres.T).argmax(axis=1).astype(np.int32)
+def _with_nearest_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add `cell`: the nearest of each point's first `cells` centres."""
+
+    def nearest(block: np.ndarray) -> np.ndarray:
+        directions, limits = block[:, :-1], block[:, -1:]
+        usable = centres[: max(int(limits.max()), 1)]
+        closeness = np.where(np.arange(len(usable)) < limits, directions @ usable.T, -np.inf)
+        return closeness.argmax(axis=1).astype(np.int32)
 
-    return apply_to_vectors(nearest, {"direction": centres.shape[1]}, "int")
+    cell = apply_to_vectors(nearest, {"direction": centres.shape[1], "_limit": 1}, "int")
+    return points.withColumn("_limit", pack(["cells"])).withColumn("cell", cell).drop("_limit")
 
 
 def _reach_to_cells(
@@ -181,12 +193,13 @@ def _further_cells(
 ) -> DataFrame:
     """The queries again, once for each other cell within reach."""
 
-    def within_reach(direction: pa.Array, home: pa.Array, worst: pa.Array) -> pa.Array:
-        columns = to_matrix(direction, centres.shape[1]), home.to_numpy(), worst.to_numpy()
+    def within_reach(*arrays: pa.Array) -> pa.Array:
+        columns = [to_matrix(arrays[0], centres.shape[1]), *(a.to_numpy() for a in arrays[1:])]
         lengths, cells = [[0]], [np.empty(0, int)]
-        for start in range(0, len(home), BLOCK_ROWS):
-            directions, homes, cosines = (part[start : start + BLOCK_ROWS] for part in columns)
-            near = _reach_to_cells(directions, homes, cosines, centres) <= reach
+        for start in range(0, len(arrays[0]), BLOCK_ROWS):
+            directions, homes, worst, limits = (c[start : start + BLOCK_ROWS] for c in columns)
+            near = _reach_to_cells(directions, homes, worst, centres[: limits.max()]) <= reach
+            near &= np.arange(near.shape[1]) < limits[:, None]
             near[np.arange(len(homes)), homes] = False
             lengths.append(near.sum(axis=1))
             cells.append(near.nonzero()[1])
@@ -194,9 +207,9 @@ def _further_cells(
         return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
     worst_found = F.expr(f"if(count(*) < {count}, -1D, min(similarity)) AS worst")
-    further = F.arrow_udf(within_reach, "array<int>")("direction", "cell", "worst")
+    further = F.arrow_udf(within_reach, "array<int>")("direction", "cell", "worst", "cells")
     planned = materialize(
-        queries.where("cell >= 0")
+        queries.where("cells > 1")
         .join(at_home.groupBy("twins").agg(worst_found), "twins")
         .withColumn("further", further)
     )

@@ -44,15 +44,18 @@ def highest(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def accumulate_before(
+def plan_accumulation(
     rows: DataFrame,
     key: str,
     order: str,
     measures: Mapping[str, Measure],
     ties: bool = True,
     slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Add each measure over the rows of the same key that come strictly earlier; null if none.
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds each measure over a key's strictly earlier rows; null if there are none.
+
+    The step is for these rows, which may have gained columns by then, so that several steps can
+    be planned side by side and applied one after another.
 
     Neither `key` nor `order` may be null. With `ties`, `order` is an integer and rows that share
     a value do not see each other. Without, it is any number that is unique within its key.
@@ -70,34 +73,35 @@ def accumulate_before(
     large = materialize(rows.groupBy(key).count().where(F.col("count") > slice_rows))
     largest = large.agg(F.max("count")).first()[0]
     if largest is None:
-        return rows.withColumns(within(key))
+        return lambda frame: frame.withColumns(within(key))
 
     slices = min(math.ceil(largest / slice_rows), MAX_SLICES)
     cuts = _cut_points(rows.select(key, order), Dimension.stored(large, key), largest, slices)
-    sliced = _assign_slices(attach(rows, cuts), order, slices)
-
     slices_before = (
         Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = (
-        sliced.where("_slice >= 0")
-        .groupBy(key, "_slice")
-        .agg(
-            *(
-                m.aggregate(m.aggregate(m.value)).over(slices_before).alias(f"_carried_{name}")
-                for name, m in measures.items()
-            )
-        )
+    carry = (
+        m.aggregate(m.aggregate(m.value)).over(slices_before).alias(f"_carried_{name}")
+        for name, m in measures.items()
     )
-    # Rows that lie on a cut all tie and see nothing of each other, so they can go anywhere.
-    scatter = F.when(F.col("_slice") % 2 == 1, row_salt(rows, shuffle_width(rows.sparkSession)))
+    of_large_keys = _assign_slices(attach(rows, cuts).where("_cuts IS NOT NULL"), order, slices)
+    carried = Dimension.computed(of_large_keys.groupBy(key, "_slice").agg(*carry), key, "_slice")
     local = within(key, "_slice", "_scatter")
     combined = {n: m.combine(local[n], F.col(f"_carried_{n}")) for n, m in measures.items()}
-    return (
-        attach(sliced.withColumn("_scatter", scatter), Dimension.computed(carried, key, "_slice"))
-        .withColumns(combined)
-        .select(*rows.columns, *measures)
-    )
+
+    def accumulate(frame: DataFrame) -> DataFrame:
+        # Rows that lie on a cut all tie and see nothing of each other, so they can go anywhere.
+        salt = row_salt(frame, 4 * shuffle_width(frame.sparkSession))
+        sliced = _assign_slices(attach(frame, cuts), order, slices)
+        scattered = sliced.withColumn("_scatter", F.when(F.col("_slice") % 2 == 1, salt))
+        return attach(scattered, carried).withColumns(combined).select(*frame.columns, *measures)
+
+    return accumulate
+
+
+def accumulate_before(rows: DataFrame, *arguments, **options) -> DataFrame:
+    """Plan one accumulation and apply it; see `plan_accumulation`."""
+    return plan_accumulation(rows, *arguments, **options)(rows)
 
 
 def _cut_points(positions: DataFrame, large: Dimension, largest: int, slices: int) -> Dimension:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.runtime import start_session
 from tests import samples
 
@@ -25,9 +26,12 @@ def spark():
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as it would be on a big cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    limits = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+    for name in limits:
+        spark.conf.set(name, "-1")
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in limits:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,13 @@
 """Pruned and tiled searches against brute force."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from starcast.layout import PLACE
+from starcast.operators import neighbours
 from starcast.operators.neighbours import nearest_neighbours
 from starcast.operators.ranking import recommend
 from starcast.plans import discovery, sql
@@ -40,23 +42,32 @@ def test_most_candidates_are_never_scored(spark, medium_dir):
     assert len(lists) <= scored_rows.value < candidates / 4
 
 
-def test_neighbours_in_cities_cut_into_cells(spark, medium_dir):
+@pytest.fixture
+def must_use_cells(monkeypatch):
+    """Fail a test whose data turns out too small to be divided into cells."""
+    centres = Mock(wraps=neighbours.cell_centres)
+    monkeypatch.setattr(neighbours, "cell_centres", centres)
+    yield
+    centres.assert_called_once()
+
+
+def test_neighbours_in_cities_cut_into_cells(spark, medium_dir, must_use_cells):
     tables = Tables(spark, medium_dir)
     places = tables["businesses"].select("business_id", *PLACE)
     embedded = pretrained_embedding(tables).join(places, "business_id")
     expected = run_sql(sql.statements()["similar_businesses"], medium_dir)
-    assert_same_rows(nearest_neighbours(embedded, 5, PLACE, cell_rows=8), expected)
+    assert_same_rows(nearest_neighbours(embedded, 5, PLACE, cell_rows=5), expected)
 
 
 @pytest.mark.parametrize("wanted, recall", [(1.0, 1.0), (0.96, 0.95)])
 @pytest.mark.parametrize("size", [3, 12])
-def test_recall_on_unclustered_vectors_with_many_twins(spark, wanted, recall, size):
+def test_recall_on_unclustered_vectors_with_many_twins(spark, wanted, recall, size, must_use_cells):
     vectors = np.random.default_rng(3).normal(size=(1500, size))
     vectors[::3] = vectors[0]
     rows = [(f"{number:04d}", vector) for number, vector in enumerate(vectors)]
     schema = "business_id string, category_vector array<double>"
     embedded = small_frame(spark, [*rows, ("zero", [0] * size)], schema)
-    found = nearest_neighbours(embedded, 10, recall=wanted, cell_rows=100, size=size).toPandas()
+    found = nearest_neighbours(embedded, 10, recall=wanted, cell_rows=60, size=size).toPandas()
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(len(units))
