@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass
 from typing import get_args, get_origin
 
 from starcast.plans import (
@@ -57,17 +58,35 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=kind)
-        return
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=kind,
-        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-        default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return [p for p in inspect.signature(function).parameters.values() if p.name != "spark"]
+
+
+def _add_parameter(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
+    """Add a positional argument, an option, or one option per field of a settings object."""
+    kind = next(iter(get_args(annotation)), annotation)
+    if default is inspect.Parameter.empty:
+        command.add_argument(name, type=kind)
+    elif is_dataclass(default):
+        for field in fields(default):
+            value = getattr(default, field.name)
+            _add_parameter(command, f"{name}.{field.name}", field.type, value)
+    else:
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=kind,
+            nargs="+" if get_origin(annotation) in (Sequence, tuple) else None,
+            default=default,
+            metavar=kind.__name__.upper(),
+            help=None if default is None else "default: %(default)s",
+        )
+
+
+def _value_of(parameter: inspect.Parameter, given: dict):
+    if not is_dataclass(parameter.default):
+        return given[parameter.name]
+    return parameter.annotation(
+        **{f.name: f.type(given[f"{parameter.name}.{f.name}"]) for f in fields(parameter.default)}
     )
 
 
@@ -79,17 +98,23 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter)
+        for parameter in _parameters(job):
+            _add_parameter(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--result", help="write the returned rows to this new Parquet folder")
         command.set_defaults(job=job)
     return parser
 
 
+def parse(argv: Sequence[str] | None = None) -> tuple[Callable, dict, str | None]:
+    """The job that a command line names, its arguments, and where its result should go."""
+    given = vars(build_parser().parse_args(argv))
+    arguments = {p.name: _value_of(p, given) for p in _parameters(given["job"])}
+    return given["job"], arguments, given["result"]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and store its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_path = arguments.pop("job"), arguments.pop("result")
+    job, arguments, result_path = parse(argv)
     result = job(start_session(f"starcast {job.__name__}"), **arguments)
     if isinstance(result, Stream):
         result = result.wait()

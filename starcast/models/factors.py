@@ -16,7 +16,7 @@ from starcast.functions.ratings import SEED, clamp_stars
 from starcast.functions.vectors import by_entry, dot
 from starcast.layout import MAX_STARS, MIN_STARS, PAIR
 from starcast.operators.batches import apply_to_vectors
-from starcast.operators.joins import Dimension, attach, key_usage
+from starcast.operators.joins import Dimension, KeyUsage, attach, key_usage
 from starcast.runtime import materialize, together
 from starcast.sources.store import Output
 
@@ -57,23 +57,29 @@ def _alternate(
     """Refit businesses, then users, `sweeps` times, and return the users and the businesses.
 
     `refit(joined, side, other)` sees the pairs with the other side's current columns; at first
-    that is `first_guess`. Sizes and hot keys never change, so they are measured only once.
+    that is `first_guess`. For a side too large to broadcast, the pairs are shuffled only once.
     """
     fitted: dict[str, Dimension] = {}
-    usages = {}
+    usages: dict[str, KeyUsage] = {}
+    settled: dict[str, DataFrame] = {}
     joined = first_guess
     steps = [("business", "user"), ("user", "business")] * sweeps
-    for number, (side, other) in enumerate(steps, start=1):
-        rows = refit(joined, side, other)
-        if side not in fitted:
-            fitted[side] = Dimension.computed(rows, f"{side}_id")
-            if not fitted[side].is_small:
-                usages |= key_usage(pairs, fitted[side].keys)
-        else:
-            is_due = number % _STEPS_PER_CHECKPOINT == 0 or number >= len(steps) - 1
-            keep_lazy = fitted[side].is_small and not is_due
-            fitted[side] = replace(fitted[side], rows=rows if keep_lazy else materialize(rows))
-        joined = fitted[side].join_onto(pairs, usages.get(fitted[side].keys))
+    try:
+        for number, (side, other) in enumerate(steps, start=1):
+            rows = refit(joined, side, other)
+            if side in fitted:
+                is_due = number % _STEPS_PER_CHECKPOINT == 0 or number >= len(steps) - 1
+                keep_lazy = fitted[side].is_small and not is_due
+                fitted[side] = replace(fitted[side], rows=rows if keep_lazy else materialize(rows))
+            else:
+                fitted[side] = Dimension.computed(rows, f"{side}_id")
+                if not fitted[side].is_small:
+                    (usages[side],) = key_usage(pairs, fitted[side].keys).values()
+                    settled[side] = usages[side].settle(pairs)
+            joined = fitted[side].join_onto(settled.get(side, pairs), usages.get(side))
+    finally:
+        for cached in settled.values():
+            cached.unpersist()
     return fitted["user"].rows, fitted["business"].rows
 
 

@@ -61,12 +61,44 @@ def total_bytes(rows: DataFrame, widths: Mapping[str, int] | None = None) -> Col
 
 
 class KeyUsage(NamedTuple):
-    """How a table of facts uses a key: its rows, their key hashes, and how to split hot hashes."""
+    """How a table of facts uses a key: its rows, their key hashes, and how to split hot hashes.
 
+    Both sides of a join get a `_slot`, the hash of key and salt. Leading with that number also
+    spares the sort most comparisons of ids.
+    """
+
+    keys: tuple[str, ...]
     rows: int
     hashes: DataFrame
     splits: dict[int, int]
 
+    def scatter(self, facts: DataFrame) -> DataFrame:
+        """Give each fact one of its key's slots, unless it has one."""
+        if "_slot" in facts.columns:
+            return facts
+        return self._with_slot(facts, row_salt(facts, self._split_count()))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to all slots of its key."""
+        return self._with_slot(rows, F.explode(F.sequence(F.lit(0), self._split_count() - 1)))
+
+    def settle(self, facts: DataFrame) -> DataFrame:
+        """Cache the facts as a join needs them, so that repeated joins move only the other side."""
+        order = ("_slot", *self.keys)
+        placed = self.scatter(facts).repartition(shuffle_width(facts.sparkSession), *order)
+        return placed.sortWithinPartitions(*order).persist()
+
+    def _split_count(self) -> Column:
+        if not self.splits:
+            return F.lit(1)
+        key_hash = F.xxhash64(*self.keys)
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.splits.items())
+        is_hot = key_hash.isin(list(self.splits))
+        return F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
+
+    def _with_slot(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn("_slot", salt).withColumn("_slot", F.xxhash64(*self.keys, "_slot"))
+
 
 def key_usage(facts: DataFrame, *key_sets: tuple[str, ...]) -> dict[tuple[str, ...], KeyUsage]:
     """The usage of each set of key columns, from frequent-items sketches filled in one scan."""
@@ -79,6 +111,7 @@ def key_usage(facts: DataFrame, *key_sets: tuple[str, ...]) -> dict[tuple[str, .
     split_rows = max(total / splits_in_all, _MIN_SPLIT_ROWS)
     return {
         keys: KeyUsage(
+            keys,
             total,
             facts.selectExpr(f"{value} AS _used"),
             {key: math.ceil(n / split_rows) for key, n in frequent or () if n > split_rows},
@@ -134,25 +167,15 @@ class Dimension:
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), "left")
-        rows, key_hash = self.rows, F.xxhash64(*self.keys)
+        rows = self.rows
         # A few facts, such as one batch of a stream, need not cost a shuffle of all the rows.
         few = min(broadcast_limit(facts.sparkSession), self.size_bytes / 32) / _HASH_BYTES
         if usage.rows <= few:
-            rows = rows.join(F.broadcast(usage.hashes), key_hash == F.col("_used"), "semi")
-
-        splits = F.lit(1)
-        if usage.splits:
-            entries = ", ".join(f"{key}L, {count}" for key, count in usage.splits.items())
-            is_hot = key_hash.isin(list(usage.splits))
-            splits = F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
-        salt, salts = row_salt(facts, splits), F.explode(F.sequence(F.lit(0), splits - 1))
-        # A leading numeric key spares the sort most comparisons of ids.
-        scattered, copies = (
-            side.withColumn("_slot", values).withColumn("_slot", F.xxhash64(key_hash, "_slot"))
-            for side, values in ((facts, salt), (rows, salts))
-        )
+            is_used = F.xxhash64(*self.keys) == F.col("_used")
+            rows = rows.join(F.broadcast(usage.hashes), is_used, "semi")
         # Spark judges by compressed file size, and must not broadcast what was measured as large.
-        return scattered.join(copies.hint("merge"), ["_slot", *self.keys], "left").drop("_slot")
+        copies = usage.replicate(rows).hint("merge")
+        return usage.scatter(facts).join(copies, ["_slot", *self.keys], "left").drop("_slot")
 
 
 def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:

@@ -66,7 +66,8 @@ def nearest_neighbours(
     directions = with_direction(embedded.select("business_id", *scope, "category_vector"))
     members = materialize(directions.withColumn("twins", F.concat_ws(":", *identity))).dropna()
     # A list has room for `count` of a set of twins, after the one that it belongs to.
-    candidates = materialize(first_per_group(members, ["twins"], ["business_id"], count + 1))
+    leading = first_per_group(members, ["twins"], ["business_id"], count + 1)
+    candidates = materialize(leading.withColumn("cell", F.lit(0)))
     search = partial(_search, keys=[*scope, "cell"], count=count + 1, rows=cell_rows, size=size)
 
     # A scope uses as many of the shared centres as its size calls for, so its cells stay full.
@@ -74,7 +75,6 @@ def nearest_neighbours(
     divisions = candidates.groupBy(*scope).count().selectExpr("*", cells)
     largest, most = divisions.agg(F.max("count"), F.max("cells")).first()
     if (largest or 0) < _MIN_CELLS * cell_rows:
-        candidates = candidates.withColumn("cell", F.lit(0))
         return _hand_out(members, search(candidates.where("rank = 1"), candidates), count)
 
     centres = cell_centres(candidates, most)

@@ -129,7 +129,11 @@ def tune_rating_model(
 
 
 def retrain_feature_ablation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    trees: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Retrain with and without the embedding and the interaction estimates, to see if they pay.
 
@@ -138,7 +142,7 @@ def retrain_feature_ablation(
     examples, means = _examples(spark, data_dir, seed)
     training = examples.where("fold = 'train'")
     validation = examples.where((F.col("fold") == "validation") & F.lit("train" in means))
-    fit = partial(BoostedTrees.fit, training, settings=BoostingSettings(seed=seed))
+    fit = partial(BoostedTrees.fit, training, settings=trees)
     fitted = together(spark, *(partial(fit, inputs) for inputs in FEATURE_SETS.values()))
     models = {(name, len(model.inputs)): model for name, model in zip(FEATURE_SETS, fitted)}
     predictions = Workspace(spark, output_dir)["ablation_predictions"].write(
@@ -151,7 +155,9 @@ def retrain_feature_ablation(
     )
 
 
-def backtest_rating_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def backtest_rating_model(
+    spark: SparkSession, data_dir: str, trees: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Train on earlier years and predict the last, using only star averages known at the time."""
     tables = Tables(spark, data_dir)
     ratings = labelled(tables["ratings"], "rated_at")
@@ -170,7 +176,7 @@ def backtest_rating_model(spark: SparkSession, data_dir: str, seed: int = SEED)
     )
     is_past = F.year("rated_at") < F.lit(last_year)
     past = examples.where(is_past)
-    model = BoostedTrees.fit(past, PROFILE_INPUTS, BoostingSettings(seed=seed))
+    model = BoostedTrees.fit(past, PROFILE_INPUTS, trees)
     future = examples.where(~is_past & F.lit(not past.isEmpty()))
     return with_ratings(future, model).select(*ratings.columns, "prediction")
 
@@ -181,13 +187,17 @@ def fit_rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_factor_baseline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    factors: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Fit and save a factor model from ratings alone, the baseline for feature-based models.
 
     Returns its prediction for the ratings of all three folds.
     """
     ratings = labelled(Tables(spark, data_dir)["ratings"]).withColumn("fold", fold(seed))
-    model = FactorModel.fit(ratings.where("fold = 'train'"), FactorSettings(seed=seed))
+    model = FactorModel.fit(ratings.where("fold = 'train'"), factors)
     model.save(Workspace(spark, output_dir).path("factor_model"))
     return model.transform(ratings)

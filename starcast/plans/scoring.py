@@ -39,6 +39,7 @@ def score_pairs(
     prediction_path: str,
     output_dir: str | None = None,
     seed: int = SEED,
+    network: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Retrain the interaction model, score a CSV of pairs and publish the predictions as CSV.
 
@@ -51,7 +52,7 @@ def score_pairs(
         lambda: read_pairs(spark, pair_file).select(*PAIR),
         lambda: trees_from_table(tables["rating_trees"]),
     )
-    run, _, profiles = store_interaction_model(tables, workspace, NetworkSettings(seed=seed))
+    run, _, profiles = store_interaction_model(tables, workspace, network, seed)
     scored = with_ratings(with_interactions(profiles.attach(pairs), run.network), trees)
     estimates = unpack("interaction_inputs", TARGETS)
     stored = workspace["scored_pairs"].write(scored.select(*PAIR, *estimates, "prediction"))

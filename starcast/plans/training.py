@@ -1,4 +1,8 @@
-"""Jobs that train and save the models."""
+"""Jobs that train and save the models.
+
+`seed` decides which pairs fall in which fold or holdout, and `network` and `trees` shape the
+interaction model and the rating model.
+"""
 
 import math
 from dataclasses import asdict
@@ -29,13 +33,11 @@ from starcast.sources.json_lines import JsonExport
 from starcast.sources.tables import Tables
 
 
-def _fit_network(targets: DataFrame, profiles: Profiles, settings: NetworkSettings) -> TrainingRun:
-    return train_network(interaction_examples(targets, profiles, settings.seed), settings)
-
-
-def _fit_trees(ratings: DataFrame, profiles: Profiles, network: Network, seed: int) -> BoostedTrees:
+def _fit_trees(
+    ratings: DataFrame, profiles: Profiles, network: Network, trees: BoostingSettings, seed: int
+) -> BoostedTrees:
     examples = rating_examples(ratings.where(fold(seed) == "train"), profiles, network, seed)
-    return BoostedTrees.fit(examples, settings=BoostingSettings(seed=seed))
+    return BoostedTrees.fit(examples, settings=trees)
 
 
 def _labelled_pairs(spark: SparkSession, ratings_file: str) -> DataFrame:
@@ -46,41 +48,49 @@ def _labelled_pairs(spark: SparkSession, ratings_file: str) -> DataFrame:
 
 
 def store_interaction_model(
-    tables: Tables, workspace: Workspace, settings: NetworkSettings
+    tables: Tables, workspace: Workspace, settings: NetworkSettings, seed: int
 ) -> tuple[TrainingRun, DataFrame, Profiles]:
     """Train on the stored tables and save the network; returns the run, targets and profiles."""
     workspace.provide(tables, "embedded_businesses", "user_features", "interaction_targets")
     targets = workspace["interaction_targets"].read().select(*PAIR, *TARGETS)
     profiles = workspace.profiles()
-    run = _fit_network(targets, profiles, settings)
+    run = train_network(interaction_examples(targets, profiles, seed), settings)
     save_network(tables.spark, run.network, workspace.path("interaction_model"), **asdict(settings))
     return run, targets, profiles
 
 
 def train_interaction_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    network: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Train and save the model that estimates votes and likes for any pair.
 
     Returns every target row with its holdout mark and the model's four estimates.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    run, targets, profiles = store_interaction_model(tables, workspace, NetworkSettings(seed=seed))
+    run, targets, profiles = store_interaction_model(tables, workspace, network, seed)
     estimated = with_interactions(interaction_examples(targets, profiles, seed), run.network)
     estimates = unpack("interaction_inputs", (f"predicted_{name}" for name in TARGETS))
     return estimated.select(*targets.columns, "is_holdout", *estimates)
 
 
 def interaction_early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    network: NetworkSettings = NetworkSettings(cooling=1.0, min_gain=0.0),
 ) -> DataFrame:
     """Train the interaction model and report its loss curve up to the point where it stopped.
 
-    Any fall in the holdout error counts as progress. Saves the last model and the held-out pairs.
+    By default the rate never cools, and any fall in the holdout error counts as progress.
+    Saves the last model and the pairs that were held out.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    settings = NetworkSettings(min_gain=0.0, seed=seed)
-    run, targets, _ = store_interaction_model(tables, workspace, settings)
+    run, targets, _ = store_interaction_model(tables, workspace, network, seed)
     workspace["held_out_pairs"].write(targets.where(is_holdout(seed)).select(*PAIR).distinct())
     measured = [step for step in run.curve if not math.isnan(step.holdout_mse)]
     rows = [(*step, step.round == len(run.curve)) for step in measured]
@@ -94,6 +104,7 @@ def train_rating_model(
     ratings_file: str,
     output_dir: str | None = None,
     seed: int = SEED,
+    trees: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train and save the rating model on a CSV of rated pairs, and score all three folds.
 
@@ -105,8 +116,8 @@ def train_rating_model(
         lambda: profiles_and_network(Tables(spark, data_dir)),
     )
     examples = materialize(rating_examples(ratings, profiles, network, seed))
-    model = BoostedTrees.fit(examples.where("fold = 'train'"), settings=BoostingSettings(seed=seed))
-    model.save(spark, Workspace(spark, output_dir).path("rating_model"), seed=seed)
+    model = BoostedTrees.fit(examples.where("fold = 'train'"), settings=trees)
+    model.save(spark, Workspace(spark, output_dir).path("rating_model"), **asdict(trees))
     return with_ratings(examples, model).select(*PAIR, "true_star", "fold", "prediction")
 
 
@@ -116,17 +127,20 @@ def train_and_evaluate(
     output_dir: str,
     ratings_file: str | None = None,
     seed: int = SEED,
+    network: NetworkSettings = NetworkSettings(),
+    trees: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Go from raw files to a saved recommender, its predictions and its accuracy per fold.
 
     `export_dir` holds the six JSON-lines sources and, unless `ratings_file` names another,
     `ratings.csv`. Each stage records what it was made from. A run after a stop skips the stages
-    that were finished, and a run on changed files redoes them.
+    that were finished, and a run with other files or settings redoes those that they affect.
     """
     export, workspace = JsonExport(spark, export_dir), Workspace(spark, output_dir)
     ratings_file = ratings_file or f"{export_dir}/ratings.csv"
     sources = f"{files.fingerprint(spark, *export.paths.values())}/{seed}"
-    everything = f"{sources}/{files.fingerprint(spark, ratings_file)}"
+    estimates = f"{sources}/{network}"
+    everything = f"{estimates}/{trees}/{files.fingerprint(spark, ratings_file)}"
 
     def is_due(name: str, made_from: str) -> bool:
         return workspace[name].note("made_from") != made_from
@@ -142,15 +156,16 @@ def train_and_evaluate(
         workspace.store_embedding(businesses, vectors, made_from=sources)
     profiles = workspace.profiles()
 
-    if is_due("interaction_model", sources):
+    if is_due("interaction_model", estimates):
         targets = targets_of(workspace["interactions"].read())
-        run = _fit_network(targets, profiles, NetworkSettings(seed=seed))
-        save_network(spark, run.network, workspace.path("interaction_model"), made_from=sources)
+        run = train_network(interaction_examples(targets, profiles, seed), network)
+        save_network(spark, run.network, workspace.path("interaction_model"), made_from=estimates)
 
     if is_due("recommender", everything):
         embedder = CategoryEmbedder.load(spark, workspace.path("embedder"))
-        network = load_network(spark, workspace.path("interaction_model"))
-        models = Recommender(embedder, network, _fit_trees(ratings, profiles, network, seed))
+        interaction_model = load_network(spark, workspace.path("interaction_model"))
+        rating_model = _fit_trees(ratings, profiles, interaction_model, trees, seed)
+        models = Recommender(embedder, interaction_model, rating_model)
         models.save(spark, workspace.path("recommender"), made_from=everything)
     else:
         models = Recommender.load(spark, workspace.path("recommender"))
@@ -163,7 +178,12 @@ def train_and_evaluate(
 
 
 def save_and_reload_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    network: NetworkSettings = NetworkSettings(),
+    trees: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train a recommender, save it as one bundle, and check the bundle by scoring with both.
 
@@ -174,17 +194,17 @@ def save_and_reload_models(
     vectors, targets = together(
         spark,
         lambda: materialize(learn_tag_vectors(tables["businesses"], seed=seed)),
-        lambda: materialize(interaction_targets(tables["reviews"], tables["tips"])),
+        lambda: interaction_targets(tables["reviews"], tables["tips"]),
     )
     embedder, embedded = CategoryEmbedder.fit_transform(embeddable(businesses), vectors)
     profiles = Profiles.of(embedded, users)
-    network = _fit_network(targets, profiles, NetworkSettings(seed=seed)).network
-    trees = _fit_trees(labelled(tables["ratings"]), profiles, network, seed)
+    run = train_network(interaction_examples(targets, profiles, seed), network)
+    rating_model = _fit_trees(labelled(tables["ratings"]), profiles, run.network, trees, seed)
 
     path = Workspace(spark, output_dir).path("recommender")
-    Recommender(embedder, network, trees).save(spark, path, seed=seed)
+    Recommender(embedder, run.network, rating_model).save(spark, path, seed=seed)
     scorers = {
-        "prediction_before": Scorer(profiles, network, trees),
+        "prediction_before": Scorer(profiles, run.network, rating_model),
         "prediction_after": Recommender.load(spark, path).scorer(businesses, users),
     }
     rows = tables["score_requests"].select("request_id", *PAIR)

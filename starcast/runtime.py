@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods, which rows of 85 columns would otherwise produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has more stages than Spark keeps compiled by default, and streams repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,15 +25,19 @@ def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None
     (writer.partitionBy(split_by) if split_by else writer).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read CSV as text columns, failing on broken rows and on files with differing headers.
+def read_csv(
+    spark: SparkSession, path: str, multiline: bool = False, schema: str | None = None
+) -> DataFrame:
+    """Read CSV as text columns, failing on broken rows.
 
-    `multiline` allows line breaks inside quotes, at the price of one task per file.
+    Columns are named by `schema` if given, and otherwise by the header, which all files must
+    share. `multiline` allows line breaks inside quotes, at the price of one task per file.
     """
     return spark.read.options(**DIALECT).csv(
         path,
+        schema,
         mode="FAILFAST",
-        enforceSchema=False,
+        enforceSchema=schema is not None,
         multiLine=multiline,
         nullValue=_UNUSED_NULL_MARKER,
     )
@@ -72,7 +76,10 @@ def normalize_pairs(rows: DataFrame) -> DataFrame:
 
 def read_pairs(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a CSV file of pairs, with or without a label column."""
-    return normalize_pairs(read_csv(spark, path, multiline))
+    rows = read_csv(spark, path, multiline)
+    if len(rows.columns) == 3:
+        rows = read_csv(spark, path, multiline, "first string, second string, third string")
+    return normalize_pairs(rows)
 
 
 def read_feature_cache(

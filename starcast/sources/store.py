@@ -132,7 +132,8 @@ class Table(Output):
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Replace all stored rows of each key in `rows`, and add the rows of new keys.
 
-        After `max_changes` upserts the table is rewritten as one piece, to keep reads cheap.
+        Every `max_changes` upserts are merged into one, to keep reads cheap. The whole table is
+        rewritten only once the changes amount to a tenth of it.
         """
         version = self.latest()
         notes["keys"] = list(keys)
@@ -143,7 +144,17 @@ class Table(Output):
             raise ValueError(f"{self.path} is keyed by {version.notes['keys']}, not {list(keys)}")
         state = self._add(rows, "changes", {**version.notes, **notes})
         if len(state["changes"]) >= self.max_changes:
+            self._compact(state)
+
+    def _compact(self, state: dict) -> None:
+        base_bytes, change_bytes = (
+            sum(files.folder_size(self.spark, self.folder(number)) for number in state[role])
+            for role in ("parts", "changes")
+        )
+        if 10 * change_bytes >= base_bytes:
             self.write(self._rows(state), **state)
+        else:
+            self._add(self._rows({**state, "parts": []}), "changes", {**state, "changes": []})
 
     def _add(self, rows: DataFrame, role: str, state: dict) -> dict:
         stored, offered = StructType.fromJson(state["schema"]), dict(rows.dtypes)

@@ -48,7 +48,8 @@ class Stream:
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The files arriving in a folder, as a stream with the declared schema of a table."""
-    reader = spark.readStream.schema(schema_of(table))
+    # By default Spark would skip a file that was written over a week before the newest one.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

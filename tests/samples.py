@@ -202,7 +202,7 @@ def awkward_tables() -> dict[str, list[dict]]:
 
     pair_files = {
         "plain.csv": ["user_id,business_id", "hot,hot", "hot,hot", '"u,1","b""2"', ", b3", "u1"],
-        "a/b=c%.csv": [None, "\r", "business_id,user_id\r", "b1,u1\r", '"",u2', '"b1,u1', 'b"1,u'],
+        "/\u00e9=%": [None, "\r", "business_id,user_id\r", "b1,u1\r", '"",u2', '"b1,u1', 'b"1,u'],
         "labelled.csv": ["a, b,", "u1,b1,4", "u1,b2,-1.50", "u2,b1,", "u,b,four", "u,b,1.", "u,b"],
         "unusable.csv": ["User,Business", "u1,b1"],
         "header only.csv": ["user_id,business_id"],

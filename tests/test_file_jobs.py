@@ -13,7 +13,7 @@ from starcast.plans.assets import Workspace, business_table
 from starcast.sources.csv_files import read_pairs, read_predictions
 from starcast.sources.tables import Tables
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import write_export
+from tests.samples import write_export, write_pair_file
 
 
 def versions(workspace: Workspace) -> dict[str, int]:
@@ -61,7 +61,7 @@ def test_extraction_rejects_a_repeated_key(spark, empty_dir, tmp_path, file_name
         features.extract_feature_tables(spark, export, str(tmp_path / "out"))
 
 
-def test_caches_saved_by_pandas_import_unchanged(spark, small_dir, tmp_path):
+def test_caches_import_unchanged_and_suffice_for_scoring(spark, small_dir, empty_dir, tmp_path):
     embedded = embedding.embed_businesses_pretrained(spark, small_dir)
     originals = {
         "embedded_businesses": flatten_categories(embedded),
@@ -77,6 +77,10 @@ def test_caches_saved_by_pandas_import_unchanged(spark, small_dir, tmp_path):
         assert workspace[name].read().dtypes == table.dtypes
         assert rows_of(workspace[name].read()) == rows_of(table)
 
+    pair_file = write_pair_file(tmp_path / "pairs.csv", small_dir, "score_requests")
+    scored = scoring.score_pairs(spark, empty_dir, pair_file, f"{tmp_path}/out", workspace.folder)
+    assert scored.select("prediction").distinct().count() > scored.count() / 4
+
 
 def test_folds_are_written_as_csv_and_keep_pairs_together(spark, awkward_dir):
     workspace = Workspace(spark)

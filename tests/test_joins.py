@@ -8,8 +8,10 @@ from starcast.operators.joins import (
     Dimension,
     attach,
     full_outer_join,
+    key_usage,
     require_unique,
     restrict,
+    row_salt,
 )
 from tests.comparison import assert_same_rows, final_plan
 
@@ -73,6 +75,27 @@ def test_salted_join_spreads_hot_and_null_keys(spark, facts, details, no_broadca
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_settled_facts_are_not_shuffled_again(facts, details, no_broadcast):
+    dimension = Dimension.stored(details, "key")
+    usage = key_usage(facts, dimension.keys)[dimension.keys]
+    settled = usage.settle(facts)
+    try:
+        joined = dimension.join_onto(settled, usage)
+        join_down_to_facts = final_plan(joined).split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in join_down_to_facts and "Exchange" not in join_down_to_facts
+        assert_same_rows(joined, facts.join(details, "key", "left"))
+    finally:
+        settled.unpersist()
+
+
+def test_salt_survives_recomputation_in_another_order(facts):
+    def salted(rows):
+        return rows.select("id", row_salt(rows, 50).alias("salt"))
+
+    recomputed = facts.sortWithinPartitions(F.desc("id")).withColumn("sum", F.lit(0.1 + 0.2))
+    assert_same_rows(salted(recomputed), salted(facts.withColumn("sum", F.lit(0.3))))
+
+
 def test_restrict_is_a_semi_join(facts, details, no_broadcast):
     expected = facts.join(details, "key", "semi")
     assert_same_rows(restrict(facts, Dimension.stored(details, "key")), expected)

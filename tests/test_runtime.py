@@ -8,6 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starcast import cli, runtime
+from starcast.models.boosting import BoostingSettings
+from starcast.models.network_training import NetworkSettings
 from starcast.operators.batches import moments
 from starcast.plans import tags
 from tests.comparison import assert_same_rows
@@ -54,7 +56,14 @@ def test_command_line_runs_a_job_with_options(spark, small_dir, tmp_path, monkey
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
 
-def test_command_line_lists_jobs_and_reads_lists():
-    parser = cli.build_parser()
-    assert all(name in parser.format_help() for name in cli.jobs())
-    assert parser.parse_args(["tune_rating_model", "data", "--depths", "2", "4"]).depths == [2, 4]
+def test_command_line_lists_every_job():
+    overview = cli.build_parser().format_help()
+    assert all(name in overview for name in cli.jobs())
+
+
+def test_command_line_reads_lists_and_settings():
+    assert cli.parse("tune_rating_model data --depths 2 4".split())[1]["depths"] == [2, 4]
+    line = "train_and_evaluate in out --network.hidden 256 128 64 --trees.step-size 0.05"
+    _, arguments, _ = cli.parse(line.split())
+    assert arguments["network"] == NetworkSettings(hidden=(256, 128, 64))
+    assert arguments["trees"] == BoostingSettings(step_size=0.05)

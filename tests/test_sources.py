@@ -87,6 +87,14 @@ def test_verdicts(spark, source):
     assert rows_of(decoded.where("verdict != expected").select("line", "verdict")) == []
 
 
+def test_numbers_decode_to_the_nearest_double(spark):
+    literals = ["40.0", "100.00", "0.000001", "-0.0", "41.123456789012345", "1E2", "0." + "3" * 50]
+    template = record("business", business_id="b", stars="?")
+    cases = [(template.replace('"?"', literal), float(literal)) for literal in literals]
+    decoded = decode(small_frame(spark, cases, "line string, expected double"), SOURCES["business"])
+    assert decoded.where("verdict = 'accepted' AND stars = expected").count() == len(literals)
+
+
 def test_nested_attributes_stay_json_text(spark):
     line = record("business", business_id="b", attributes={"a": "x", "p": {"kerb": True}})
     decoded = decode(small_frame(spark, [(line,)], "line string"), SOURCES["business"])
@@ -117,7 +125,7 @@ def csv_file(tmp_path):
 
 
 def test_three_columns_are_named_by_position(spark, csv_file):
-    pairs = csv_files.read_pairs(spark, csv_file('a, b.c,a2\r\n007,"b,""1""",4\r\n u,,\r\n'))
+    pairs = csv_files.read_pairs(spark, csv_file('a, b.c,a\r\n007,"b,""1""",4\r\n u,,\r\n'))
     assert pairs.columns == ["user_id", "business_id", "true_star"]
     assert rows_of(pairs) == [(" u", None, None), ("007", 'b,"1"', 4.0)]
 

@@ -61,6 +61,15 @@ def test_compaction_keeps_rows_and_notes_and_deletes_nothing(table, frame):
     assert all(Path(folder).exists() for folder in table.superseded())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table, frame):
+    table.write(spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    for value in range(1, 6):
+        table.upsert(frame(("0", -value), (f"new {value}", -9)), ["key"])
+    assert table.note("parts") == [1] and len(table.note("changes")) < table.max_changes
+    assert table.read().count() == 50_005
+    assert rows_of(table.read().where("key = '0'")) == [("0", -5)]
+
+
 def test_upsert_may_add_columns_but_not_drop_them_or_change_keys(table, frame):
     table.write(frame(("a", 1)))
     table.upsert(frame(("b", 2)).selectExpr("true AS extra", "*"), ["key"])

@@ -1,5 +1,6 @@
 """Streams on hand-worked arrivals: late rows, redeliveries, restarts and replayed batches."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
 from itertools import count
@@ -78,6 +79,16 @@ def test_photo_flags_are_never_cleared(spark, tmp_path, output_dir, run_across_c
     ]
 
 
+def test_file_written_long_ago_still_counts(spark, tmp_path, output_dir):
+    photos = Inbox(tmp_path, "photos")
+    job = partial(features.stream_photo_flags, spark, photos.path, output_dir)
+    photos.deliver(dict(business_id="a", label="food"))
+    job().wait()
+    photos.deliver(dict(business_id="a", label="drink"))
+    os.utime(photos.folder / "1.parquet", (86_400, 86_400))
+    assert rows_of(job().wait()) == [("a", 1, 1, 0, 0, 0)]
+
+
 def test_tip_may_come_long_before_its_review(spark, tmp_path, output_dir, run_across_crash):
     reviews, tips = Inbox(tmp_path, "reviews"), Inbox(tmp_path, "tips")
     job = partial(features.stream_pair_interactions, spark, reviews.path, tips.path, output_dir)
