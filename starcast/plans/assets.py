@@ -83,6 +83,10 @@ class Workspace:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
+    def stamp(self, *names: str, **settings) -> str:
+        """A text that changes whenever one of the named outputs, or one of the settings, does."""
+        return repr({**{name: self[name].current().number for name in names}, **settings})
+
     def store_embedding(self, businesses: DataFrame, vectors: DataFrame, **notes) -> DataFrame:
         """Fit and save the embedder, then write and return the embedded business table."""
         embedder, embedded = CategoryEmbedder.fit_transform(embeddable(businesses), vectors)

@@ -138,43 +138,53 @@ def train_and_evaluate(
     """
     export, workspace = JsonExport(spark, export_dir), Workspace(spark, output_dir)
     ratings_file = ratings_file or f"{export_dir}/ratings.csv"
-    sources = f"{files.fingerprint(spark, *export.paths.values())}/{seed}"
-    estimates = f"{sources}/{network}"
-    everything = f"{estimates}/{trees}/{files.fingerprint(spark, ratings_file)}"
-
-    def is_due(name: str, made_from: str) -> bool:
-        return workspace[name].note("made_from") != made_from
-
     ratings, _ = together(
         spark, lambda: _labelled_pairs(spark, ratings_file), lambda: store_export(export, workspace)
     )
-    if is_due("embedded_businesses", sources):
-        businesses = workspace["business_features"].read()
-        vectors = workspace["tag_vectors"].write_once(
-            sources, lambda: learn_tag_vectors(businesses, seed=seed)
-        )
-        workspace.store_embedding(businesses, vectors, made_from=sources)
+    _embedding_stage(workspace, seed)
     profiles = workspace.profiles()
+    _interaction_stage(workspace, profiles, network, seed)
 
-    if is_due("interaction_model", estimates):
-        targets = targets_of(workspace["interactions"].read())
-        run = train_network(interaction_examples(targets, profiles, seed), network)
-        save_network(spark, run.network, workspace.path("interaction_model"), made_from=estimates)
-
-    if is_due("recommender", everything):
+    bundle, labels = workspace["recommender"], files.fingerprint(spark, ratings_file)
+    stamp = workspace.stamp("interaction_model", labels=labels, trees=trees)
+    if bundle.is_made_from(stamp):
+        models = Recommender.load(spark, bundle.path)
+    else:
         embedder = CategoryEmbedder.load(spark, workspace.path("embedder"))
         interaction_model = load_network(spark, workspace.path("interaction_model"))
         rating_model = _fit_trees(ratings, profiles, interaction_model, trees, seed)
         models = Recommender(embedder, interaction_model, rating_model)
-        models.save(spark, workspace.path("recommender"), made_from=everything)
-    else:
-        models = Recommender.load(spark, workspace.path("recommender"))
+        models.save(spark, bundle.path, made_from=stamp)
 
     def predictions() -> DataFrame:
         scored = Scorer(profiles, models.interaction_model, models.rating_model).score(ratings)
         return scored.select(*PAIR, "true_star", fold(seed).alias("fold"), "prediction")
 
-    return fold_report(workspace["rated_predictions"].write_once(everything, predictions))
+    stored = workspace["rated_predictions"].write_once(workspace.stamp("recommender"), predictions)
+    return fold_report(stored)
+
+
+def _embedding_stage(workspace: Workspace, seed: int) -> None:
+    businesses = workspace["business_features"].read()
+    vectors = workspace["tag_vectors"].write_once(
+        workspace.stamp("business_features", seed=seed),
+        lambda: learn_tag_vectors(businesses, seed=seed),
+    )
+    stamp = workspace.stamp("tag_vectors")
+    if not workspace["embedded_businesses"].is_made_from(stamp):
+        workspace.store_embedding(businesses, vectors, made_from=stamp)
+
+
+def _interaction_stage(
+    workspace: Workspace, profiles: Profiles, network: NetworkSettings, seed: int
+) -> None:
+    inputs = ("embedded_businesses", "user_features", "interactions")
+    stamp = workspace.stamp(*inputs, network=network, seed=seed)
+    model = workspace["interaction_model"]
+    if not model.is_made_from(stamp):
+        targets = targets_of(workspace["interactions"].read())
+        run = train_network(interaction_examples(targets, profiles, seed), network)
+        save_network(workspace.spark, run.network, model.path, made_from=stamp)
 
 
 def save_and_reload_models(

@@ -74,6 +74,10 @@ class Output:
         version = self.latest()
         return version.notes.get(name, default) if version else default
 
+    def is_made_from(self, stamp: str) -> bool:
+        """Whether the newest finished version was made from the inputs that the stamp describes."""
+        return self.note("made_from") == stamp
+
     @contextmanager
     def publish(self, **notes) -> Iterator[Version]:
         """Open the next version. It replaces the earlier ones if the block ends without error."""
@@ -115,7 +119,7 @@ class Table(Output):
 
     def write_once(self, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write `build()` unless the table was last written from the same inputs."""
-        if self.note("made_from") == made_from:
+        if self.is_made_from(made_from):
             return self.read()
         return self.write(build(), made_from=made_from)
 
