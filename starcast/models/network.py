@@ -25,13 +25,17 @@ class Layer(NamedTuple):
 
     def apply(self, inputs: np.ndarray) -> np.ndarray:
         """The layer's outputs for a matrix of inputs."""
-        outputs = inputs @ self.weights
-        outputs += self.bias
+        sums = inputs @ self.weights
+        sums += self.bias
+        return self.activate(sums)
+
+    def activate(self, sums: np.ndarray) -> np.ndarray:
+        """Turn weighted sums into outputs, in place."""
         if self.activation == "relu":
-            np.maximum(outputs, 0, out=outputs)
+            np.maximum(sums, 0, out=sums)
         elif self.activation == "asinh":
-            np.arcsinh(outputs, out=outputs)
-        return outputs
+            np.arcsinh(sums, out=sums)
+        return sums
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,7 +1,7 @@
 """A ready-made rating model: boosted trees whose every level asks a single question."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -58,6 +58,21 @@ class SymmetricTrees:
         asked = np.isin(self.positions, [RATING_INPUTS.index(name) for name in names])
         return asked @ (1 << np.arange(self.positions.shape[1]))
 
+    def leaf_parts(self, names: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from just the named inputs to their share of the leaf numbers, row by row."""
+        places = [RATING_INPUTS.index(name) for name in names]
+        trees, levels = np.nonzero(np.isin(self.positions, places))
+        columns = np.array([places.index(place) for place in self.positions[trees, levels]], int)
+        borders = self.borders[trees, levels]
+        bits = np.zeros((len(trees), len(self)), np.float32)
+        bits[np.arange(len(trees)), trees] = 1 << levels
+
+        def parts(values: np.ndarray) -> np.ndarray:
+            passed = values.take(columns, axis=1) > borders
+            return (passed.astype(np.float32) @ bits).astype(np.int32)
+
+        return parts
+
     def group_effects(self) -> np.ndarray:
         """Shapley value of each input group, by tree and leaf.
 

@@ -14,21 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.layout import (
-    BUSINESS_INPUTS,
-    MAX_STARS,
-    MIN_STARS,
-    PAIR,
-    PLACE,
-    RATING_INPUTS,
-    TARGETS,
-    USER_INPUTS,
-)
+from starcast.layout import BUSINESS_INPUTS, MAX_STARS, MIN_STARS, PAIR, PLACE, USER_INPUTS
+from starcast.models.network import Network
+from starcast.models.pair_grid import PairGrid
 from starcast.models.symmetric_trees import SymmetricTrees
-from starcast.operators.batches import BLOCK_ROWS, in_blocks, to_matrix
+from starcast.operators.batches import to_matrix
 from starcast.operators.joins import Dimension, attach, restrict
 from starcast.operators.ordered import first_per_group
-from starcast.operators.scoring import Predictor, Scorer, rating_inputs
+from starcast.operators.scoring import Scorer
 from starcast.operators.tiles import Tiling
 from starcast.runtime import materialize, spread
 
@@ -37,6 +30,9 @@ LIST_LENGTH = 10
 # Predictions that agree to nine decimals tie, and the smaller business id goes first.
 _PRECISION = 1e9
 
+# Candidates are scored in growing waves, with a look at each list in between.
+_MAX_WAVE = 128
+
 
 def _best_first() -> list[Column]:
     return [F.rint(F.col("prediction") * _PRECISION).desc(), F.col("business_id")]
@@ -82,8 +78,8 @@ def recommend(
 ) -> DataFrame:
     """For each user, the best-predicted open businesses of their usual city not yet rated by them.
 
-    Returns `user_id`, `rank`, `business_id` and `prediction`. The scorer needs a matrix
-    interaction model and `SymmetricTrees`.
+    Returns `user_id`, `rank`, `business_id` and `prediction`. The scorer needs a `Network`
+    and `SymmetricTrees`.
     """
     located = businesses.dropna(subset=list(PLACE))
     places = Dimension.stored(located.select("business_id", *PLACE), "business_id")
@@ -105,71 +101,56 @@ def recommend(
     return best.select("user_id", "rank", "business_id", "prediction")
 
 
-def score_ceilings(trees: SymmetricTrees, users: np.ndarray, businesses: np.ndarray) -> np.ndarray:
-    """For each user and business, a raw score that no interaction estimates could exceed.
-
-    A leaf number is a user part plus a business part, and each tree has only a few different
-    user parts. Tabulating those per business turns the sum over trees into one matrix product.
-    """
-
-    def leaf_parts(vectors: np.ndarray, names: tuple[str, ...]) -> np.ndarray:
-        inputs = np.full((len(vectors), len(RATING_INPUTS)), np.nan)
-        inputs[:, [RATING_INPUTS.index(name) for name in names]] = vectors
-        return trees.leaf_numbers(inputs)
-
-    width = trees.leaves.shape[1]
-    user_parts = leaf_parts(users, USER_INPUTS) + width * np.arange(len(trees))[:, None]
-    in_use = np.bincount(user_parts.ravel()) > 0
-    cases = np.flatnonzero(in_use)
-    chosen = np.zeros((len(users), len(cases)))
-    chosen[np.arange(len(users)), (in_use.cumsum() - 1)[user_parts]] = 1
-    leaves = cases[:, None] + leaf_parts(businesses, BUSINESS_INPUTS)[cases // width]
-    return chosen @ trees.best_leaves(TARGETS).take(leaves)
-
-
 def _best_in_tile(
-    network: Predictor, trees: SymmetricTrees, count: int, people: pa.Table, offers: pa.Table
+    network: Network, trees: SymmetricTrees, count: int, people: pa.Table, offers: pa.Table
 ) -> tuple:
     """The best `count` offers for each user. Rows of `people` that name a business exclude it."""
     is_user = people["business_id"].is_null()
     users, rated = people.filter(is_user), people.filter(pc.invert(is_user))
     offers = offers.sort_by("business_id")
-    user_inputs = to_matrix(users["user_inputs"], len(USER_INPUTS))
-    business_inputs = to_matrix(offers["business_inputs"], len(BUSINESS_INPUTS))
+    grid = PairGrid(
+        network,
+        trees,
+        to_matrix(users["user_inputs"], len(USER_INPUTS)),
+        to_matrix(offers["business_inputs"], len(BUSINESS_INPUTS)),
+    )
     size = len(offers)
 
-    def merit(scores: np.ndarray, offer: np.ndarray) -> np.ndarray:
-        """One integer that orders by rounded prediction and then by id, and names the offer."""
-        rounded = np.rint(scores.clip(MIN_STARS, MAX_STARS) * _PRECISION).astype(np.int64)
-        return rounded * size + (size - 1 - offer)
+    def to_merits(scores: np.ndarray, offer: np.ndarray) -> np.ndarray:
+        """Turn scores, in place, into whole numbers that order by prediction and then by id."""
+        scores.clip(MIN_STARS, MAX_STARS, out=scores)
+        scores *= _PRECISION
+        np.rint(scores, out=scores)
+        scores *= size
+        scores += size - 1 - offer
+        return scores
 
     def offer_of(merits: np.ndarray) -> np.ndarray:
-        return size - 1 - merits % size
-
-    def score(user: np.ndarray, offer: np.ndarray) -> np.ndarray:
-        profiles = np.hstack([business_inputs[offer], user_inputs[user]])
-        return in_blocks(lambda block: trees.predict(rating_inputs(block, network)), profiles)
+        return size - 1 - merits.astype(np.int64) % size
 
-    ceilings = score_ceilings(trees, user_inputs, business_inputs) + 1 / _PRECISION
-    hopes = merit(ceilings, np.arange(size))
+    ceilings = grid.ceilings()
+    # A ceiling and its score are summed in different orders, so allow for rounding.
+    ceilings += 1 / _PRECISION
+    hopes = to_merits(ceilings, np.arange(size))
     rated = rated.filter(pc.is_in(rated["business_id"], offers["business_id"]))
     hopes[
         pc.index_in(rated["user_id"], users["user_id"]).to_numpy(),
         pc.index_in(rated["business_id"], offers["business_id"]).to_numpy(),
     ] = -1
-    queue = np.sort(hopes)[:, ::-1]
+    hopes.sort()
+    queue = hopes[:, ::-1]
 
-    best, best_scores = np.full((len(users), count), -1), np.zeros((len(users), count))
+    best, best_scores = np.full((len(users), count), -1.0), np.zeros((len(users), count))
     start = 0
     while start < size:
-        wave = queue[:, start : start + max(count, min(start // 2, BLOCK_ROWS // 4))]
+        wave = queue[:, start : start + max(count, min(start // 2, _MAX_WAVE))]
         user, slot = np.nonzero(wave > best[:, -1:])
         if not len(user):
             break
         offer = offer_of(wave[user, slot])
-        merits, scores = np.full(wave.shape, -1), np.zeros(wave.shape)
-        scores[user, slot] = score(user, offer)
-        merits[user, slot] = merit(scores[user, slot], offer)
+        merits, scores = np.full(wave.shape, -1.0), np.zeros(wave.shape)
+        scores[user, slot] = grid.scores(user, offer)
+        merits[user, slot] = to_merits(scores[user, slot], offer)
         merits, scores = np.hstack([best, merits]), np.hstack([best_scores, scores])
         kept = np.argsort(-merits)[:, :count]
         best, best_scores = np.take_along_axis(merits, kept, 1), np.take_along_axis(scores, kept, 1)

@@ -1,15 +1,17 @@
 """Pruned and tiled searches against brute force."""
 
-from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from starcast.layout import PLACE
+from starcast.models.network import Layer, Network
+from starcast.models.pair_grid import PairGrid
 from starcast.operators import neighbours
 from starcast.operators.neighbours import nearest_neighbours
 from starcast.operators.ranking import recommend
+from starcast.operators.scoring import rating_inputs
 from starcast.plans import discovery, sql
 from starcast.plans.assets import Workspace, pretrained_embedding, saved_scorer
 from starcast.runtime import small_frame
@@ -25,19 +27,34 @@ def test_recommendations_do_not_depend_on_the_tiling(spark, request, folder):
     assert_same_rows(found, run_sql(sql.statements()["recommend_businesses"], tables.folder))
 
 
-def test_most_candidates_are_never_scored(spark, medium_dir):
+@pytest.mark.parametrize("compressed", [False, True])
+def test_grid_scores_equal_plain_scores_and_stay_under_the_ceiling(spark, small_dir, compressed):
+    scorer = saved_scorer(Tables(spark, small_dir))
+    network, trees = scorer.interaction_model, scorer.rating_model
+    if compressed:
+        network = Network((Layer("asinh", np.eye(81), np.zeros(81)), *network.layers))
+    users, businesses = (
+        np.array([vector for _, vector in side.rows.collect()], float)
+        for side in (scorer.profiles.users, scorer.profiles.businesses)
+    )
+    user, business = np.indices((len(users), len(businesses))).reshape(2, -1)
+    plain = trees.predict(rating_inputs(np.hstack([businesses[business], users[user]]), network))
+    grid = PairGrid(network, trees, users, businesses)
+    assert grid.scores(user, business) == pytest.approx(plain, abs=1e-12)
+    assert (plain <= grid.ceilings().ravel() + 1e-12).all()
+
+
+def test_most_candidates_are_never_scored(spark, medium_dir, monkeypatch):
     tables, scored_rows = Tables(spark, medium_dir), spark.sparkContext.accumulator(0)
-    scorer = saved_scorer(tables)
-    network = scorer.interaction_model
+    uncounted = PairGrid.scores
 
-    class Counting:
-        def predict(self, inputs):
-            scored_rows.add(int(inputs.any(axis=1).sum()))
-            return network.predict(inputs)
+    def counted(grid, users, businesses):
+        scored_rows.add(len(users))
+        return uncounted(grid, users, businesses)
 
+    monkeypatch.setattr(PairGrid, "scores", counted)
     one_city = tables["businesses"].selectExpr("business_id", "is_open", "'S' state", "'C' city")
-    counting = replace(scorer, interaction_model=Counting())
-    lists = recommend(tables["ratings"], one_city, counting).toPandas()
+    lists = recommend(tables["ratings"], one_city, saved_scorer(tables)).toPandas()
     candidates = lists.user_id.nunique() * one_city.where("is_open = 1").count()
     assert len(lists) <= scored_rows.value < candidates / 4
 
