@@ -61,8 +61,10 @@ def segment(
     """
     directions = materialize(with_direction(embedded.select("business_id", "category_vector")))
     points = directions.where("direction IS NOT NULL")
-    rows = points.count()
-    if rows > 1 and count > 1:
+    # K-means fails unless it finds two points that really differ.
+    rough = F.xxhash64(F.transform("direction", lambda entry: F.floor(entry * 1e6 + 0.5)))
+    rows, differ = points.select(rough.alias("h")).selectExpr("count(*)", "min(h) < max(h)").first()
+    if differ and count > 1:
         trainer = KMeans(k=count, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster")
         members = _fit(points, rows, trainer).transform(_with_features(points))
     else:

@@ -9,6 +9,7 @@ from starcast.layout import PLACE
 from starcast.models.network import Layer, Network
 from starcast.models.pair_grid import PairGrid
 from starcast.operators import neighbours
+from starcast.operators.clusters import segment
 from starcast.operators.neighbours import nearest_neighbours
 from starcast.operators.ranking import recommend
 from starcast.operators.scoring import rating_inputs
@@ -114,6 +115,13 @@ def test_clusters_are_tight_repeatable_and_saved(spark, medium_dir):
     assert np.square(rows.distance).sum() <= 0.45 * np.square(units - units.mean(axis=0)).sum()
 
 
+def test_businesses_that_all_point_one_way_form_one_cluster(spark):
+    rows = [(str(scale), [0.1 * scale, 0.7 * scale]) for scale in (1, 3, 7, 11)]
+    embedded = small_frame(spark, rows, "business_id string, category_vector array<double>")
+    members, _ = segment(embedded, size=2)
+    assert [row[1:] for row in members.collect()] == [(0, pytest.approx(0))] * 4
+
+
 @pytest.mark.parametrize("job", [discovery.cluster_businesses, discovery.similar_businesses_approx])
 def test_no_businesses_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
