@@ -78,6 +78,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and read again column by column."""
+    spark = frame.sparkSession
+    path = f"{files.make_scratch_folder(spark, shared_folder(spark))}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so that a path means the same here as it does to Spark."""
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would read into it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """Length in bytes of a file named by `DataFrame.inputFiles`."""
     system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
@@ -50,6 +57,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name below `parent`. It goes when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path at which there is nothing yet."""
     system, destination = _locate(spark, target)
