@@ -1,9 +1,11 @@
 """Self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets collapse into one text, which the smallest id stands for.
-2. An LSH forest proposes groups of similar texts.
-3. Each text moves to a block of bounded size with others of its first group. Blocks that share a
-   group meet in a tile, where their shingle sets are compared exactly.
+2. Texts are placed in an LSH forest. Floods of near copies in its crowded subtrees are proved to
+   be cliques, which settles their links among themselves.
+3. The forest proposes groups of similar texts. Each text moves to a block of bounded size with
+   others of its first group. Blocks that share a group meet in a tile, where their shingle sets
+   are compared exactly.
 4. A tile reports only each text's number of links and a spanning forest, never the pairs, and
    connected components of those give the classes.
 """
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import merge_labels, run_offsets
-from starcast.llm.batches import pieces, readable, report, whole_groups
+from starcast.llm.batches import readable, report, whole_groups
+from starcast.llm.blocks import meetings, with_blocks
+from starcast.llm.cliques import find_cliques
 from starcast.llm.components import connected_components
-from starcast.llm.lsh_forest import JoinSettings, candidate_groups, profile
+from starcast.llm.lsh_forest import JoinSettings, candidate_groups, profile, shared_leaves
 from starcast.llm.shingles import overlaps, shingle_sets
 from starcast.operators.joins import Dimension, attach, restrict
 from starcast.runtime import materialize, shuffle_width, stored
@@ -28,25 +32,61 @@ from starcast.runtime import materialize, shuffle_width, stored
 _BLOCK_TEXTS = 1000
 
 
-def _blocks(groups: DataFrame, forest: DataFrame, settings: JoinSettings) -> DataFrame:
-    """`id`, `copies` and `block` of each candidate text."""
-    homes = groups.groupBy("id").agg(F.min("leader").alias("home"))
-    load = F.least(F.max("size") / settings.block_shingles + 1 / _BLOCK_TEXTS, F.lit(1.0))
-    members = materialize(
-        homes.join(forest.select("id", "size", "copies"), "id")
-        .groupBy("id", "home")
-        .agg(load.alias("load"), F.sum("copies").alias("copies"))
-    )
-    parts = members.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-    return attach(members, Dimension.computed(parts, "home")).select("id", "copies", block)
+def _texts_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `text` of each of some stored rows' `id`. If they are few, no other text is shuffled."""
+    texts = docs.select(F.col("doc_id").alias("id"), readable("text").alias("text"))
+    wanted = restrict(texts, Dimension.stored(rows.select("id"), "id"))
+    return wanted.groupBy("id").agg(F.min("text").alias("text"))
+
+
+def _with_weights(rows: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add the `size` and the number of `copies` of each `id`."""
+    weights = rows.join(forest.select("id", "size", "copies"), "id").groupBy(*rows.columns)
+    return weights.agg(F.max("size").alias("size"), F.sum("copies").alias("copies"))
 
 
-def _meetings(groups: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each `block` with every `partner` block that shares a group with it, itself included."""
-    present = groups.join(blocks, "id").select("leader", "block").distinct()
-    pairs = present.join(present.toDF("leader", "partner"), "leader")
-    return pairs.select("block", "partner").distinct()
+def _cliques(docs: DataFrame, leaves: DataFrame, settings: JoinSettings) -> Dimension:
+    """The `clique` of each `id` that has one, sought in the most crowded of its subtrees."""
+    crowded = leaves.where(F.col("texts") > settings.crowd_texts)
+    if crowded.isEmpty():
+        return Dimension(leaves.selectExpr("id", "id AS clique").limit(0), ("id",), 0)
+    largest = F.max_by("subtree", F.struct("texts", "subtree")).alias("crowd")
+    crowds = materialize(crowded.groupBy("id").agg(largest))
+    crowds = stored(crowds.join(_texts_of(crowds, docs), "id"))
+    members = find_cliques(crowds, settings.shingle_words, settings.threshold)
+    return Dimension.computed(members, "id")
+
+
+def _clique_links(cliques: Dimension, forest: DataFrame) -> DataFrame:
+    """Per text of a clique: `id`, the clique's smallest id as `root`, and its `links` there."""
+    members = materialize(_with_weights(cliques.rows, forest))
+    totals = members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("docs"))
+    linked = attach(members, Dimension.computed(totals, "clique"))
+    return linked.selectExpr("id", "root", "docs - copies AS links")
+
+
+def _tiles(
+    docs: DataFrame, forest: DataFrame, groups: DataFrame, cliques: Dimension, block_shingles: int
+) -> DataFrame:
+    """The candidate texts, sorted into tiles of a `host` block and a `guest` block."""
+    homes = groups.groupBy("id").agg(F.min("leader").alias("home"))
+    homes = materialize(_with_weights(homes, forest))
+    load = F.least(F.col("size") / block_shingles + 1 / _BLOCK_TEXTS, F.lit(1.0))
+    blocks = with_blocks(attach(homes, cliques), F.coalesce("clique", "home"), load)
+    visits = blocks.join(meetings(groups.join(blocks, "id"), "leader"), "block")
+    return (
+        visits.join(_texts_of(homes, docs), "id")
+        .selectExpr(
+            "least(block, partner) AS host",
+            "greatest(block, partner) AS guest",
+            "int(block > partner) AS is_guest",
+            "id",
+            "copies",
+            "text",
+        )
+        .repartition(shuffle_width(docs.sparkSession), "host", "guest")
+        .sortWithinPartitions("host", "guest", "is_guest", "id")
+    )
 
 
 def _tile_links(
@@ -69,33 +109,13 @@ def _tile_links(
     return links, merge_labels(np.arange(len(sets)), left, right + columns.start)
 
 
-def _verify(docs: DataFrame, forest: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and text with links there: `id`, those `links`, and the `root` of its component."""
-    groups = materialize(candidate_groups(forest, settings))
-    blocks = _blocks(groups, forest, settings)
-    texts = docs.select(F.col("doc_id").alias("id"), readable("text").alias("text"))
-    candidates = restrict(texts, Dimension.stored(blocks.select("id"), "id"))
-    tiles = (
-        candidates.groupBy("id")
-        .agg(F.min("text").alias("text"))
-        .join(blocks.join(_meetings(groups, blocks), "block"), "id")
-        .selectExpr(
-            "least(block, partner) AS host",
-            "greatest(block, partner) AS guest",
-            "int(block > partner) AS is_guest",
-            "id",
-            "copies",
-            "text",
-        )
-        .repartition(shuffle_width(docs.sparkSession), "host", "guest")
-        .sortWithinPartitions("host", "guest", "is_guest", "id")
-    )
+def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per tile and text with links there: `id`, the `root` of its component, and those `links`."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "host", "guest"):
             host, guest, is_guest, ids, copies = (column.to_numpy() for column in batch.columns[:5])
-            width = settings.shingle_words
-            sets = (own for piece in pieces(batch["text"]) for own in shingle_sets(piece, width))
+            sets = shingle_sets(batch["text"], settings.shingle_words)
             links, roots = np.zeros_like(ids), ids.copy()
             for start, end in pairwise(run_offsets(host, guest)):
                 tile, own = slice(start, end), [next(sets) for _ in range(start, end)]
@@ -108,6 +128,15 @@ def _verify(docs: DataFrame, forest: DataFrame, settings: JoinSettings) -> DataF
     return tiles.mapInArrow(verify, "id bigint, root bigint, links bigint")
 
 
+def _links(docs: DataFrame, forest: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of `id`, `root` and `links`: a text's links add up, and its roots are in its class."""
+    leaves = stored(shared_leaves(forest, settings))
+    cliques = _cliques(docs, leaves, settings)
+    groups = materialize(candidate_groups(attach(leaves, cliques), settings))
+    links = _verify(_tiles(docs, forest, groups, cliques, settings.block_shingles), settings)
+    return links if cliques.is_empty else links.union(_clique_links(cliques, forest))
+
+
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per row: `doc_id`, `class_id` and `n_links`, the number of other rows similar to it.
 
@@ -127,7 +156,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
         .groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *common)
     )
-    verified = materialize(_verify(docs, forest, settings))
+    verified = materialize(_links(docs, forest, settings))
     linked = (
         forest.select("digest", "id", "copies")
         .join(verified.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from starcast.llm.arrays import merge_labels, offsets_of, owners_of, run_offsets, scramble
 from starcast.llm.batches import text_function, whole_groups
+from starcast.llm.blocks import meetings, with_blocks
 from starcast.llm.shingles import shingle_sets
 from starcast.operators.joins import Dimension, attach
 from starcast.runtime import shuffle_width
@@ -32,8 +33,9 @@ class JoinSettings:
     """Texts are linked if the Jaccard of their `shingle_words`-word shingles reaches `threshold`.
 
     A pair just at the threshold is proposed with a probability of `recall`, and closer pairs more
-    surely. The forest has `trees` trees of `max_depth` levels. `part_rows` and `block_shingles`
-    bound what one task holds of a subtree and of the texts to verify.
+    surely. The forest has `trees` trees of `max_depth` levels. A subtree with over `crowd_texts`
+    texts is searched for a clique. `block_leaves` and `block_shingles` bound what one task holds of
+    a subtree and of the texts to verify. These three settings change only the cost.
     """
 
     threshold: float = 0.8
@@ -41,7 +43,8 @@ class JoinSettings:
     recall: float = 0.9999
     trees: int = 32
     max_depth: int = 8
-    part_rows: int = 2048
+    crowd_texts: int = 500
+    block_leaves: int = 2048
     block_shingles: int = 500_000
 
     def __post_init__(self):
@@ -67,7 +70,7 @@ class JoinSettings:
 
 
 def _profiles(texts: pa.Array, settings: JoinSettings) -> dict:
-    sets = shingle_sets(texts, settings.shingle_words)
+    sets = list(shingle_sets(texts, settings.shingle_words))
     sizes = np.array([len(own) for own in sets])
     starts = offsets_of(sizes)[:-1]
     probe_sizes = np.ceil(sizes * settings.threshold).astype(np.int64)
@@ -114,10 +117,10 @@ def matched_depth(forest: DataFrame, settings: JoinSettings) -> int:
     return 1
 
 
-def _subtrees(forest: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row per text and subtree that it shares with another, sorted by `tile` and label.
+def shared_leaves(forest: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row per profile with an `id` and per subtree that it shares with others.
 
-    A crowded subtree is dealt into parts, and each pair of parts is a tile of its own.
+    The `subtree` is named by its prefix and has that many `texts`; `branch` is the label's rest.
     """
     label_bytes = _SYMBOL_BYTES * settings.max_depth
     prefix_bytes = _SYMBOL_BYTES * matched_depth(forest, settings)
@@ -129,15 +132,17 @@ def _subtrees(forest: DataFrame, settings: JoinSettings) -> DataFrame:
         F.xxhash64("tree", F.substring(label, 1, prefix_bytes)).alias("subtree"),
         F.substring(label, prefix_bytes + 1, label_bytes).alias("branch"),
     )
-    shared = leaves.groupBy("subtree").count().where("count > 1")
-    parts = shared.select("subtree", F.ceil(F.col("count") / settings.part_rows).alias("parts"))
+    shared = leaves.groupBy("subtree").agg(F.count("*").alias("texts")).where("texts > 1")
+    return attach(leaves, Dimension.computed(shared, "subtree")).where("texts IS NOT NULL")
+
+
+def _tiles(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The leaves sorted by `tile` and label. A tile is a subtree, or two blocks of a large one."""
+    dealt = with_blocks(leaves, F.xxhash64("subtree", "clique"), F.lit(1 / settings.block_leaves))
     return (
-        attach(leaves, Dimension.computed(parts, "subtree"))
-        .where("parts IS NOT NULL")
-        .selectExpr("*", "pmod(xxhash64(id), parts) own", "explode(sequence(0, parts - 1)) other")
-        .where("own != other OR parts = 1")
-        .withColumn("tile", F.expr("xxhash64(subtree, least(own, other), greatest(own, other))"))
-        .repartition(shuffle_width(forest.sparkSession), "tile")
+        dealt.join(meetings(dealt, "subtree"), "block")
+        .withColumn("tile", F.expr("xxhash64(least(block, partner), greatest(block, partner))"))
+        .repartition(shuffle_width(leaves.sparkSession), "tile")
         .sortWithinPartitions("tile", "branch")
         .select("tile", "id", "sketch")
     )
@@ -164,10 +169,10 @@ def _ascend(tiles: np.ndarray, sketches: np.ndarray, radius: int) -> np.ndarray:
     return labels
 
 
-def candidate_groups(forest: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Distinct rows of `leader` and `id`, from profiles with an `id`. A leader leads itself too.
+def candidate_groups(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Distinct rows of `leader` and `id`, from `shared_leaves` with a `clique` or null.
 
-    Any two texts with one leader are candidates. Naming groups keeps the pairs implicit.
+    Any two texts with one leader are candidates, the leader included. Their pairs stay implicit.
     """
     radius = settings.sketch_radius()
 
@@ -182,4 +187,4 @@ def candidate_groups(forest: DataFrame, settings: JoinSettings) -> DataFrame:
             has_company = np.bincount(labels)[labels] > 1
             yield pa.record_batch({"leader": leaders[labels][has_company], "id": ids[has_company]})
 
-    return _subtrees(forest, settings).mapInArrow(group, "leader bigint, id bigint").distinct()
+    return _tiles(leaves, settings).mapInArrow(group, "leader bigint, id bigint").distinct()

@@ -1,5 +1,6 @@
 """Word shingles as sets of 64-bit hashes, and exact overlaps between such sets."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -7,17 +8,22 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from starcast.llm.arrays import offsets_of, owners_of, run_offsets, scramble
+from starcast.llm.batches import pieces
 from starcast.llm.words import Words
 
 _STEP = np.uint64(0x2545F4914F6CDD1D)
 _MATRIX_CELLS = 4_000_000
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the ascending hashes of its distinct runs of `width` words.
 
     A text with fewer words is one shingle. So is a text with none, which equals only itself.
     """
+    return (own for piece in pieces(texts) for own in _piece_sets(piece, width))
+
+
+def _piece_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words = Words.of(texts)
     starts = words.offsets[:-1] + width * np.arange(len(texts))
     padded = np.zeros(words.offsets[-1] + width * len(texts), np.uint64)
@@ -29,12 +35,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         hashes = hashes * _STEP + padded[place : place + len(hashes)]
     hashes = scramble(hashes)
 
-    sets = []
     for start, count in zip(starts.tolist(), np.maximum(words.counts - width + 1, 1).tolist()):
         own = np.sort(hashes[start : start + count])
         is_repeat = own[1:] == own[:-1]
-        sets.append(np.delete(own, np.flatnonzero(is_repeat)) if is_repeat.any() else own)
-    return sets
+        yield np.delete(own, np.flatnonzero(is_repeat)) if is_repeat.any() else own
 
 
 def overlaps(sets: list[np.ndarray], rows: slice, columns: slice) -> np.ndarray:
