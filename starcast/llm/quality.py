@@ -26,7 +26,7 @@ from starcast.runtime import materialize, stored
 CLASSIFIER_SETTINGS = FitSettings(epochs=6, rate=0.5, smoothing=1.0, l1=0.5, l2=0.1)
 
 _WORD_FEATURES = 1 << 20
-_STEM_BYTES = 5
+_STEM_BYTES = 6
 
 # Each measure of a text's form lies in [0, 1], and has a feature for every step that it passes.
 _MEASURES = 8
@@ -43,7 +43,10 @@ _BYTE_KINDS = [
 _MIN_ASSOCIATION = 20.0
 
 _MIN_CHANCE = 1e-6
-_MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 1.0, 10.0, 1e9
+_MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e9
+
+# The most that probabilities can vary, which is assumed if no path has two documents.
+_MAX_NOISE = 0.25
 
 
 def _form(texts: pa.Array, words: Words, keys: np.ndarray) -> np.ndarray:
@@ -171,37 +174,38 @@ def url_folder(url: Column | str) -> Column:
 
 
 def _pool(groups: DataFrame, *keys: str) -> DataFrame:
-    """Add up groups, each of `docs` documents with the `total` and `squares` of their scores."""
+    """Add up groups, each of `docs` documents whose scores sum to `total`."""
     return groups.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in ("docs", "total", "squares")),
+        F.sum("docs").alias("docs"),
+        F.sum("total").alias("total"),
         F.count("*").alias("groups"),
         F.expr("sum(total * total / docs) AS explained"),
         F.expr("sum(docs * docs) AS crowding"),
     )
 
 
-def _prior_strength(parents: DataFrame) -> float:
+def _prior_strength(parents: DataFrame, noise: float) -> float:
     """How many documents a parent's rate is worth to the groups that were pooled into it.
 
-    This is the variance within groups over that between their true rates, both by the method of
-    moments (Bühlmann and Straub, 1970).
+    This is the variance of one document over that between the groups' true rates, which the
+    method of moments estimates (Bühlmann and Straub, 1970).
     """
-    noise, spread, freedom, weight = parents.selectExpr(
-        "try_divide(sum(squares - explained), sum(docs - groups))",
-        "sum(explained - total * total / docs)",
-        "sum(groups - 1)",
-        "sum(docs - crowding / docs)",
+    spread, freedom, weight = parents.selectExpr(
+        "sum(explained - total * total / docs)", "sum(groups - 1)", "sum(docs - crowding / docs)"
     ).first()
-    if noise is None or not freedom:
-        return _DEFAULT_STRENGTH
-    signal = (spread - freedom * noise) / weight
+    signal = (spread - freedom * noise) / weight if freedom and weight else 0
     return min(max(noise / signal, _MIN_STRENGTH), _MAX_STRENGTH) if signal > 0 else _MAX_STRENGTH
 
 
-def _shrunk(prior: Column, strength: float, total: str, docs: str) -> Column:
+def _shrunk(prior: Column, strength: Column | float, total: str, docs: str) -> Column:
     return (prior * strength + F.expr(total)) / (strength + F.expr(docs))
 
 
+def _in_series(docs: Column, strength: float) -> Column:
+    """What the evidence of so many documents is worth one level up or down the hierarchy."""
+    return docs * strength / (docs + strength)
+
+
 def _odds(chance: Column) -> Column:
     bounded = F.least(F.greatest(chance, F.lit(_MIN_CHANCE)), F.lit(1 - _MIN_CHANCE))
     return bounded / (1 - bounded)
@@ -220,17 +224,24 @@ def with_site_posteriors(judged: DataFrame) -> DataFrame:
             F.sum(F.col("text_score") ** 2).alias("squares"),
         )
     )
-    mean = F.lit(paths.selectExpr("coalesce(sum(total) / sum(docs), 0.5D)").first()[0])
-    paths = paths.dropna()
-    hosts = materialize(_pool(paths, "host"))
-    host_strength, path_strength = _prior_strength(_pool(hosts)), _prior_strength(hosts)
-
-    host_sums = hosts.selectExpr("host", "docs AS host_docs", "total AS host_total")
-    sites = attach(paths.drop("squares"), Dimension.stored(host_sums, "host"))
-    elsewhere = _shrunk(mean, host_strength, "host_total - total", "host_docs - docs")
-    host_rate = _shrunk(mean, host_strength, "host_total", "host_docs")
-    path_rate = _shrunk(elsewhere, path_strength, "total", "docs")
-    prior = _shrunk(elsewhere, path_strength, "total - text_score", "docs - 1")
+    mean, noise = paths.selectExpr(
+        "coalesce(sum(total) / sum(docs), 0.5D)",
+        f"coalesce(try_divide(sum(squares - total * total / docs), sum(docs - 1)), {_MAX_NOISE}D)",
+    ).first()
+    mean, paths = F.lit(mean), paths.dropna().drop("squares")
+    path_strength = _prior_strength(_pool(paths, "host"), noise)
+    paths = paths.withColumn("say", _in_series(F.col("docs"), path_strength))
+    paths = paths.withColumn("vote", F.expr("say * total / docs"))
+    hosts = materialize(_pool(paths.selectExpr("host", "say AS docs", "vote AS total"), "host"))
+    host_strength = _prior_strength(_pool(hosts), noise)
+
+    host_sums = hosts.selectExpr("host", "docs AS host_say", "total AS host_vote")
+    sites = attach(paths, Dimension.stored(host_sums, "host"))
+    host_rate = _shrunk(mean, host_strength, "host_vote", "host_say")
+    elsewhere = _shrunk(mean, host_strength, "host_vote - vote", "host_say - say")
+    strength = _in_series(host_strength + F.expr("host_say - say"), path_strength)
+    path_rate = _shrunk(elsewhere, strength, "total", "docs")
+    prior = _shrunk(elsewhere, strength, "total - text_score", "docs - 1")
     odds = _odds(F.col("text_score")) * _odds(F.coalesce(prior, mean)) / _odds(mean)
     return attach(judged, Dimension.computed(sites, "host", "path")).select(
         *judged.columns,
