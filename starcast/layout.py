@@ -80,3 +80,9 @@ INPUT_GROUPS = {
     "category": CATEGORY_INPUTS,
     "user": USER_INPUTS,
 }
+
+
+def profile_inputs(embedding_size: int) -> tuple[str, ...]:
+    """The profile inputs with a category embedding of any size."""
+    numbers = _as_inputs("business", BUSINESS_NUMBERS)
+    return (*numbers, *category_columns(embedding_size), *USER_INPUTS)

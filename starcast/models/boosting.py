@@ -1,7 +1,7 @@
 """The trainable rating model: MLlib gradient-boosted trees over a choice of the rating inputs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import fill_missing
-from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS
+from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS, RATING_VECTORS
 from starcast.operators.pairs import assemble_inputs
-from starcast.runtime import arranged, materialize, small_frame
+from starcast.runtime import arranged, small_frame, task_count
 from starcast.sources.store import Output
 
-# MLlib trees reject NaN. A missing input becomes a value below all real ones, and so not 0.
+# MLlib trees reject NaN, so a missing input becomes a value below all real ones. Binning could
+# still merge a rare one with its neighbours, which is why it also gets a flag of its own.
 MISSING = -1e30
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Size and pace of the ensemble."""
+    """Size and pace of the ensemble. By default, `tasks` grows with the number of examples."""
 
     tree_count: int = 20
     max_depth: int = 3
@@ -29,22 +30,44 @@ class BoostingSettings:
     min_leaf_rows: int = 40
     max_bins: int = 32
     seed: int = SEED
+    tasks: int = 0
+
+
+def merge_repeats(ratings: DataFrame) -> DataFrame:
+    """Ratings that differ only in `true_star` as one weighted mean: the best fit is the same."""
+    others = ratings.drop("true_star").columns
+    return ratings.groupBy(others).agg(
+        F.avg("true_star").alias("true_star"), F.count("*").alias("weight")
+    )
 
 
 def _filled(inputs: Sequence[str]) -> Column:
-    return fill_missing(assemble_inputs(inputs), len(inputs), MISSING)
+    return fill_missing(assemble_inputs(inputs), len(inputs), MISSING).alias("_values")
+
+
+def _features(width: int, flagged: Sequence[int]) -> Column:
+    """`_values`, followed by a nominal is-missing flag for each flagged position."""
+    flags = F.array(*((F.col("_values")[place] == MISSING).cast("double") for place in flagged))
+    nominal = [{"idx": width + number} for number in range(len(flagged))]
+    layout = {"num_attrs": width + len(flagged), "attrs": {"binary": nominal} if nominal else {}}
+    features = array_to_vector(F.concat("_values", flags))
+    return features.alias("features", metadata={"ml_attr": layout})
 
 
-def _as_features(values: Column, width: int) -> Column:
-    return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": width}})
+def _positions_to_flag(examples: DataFrame, width: int) -> list[int]:
+    """The inputs that only some examples lack. Those lacking in the same ones share a flag."""
+    patterns = (f"bit_xor(if(_values[{i}] = {MISSING}D, _row, NULL))" for i in range(width))
+    everywhere, *found = examples.selectExpr("bit_xor(_row)", *patterns).first()
+    return sorted(found.index(pattern) for pattern in set(found) - {None, everywhere})
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble and the order of its inputs."""
+    """A fitted ensemble, the order of its inputs, and which have an is-missing flag."""
 
     ensemble: GBTRegressionModel
     inputs: tuple[str, ...]
+    flagged: tuple[int, ...] = ()
 
     @classmethod
     def fit(
@@ -52,21 +75,24 @@ class BoostedTrees:
         examples: DataFrame,
         inputs: Sequence[str] = RATING_INPUTS,
         settings: BoostingSettings = BoostingSettings(),
+        rows: int | None = None,
     ) -> "BoostedTrees":
-        """Fit `true_star` under squared error, on pairs with input vectors.
+        """Fit `true_star` under squared error, on pairs with input vectors and maybe a `weight`.
 
-        Examples with equal inputs are merged into one weighted example with their mean stars,
-        which has the same best fit. Without examples the model predicts the middle of the scale.
+        The examples are shuffled once, by the hash of their other columns; `merge_repeats` keeps
+        that even. Given their number as `rows`, they are also computed only once. Without
+        examples the model predicts the middle of the scale.
         """
-        merged = materialize(
-            examples.groupBy(_filled(inputs).alias("inputs")).agg(
-                F.avg("true_star").alias("true_star"), F.count("*").alias("weight")
-            )
+        rows = examples.count() if rows is None else rows
+        table = examples.select(
+            F.xxhash64(*examples.drop(*RATING_VECTORS).columns).alias("_row"),
+            _filled(inputs),
+            "true_star",
+            "weight" if "weight" in examples.columns else F.lit(1).alias("weight"),
         )
-        rows = merged.count()
         if not rows:
-            neutral = ([MISSING] * len(inputs), (MIN_STARS + MAX_STARS) / 2, 1)
-            merged = small_frame(examples.sparkSession, [neutral], merged.schema.toDDL())
+            neutral = (0, [MISSING] * len(inputs), (MIN_STARS + MAX_STARS) / 2, 1)
+            table = small_frame(examples.sparkSession, [neutral], table.schema.toDDL())
         trainer = GBTRegressor(
             labelCol="true_star",
             weightCol="weight",
@@ -74,13 +100,17 @@ class BoostedTrees:
             maxIter=settings.tree_count,
             maxDepth=settings.max_depth,
             stepSize=settings.step_size,
-            minInstancesPerNode=max(1, min(settings.min_leaf_rows, rows // 8)),
+            minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        features = _as_features(F.col("inputs"), len(inputs))
-        ensemble = trainer.fit(arranged(merged, rows, "inputs").select("*", features))
-        return cls(ensemble, tuple(inputs))
+        table = arranged(table, settings.tasks or task_count(rows), "_row").persist()
+        try:
+            flagged = _positions_to_flag(table, len(inputs))
+            ensemble = trainer.fit(table.select("*", _features(len(inputs), flagged)))
+        finally:
+            table.unpersist()
+        return cls(ensemble, tuple(inputs), tuple(flagged))
 
     def first(self, tree_count: int) -> "BoostedTrees":
         """The model that training would have given had it stopped at this many trees."""
@@ -90,16 +120,18 @@ class BoostedTrees:
         trees = to_array(list(whole.trees())[:tree_count], regression.DecisionTreeRegressionModel)
         weights = to_array(self.ensemble.treeWeights[:tree_count], jvm.double)
         shorter = regression.GBTRegressionModel(whole.uid(), trees, weights)
-        return BoostedTrees(GBTRegressionModel(shorter).setPredictionCol("raw_score"), self.inputs)
+        return replace(self, ensemble=GBTRegressionModel(shorter).setPredictionCol("raw_score"))
 
     def transform(self, pairs: DataFrame) -> DataFrame:
         """Add `raw_score` to pairs with input vectors."""
-        features = _as_features(_filled(self.inputs), len(self.inputs))
-        return self.ensemble.transform(pairs.select("*", features)).drop("features")
+        filled = pairs.select("*", _filled(self.inputs))
+        features = _features(len(self.inputs), self.flagged)
+        return self.ensemble.transform(filled.select("*", features)).drop("_values", "features")
 
     def save(self, spark: SparkSession, path: str, **notes) -> None:
         """Store the model with its input order, as the next version at the path."""
-        with Output(spark, path).publish(inputs=self.inputs, **notes) as version:
+        layout = {"inputs": self.inputs, "flagged": self.flagged}
+        with Output(spark, path).publish(**layout, **notes) as version:
             self.ensemble.save(f"{version.folder}/ensemble")
 
     @classmethod
@@ -107,4 +139,5 @@ class BoostedTrees:
         """Read the newest model saved at the path."""
         version = Output(spark, path).current()
         ensemble = GBTRegressionModel.load(f"{version.folder}/ensemble")
-        return cls(ensemble, tuple(version.notes["inputs"]))
+        inputs, flagged = version.notes["inputs"], version.notes.get("flagged", ())
+        return cls(ensemble, tuple(inputs), tuple(flagged))

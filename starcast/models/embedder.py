@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.planning import evaluated_once
 from starcast.functions.tags import SMOOTHING, inverse_frequency, split_tags
-from starcast.functions.vectors import by_entry, constant, dot, pack, unpack
+from starcast.functions.vectors import constant, dot, pack, unpack
 from starcast.layout import BUSINESS_NUMBERS, EMBEDDING_SIZE, category_columns
 from starcast.operators.batches import moments, to_arrow, to_matrix
 from starcast.operators.joins import Dimension, attach, total_bytes
@@ -127,16 +127,20 @@ def _sum_in_tasks(businesses: DataFrame, weighted: Dimension, size: int) -> Data
 
 
 def _sum_by_join(businesses: DataFrame, weighted: Dimension, size: int) -> DataFrame:
-    """The same as `_sum_in_tasks`, for a vocabulary of any size."""
+    """The same as `_sum_in_tasks` to the last bit, for a vocabulary of any size."""
     carried = [name for name in businesses.columns if name not in ("business_id", "_tags")]
-    tags = businesses.withColumn("tag", F.explode_outer("_tags")).drop("_tags")
-    entries = by_entry("coalesce(sum(weight * vector[{i}]), 0D)", size)
+    tags = businesses.selectExpr("*", "posexplode_outer(_tags) AS (_place, tag)").drop("_tags")
+    sums = f"""aggregate(
+        sort_array(collect_list(struct(_place, weight, vector)) FILTER (WHERE weight IS NOT NULL)),
+        array_repeat(0D, {size + 1}),
+        (sums, term) -> zip_with(
+            sums, array(1D) || transform(term.vector, x -> x * term.weight), (a, b) -> a + b))"""
     return (
         attach(tags, weighted)
         .groupBy("business_id")
         .agg(
             *(F.expr(f"any_value(`{name}`) AS `{name}`") for name in carried),
-            F.array_prepend(entries, F.count("weight").cast("double")).alias("_sums"),
+            F.expr(sums).alias("_sums"),
         )
     )
 

@@ -41,18 +41,14 @@ _ROW_WIDTH = _INPUTS + len(TARGETS) + 1
 _BLOCK_ROWS = 64
 _BLOCKS_AT_ONCE = 128
 
-# The settings suit this many examples, and this many steps per round.
-_USUAL_ROWS = 5000
-_USUAL_STEPS = 32
-_MAX_BATCH_ROWS = 1024
-
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """Shape of a new network and how it is trained.
 
     After each round the learning rate is multiplied by `cooling`. A round counts as better only
-    if it lowers the best holdout error by over `min_gain` of it.
+    if it lowers the best holdout error by over `min_gain` of it. The examples are dealt to `tasks`
+    shards; by default their number grows with the examples.
     """
 
     hidden: tuple[int, ...] = (64, 32)
@@ -64,6 +60,7 @@ class NetworkSettings:
     patience: int = PATIENCE
     min_gain: float = 0.005
     seed: int = SEED
+    tasks: int = 0
 
 
 class Progress(NamedTuple):
@@ -116,9 +113,9 @@ def train_network(
     scaling = tuple(takewhile(lambda layer: layer.activation != "relu", network.layers[:-1]))
     unit = math.sqrt(np.diag(spread.covariance)[_INPUTS:].mean()) or 1.0
     layers = _scale_outputs(network.layers[len(scaling) :], 1 / unit)
-    shard_count = task_count(int(spread.weight))
+    shard_count = settings.tasks or task_count(int(spread.weight))
     shards = _to_shards(blocks, shard_count, Network(scaling), unit).persist()
-    paces = _paces(settings, spread.weight, shard_count)
+    paces = _paces(settings, spread.weight / shard_count)
     try:
         curve: list[Progress] = []
         # Each job measures the weights it is given while it trains the next ones.
@@ -204,19 +201,12 @@ class _Pace(NamedTuple):
     seed: tuple[int, int]
 
 
-def _paces(settings: NetworkSettings, rows: float, shard_count: int) -> Iterator[_Pace]:
-    """How to step in each round.
-
-    Long passes take larger batches and smaller steps, which keeps the shards close enough to be
-    averaged. More examples need less weight decay.
-    """
-    shard_rows = rows / shard_count
-    batch_rows = max(settings.batch_rows, min(int(shard_rows / _USUAL_STEPS), _MAX_BATCH_ROWS))
-    steps = shard_rows / batch_rows
-    rate = settings.learning_rate * min(1.0, math.sqrt(_USUAL_STEPS / steps))
-    decay = settings.weight_decay * min(1.0, math.sqrt(_USUAL_ROWS / rows))
+def _paces(settings: NetworkSettings, shard_rows: float) -> Iterator[_Pace]:
+    """How to step in each round."""
+    steps = shard_rows / settings.batch_rows
     for done in count():
-        yield _Pace(batch_rows, steps, rate * settings.cooling**done, decay, (settings.seed, done))
+        rate = settings.learning_rate * settings.cooling**done
+        yield _Pace(settings.batch_rows, steps, rate, settings.weight_decay, (settings.seed, done))
 
 
 def _flatten(layers: Sequence[Layer]) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.ratings import SEED, fold, is_holdout
 from starcast.layout import RATING_INPUTS
-from starcast.models.boosting import BoostedTrees
+from starcast.models.boosting import BoostedTrees, merge_repeats
 from starcast.models.embedder import CategoryEmbedder, embeddable
 from starcast.models.network import Network, load_network, save_network
 from starcast.operators.pairs import Profiles
@@ -22,6 +22,11 @@ def interaction_examples(targets: DataFrame, profiles: Profiles, seed: int = SEE
     return profiles.attach(targets.withColumn("is_holdout", is_holdout(seed)))
 
 
+def training_pairs(ratings: DataFrame, seed: int = SEED) -> DataFrame:
+    """The training fold with one weighted row per pair, stored while it is still narrow."""
+    return materialize(merge_repeats(ratings.where(fold(seed) == "train")))
+
+
 def rating_examples(
     ratings: DataFrame, profiles: Profiles, interaction_model: Model, seed: int = SEED
 ) -> DataFrame:

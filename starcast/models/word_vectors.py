@@ -23,12 +23,16 @@ _UNLIMITED_LENGTH = 2**31 - 1
 
 
 def learn_tag_vectors(
-    businesses: DataFrame, size: int = EMBEDDING_SIZE, min_count: int = MIN_COUNT, seed: int = SEED
+    businesses: DataFrame,
+    size: int = EMBEDDING_SIZE,
+    min_count: int = MIN_COUNT,
+    seed: int = SEED,
+    tasks: int = 0,
 ) -> DataFrame:
     """Skip-gram vectors of the vocabulary, as `word`, `word_count` and `vector`.
 
     Each tag list is one sentence, however long. Tasks train on their share of the sentences
-    and are averaged after every pass.
+    and are averaged after every pass. By default their number grows with the corpus.
     """
     spark = businesses.sparkSession
     counts = tag_counts(businesses).toDF("word", "word_count")
@@ -47,7 +51,7 @@ def learn_tag_vectors(
         maxIter=PASSES,
         stepSize=STARTING_RATE,
         maxSentenceLength=_UNLIMITED_LENGTH,
-        numPartitions=task_count(tag_total),
+        numPartitions=tasks or task_count(tag_total),
         seed=seed,
     )
     learned = trainer.fit(businesses.select(split_tags("categories").alias("tags"))).getVectors()

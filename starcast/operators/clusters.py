@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import by_entry, distance, dot
 from starcast.layout import EMBEDDING_SIZE
-from starcast.runtime import arranged, materialize
+from starcast.runtime import arranged, materialize, task_count
 
 SEGMENTS = 20
 
-_SAMPLE_PER_CELL = 100
-
 
 def with_direction(embedded: DataFrame) -> DataFrame:
     """Replace `category_vector` with `direction`: at unit length, or null if it is all zeros."""
@@ -31,20 +29,19 @@ def _with_features(points: DataFrame) -> DataFrame:
     return points.withColumn("features", array_to_vector("direction"))
 
 
-def _fit(points: DataFrame, rows: int, trainer: KMeans) -> KMeansModel:
-    return trainer.fit(_with_features(arranged(points, rows, "business_id")).select("features"))
+def _fit(points: DataFrame, rows: int, trainer: KMeans, tasks: int = 0) -> KMeansModel:
+    laid_out = arranged(points, tasks or task_count(rows), "business_id")
+    return trainer.fit(_with_features(laid_out).select("features"))
 
 
 def cell_centres(points: DataFrame, count: int, seed: int = SEED) -> np.ndarray:
     """Up to `count` unit vectors that divide the points' directions into cells for a search.
 
-    They come in random order, so any leading part of them is a coarser division. They are placed
-    using a sample: where they lie changes a search's speed, not its guarantees.
+    They are fitted on all points, and come in random order, so any leading part of them is a
+    coarser division.
     """
-    rows = points.count()
-    share = min(1.0, count * _SAMPLE_PER_CELL / rows)
     trainer = KMeans(k=max(count, 2), initMode="random", maxIter=6, seed=seed)
-    model = _fit(points.sample(share, seed), round(rows * share), trainer)
+    model = _fit(points, points.count(), trainer)
     centres = np.array(model.clusterCenters())
     lengths = np.linalg.norm(centres, axis=1, keepdims=True)
     distinct = np.unique(centres / np.where(lengths > 0, lengths, 1), axis=0)
@@ -52,7 +49,11 @@ def cell_centres(points: DataFrame, count: int, seed: int = SEED) -> np.ndarray:
 
 
 def segment(
-    embedded: DataFrame, count: int = SEGMENTS, seed: int = SEED, size: int = EMBEDDING_SIZE
+    embedded: DataFrame,
+    count: int = SEGMENTS,
+    seed: int = SEED,
+    size: int = EMBEDDING_SIZE,
+    tasks: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Divide businesses into at most `count` clusters by k-means on their directions.
 
@@ -66,7 +67,7 @@ def segment(
     rows, differ = points.select(rough.alias("h")).selectExpr("count(*)", "min(h) < max(h)").first()
     if differ and count > 1:
         trainer = KMeans(k=count, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster")
-        members = _fit(points, rows, trainer).transform(_with_features(points))
+        members = _fit(points, rows, trainer, tasks).transform(_with_features(points))
     else:
         members = points.withColumn("cluster", F.lit(0))
     centres = materialize(

@@ -19,6 +19,7 @@ from starcast.layout import (
     TARGETS,
     USER_INPUTS,
     USER_NUMBERS,
+    category_columns,
 )
 from starcast.operators.joins import Dimension, attach
 from starcast.runtime import spread, together
@@ -36,14 +37,15 @@ def labelled(ratings: DataFrame, *carried: str) -> DataFrame:
     return ratings.where("stars IS NOT NULL").selectExpr(*PAIR, *carried, "stars AS true_star")
 
 
-def business_vectors(embedded: DataFrame) -> Dimension:
+def business_vectors(embedded: DataFrame, size: int = EMBEDDING_SIZE) -> Dimension:
     """An embedded business table, flat or nested, as one `business_inputs` vector per id."""
     if "category_vector" in embedded.columns:
         vector = F.concat(pack(BUSINESS_NUMBERS), "category_vector")
     else:
-        vector = pack((*BUSINESS_NUMBERS, *CATEGORY_INPUTS))
+        vector = pack((*BUSINESS_NUMBERS, *category_columns(size)))
     rows = embedded.select("business_id", vector.alias("business_inputs"))
-    return Dimension.stored(rows, "business_id", widths=PROFILE_VECTORS)
+    widths = {"business_inputs": len(BUSINESS_NUMBERS) + size}
+    return Dimension.stored(rows, "business_id", widths=widths)
 
 
 def user_vectors(users: DataFrame, keys: Sequence[str] = ("user_id",)) -> Dimension:
@@ -105,6 +107,8 @@ def assemble_inputs(names: Sequence[str], overrides: Mapping[str, str] | None =
     for name in names:
         if name in (overrides or {}):
             source, index = f"array(double(`{overrides[name]}`))", 0
+        elif name.startswith("category_"):
+            source, index = "business_inputs", len(BUSINESS_NUMBERS) + int(name.split("_")[1])
         else:
             source, index = _ENTRY_PLACES[name]
         start = pieces.pop()[1] if pieces and pieces[-1][::2] == (source, index) else index

@@ -4,7 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.embedder import CategoryEmbedder, embeddable, flatten_categories
+from starcast.models.boosting import BoostedTrees
+from starcast.models.embedder import (
+    STANDARD,
+    CategoryEmbedder,
+    EmbeddingSettings,
+    embeddable,
+    flatten_categories,
+)
 from starcast.models.network import Network, network_from_table
 from starcast.models.recommender import Recommender
 from starcast.models.symmetric_trees import trees_from_table
@@ -12,7 +19,7 @@ from starcast.operators.features import business_features, user_features
 from starcast.operators.interactions import interaction_targets
 from starcast.operators.joins import require_unique
 from starcast.operators.pairs import Profiles, business_vectors, user_vectors
-from starcast.operators.scoring import Scorer, with_interactions
+from starcast.operators.scoring import Model, Scorer, with_interactions
 from starcast.runtime import output_folder, together
 from starcast.sources.json_lines import JsonExport
 from starcast.sources.store import Table
@@ -56,6 +63,13 @@ def with_saved_inputs(tables: Tables, pairs: DataFrame) -> DataFrame:
     return with_interactions(profiles.attach(pairs), network)
 
 
+def load_rating_model(tables: Tables, path: str | None = None) -> Model:
+    """The rating model that a training job saved at the path, or else the ready-made one."""
+    if path:
+        return BoostedTrees.load(tables.spark, path)
+    return trees_from_table(tables["rating_trees"])
+
+
 def saved_scorer(tables: Tables, recommender: str | None = None) -> Scorer:
     """A scorer with both ready-made models, or with the bundle saved at `recommender`."""
     if recommender:
@@ -87,11 +101,17 @@ class Workspace:
         """A text that changes whenever one of the named outputs, or one of the settings, does."""
         return repr({**{name: self[name].current().number for name in names}, **settings})
 
-    def store_embedding(self, businesses: DataFrame, vectors: DataFrame, **notes) -> DataFrame:
+    def store_embedding(
+        self,
+        businesses: DataFrame,
+        vectors: DataFrame,
+        settings: EmbeddingSettings = STANDARD,
+        **notes,
+    ) -> DataFrame:
         """Fit and save the embedder, then write and return the embedded business table."""
-        embedder, embedded = CategoryEmbedder.fit_transform(embeddable(businesses), vectors)
+        embedder, rows = CategoryEmbedder.fit_transform(embeddable(businesses), vectors, settings)
         embedder.save(self.path("embedder"))
-        return self["embedded_businesses"].write(flatten_categories(embedded), **notes)
+        return self["embedded_businesses"].write(flatten_categories(rows, settings.size), **notes)
 
     def provide(self, tables: Tables, *names: str) -> None:
         """Build those of the named feature tables that no earlier job has stored here."""
@@ -122,8 +142,8 @@ class Workspace:
         )
         return profiles
 
-    def saved_scorer(self, tables: Tables) -> Scorer:
-        """A scorer with the stored features and both ready-made models."""
+    def saved_scorer(self, tables: Tables, rating_model: str | None = None) -> Scorer:
+        """A scorer with the stored features, the ready-made network and `load_rating_model`."""
 
         def stored_profiles() -> Profiles:
             self.provide(tables, "embedded_businesses", "user_features")
@@ -133,6 +153,6 @@ class Workspace:
             self.spark,
             stored_profiles,
             lambda: network_from_table(tables["interaction_net"]),
-            lambda: trees_from_table(tables["rating_trees"]),
+            lambda: load_rating_model(tables, rating_model),
         )
         return Scorer(*parts)

@@ -6,8 +6,10 @@ from starcast.functions.ratings import SEED
 from starcast.functions.vectors import unpack
 from starcast.layout import EMBEDDING_SIZE
 from starcast.models.embedder import (
+    STANDARD,
     TEXTBOOK,
     CategoryEmbedder,
+    EmbeddingSettings,
     flatten_categories,
     nest_categories,
     pool_tags,
@@ -16,6 +18,7 @@ from starcast.models.embedder import (
 from starcast.plans.assets import Workspace, business_table
 from starcast.plans.tags import train_tag_vectors
 from starcast.runtime import small_frame
+from starcast.sources.store import Table
 from starcast.sources.tables import Tables
 
 
@@ -24,21 +27,36 @@ def _category_lists(tables: Tables) -> DataFrame:
 
 
 def embed_businesses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    embedding: EmbeddingSettings = STANDARD,
+    tasks: int = 0,
 ) -> DataFrame:
-    """Learn tag vectors, then store the embedder and the 62 numeric features of every business."""
+    """Learn tag vectors, then store the embedder and the numeric features of every business."""
     workspace = Workspace(spark, output_dir)
-    vectors = train_tag_vectors(spark, data_dir, workspace.folder, seed=seed)
-    businesses = business_table(Tables(spark, data_dir))
-    return nest_categories(workspace.store_embedding(businesses, vectors))
+    train_tag_vectors(spark, data_dir, workspace.folder, embedding.size, seed=seed, tasks=tasks)
+    vectors = workspace.path("tag_vectors")
+    return embed_businesses_pretrained(spark, data_dir, workspace.folder, vectors, embedding)
 
 
 def embed_businesses_pretrained(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tag_vectors: str | None = None,
+    embedding: EmbeddingSettings = STANDARD,
 ) -> DataFrame:
-    """Store the embedder and the 62 numeric features of every business, from supplied vectors."""
+    """Store the embedder and the numeric features of every business, from existing tag vectors.
+
+    They are the supplied ones, or those that `train_tag_vectors` stored at `tag_vectors`. The
+    ready-made models need the default `embedding`.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    return nest_categories(workspace.store_embedding(business_table(tables), tables["tag_vectors"]))
+    vectors = Table(spark, tag_vectors).read() if tag_vectors else tables["tag_vectors"]
+    embedded = workspace.store_embedding(business_table(tables), vectors, embedding)
+    return nest_categories(embedded, embedding.size)
 
 
 def embed_businesses_projected(spark: SparkSession, data_dir: str) -> DataFrame:

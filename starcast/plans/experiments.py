@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,36 @@ from starcast.layout import (
     RATING_INPUTS,
     TARGETS,
     USER_INPUTS,
+    profile_inputs,
 )
-from starcast.models.boosting import BoostedTrees, BoostingSettings
+from starcast.models.boosting import BoostedTrees, BoostingSettings, merge_repeats
+from starcast.models.embedder import CategoryEmbedder, EmbeddingSettings, embeddable, weigh_vectors
 from starcast.models.factors import FactorModel, FactorSettings, fit_biases
-from starcast.models.recommender import rating_examples
+from starcast.models.recommender import rating_examples, training_pairs
+from starcast.models.word_vectors import learn_tag_vectors
+from starcast.operators.features import user_features
 from starcast.operators.history import point_in_time
-from starcast.operators.pairs import assemble_inputs, labelled
+from starcast.operators.pairs import (
+    Profiles,
+    assemble_inputs,
+    business_vectors,
+    labelled,
+    user_vectors,
+)
 from starcast.operators.scoring import with_ratings
-from starcast.plans.assets import Workspace, pretrained_profiles, profiles_and_network
+from starcast.plans.assets import (
+    Workspace,
+    business_table,
+    pretrained_profiles,
+    profiles_and_network,
+)
 from starcast.runtime import materialize, small_frame, together
 from starcast.sources.tables import Tables
 
 DEPTHS = (3, 6)
 TREE_COUNTS = (10, 20, 40)
+EMBEDDING_SIZES = (32, 50)
+SMOOTHINGS = (0.001, 0.1)
 
 FEATURE_SETS = {
     "plain": PLAIN_INPUTS,
@@ -52,12 +70,19 @@ KNOWN_AT_THE_TIME = {
 }
 
 
-def _examples(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, dict[str, float]]:
-    """Rating examples, computed once for all candidates, and the mean stars of each fold."""
+def _mean_stars(ratings: DataFrame, seed: int) -> dict[str, float]:
+    """The mean stars of each fold that has ratings."""
+    return dict(ratings.groupBy(fold(seed)).agg(F.avg("true_star")).collect())
+
+
+def _examples(
+    spark: SparkSession, data_dir: str, seed: int
+) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """Training examples computed once for all candidates, all examples, and `_mean_stars`."""
     tables = Tables(spark, data_dir)
-    ratings = labelled(tables["ratings"])
-    examples = materialize(rating_examples(ratings, *profiles_and_network(tables), seed))
-    return examples, dict(examples.groupBy("fold").agg(F.avg("true_star")).collect())
+    ratings, models = labelled(tables["ratings"]), profiles_and_network(tables)
+    training = materialize(rating_examples(training_pairs(ratings, seed), *models, seed))
+    return training, rating_examples(ratings, *models, seed), _mean_stars(ratings, seed)
 
 
 def _predict_with_each(
@@ -83,6 +108,7 @@ def tune_rating_model(
     depths: Sequence[int] = DEPTHS,
     tree_counts: Sequence[int] = TREE_COUNTS,
     seed: int = SEED,
+    tasks: int = 0,
 ) -> DataFrame:
     """Choose depth and number of trees on the validation fold, then test and save the winner.
 
@@ -91,13 +117,13 @@ def tune_rating_model(
     """
     schema = """max_depth int, tree_count int, train_rmse double, validation_rmse double,
                 baseline_rmse double, chosen boolean, test_rmse double"""
-    examples, means = _examples(spark, data_dir, seed)
+    training, examples, means = _examples(spark, data_dir, seed)
     if set(means) != set(FOLDS):
         return small_frame(spark, [], schema)
-    training, test = examples.where("fold = 'train'"), examples.where("fold = 'test'")
+    test = examples.where("fold = 'test'")
 
     def fit(depth: int) -> BoostedTrees:
-        settings = BoostingSettings(tree_count=max(tree_counts), max_depth=depth, seed=seed)
+        settings = BoostingSettings(max(tree_counts), depth, seed=seed, tasks=tasks)
         return BoostedTrees.fit(training, settings=settings)
 
     largest = dict(zip(depths, together(spark, *(partial(fit, depth) for depth in depths))))
@@ -128,6 +154,63 @@ def tune_rating_model(
     return small_frame(spark, rows, schema)
 
 
+def tune_category_embedding(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sizes: Sequence[int] = EMBEDDING_SIZES,
+    smoothings: Sequence[float] = SMOOTHINGS,
+    seed: int = SEED,
+    trees: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Choose the embedding's size and smoothing by the validation error of trees trained on it.
+
+    Every setting's embedded businesses and validation predictions are stored in a folder of its
+    own below `embedding_trials`, and the winner's embedder as `chosen_embedder`.
+    """
+    schema = """embedding_size int, smoothing double, input_count int, mean_weight double,
+                validation_rmse double, baseline_rmse double, chosen boolean"""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    ratings = labelled(tables["ratings"])
+    means = _mean_stars(ratings, seed)
+    if not {"train", "validation"} <= set(means):
+        return small_frame(spark, [], schema)
+
+    def learn(size: int) -> DataFrame:
+        return materialize(learn_tag_vectors(tables["businesses"], size, seed=seed))
+
+    training, businesses, users, *learned = together(
+        spark,
+        lambda: training_pairs(ratings, seed),
+        lambda: materialize(embeddable(business_table(tables))),
+        lambda: user_vectors(user_features(tables["user_profiles"])),
+        *(partial(learn, size) for size in sizes),
+    )
+
+    def folder_of(size: int, smoothing: float) -> Workspace:
+        return Workspace(spark, workspace.path(f"embedding_trials/{size}_{smoothing}"))
+
+    def trial(size: int, vectors: DataFrame, smoothing: float) -> tuple:
+        settings, folder = EmbeddingSettings(size, smoothing), folder_of(size, smoothing)
+        embedded = folder.store_embedding(businesses, vectors, settings)
+        profiles, inputs = Profiles(business_vectors(embedded, size), users), profile_inputs(size)
+        model = BoostedTrees.fit(profiles.attach(training), inputs, trees, training.count())
+        scored = with_ratings(profiles.attach(ratings.where(fold(seed) == "validation")), model)
+        predictions = scored.select(*PAIR, "true_star", "prediction")
+        stored = folder["validation_predictions"].write(predictions)
+        misses = prediction_error(), F.col("true_star") - means["train"]
+        errors = stored.agg(*map(root_mean_square, misses)).first()
+        (weight,) = weigh_vectors(vectors, settings).rows.agg(F.avg("weight")).first()
+        return size, smoothing, len(inputs), weight, *errors
+
+    grid = product(zip(sizes, learned), smoothings)
+    results = together(spark, *(partial(trial, *sized, smoothing) for sized, smoothing in grid))
+    _, *best = min((error, size, smoothing) for size, smoothing, *_, error, _ in results)
+    winner = CategoryEmbedder.load(spark, folder_of(*best).path("embedder"))
+    winner.save(workspace.path("chosen_embedder"))
+    return small_frame(spark, [(*row, list(row[:2]) == best) for row in results], schema)
+
+
 def retrain_feature_ablation(
     spark: SparkSession,
     data_dir: str,
@@ -139,8 +222,7 @@ def retrain_feature_ablation(
 
     The validation predictions of every feature set are stored.
     """
-    examples, means = _examples(spark, data_dir, seed)
-    training = examples.where("fold = 'train'")
+    training, examples, means = _examples(spark, data_dir, seed)
     validation = examples.where((F.col("fold") == "validation") & F.lit("train" in means))
     fit = partial(BoostedTrees.fit, training, settings=trees)
     fitted = together(spark, *(partial(fit, inputs) for inputs in FEATURE_SETS.values()))
@@ -164,20 +246,23 @@ def backtest_rating_model(
     profiles, history, (last_year,) = together(
         spark,
         lambda: pretrained_profiles(tables),
-        lambda: point_in_time(ratings),
+        lambda: materialize(point_in_time(ratings)),
         lambda: ratings.agg(F.year(F.max("rated_at"))).first(),
     )
-    examples = materialize(
-        profiles.attach(history).select(
+
+    def with_inputs(rows: DataFrame, *carried: str) -> DataFrame:
+        return profiles.attach(rows).select(
             *ratings.columns,
+            *carried,
             assemble_inputs(BUSINESS_INPUTS, KNOWN_AT_THE_TIME).alias("business_inputs"),
             assemble_inputs(USER_INPUTS, KNOWN_AT_THE_TIME).alias("user_inputs"),
         )
-    )
+
     is_past = F.year("rated_at") < F.lit(last_year)
-    past = examples.where(is_past)
-    model = BoostedTrees.fit(past, PROFILE_INPUTS, trees)
-    future = examples.where(~is_past & F.lit(not past.isEmpty()))
+    past = materialize(merge_repeats(history.where(is_past)))
+    rows = past.count()
+    model = BoostedTrees.fit(with_inputs(past, "weight"), PROFILE_INPUTS, trees, rows)
+    future = with_inputs(history.where(~is_past & F.lit(rows > 0)))
     return with_ratings(future, model).select(*ratings.columns, "prediction")
 
 

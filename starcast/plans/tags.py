@@ -51,9 +51,10 @@ def train_tag_vectors(
     size: int = EMBEDDING_SIZE,
     min_count: int = MIN_COUNT,
     seed: int = SEED,
+    tasks: int = 0,
 ) -> DataFrame:
     """Learn and store a vector for each frequent tag, in the layout of supplied tag vectors."""
-    vectors = learn_tag_vectors(Tables(spark, data_dir)["businesses"], size, min_count, seed)
+    vectors = learn_tag_vectors(Tables(spark, data_dir)["businesses"], size, min_count, seed, tasks)
     return Workspace(spark, output_dir)["tag_vectors"].write(vectors)
 
 

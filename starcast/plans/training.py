@@ -1,7 +1,8 @@
 """Jobs that train and save the models.
 
 `seed` decides which pairs fall in which fold or holdout, and `network` and `trees` shape the
-interaction model and the rating model.
+interaction model and the rating model. `multiline` allows line breaks inside the quoted ids of a
+CSV file, at the price of one task per file.
 """
 
 import math
@@ -17,7 +18,12 @@ from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.embedder import CategoryEmbedder, embeddable
 from starcast.models.network import Network, load_network, save_network
 from starcast.models.network_training import NetworkSettings, TrainingRun, train_network
-from starcast.models.recommender import Recommender, interaction_examples, rating_examples
+from starcast.models.recommender import (
+    Recommender,
+    interaction_examples,
+    rating_examples,
+    training_pairs,
+)
 from starcast.models.word_vectors import learn_tag_vectors
 from starcast.operators.features import user_features
 from starcast.operators.interactions import interaction_targets, targets_of
@@ -36,12 +42,13 @@ from starcast.sources.tables import Tables
 def _fit_trees(
     ratings: DataFrame, profiles: Profiles, network: Network, trees: BoostingSettings, seed: int
 ) -> BoostedTrees:
-    examples = rating_examples(ratings.where(fold(seed) == "train"), profiles, network, seed)
-    return BoostedTrees.fit(examples, settings=trees)
+    pairs = training_pairs(ratings, seed)
+    examples = rating_examples(pairs, profiles, network, seed)
+    return BoostedTrees.fit(examples, settings=trees, rows=pairs.count())
 
 
-def _labelled_pairs(spark: SparkSession, ratings_file: str) -> DataFrame:
-    pairs = read_pairs(spark, ratings_file)
+def _labelled_pairs(spark: SparkSession, ratings_file: str, multiline: bool) -> DataFrame:
+    pairs = read_pairs(spark, ratings_file, multiline)
     if "true_star" not in pairs.columns:
         raise ValueError(f"{ratings_file} has no column of stars to learn from")
     return pairs.where("true_star IS NOT NULL")
@@ -105,6 +112,7 @@ def train_rating_model(
     output_dir: str | None = None,
     seed: int = SEED,
     trees: BoostingSettings = BoostingSettings(),
+    multiline: bool = False,
 ) -> DataFrame:
     """Train and save the rating model on a CSV of rated pairs, and score all three folds.
 
@@ -112,12 +120,12 @@ def train_rating_model(
     """
     ratings, (profiles, network) = together(
         spark,
-        lambda: _labelled_pairs(spark, ratings_file),
+        lambda: _labelled_pairs(spark, ratings_file, multiline),
         lambda: profiles_and_network(Tables(spark, data_dir)),
     )
-    examples = materialize(rating_examples(ratings, profiles, network, seed))
-    model = BoostedTrees.fit(examples.where("fold = 'train'"), settings=trees)
+    model = _fit_trees(ratings, profiles, network, trees, seed)
     model.save(spark, Workspace(spark, output_dir).path("rating_model"), **asdict(trees))
+    examples = rating_examples(ratings, profiles, network, seed)
     return with_ratings(examples, model).select(*PAIR, "true_star", "fold", "prediction")
 
 
@@ -129,6 +137,7 @@ def train_and_evaluate(
     seed: int = SEED,
     network: NetworkSettings = NetworkSettings(),
     trees: BoostingSettings = BoostingSettings(),
+    multiline: bool = False,
 ) -> DataFrame:
     """Go from raw files to a saved recommender, its predictions and its accuracy per fold.
 
@@ -139,7 +148,9 @@ def train_and_evaluate(
     export, workspace = JsonExport(spark, export_dir), Workspace(spark, output_dir)
     ratings_file = ratings_file or f"{export_dir}/ratings.csv"
     ratings, _ = together(
-        spark, lambda: _labelled_pairs(spark, ratings_file), lambda: store_export(export, workspace)
+        spark,
+        lambda: _labelled_pairs(spark, ratings_file, multiline),
+        lambda: store_export(export, workspace),
     )
     _embedding_stage(workspace, seed)
     profiles = workspace.profiles()

@@ -33,11 +33,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# An iterative fit gets a task for this many rows, unless its caller sets the number of tasks.
+TASK_ROWS = 10_000
+
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
-_MIN_TASK_ROWS = 5000
-_MAX_TASK_ROWS = 2_000_000
-_TASKS_PER_WAVE = 8
 
 
 def start_session(app_name: str = "starcast", settings: dict | None = None) -> SparkSession:
@@ -54,14 +54,15 @@ def start_session(app_name: str = "starcast", settings: dict | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that
+    lasts as long as the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starcast-")
+        folder = files.make_scratch_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -97,19 +98,13 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(rows: int) -> int:
-    """Tasks for an iterative fit. The cluster's size plays no part, which keeps fits repeatable.
-
-    Every task costs a model update per iteration, so their number grows with the square root of
-    the rows, as long as that leaves each a sensible share.
-    """
-    fewest, most = math.ceil(rows / _MAX_TASK_ROWS), rows // _MIN_TASK_ROWS
-    balanced = _TASKS_PER_WAVE * max(math.isqrt(most) // _TASKS_PER_WAVE, 1)
-    return max(min(balanced, most), fewest, 1)
+    """Default tasks for an iterative fit. The cluster plays no part, so fits are repeatable."""
+    return max(math.ceil(rows / TASK_ROWS), 1)
 
 
-def arranged(frame: DataFrame, rows: int, key: str) -> DataFrame:
+def arranged(frame: DataFrame, tasks: int, key: str) -> DataFrame:
     """Lay out rows by a unique key, so that a seeded fit does not depend on how they arrived."""
-    dealt = frame.withColumn("_place", F.xxhash64(key)).repartition(task_count(rows), "_place")
+    dealt = frame.withColumn("_place", F.xxhash64(key)).repartition(tasks, "_place")
     return dealt.sortWithinPartitions("_place").drop("_place")
 
 

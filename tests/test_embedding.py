@@ -107,3 +107,16 @@ def test_learned_embedding_is_the_supplied_one_with_the_saved_vectors(spark, awk
 def test_empty_vocabulary_embeds_as_zeros(spark, tmp_path):
     data_dir = samples.write_tables(tmp_path, businesses=[dict(business_id="b", categories="x,y")])
     assert embedding.embed_businesses(spark, data_dir).first().category_vector == [0.0] * 50
+
+
+def test_small_and_large_vocabularies_pool_to_the_same_bits(spark, small_dir, request):
+    in_tasks = rows_of(embedding.category_weighted_sums(spark, small_dir))
+    request.getfixturevalue("no_broadcast")
+    assert rows_of(embedding.category_weighted_sums(spark, small_dir)) == in_tasks
+
+
+def test_embedding_jobs_take_size_and_smoothing(spark, small_dir):
+    workspace, settings = Workspace(spark), EmbeddingSettings(size=8, smoothing=0.1)
+    embedded = embedding.embed_businesses(spark, small_dir, workspace.folder, embedding=settings)
+    assert {len(row.category_vector) for row in embedded.collect()} == {8}
+    assert CategoryEmbedder.load(spark, workspace.path("embedder")).settings == settings

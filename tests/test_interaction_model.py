@@ -61,8 +61,10 @@ def test_held_out_targets_do_not_move_the_weights(curved_examples):
     assert abs(estimates.first()[0]) < 100
 
 
-def test_trained_model_beats_the_mean_on_held_out_pairs(spark, medium_dir):
-    result = training.train_interaction_model(spark, medium_dir)
+@pytest.mark.parametrize("tasks", [0, 16])
+def test_trained_model_beats_the_mean_on_held_out_pairs(spark, medium_dir, tasks):
+    settings = NetworkSettings(tasks=tasks)
+    result = training.train_interaction_model(spark, medium_dir, network=settings)
     targets = run_sql(sql.statements()["interaction_targets"], medium_dir)
     assert_same_rows(result.select(*PAIR, *TARGETS), targets)
 
