@@ -1,15 +1,14 @@
 """Nearest neighbours by the cosine of category embeddings, without comparing all pairs.
 
-Businesses with equal embeddings search once, as one. A large scope is divided into cells around
+Businesses with equal embeddings search once, as one. Each scope is divided into cells around
 k-means centres. A search looks in its own cell first, and then only in cells whose border is
 nearer than the worst neighbour found there, since nothing beyond that can improve on it.
 
-An approximate search looks only part of that way. How far is enough for the wanted recall is
-measured on a few queries whose true neighbours are worked out first.
+An approximate search looks only a given part of that way, its reach.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -19,24 +18,17 @@ from pyspark.sql import functions as F
 
 from starcast.functions.vectors import pack
 from starcast.layout import EMBEDDING_SIZE
-from starcast.operators.batches import (
-    BLOCK_ROWS,
-    apply_to_vectors,
-    in_pieces,
-    reduce_partitions,
-    to_matrix,
-)
+from starcast.operators.batches import BLOCK_ROWS, apply_to_vectors, to_matrix
 from starcast.operators.clusters import cell_centres, with_direction
 from starcast.operators.joins import Dimension, attach
 from starcast.operators.ordered import first_per_group
 from starcast.operators.tiles import Tiling
-from starcast.runtime import materialize, together
+from starcast.runtime import materialize
 
-MAX_CELLS = 32_768
-TRIAL_QUERIES = 512
+# The reach at which about 99 in 100 true neighbours of category embeddings are found.
+APPROXIMATE_REACH = 0.3
 
-# With fewer cells than this, they would save less than the second look costs.
-_MIN_CELLS = 16
+_TILE_QUERIES, _TILE_CANDIDATES = 2048, 8192
 
 # Similarities that agree to six decimals tie, and the smaller id goes first.
 _PRECISION = 1e6
@@ -50,55 +42,47 @@ def nearest_neighbours(
     embedded: DataFrame,
     count: int,
     scope: Sequence[str] = (),
-    recall: float = 1.0,
-    cell_rows: int = 2048,
+    reach: float = 1.0,
+    cell_rows: int = 128,
     size: int = EMBEDDING_SIZE,
 ) -> DataFrame:
     """For each business, the `count` most similar others that share its `scope` columns.
 
     Returns `business_id`, `rank`, `neighbour_id` and the true `similarity`. Businesses with a
-    zero embedding or a null in their scope take no part. Without a scope, `recall` may be below
-    1; about that share of the true neighbours is then found, and close seconds fill the lists.
+    zero embedding or a null in their scope take no part. A `reach` of 1 is exact; below it, some
+    true neighbours are missed and close seconds fill the lists. A scope of n businesses has cells
+    of about `cell_rows` + sqrt(n).
     """
-    if scope and recall < 1:
-        raise ValueError("a search within a scope is always exact")
     identity = (F.xxhash64(F.lit(half), *scope, "direction") for half in range(2))
     directions = with_direction(embedded.select("business_id", *scope, "category_vector"))
     members = materialize(directions.withColumn("twins", F.concat_ws(":", *identity))).dropna()
     # A list has room for `count` of a set of twins, after the one that it belongs to.
     leading = first_per_group(members, ["twins"], ["business_id"], count + 1)
-    candidates = materialize(leading.withColumn("cell", F.lit(0)))
-    search = partial(_search, keys=[*scope, "cell"], count=count + 1, rows=cell_rows, size=size)
+    candidates = materialize(leading)
+    search = partial(_search, keys=[*scope, "cell"], count=count + 1, size=size)
 
     # A scope uses as many of the shared centres as its size calls for, so its cells stay full.
-    cells = f"greatest(least(count DIV {cell_rows}, floor(sqrt(count)), {MAX_CELLS}), 1) AS cells"
-    divisions = candidates.groupBy(*scope).count().selectExpr("*", cells)
-    largest, most = divisions.agg(F.max("count"), F.max("cells")).first()
-    if (largest or 0) < _MIN_CELLS * cell_rows:
-        return _hand_out(members, search(candidates.where("rank = 1"), candidates), count)
-
-    centres = cell_centres(candidates, most)
+    cells = f"ceil(count / ({cell_rows} + sqrt(count))) AS cells"
+    divisions = candidates.groupBy(*scope).count().selectExpr(*scope, cells)
+    (most,) = divisions.agg(F.max("cells")).first()
+    centres = cell_centres(candidates, most) if most else np.eye(1, size)
     if scope:
         candidates = attach(candidates, Dimension.computed(divisions, *scope))
     else:
         candidates = candidates.withColumn("cells", F.lit(most))
     candidates = materialize(_with_nearest_cell(candidates, centres))
     queries = candidates.where("rank = 1")
-    at_home, reach = together(
-        embedded.sparkSession,
-        lambda: materialize(search(queries, candidates)),
-        lambda: _reach_for(recall, queries, candidates, centres, count + 1),
-    )
+    at_home = materialize(search(queries, candidates))
     abroad = search(_further_cells(queries, at_home, centres, count + 1, reach), candidates)
     found = first_per_group(at_home.union(abroad), ["twins"], _closest_first(), count + 1)
     return _hand_out(members, found, count)
 
 
 def _search(
-    queries: DataFrame, candidates: DataFrame, keys: list[str], count: int, rows: int, size: int
+    queries: DataFrame, candidates: DataFrame, keys: list[str], count: int, size: int
 ) -> DataFrame:
     """The `count` closest candidates of each set of twins, in the cells that it asks about."""
-    tiling = Tiling.of(queries, candidates, keys, rows, 4 * rows)
+    tiling = Tiling.of(queries, candidates, keys, _TILE_QUERIES, _TILE_CANDIDATES)
     neighbours = candidates.selectExpr(*keys, "business_id AS neighbour_id", "direction")
     shortlists = tiling.search(
         tiling.place(queries.select(*keys, "twins", "direction"), query_id="twins"),
@@ -155,39 +139,6 @@ def _reach_to_cells(
     return np.where(cosine > 0, lead.clip(0) / apart / np.sqrt(1 - cosine.clip(0) ** 2), 0.0)
 
 
-def _reach_for(
-    recall: float, queries: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int
-) -> float:
-    """The least reach at which trial queries find that share of their true neighbours."""
-    if recall >= 1:
-        return 1.0
-    # Sets of twins are named by a hash, so the first few are a random choice.
-    trial = queries.orderBy("twins").select("direction", "cell").take(TRIAL_QUERIES)
-    directions, homes = (np.array(column) for column in zip(*trial))
-
-    def keep_best(cosines: np.ndarray, cells: np.ndarray, at_home: np.ndarray) -> tuple:
-        kept = min(count, cosines.shape[1])
-        best = np.argpartition(cosines, -kept)[:, -kept:]
-        closest = (np.take_along_axis(part, best, axis=1) for part in (cosines, cells))
-        return *closest, np.partition(at_home, -kept)[:, -kept:]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in in_pieces(batches, BLOCK_ROWS):
-            cosines = directions @ to_matrix(batch["direction"], centres.shape[1]).T
-            cells = np.broadcast_to(batch["cell"].to_numpy(), cosines.shape)
-            yield keep_best(cosines, cells, np.where(cells == homes[:, None], cosines, -1.0))
-
-    cosines, cells, at_home = reduce_partitions(
-        candidates.select("direction", "cell"),
-        summarize,
-        lambda left, right: keep_best(*map(np.hstack, zip(left, right))),
-    )
-    # The closest match of a query is itself.
-    cells = np.take_along_axis(cells, np.argsort(cosines)[:, :-1], axis=1)
-    reaches = _reach_to_cells(directions, homes, at_home.min(axis=1), centres)
-    return float(np.quantile(np.take_along_axis(reaches, cells, axis=1), recall, method="higher"))
-
-
 def _further_cells(
     queries: DataFrame, at_home: DataFrame, centres: np.ndarray, count: int, reach: float
 ) -> DataFrame:

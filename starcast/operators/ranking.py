@@ -3,7 +3,8 @@
 Recommendations are exact, yet most candidates are never scored. The costly part of a score is
 the interaction network. Taking the best case for its four outputs gives a ceiling on the score
 that costs about a hundredth as much, and candidates are scored in order of that ceiling only
-while they could still enter the user's list.
+while they could still enter the user's list. A first pass over one slice of a city's businesses
+sets each user a bar, which spares the other slices most of their scoring and sorting.
 """
 
 from functools import partial
@@ -88,23 +89,43 @@ def recommend(
     on_offer = located.where("is_open = 1").select("business_id", *PLACE)
 
     tiling = Tiling.of(homes.rows, on_offer, PLACE, tile_users, tile_businesses)
-    users = tiling.place(attach(homes.rows, scorer.profiles.users), query_id="user_id")
-    rated = tiling.place(restrict(visits, homes).distinct(), "user_id", "business_id")
+    users = attach(homes.rows, scorer.profiles.users)
+    rated = materialize(tiling.place(restrict(visits, homes).distinct(), "user_id", "business_id"))
     offers = attach(spread(on_offer), scorer.profiles.businesses)
-    shortlists = tiling.search(
-        users.unionByName(rated, allowMissingColumns=True),
-        tiling.place(offers, candidate_id="business_id"),
-        partial(_best_in_tile, scorer.interaction_model, scorer.rating_model, count),
-        "user_id string, business_id string, prediction double",
-    )
-    best = first_per_group(shortlists, ["user_id"], _best_first(), count)
+    offers = tiling.place(offers, candidate_id="business_id")
+
+    def search(people: DataFrame, slices: str) -> DataFrame:
+        placed = tiling.place(people, query_id="user_id")
+        return tiling.search(
+            placed.unionByName(rated, allowMissingColumns=True).where(slices),
+            offers.where(slices),
+            partial(_best_in_tile, scorer.interaction_model, scorer.rating_model, count),
+            "user_id string, business_id string, prediction double",
+        )
+
+    first = materialize(search(users.withColumn("bar", F.lit(0.0)), "_candidate_slice = 0"))
+    bars = first.groupBy("user_id").agg(F.expr(f"if(count(*) < {count}, 0, min(prediction)) bar"))
+    rest = search(users.join(bars, "user_id", "left").fillna(0, "bar"), "_candidate_slice > 0")
+    best = first_per_group(first.union(rest), ["user_id"], _best_first(), count)
     return best.select("user_id", "rank", "business_id", "prediction")
 
 
+def _queue(hopes: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """Per row, the hopes that reach its bar, in descending order and padded with -1."""
+    kept = [np.sort(row[row >= bar])[::-1] for row, bar in zip(hopes, bars)]
+    queue = hopes[:, : max(map(len, kept), default=0)]
+    for row, own in zip(queue, kept):
+        row[: len(own)], row[len(own) :] = own, -1
+    return queue
+
+
 def _best_in_tile(
     network: Network, trees: SymmetricTrees, count: int, people: pa.Table, offers: pa.Table
 ) -> tuple:
-    """The best `count` offers for each user. Rows of `people` that name a business exclude it."""
+    """The best `count` offers for each user, among those that could reach the user's `bar`.
+
+    Rows of `people` that name a business exclude it.
+    """
     is_user = people["business_id"].is_null()
     users, rated = people.filter(is_user), people.filter(pc.invert(is_user))
     offers = offers.sort_by("business_id")
@@ -137,12 +158,11 @@ def _best_in_tile(
         pc.index_in(rated["user_id"], users["user_id"]).to_numpy(),
         pc.index_in(rated["business_id"], offers["business_id"]).to_numpy(),
     ] = -1
-    hopes.sort()
-    queue = hopes[:, ::-1]
+    queue = _queue(hopes, np.rint(users["bar"].to_numpy() * _PRECISION) * size)
 
     best, best_scores = np.full((len(users), count), -1.0), np.zeros((len(users), count))
     start = 0
-    while start < size:
+    while start < queue.shape[1]:
         wave = queue[:, start : start + max(count, min(start // 2, _MAX_WAVE))]
         user, slot = np.nonzero(wave > best[:, -1:])
         if not len(user):

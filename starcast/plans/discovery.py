@@ -6,7 +6,7 @@ from starcast.functions.ratings import SEED
 from starcast.layout import PLACE
 from starcast.models.embedder import CategoryEmbedder
 from starcast.operators.clusters import SEGMENTS, segment
-from starcast.operators.neighbours import nearest_neighbours
+from starcast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from starcast.operators.ranking import LIST_LENGTH, recommend
 from starcast.plans.assets import Workspace, business_table, saved_scorer
 from starcast.sources.tables import Tables
@@ -33,10 +33,13 @@ def similar_businesses(spark: SparkSession, data_dir: str, count: int = 5) -> Da
 
 
 def similar_businesses_approx(
-    spark: SparkSession, data_dir: str, count: int = 10, recall: float = 0.96
+    spark: SparkSession, data_dir: str, count: int = 10, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """List near neighbours of each business across the whole catalogue, at a chosen recall."""
-    return nearest_neighbours(_category_vectors(spark, data_dir), count, recall=recall)
+    """List near neighbours of each business across the whole catalogue.
+
+    A larger `reach` looks further and misses fewer of the true neighbours; 1 misses none.
+    """
+    return nearest_neighbours(_category_vectors(spark, data_dir), count, reach=reach)
 
 
 def cluster_businesses(
@@ -45,8 +48,9 @@ def cluster_businesses(
     output_dir: str | None = None,
     count: int = SEGMENTS,
     seed: int = SEED,
+    tasks: int = 0,
 ) -> DataFrame:
     """Group businesses into segments of similar categories, and store the segments' centres."""
-    members, centres = segment(_category_vectors(spark, data_dir), count, seed)
+    members, centres = segment(_category_vectors(spark, data_dir), count, seed, tasks=tasks)
     Workspace(spark, output_dir)["cluster_centres"].write(centres, seed=seed)
     return members

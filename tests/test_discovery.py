@@ -1,7 +1,5 @@
 """Pruned and tiled searches against brute force."""
 
-from unittest.mock import Mock
-
 import numpy as np
 import pytest
 
@@ -60,16 +58,28 @@ def test_most_candidates_are_never_scored(spark, medium_dir, monkeypatch):
     assert len(lists) <= scored_rows.value < candidates / 4
 
 
-@pytest.fixture
-def must_use_cells(monkeypatch):
-    """Fail a test whose data turns out too small to be divided into cells."""
-    centres = Mock(wraps=neighbours.cell_centres)
-    monkeypatch.setattr(neighbours, "cell_centres", centres)
-    yield
-    centres.assert_called_once()
+def test_approximate_search_finds_most_neighbours_from_few_pairs(spark, medium_dir, monkeypatch):
+    compared, uncounted = spark.sparkContext.accumulator(0), neighbours._closest_in_tile
+
+    def counted(count, size, queries, candidates):
+        compared.add(len(queries) * len(candidates))
+        return uncounted(count, size, queries, candidates)
+
+    monkeypatch.setattr(neighbours, "_closest_in_tile", counted)
+    found = discovery.similar_businesses_approx(spark, medium_dir).toPandas()
+
+    rows = pretrained_embedding(Tables(spark, medium_dir)).toPandas().set_index("business_id")
+    vectors = rows.category_vector[rows.category_vector.map(any)]
+    units = np.stack(vectors) / np.linalg.norm(np.stack(vectors), axis=1, keepdims=True)
+    cosines = units @ units.T - 3 * np.eye(len(units))
+    own, other = map(vectors.index.get_indexer, (found.business_id, found.neighbour_id))
+    assert len(found) == len(set(zip(own, other))) == 10 * len(units)
+    assert found.similarity.to_numpy() == pytest.approx(cosines[own, other])
+    assert (found.similarity >= np.sort(cosines)[own, -10] - 1e-6).mean() >= 0.9
+    assert 0 < compared.value < len(np.unique(units, axis=0)) ** 2 * 2 / 3
 
 
-def test_neighbours_in_cities_cut_into_cells(spark, medium_dir, must_use_cells):
+def test_neighbours_in_cities_cut_into_cells(spark, medium_dir):
     tables = Tables(spark, medium_dir)
     places = tables["businesses"].select("business_id", *PLACE)
     embedded = pretrained_embedding(tables).join(places, "business_id")
@@ -77,15 +87,15 @@ def test_neighbours_in_cities_cut_into_cells(spark, medium_dir, must_use_cells):
     assert_same_rows(nearest_neighbours(embedded, 5, PLACE, cell_rows=5), expected)
 
 
-@pytest.mark.parametrize("wanted, recall", [(1.0, 1.0), (0.96, 0.95)])
+@pytest.mark.parametrize("reach, recall", [(1.0, 1.0), (0.5, 0.95)])
 @pytest.mark.parametrize("size", [3, 12])
-def test_recall_on_unclustered_vectors_with_many_twins(spark, wanted, recall, size, must_use_cells):
+def test_recall_on_unclustered_vectors_with_many_twins(spark, reach, recall, size):
     vectors = np.random.default_rng(3).normal(size=(1500, size))
     vectors[::3] = vectors[0]
     rows = [(f"{number:04d}", vector) for number, vector in enumerate(vectors)]
     schema = "business_id string, category_vector array<double>"
     embedded = small_frame(spark, [*rows, ("zero", [0] * size)], schema)
-    found = nearest_neighbours(embedded, 10, recall=wanted, cell_rows=60, size=size).toPandas()
+    found = nearest_neighbours(embedded, 10, reach=reach, cell_rows=60, size=size).toPandas()
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(len(units))
