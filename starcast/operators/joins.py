@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from starcast.runtime import materialize, shuffle_width
+from starcast.runtime import materialize, shuffle_width, stored
 
 # A table is broadcast only if its measured size stays within this session setting.
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastBytes"
@@ -24,6 +24,10 @@ _SPLITS_PER_PARTITION = 32
 _MIN_SPLIT_ROWS = 64
 _HASH_BYTES = 24
 _EXACT_TYPES = ("string", "int", "bigint", "timestamp_ntz")
+_SCAN_NODES = {
+    *("LogicalRelation", "LogicalRDD", "LocalRelation", "InMemoryRelation", "Range"),
+    *("Project", "Filter", "Generate", "Union"),
+}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -178,13 +182,25 @@ class Dimension:
         return usage.scatter(facts).join(copies, ["_slot", *self.keys], "left").drop("_slot")
 
 
+def _is_scan(plan) -> bool:
+    """Whether a logical plan only reads rows and reshapes them one by one, inside the JVM."""
+    inputs = plan.children()
+    return plan.nodeName() in _SCAN_NODES and all(
+        _is_scan(inputs.apply(number)) for number in range(inputs.size())
+    )
+
+
 def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Add the columns of each dimension to the facts, which keep all their rows.
 
     A small dimension is broadcast. A large one is joined by a shuffle with its hot keys salted;
-    a null key counts as a key there, and matches nothing.
+    a null key counts as a key there, and matches nothing. Finding those keys takes a look at the
+    facts, so facts that cost more than a scan are stored first and computed only once.
     """
-    usages = key_usage(facts, *(large.keys for large in dimensions if not large.is_small))
+    large_keys = [dimension.keys for dimension in dimensions if not dimension.is_small]
+    if large_keys and not _is_scan(facts._jdf.queryExecution().optimizedPlan()):
+        facts = stored(facts)
+    usages = key_usage(facts, *large_keys)
     for dimension in dimensions:
         facts = dimension.join_onto(facts, usages.get(dimension.keys))
     return facts

@@ -117,3 +117,19 @@ def test_full_outer_join_splits_crowded_keys(spark):
 def test_require_unique_rejects_repeats_and_nulls(spark, keys):
     with pytest.raises(ValueError, match="unique"):
         require_unique(spark.createDataFrame([(key,) for key in keys], "id string"), "id", "it")
+
+
+@pytest.mark.parametrize("limit", ["-1", "20000"], ids=["salted", "prefiltered"])
+def test_costly_facts_are_computed_once(spark, no_broadcast, limit):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    facts = spark.range(300).mapInArrow(count, "id bigint")
+    large = Dimension.stored(spark.range(50_000).selectExpr("id", "-id AS value"), "id")
+    assert sorted(attach(facts, large).collect()) == [(n, -n) for n in range(300)]
+    assert computed.value == 300
