@@ -64,16 +64,20 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _add_parameter(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
     """Add a positional argument, an option, or one option per field of a settings object."""
-    kind = next(iter(get_args(annotation)), annotation)
+    kind, option = next(iter(get_args(annotation)), annotation), f"--{name.replace('_', '-')}"
     if default is inspect.Parameter.empty:
         command.add_argument(name, type=kind)
     elif is_dataclass(default):
         for field in fields(default):
             value = getattr(default, field.name)
             _add_parameter(command, f"{name}.{field.name}", field.type, value)
+    elif kind is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     else:
         command.add_argument(
-            f"--{name.replace('_', '-')}",
+            option,
+            # Outputs that went to scratch space would be lost when the command ends.
+            required=name == "output_dir",
             type=kind,
             nargs="+" if get_origin(annotation) in (Sequence, tuple) else None,
             default=default,

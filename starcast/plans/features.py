@@ -152,18 +152,20 @@ def import_feature_cache(
     user_cache: str,
     target_cache: str,
     output_dir: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load feature tables that were cached as CSV with a row number, and report control totals.
 
     Fails on a value that is not a number of its column's type, and on a repeated business or
-    user. Nothing is stored unless all three caches are sound.
+    user. Nothing is stored unless all three caches are sound. `multiline` allows line breaks
+    inside quoted ids.
     """
     workspace = Workspace(spark, output_dir)
     stored_as = ("embedded_businesses", "user_features", "interaction_targets")
 
     def check(name: str, path: str) -> DataFrame:
         types = {column: _CACHED_TYPES.get(column, "bigint") for column in CACHED_COLUMNS[name]}
-        rows = read_feature_cache(spark, path, types)
+        rows = read_feature_cache(spark, path, types, multiline)
         if name == "interaction_targets":
             return materialize(rows)
         return _unique(rows, rows.columns[0], path)

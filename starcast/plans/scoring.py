@@ -1,4 +1,9 @@
-"""Jobs that predict stars for requested pairs."""
+"""Jobs that predict stars for requested pairs.
+
+`rating_model` is the path of a model that a training job saved, to use instead of the ready-made
+one. `multiline` allows line breaks inside the quoted ids of a CSV file, at the price of one task
+per file.
+"""
 
 from dataclasses import replace
 from itertools import count, islice
@@ -11,14 +16,13 @@ from starcast.functions.vectors import unpack
 from starcast.layout import PAIR, TARGETS
 from starcast.models.network_training import NetworkSettings
 from starcast.models.recommender import Recommender
-from starcast.models.symmetric_trees import trees_from_table
 from starcast.operators.explanations import group_contributions
 from starcast.operators.features import user_features
 from starcast.operators.history import version_as_of
-from starcast.operators.joins import Dimension
+from starcast.operators.joins import Dimension, restrict
 from starcast.operators.pairs import user_vectors
-from starcast.operators.scoring import with_interactions, with_ratings
-from starcast.plans.assets import Workspace, saved_scorer
+from starcast.operators.scoring import Scorer, with_interactions, with_ratings
+from starcast.plans.assets import Workspace, load_rating_model, saved_scorer
 from starcast.plans.ingestion import store_pair_lines
 from starcast.plans.training import store_interaction_model
 from starcast.runtime import materialize, small_frame, together, union_all
@@ -27,6 +31,7 @@ from starcast.sources.feed import accepted_records
 from starcast.sources.store import Output
 from starcast.sources.tables import Tables
 
+_FINISHED_FILES = "file_name string, row_count bigint, csv_folder string"
 _SCORED_LINES = (
     "line_id bigint, file_name string, user_id string, business_id string, prediction double"
 )
@@ -40,17 +45,19 @@ def score_pairs(
     output_dir: str | None = None,
     seed: int = SEED,
     network: NetworkSettings = NetworkSettings(),
+    rating_model: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Retrain the interaction model, score a CSV of pairs and publish the predictions as CSV.
 
-    Features are those stored in `output_dir`, and the rating model is the ready-made one. Returns
-    each pair with its four interaction estimates and its prediction.
+    Features are those stored in `output_dir`. Returns each pair with its four interaction
+    estimates and its prediction.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     pairs, trees = together(
         spark,
-        lambda: read_pairs(spark, pair_file).select(*PAIR),
-        lambda: trees_from_table(tables["rating_trees"]),
+        lambda: read_pairs(spark, pair_file, multiline).select(*PAIR),
+        lambda: load_rating_model(tables, rating_model),
     )
     run, _, profiles = store_interaction_model(tables, workspace, network, seed)
     scored = with_ratings(with_interactions(profiles.attach(pairs), run.network), trees)
@@ -60,21 +67,50 @@ def score_pairs(
     return stored
 
 
+def _score_file(scorer: Scorer, pairs: DataFrame, prediction_path: str) -> DataFrame:
+    predictions = materialize(scorer.score(pairs).select(*pairs.columns, "prediction"))
+    write_predictions(predictions, prediction_path)
+    return predictions
+
+
+def score_with_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    rating_model: str,
+    pair_file: str,
+    prediction_path: str,
+    output_dir: str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Score a CSV of pairs with a rating model that was saved on its own; nothing is trained.
+
+    Features are those stored in `output_dir`, and the interaction model is the ready-made one.
+    Returns each pair with its label, if the file has labels, and its prediction.
+    """
+    scorer = Workspace(spark, output_dir).saved_scorer(Tables(spark, data_dir), rating_model)
+    return _score_file(scorer, read_pairs(spark, pair_file, multiline), prediction_path)
+
+
 def score_with_recommender(
-    spark: SparkSession, output_dir: str, pair_file: str, prediction_path: str
+    spark: SparkSession,
+    output_dir: str,
+    pair_file: str,
+    prediction_path: str,
+    multiline: bool = False,
 ) -> DataFrame:
     """Score a CSV of pairs with the recommender and features that `train_and_evaluate` stored."""
     workspace = Workspace(spark, output_dir)
     features = (workspace[name].read() for name in ("business_features", "user_features"))
     scorer = Recommender.load(spark, workspace.path("recommender")).scorer(*features)
-    scored = scorer.score(read_pairs(spark, pair_file).select(*PAIR))
-    predictions = materialize(scored.select(*PAIR, "prediction"))
-    write_predictions(predictions, prediction_path)
-    return predictions
+    pairs = read_pairs(spark, pair_file, multiline).select(*PAIR)
+    return _score_file(scorer, pairs, prediction_path)
 
 
 def score_pairs_frozen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rating_model: str | None = None,
 ) -> DataFrame:
     """Score every request with stored features and the ready-made models; nothing is trained.
 
@@ -82,7 +118,7 @@ def score_pairs_frozen(
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     requests = tables["score_requests"].select("request_id", *PAIR)
-    scored = workspace.saved_scorer(tables).score(requests)
+    scored = workspace.saved_scorer(tables, rating_model).score(requests)
     predictions = workspace["predictions"].write(scored.select(*requests.columns, "prediction"))
     write_predictions(predictions, workspace.path("predictions_csv"))
     return predictions
@@ -94,23 +130,26 @@ def score_pair_files(
     output_dir: str,
     files_per_batch: int = 10_000,
     max_batches: int | None = None,
+    rating_model: str | None = None,
 ) -> DataFrame:
     """Score the feed's pair files into one CSV output each, resuming where the last run stopped.
 
     Files are scored in batches, each as one Spark job however uneven the files are. A batch is a
     version of `scored_files` and holds the CSV outputs together with the record of which files
     they finish; `finished_pair_files` lists them. A batch that was cut short never counts, and
-    the next run writes its files anew. Returns the scored lines of all finished files.
+    the next run writes its files anew. So it does with a file that has gained lines since it was
+    finished. Returns the scored lines of all finished files.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     batches = Output(spark, workspace.path("scored_files"))
     scorer, (lines, _) = together(
         spark,
-        lambda: workspace.saved_scorer(tables),
+        lambda: workspace.saved_scorer(tables, rating_model),
         lambda: store_pair_lines(tables["feed_lines"], workspace),
     )
     finished = finished_pair_files(spark, output_dir)
-    pending = materialize(lines.groupBy("file_name").count().join(finished, "file_name", "anti"))
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("row_count"))
+    pending = materialize(sizes.join(finished, sizes.columns, "anti"))
 
     remaining = pending
     for _ in islice(count(), max_batches):
@@ -122,7 +161,8 @@ def score_pair_files(
         scored = scorer.score(lines.join(F.broadcast(chosen), "file_name", "semi"))
         _publish_batch(batches, chosen, scored)
         remaining = pending.where(F.col("file_name") > batch[-1].file_name)
-    return _read_batches(batches, "lines", _SCORED_LINES)
+    newest = Dimension.computed(_newest_records(batches), "file_name", "batch")
+    return restrict(_read_batches(batches, "lines", _SCORED_LINES), newest).drop("batch")
 
 
 def finished_pair_files(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -131,23 +171,31 @@ def finished_pair_files(spark: SparkSession, output_dir: str) -> DataFrame:
     The predictions for a file are in `<csv_folder>/file_name=<file_name>`.
     """
     batches = Output(spark, Workspace(spark, output_dir).path("scored_files"))
-    return _read_batches(batches, "files", "file_name string, row_count bigint, csv_folder string")
+    return _newest_records(batches).drop("batch")
+
+
+def _newest_records(batches: Output) -> DataFrame:
+    """Each finished file's record from the last batch that scored it."""
+    records = _read_batches(batches, "files", _FINISHED_FILES)
+    newest = F.max(F.struct("batch", "row_count", "csv_folder")).alias("newest")
+    return records.groupBy("file_name").agg(newest).select("file_name", "newest.*")
 
 
 def _read_batches(batches: Output, part: str, schema: str) -> DataFrame:
     folders = (f"{batches.folder(number)}/{part}" for number in batches.note("parts", []))
-    return batches.spark.read.schema(schema).parquet(*folders)
+    return batches.spark.read.schema(f"{schema}, batch int").parquet(*folders).fillna(0, "batch")
 
 
 def _publish_batch(batches: Output, chosen: DataFrame, scored: DataFrame) -> None:
     earlier = batches.note("parts", [])
     with batches.publish() as version:
         lines, outputs, record = (f"{version.folder}/{part}" for part in ("lines", "csv", "files"))
-        scored.select("line_id", "file_name", *PAIR, "prediction").write.parquet(lines)
+        batch = F.lit(version.number).alias("batch")
+        scored.select("line_id", "file_name", *PAIR, "prediction", batch).write.parquet(lines)
         stored = batches.spark.read.schema(_SCORED_LINES).parquet(lines).drop("line_id")
         # Rebalancing gathers a small file into one part, and splits a large one over many tasks.
         write_csv(stored.hint("rebalance", "file_name"), outputs, split_by="file_name")
-        chosen.withColumn("csv_folder", F.lit(outputs)).write.parquet(record)
+        chosen.select("*", F.lit(outputs).alias("csv_folder"), batch).write.parquet(record)
         version.notes["parts"] = [*earlier, version.number]
 
 

@@ -1,10 +1,14 @@
 """CSV files: pairs to score, cached feature tables and predictions."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.layout import PAIR
+from starcast.sources import files
 from starcast.sources.store import Output
 
 # Standard CSV: a header, quotes doubled inside quotes, and white space that belongs to the field.
@@ -17,6 +21,10 @@ DIALECT = {
 
 # Naming a null marker that never occurs keeps a quoted empty field apart from an absent one.
 _UNUSED_NULL_MARKER = "\x00null\x00"
+_BROKEN = "_broken_row"
+
+_SHOWN_PART = re.compile(r"v(\d{6,})-(part-\d+-[0-9a-f-]{36}-c\d+\.csv)")
+_DONE = "_SUCCESS"
 
 
 def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
@@ -33,14 +41,19 @@ def read_csv(
     Columns are named by `schema` if given, and otherwise by the header, which all files must
     share. `multiline` allows line breaks inside quotes, at the price of one task per file.
     """
-    return spark.read.options(**DIALECT).csv(
+    reader = spark.read.options(**DIALECT, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER)
+    columns = StructType.fromDDL(schema) if schema else reader.csv(path).schema
+    rows = reader.csv(
         path,
-        schema,
-        mode="FAILFAST",
+        StructType([*columns]).add(_BROKEN, "string"),
         enforceSchema=schema is not None,
-        multiLine=multiline,
-        nullValue=_UNUSED_NULL_MARKER,
+        columnNameOfCorruptRecord=_BROKEN,
     )
+    advice = "" if multiline else " (set multiline if a quoted field holds a line break)"
+    # An unnamed first column would fail the header check if it were read.
+    row = F.to_json(F.struct(*(f"`{name}`" for name in rows.columns if name != "_c0")))
+    failure = F.raise_error(F.concat(F.lit(f"Malformed CSV row{advice}: "), row))
+    return rows.where(F.when(F.isnull(_BROKEN), True).otherwise(failure)).drop(_BROKEN)
 
 
 def _parse(name: str, kind: str) -> str:
@@ -92,17 +105,33 @@ def read_feature_cache(
     return rows.selectExpr(*(_parse(name, kind) for name, kind in columns.items()))
 
 
-def write_predictions(scored: DataFrame, path: str) -> str:
-    """Publish `user_id,business_id,prediction` in place of any earlier output at the path.
+def write_predictions(scored: DataFrame, path: str) -> None:
+    """Make `user_id,business_id,prediction` the only rows that a CSV reader finds at the path.
 
-    Returns the folder that holds the new CSV parts.
+    The parts are written out of sight, below `_versions`, so a failed run leaves the earlier
+    output in place. Then the earlier parts move back to their own version and the new ones take
+    their place; `_SUCCESS` is absent meanwhile. Files from anyone else are never touched.
     """
-    with Output(scored.sparkSession, path).publish() as version:
+    spark, versions = scored.sparkSession, Output(scored.sparkSession, f"{path}/_versions")
+    with versions.publish() as version:
         write_csv(scored.select(*PAIR, "prediction"), version.folder)
-    return version.folder
+
+    names = files.names_in(spark, path)
+    shown = list(filter(None, map(_SHOWN_PART.fullmatch, names)))
+    if shown and _DONE in names:
+        files.move(spark, f"{path}/{_DONE}", f"{version.folder}/{_DONE}_EARLIER")
+    for part in shown:
+        files.move(spark, f"{path}/{part[0]}", f"{versions.folder(int(part[1]))}/{part[2]}")
+    for name in files.names_in(spark, version.folder):
+        if name.endswith(".csv"):
+            files.move(spark, f"{version.folder}/{name}", f"{path}/v{version.number:06d}-{name}")
+    if not files.exists(spark, f"{path}/{_DONE}"):
+        files.write_text(spark, f"{path}/{_DONE}", "")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions that were last published at the path."""
-    rows = read_csv(spark, Output(spark, path).current().folder, multiline=True)
+    if not files.exists(spark, f"{path}/{_DONE}"):
+        raise FileNotFoundError(f"{path} is missing or was never finished")
+    rows = read_csv(spark, f"{path}/v*-part-*.csv", multiline=True)
     return rows.selectExpr(*PAIR, _parse("prediction", "double"))

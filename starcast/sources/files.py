@@ -3,6 +3,7 @@
 import hashlib
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -76,7 +77,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
-    draft = f"{path}.draft"
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
@@ -86,6 +87,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def write_hint(spark: SparkSession, path: str, number: int) -> None:
+    """Keep a number in a file that is rewritten in place, so readers must be able to do without."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(str(number).encode())
+    finally:
+        stream.close()
+
+
+def read_hint(spark: SparkSession, path: str) -> int | None:
+    """The number from `write_hint`, unless there is none or it is being rewritten just now."""
+    try:
+        return int(read_text(spark, path)) if exists(spark, path) else None
+    except (ValueError, Py4JJavaError):
+        return None
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of where files or folders are, how much they hold and when they last changed."""
     digest = hashlib.sha256()

@@ -12,6 +12,7 @@ from starcast.plans import datasets, embedding, features, ingestion, scoring
 from starcast.plans.assets import Workspace, business_table
 from starcast.sources.csv_files import read_pairs, read_predictions
 from starcast.sources.tables import Tables
+from tests import samples
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import write_export, write_pair_file
 
@@ -72,7 +73,12 @@ def test_caches_import_unchanged_and_suffice_for_scoring(spark, small_dir, empty
     for table, path in zip(originals.values(), caches):
         table.toPandas().to_csv(path)
     workspace = Workspace(spark)
-    assert features.import_feature_cache(spark, *caches, workspace.folder).count() == 85
+    totals = features.import_feature_cache(spark, *caches, workspace.folder).collect()
+    frames = dict(zip(features.CACHED_COLUMNS, (table.toPandas() for table in originals.values())))
+    assert len(totals) == 85
+    for table_name, column, *found in totals:
+        values = frames[table_name][column]
+        assert found == pytest.approx([len(values), values.isna().sum(), values.abs().sum()])
     for name, table in originals.items():
         assert workspace[name].read().dtypes == table.dtypes
         assert rows_of(workspace[name].read()) == rows_of(table)
@@ -141,3 +147,26 @@ def test_pair_files_resume_after_a_half_written_batch(spark, awkward_dir, tmp_pa
         expected = unbroken.where(unbroken.file_name == file_name).drop("line_id", "file_name")
         assert len(found) == row_count
         assert sorted(found, key=repr) == rows_of(expected)
+
+
+def test_a_pair_file_that_grows_is_scored_again(spark, awkward_dir, tmp_path):
+    whole = scoring.score_pair_files(spark, awkward_dir, str(tmp_path / "whole"))
+    lines = whole.toPandas().groupby("file_name").line_id
+    file_name = lines.count().idxmax()
+    last_line = lines.max()[file_name]
+    tables, folder = samples.awkward_tables(), str(tmp_path / "growing")
+    tables["feed_lines"] = [line for line in tables["feed_lines"] if line["line_id"] != last_line]
+    shorter = samples.write_tables(tmp_path, **tables)
+    assert scoring.score_pair_files(spark, shorter, folder).count() == whole.count() - 1
+    assert_same_rows(scoring.score_pair_files(spark, awkward_dir, folder), whole)
+    redone = scoring.finished_pair_files(spark, folder).where("csv_folder LIKE '%v000002%'")
+    assert [row.file_name for row in redone.collect()] == [file_name]
+
+
+def test_ids_with_line_breaks_need_and_survive_the_multiline_option(spark, awkward_dir, tmp_path):
+    (tmp_path / "pairs.csv").write_text('user_id,business_id\n"two\nlines",b\n')
+    paths = [str(tmp_path / name) for name in ("pairs.csv", "scores")]
+    with pytest.raises(PySparkException, match="set multiline"):
+        read_pairs(spark, paths[0]).count()
+    scoring.score_pairs(spark, awkward_dir, *paths, multiline=True)
+    assert [row[:2] for row in read_predictions(spark, paths[1]).collect()] == [("two\nlines", "b")]

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import fold
 from starcast.layout import PAIR, RATING_INPUTS
 from starcast.models.boosting import BoostedTrees, BoostingSettings
+from starcast.models.embedder import CategoryEmbedder, EmbeddingSettings
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.models.recommender import Recommender
 from starcast.operators.pairs import labelled
 from starcast.operators.scoring import with_ratings
-from starcast.plans import evaluation, experiments, scoring, training
+from starcast.plans import evaluation, experiments, scoring, tags, training
 from starcast.plans.assets import Workspace, with_saved_inputs
 from starcast.runtime import materialize
+from starcast.sources.csv_files import write_csv
 from starcast.sources.store import MARKER
-from starcast.sources.tables import Tables
+from starcast.sources.tables import COLUMNS, Tables
 from tests import samples
 from tests.comparison import assert_same_rows, rows_of
 
@@ -51,6 +54,24 @@ def test_trees_tell_missing_from_zero(fan_examples):
     assert rows_of(scores) == [(1, 1), (3, 3), (5, 5)]
 
 
+def test_rare_missing_values_stay_apart_from_rare_zeros(spark):
+    examples = spark.range(8000).selectExpr(
+        "id",
+        "array_repeat(double(nullif(id % 100, 99)), 19) AS user_inputs",
+        "CASE id % 100 WHEN 99 THEN 5D WHEN 0 THEN 1D ELSE 3D END AS true_star",
+    )
+    model = BoostedTrees.fit(examples, ["fans", "num_elite"], BoostingSettings(tree_count=2))
+    scores = dict(model.transform(examples).groupBy("true_star").avg("raw_score").collect())
+    assert scores[5] == pytest.approx(5) and scores[1] < 3
+    assert model.flagged == (0,)
+
+
+def test_the_least_leaf_size_holds_however_few_rows_there_are(fan_examples):
+    settings = BoostingSettings(tree_count=1, min_leaf_rows=301)
+    scored = BoostedTrees.fit(fan_examples, ["fans"], settings).transform(fan_examples)
+    assert rows_of(scored.select("raw_score").distinct()) == [(3,)]
+
+
 def test_leading_trees_equal_a_shorter_fit(spark, fan_examples, tmp_path):
     longer, shorter = (
         BoostedTrees.fit(fan_examples, ["fans"], BoostingSettings(size, max_depth=1))
@@ -61,29 +82,46 @@ def test_leading_trees_equal_a_shorter_fit(spark, fan_examples, tmp_path):
     assert_same_rows(reloaded.transform(fan_examples), shorter.transform(fan_examples))
 
 
-def test_rating_model_beats_the_mean_and_is_saved(spark, medium_dir, tmp_path):
-    ratings_file = samples.write_pair_file(tmp_path / "r.csv", medium_dir, "ratings", "stars")
-    workspace, tables = Workspace(spark), Tables(spark, medium_dir)
-    scored = training.train_rating_model(spark, medium_dir, ratings_file, workspace.folder)
+@pytest.fixture(scope="module")
+def trained(spark, medium_dir, tmp_path_factory):
+    """One run of the training job: its input file, its predictions and its model's path."""
+    folder = tmp_path_factory.mktemp("trained")
+    ratings_file = samples.write_pair_file(folder / "r.csv", medium_dir, "ratings", "stars")
+    scored = materialize(training.train_rating_model(spark, medium_dir, ratings_file, str(folder)))
+    return SimpleNamespace(ratings_file=ratings_file, scored=scored, model=f"{folder}/rating_model")
+
+
+def test_rating_model_beats_the_mean_and_is_saved(spark, medium_dir, trained):
+    scored, tables = trained.scored, Tables(spark, medium_dir)
     assert share_of_baseline_error(scored) < 0.94
 
-    saved = BoostedTrees.load(spark, workspace.path("rating_model"))
+    saved = BoostedTrees.load(spark, trained.model)
     again = with_ratings(with_saved_inputs(tables, labelled(tables["ratings"])), saved)
     assert saved.inputs == RATING_INPUTS
     assert_same_rows(again.select(*PAIR, "true_star", "prediction"), scored.drop("fold"))
 
 
-def test_fit_depends_neither_on_row_order_nor_on_test_labels(spark, medium_dir):
-    tables = Tables(spark, medium_dir)
-    examples = materialize(with_saved_inputs(tables, labelled(tables["ratings"])))
-    spoiled = F.when(fold() == "train", F.col("true_star")).otherwise(1.0)
-    scores = [
-        BoostedTrees.fit(rows.where(fold() == "train"), settings=BoostingSettings(tree_count=4))
-        .transform(examples)
-        .select(*PAIR, "raw_score")
-        for rows in (examples, examples.withColumn("true_star", spoiled).repartition(5))
-    ]
-    assert rows_of(scores[0]) == rows_of(scores[1])
+def test_fit_depends_neither_on_row_order_nor_on_test_labels(spark, medium_dir, trained, tmp_path):
+    ratings, spoilt = labelled(Tables(spark, medium_dir)["ratings"]), str(tmp_path / "spoilt")
+    stars = F.when(fold() == "test", 1.0).otherwise(F.col("true_star"))
+    write_csv(ratings.withColumn("true_star", stars).repartition(5), spoilt)
+    again = training.train_rating_model(spark, medium_dir, spoilt)
+    assert_same_rows(again.drop("true_star"), trained.scored.drop("true_star"))
+
+
+def test_many_tasks_fit_as_well_as_one(spark, medium_dir, trained):
+    trees = BoostingSettings(tasks=24)
+    scored = training.train_rating_model(spark, medium_dir, trained.ratings_file, trees=trees)
+    assert share_of_baseline_error(scored) < 0.94
+
+
+def test_scoring_jobs_serve_a_saved_model(spark, medium_dir, trained, tmp_path):
+    paths = trained.model, trained.ratings_file, str(tmp_path / "scores"), str(tmp_path)
+    served = scoring.score_with_trained_model(spark, medium_dir, *paths)
+    assert_same_rows(served.dropna(subset="true_star"), trained.scored.drop("fold"))
+    frozen = scoring.score_pairs_frozen(spark, medium_dir, str(tmp_path), trained.model)
+    both = frozen.join(served.withColumnRenamed("prediction", "served"), list(PAIR)).toPandas()
+    assert len(both) and (both.prediction == both.served).all()
 
 
 def test_raw_files_to_recommender_with_a_stop_on_the_way(spark, medium_dir, tmp_path, monkeypatch):
@@ -119,7 +157,8 @@ def test_raw_files_to_recommender_with_a_stop_on_the_way(spark, medium_dir, tmp_
 
 
 def test_bundle_scores_the_same_and_must_be_whole(spark, awkward_dir, tmp_path):
-    rows = training.save_and_reload_models(spark, awkward_dir, str(tmp_path)).toPandas()
+    trees, folder = BoostingSettings(min_leaf_rows=4), str(tmp_path)
+    rows = training.save_and_reload_models(spark, awkward_dir, folder, trees=trees).toPandas()
     assert len(rows) == len(samples.read_rows(awkward_dir, "score_requests"))
     assert (rows.prediction_before == rows.prediction_after).all()
     assert rows.prediction_after.between(1, 5).all() and rows.prediction_after.nunique() > 1
@@ -163,6 +202,40 @@ def test_backtest_predicts_the_last_year(spark, medium_dir):
     assert rmse(rows.prediction - rows.true_star) < 0.98 * baseline
 
 
+def test_backtest_never_looks_at_the_present_or_the_future(spark, small_dir, tmp_path):
+    trees = BoostingSettings(tree_count=4, max_depth=6, min_leaf_rows=1)
+    honest = experiments.backtest_rating_model(spark, small_dir, trees).drop("true_star")
+    moment = sorted(row.rated_at for row in honest.collect())[honest.count() // 3]
+    tables = {name: samples.read_rows(small_dir, name) for name in COLUMNS}
+    for row in tables["ratings"]:
+        if row["stars"] and row["rated_at"] >= moment:
+            row["stars"] = 6 - row["stars"]
+    spoilt_dir = samples.write_tables(tmp_path, **tables)
+    spoilt = experiments.backtest_rating_model(spark, spoilt_dir, trees).drop("true_star")
+    until_then = f"rated_at <= TIMESTAMP_NTZ '{moment}'"
+    assert rows_of(spoilt.where(until_then)) == rows_of(honest.where(until_then))
+    assert rows_of(spoilt) != rows_of(honest)
+
+
+def test_embedding_tuning_stores_every_trial_and_the_winner(spark, medium_dir, empty_dir):
+    workspace = Workspace(spark)
+    rows = experiments.tune_category_embedding(spark, medium_dir, workspace.folder).collect()
+    counts = np.array([row[1] for row in tags.tag_vocabulary(spark, medium_dir).collect()])
+    assert {row[:3] for row in rows} == {(n, a, 31 + n) for n in (32, 50) for a in (1e-3, 0.1)}
+    for size, smoothing, _, weight, error, baseline, _ in rows:
+        trial = Workspace(spark, workspace.path(f"embedding_trials/{size}_{smoothing}"))
+        stored = trial["validation_predictions"].read().toPandas()
+        assert error == pytest.approx(rmse(stored.prediction - stored.true_star))
+        assert error < 0.94 * baseline
+        assert weight == pytest.approx(np.mean(smoothing / (smoothing + counts / len(counts))))
+        assert len(trial["embedded_businesses"].read().columns) == 13 + size
+    (best,) = (row for row in rows if row.chosen)
+    assert best.validation_rmse == min(row.validation_rmse for row in rows)
+    saved = CategoryEmbedder.load(spark, workspace.path("chosen_embedder"))
+    assert saved.settings == EmbeddingSettings(*best[:2])
+    assert experiments.tune_category_embedding(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_biases_match_a_plain_loop(spark, awkward_dir, request, shuffled):
     if shuffled:

@@ -62,8 +62,20 @@ def test_command_line_lists_every_job():
 
 
 def test_command_line_reads_lists_and_settings():
-    assert cli.parse("tune_rating_model data --depths 2 4".split())[1]["depths"] == [2, 4]
+    assert cli.parse("tune_rating_model in --output-dir out --depths 2".split())[1]["depths"] == [2]
+    assert cli.parse("train_and_evaluate in out --multiline".split())[1]["multiline"] is True
     line = "train_and_evaluate in out --network.hidden 256 128 64 --trees.step-size 0.05"
     _, arguments, _ = cli.parse(line.split())
     assert arguments["network"] == NetworkSettings(hidden=(256, 128, 64))
     assert arguments["trees"] == BoostingSettings(step_size=0.05)
+
+
+def test_command_line_never_sends_outputs_to_scratch_space(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["score_pairs_frozen", "data"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+def test_fits_get_tasks_in_proportion_to_their_rows():
+    assert runtime.task_count(240_000_000) == 100 * runtime.task_count(2_400_000) > 10_000
+    assert runtime.task_count(0) == 1

@@ -1,7 +1,5 @@
 """JSON and CSV readers and writers. The corrupted lines here are made up for the tests."""
 
-from pathlib import Path
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -161,7 +159,27 @@ def test_predictions_survive_csv_and_replace_the_earlier_output(spark, tmp_path)
     schema = "user_id string, business_id string, prediction double"
     rows = [(' a,"b" ', "\\", 1 / 3), ("", None, 5.0), ("", None, 5.0), ("#x\ny", "茶", 1.0)]
     csv_files.write_predictions(small_frame(spark, [("old", "old", 2.0)], schema), str(tmp_path))
-    folder = csv_files.write_predictions(small_frame(spark, rows, schema), str(tmp_path))
+    csv_files.write_predictions(small_frame(spark, rows, schema), str(tmp_path))
     assert rows_of(csv_files.read_predictions(spark, str(tmp_path))) == sorted(rows, key=repr)
-    headers = {part.read_text().splitlines()[0] for part in Path(folder).glob("*.csv")}
+    headers = {part.read_text().splitlines()[0] for part in tmp_path.glob("*.csv")}
     assert headers == {"user_id,business_id,prediction"}
+
+
+def test_a_plain_reader_sees_only_the_last_finished_predictions(spark, tmp_path):
+    def write(count: int, prediction: str) -> None:
+        rows = spark.range(0, count, 1, 3).selectExpr("id user_id", "id business_id", prediction)
+        csv_files.write_predictions(rows, str(tmp_path))
+
+    def seen() -> list[tuple]:
+        return rows_of(spark.read.csv(str(tmp_path), header=True).select("prediction"))
+
+    write(5, "1 prediction")
+    write(4, "2 prediction")
+    assert seen() == [("2",)] * 4
+    with pytest.raises(JOB_FAILURE):
+        write(9, "1 / (id - 8) prediction")
+    assert seen() == [("2",)] * 4
+    (tmp_path / "mine.csv").write_text("user_id,business_id,prediction\nu,b,5\n")
+    write(0, "3 prediction")
+    assert seen() == [("5",)]
+    assert csv_files.read_predictions(spark, str(tmp_path)).count() == 0
