@@ -2,7 +2,7 @@
 
 An output path holds numbered folders: `v000001`, `v000002` and so on. A writer fills the next
 folder and then adds a marker file, and readers take the newest folder that has one. A job that
-stops midway therefore leaves the previous output in force. Nothing is changed in place or
+stops midway therefore leaves the previous output in force. No rows are changed in place or
 deleted, so running queries keep their snapshot. An output has one writer at a time.
 """
 
@@ -20,6 +20,7 @@ from starcast.runtime import union_all
 from starcast.sources import files
 
 MARKER = "_FINISHED.json"
+POINTER = "_LATEST"
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,19 @@ class Output:
         """Where the version with this number lies."""
         return f"{self.path}/v{number:06d}"
 
-    def _numbers(self) -> list[int]:
+    def _listed_numbers(self) -> list[int]:
         names = files.names_in(self.spark, self.path)
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))
 
+    def _last_number(self) -> int:
+        """The number of the newest folder, finished or not. A pointer spares listing them all."""
+        number = files.read_hint(self.spark, f"{self.path}/{POINTER}")
+        if not number or not files.exists(self.spark, self.folder(number)):
+            return max(self._listed_numbers(), default=0)
+        while files.exists(self.spark, self.folder(number + 1)):
+            number += 1
+        return number
+
     def version(self, number: int) -> Version:
         """A finished version, by its number."""
         notes = json.loads(files.read_text(self.spark, f"{self.folder(number)}/{MARKER}"))
@@ -53,7 +63,7 @@ class Output:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        for number in reversed(self._numbers()):
+        for number in range(self._last_number(), 0, -1):
             if files.exists(self.spark, f"{self.folder(number)}/{MARKER}"):
                 return self.version(number)
         return None
@@ -81,16 +91,18 @@ class Output:
     @contextmanager
     def publish(self, **notes) -> Iterator[Version]:
         """Open the next version. It replaces the earlier ones if the block ends without error."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._last_number() + 1
         version = Version(number, self.folder(number), notes)
         yield version
         files.write_text(self.spark, f"{version.folder}/{MARKER}", json.dumps(version.notes))
+        files.write_hint(self.spark, f"{self.path}/{POINTER}", number)
 
     def superseded(self) -> list[str]:
         """Older and abandoned folders that the current version no longer needs."""
         version = self.current()
         needed = {*version.notes.get("parts", ()), *version.notes.get("changes", ())}
-        return [self.folder(n) for n in self._numbers() if n < version.number and n not in needed]
+        older = (number for number in self._listed_numbers() if number < version.number)
+        return [self.folder(number) for number in older if number not in needed]
 
 
 class Table(Output):
@@ -114,7 +126,7 @@ class Table(Output):
 
     def write(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        empty = {"schema": rows.schema.jsonValue(), "parts": [], "changes": []}
+        empty = {"schema": rows.schema.jsonValue(), "parts": [], "changes": [], "tiers": []}
         return self._rows(self._add(rows, "parts", {**notes, **empty}))
 
     def write_once(self, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -124,14 +136,25 @@ class Table(Output):
         return self.write(build(), made_from=made_from)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows to a table that is never upserted."""
+        """Add rows to a table that is never upserted.
+
+        Every `max_changes` appended parts of one tier are merged into a part of the next, so the
+        number of parts grows only with the logarithm of the number of appends.
+        """
         version = self.latest()
         if version is None:
             self.write(rows, **notes)
         elif version.notes["changes"]:
             raise ValueError(f"{self.path} is maintained by upserts")
         else:
-            self._add(rows, "parts", {**version.notes, **notes})
+            self._stack(rows, 0, {"tiers": [], **version.notes, **notes})
+
+    def _stack(self, rows: DataFrame, tier: int, state: dict) -> None:
+        state = self._add(rows, "parts", {**state, "tiers": [*state["tiers"], tier]})
+        if (peers := state["tiers"].count(tier)) >= max(self.max_changes, 2):
+            merged = self._rows({**state, "parts": state["parts"][-peers:]})
+            rest = {name: state[name][:-peers] for name in ("parts", "tiers")}
+            self._stack(merged, tier + 1, state | rest)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Replace all stored rows of each key in `rows`, and add the rows of new keys.

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.layout import COMPLIMENTS
+from starcast.sources import files
 
 COLUMNS = {
     "businesses": {
@@ -99,5 +100,12 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(table)).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema_of(table)).parquet(self._path(table))
+
+    def fingerprint(self, *tables: str) -> str:
+        """A text that changes whenever one of the tables does."""
+        return files.fingerprint(self.spark, *map(self._path, tables))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starcast.runtime import small_frame
-from starcast.sources.store import Table
+from starcast.sources import files
+from starcast.sources.clustered import ClusteredTable
+from starcast.sources.store import POINTER, Table
 from tests.comparison import rows_of
 
 
@@ -92,3 +94,35 @@ def test_write_once_builds_again_only_for_other_inputs(table, frame):
     table.write_once("x", lambda: frame(("a", 1)))
     assert rows_of(table.write_once("x", lambda: frame(("a", 2)))) == [("a", 1)]
     assert rows_of(table.write_once("y", lambda: frame(("a", 3)))) == [("a", 3)]
+
+
+def test_the_newest_version_is_found_without_listing_the_others(table, frame, monkeypatch):
+    for value in range(3):
+        table.write(frame(("a", value)))
+    pointer = Path(table.path, POINTER)
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "names_in")
+        assert table.current().number == 3
+        files.write_hint(table.spark, str(pointer), 1)
+        table.write(frame(("a", 3)))
+    pointer.write_text("torn")
+    assert (table.current().number, rows_of(table.read())) == (4, [("a", 3)])
+
+
+def test_appends_are_merged_in_tiers(table, frame):
+    for value in range(12):
+        table.append(frame(("a", value)), batch_id=value)
+    assert sorted(value for _, value in table.read().collect()) == list(range(12))
+    assert len(table.note("parts")) == 4 and table.note("batch_id") == 11
+
+
+def test_looking_up_a_key_reads_one_bucket(spark, tmp_path, frame):
+    history = ClusteredTable(spark, str(tmp_path))
+    history.bucket_rows = 100
+    history.write_once("first", frame(*((f"key {n % 500}", n) for n in range(1000))), ["key"])
+    history.write_once("first", frame(), ["key"])
+    near = history.around(frame(("key 7", 0)))
+    assert rows_of(near.where("key = 'key 7'")) == [("key 7", 507), ("key 7", 7)]
+    assert near.count() < 200
+    history.write_once("second", frame(), ["key"])
+    assert history.around(frame(("key 7", 0))).count() == 0
