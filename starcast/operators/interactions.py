@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.layout import PAIR, TARGETS, VOTES
 from starcast.operators.joins import full_outer_join
+from starcast.runtime import union_all
 
 _RENAMED_VOTES = tuple(f"{vote.removesuffix('_review')} AS {vote}" for vote in VOTES)
 
@@ -55,6 +56,16 @@ def pair_summaries(reviews: DataFrame, tips: DataFrame, variances: bool = False)
     return events.groupBy(*PAIR).agg(*map(F.expr, measures))
 
 
+def merge_summaries(*summaries: DataFrame) -> DataFrame:
+    """The `pair_summaries` of all the reviews and tips that several such tables sum up."""
+    counts = {name: "review_rows" if name in VOTES else "tip_rows" for name in TARGETS}
+    measures = ["sum(review_rows) AS review_rows", "sum(tip_rows) AS tip_rows"] + [
+        f"coalesce(try_divide(sum({name} * {rows}), sum({rows})), 0D) AS {name}"
+        for name, rows in counts.items()
+    ]
+    return union_all(summaries).groupBy(*PAIR).agg(*map(F.expr, measures))
+
+
 def rows_per_pair() -> Column:
     """How many interaction rows a pair with `review_rows` and `tip_rows` gives."""
     return F.greatest("review_rows", F.lit(1)) * F.greatest("tip_rows", F.lit(1))

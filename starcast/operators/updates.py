@@ -30,6 +30,9 @@ from starcast.sources.store import Table
 
 VERSION_TYPE = "struct<exported_at: timestamp_ntz, line_id: bigint>"
 
+# The columns of reviews and tips that the training targets come from.
+VOTE_COLUMNS = {"reviews": ("useful", "funny", "cool"), "tips": ("likes",)}
+
 
 def with_versions(stored: DataFrame, *names: str) -> DataFrame:
     """Add the named version columns, as nulls, to a table that no line was merged into yet."""
@@ -120,28 +123,52 @@ def merge_embeddings(table: Table, profiles: DataFrame, embedder: CategoryEmbedd
     table.upsert(flatten_categories(rows, embedder.settings.size), ["business_id"])
 
 
-def log_interactions(
-    arrivals: Sequence[DataFrame], exported: Sequence[DataFrame], logs: Sequence[Table]
-) -> tuple[tuple[DataFrame, ...], tuple[DataFrame, ...]]:
-    """Log new reviews and tips, and return all those of the pairs they touch: before and after.
+def sync_activity(table: Table, features: DataFrame) -> None:
+    """Give the embedded table the check-in and photo columns of the business features.
 
-    Each argument, and each half of the result, is a pair of reviews and tips. A line that was
-    logged earlier counts once.
+    A business that it lacks enters without a profile, until `merge_embeddings` brings one.
     """
+    stored = table.read()
+    latest = features.select("business_id", F.struct(*ACTIVITY_COLUMNS).alias("latest"))
+    copies = stored.select("business_id", F.struct(*ACTIVITY_COLUMNS).alias("latest"))
+    stale = Dimension.computed(latest.join(copies, latest.columns, "anti"), "business_id")
+    if not stale.is_empty:
+        rows = stale.rows.join(restrict(stored, stale), "business_id", "left")
+        rows = rows.withColumns({name: F.col(f"latest.{name}") for name in ACTIVITY_COLUMNS})
+        rows = rows.fillna(0, [name for name in stored.columns if name.startswith("category_")])
+        table.upsert(rows.select(*stored.columns), ["business_id"])
+
+
+def touched_pairs(arrivals: Sequence[DataFrame]) -> Dimension:
+    """The pairs that have any of the new records."""
     pairs = union_all(records.select(*PAIR) for records in arrivals)
-    touched = Dimension.computed(pairs.distinct(), *PAIR)
+    return Dimension.computed(pairs.distinct(), *PAIR)
+
+
+def log_interactions(
+    arrivals: Sequence[DataFrame], logs: Sequence[Table], touched: Dimension, batch_id: int = 0
+) -> list[DataFrame]:
+    """Log new reviews and tips, and return all logged ones of the touched pairs.
+
+    The arguments and the result are pairs of reviews and tips. A line is logged once, with the
+    `first_batch` that brought it.
+    """
 
-    def log_side(records: DataFrame, history: DataFrame, log: Table, counts: tuple) -> tuple:
-        new = records.select("line_id", *PAIR, *counts).distinct()
-        log.upsert(new, ["line_id"])
-        earlier = log.read().join(new, "line_id", "anti")
-        known = union_all([earlier, history.select(*PAIR, *counts)])
-        before = materialize(restrict(known, touched))
-        return before, before.unionByName(new)
+    def log_side(records: DataFrame, log: Table, counts: tuple) -> DataFrame:
+        new = records.select("line_id", *PAIR, *counts, F.expr(f"{batch_id}L AS first_batch"))
+        if log.exists():
+            new = new.join(restrict(log.read(), touched), "line_id", "anti")
+        log.append(new.distinct())
+        return materialize(restrict(log.read(), touched))
 
-    sides = zip(arrivals, exported, logs, (("useful", "funny", "cool"), ("likes",)))
-    before, after = zip(*together(pairs.sparkSession, *(partial(log_side, *s) for s in sides)))
-    return before, after
+    sides = zip(arrivals, logs, VOTE_COLUMNS.values())
+    return together(touched.rows.sparkSession, *(partial(log_side, *side) for side in sides))
+
+
+def _rescore(predictions: Table, stale: DataFrame, scorer: Scorer) -> None:
+    requests = stale.drop("prediction")
+    rescored = scorer.score(requests).select(*requests.columns, "prediction")
+    predictions.upsert(rescored, ["request_id"])
 
 
 def rescore_users(predictions: Table, users: DataFrame, scorer: Scorer) -> None:
@@ -155,8 +182,32 @@ def rescore_users(predictions: Table, users: DataFrame, scorer: Scorer) -> None:
     stale = (
         attach(with_versions(predictions.read(), "profile_version"), current)
         .where(_is_newer("newest", "profile_version"))
-        .selectExpr("request_id", *PAIR, "prediction old_prediction", "newest profile_version")
+        .withColumns({"old_prediction": F.col("prediction"), "profile_version": F.col("newest")})
     )
     profiles = replace(scorer.profiles, users=user_vectors(changed))
-    rescored = replace(scorer, profiles=profiles).score(stale)
-    predictions.upsert(rescored.select(*stale.columns, "prediction"), ["request_id"])
+    _rescore(predictions, stale.drop("newest"), replace(scorer, profiles=profiles))
+
+
+def rescore_touched(
+    predictions: Table, businesses: DataFrame, users: DataFrame, scorer: Scorer
+) -> None:
+    """Score again the stored requests that name the business or the user of any given record.
+
+    A rescored row keeps its `first_prediction`, and `business_touched` and `user_touched` say
+    whether any refresh so far had such a record.
+    """
+    rows = predictions.read()
+    if "first_prediction" not in rows.columns:
+        rows = rows.selectExpr("*", "prediction first_prediction", "false business_touched")
+        rows = rows.withColumn("user_touched", F.lit(False))
+    marks = [
+        Dimension.computed(new.selectExpr(f"{side}_id", f"true _{side}").distinct(), f"{side}_id")
+        for side, new in (("business", businesses), ("user", users))
+    ]
+    stale = attach(rows, *marks).where("_business OR _user")
+    history = {
+        "first_prediction": F.coalesce("first_prediction", "prediction"),
+        "business_touched": F.coalesce("_business", "business_touched"),
+        "user_touched": F.coalesce("_user", "user_touched"),
+    }
+    _rescore(predictions, stale.withColumns(history).select(*rows.columns), scorer)

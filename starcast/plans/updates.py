@@ -4,6 +4,8 @@ Each starts from the tables in `output_dir`, and builds those that are not there
 job again on the same feed leaves the tables as they are.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,13 @@ from starcast.layout import CATEGORY_INPUTS, PAIR, USER_NUMBERS
 from starcast.models.embedder import CategoryEmbedder
 from starcast.operators import updates
 from starcast.operators.interactions import interaction_targets
+from starcast.operators.joins import restrict
 from starcast.plans.assets import Workspace
-from starcast.runtime import together
+from starcast.plans.scoring import score_pairs_frozen
+from starcast.runtime import materialize, together, union_all
+from starcast.sources.clustered import ClusteredTable
 from starcast.sources.feed import admit
+from starcast.sources.store import Table
 from starcast.sources.tables import Tables
 
 
@@ -27,6 +33,24 @@ def _admit(tables: Tables, workspace: Workspace, table: str, *sources: str) -> l
     return records
 
 
+def _embedder(workspace: Workspace) -> CategoryEmbedder:
+    return CategoryEmbedder.load(workspace.spark, workspace.path("embedder"))
+
+
+def _sync_activity(workspace: Workspace) -> None:
+    """Carry check-ins and photos on to the table that scoring reads, if both tables are there."""
+    features, embedded = workspace["business_features"], workspace["embedded_businesses"]
+    if features.exists() and embedded.exists():
+        updates.sync_activity(embedded, features.read())
+
+
+def _provide_predictions(tables: Tables, workspace: Workspace) -> Table:
+    """The stored predictions, which are the frozen ones if no job has stored any yet."""
+    if not workspace["predictions"].exists():
+        score_pairs_frozen(tables.spark, tables.folder, workspace.folder)
+    return workspace["predictions"]
+
+
 def upsert_business_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +61,7 @@ def upsert_business_features(
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     records = _admit(tables, workspace, "business_features", "business", "checkin", "photo")
     changes = updates.merge_businesses(workspace["business_features"], *records)
+    _sync_activity(workspace)
     return (
         workspace["business_features"]
         .read()
@@ -64,12 +89,22 @@ def merge_interaction_targets(
 ) -> DataFrame:
     """Replace the stored targets of each pair that has a new review or tip.
 
-    Returns the table, in which `touched` marks the rows of such pairs.
+    The first run stores the exported votes clustered by pair, so that later ones read only a
+    little of them. Returns the table, in which `touched` marks the rows of such pairs.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     arrivals = _admit(tables, workspace, "interaction_targets", "review", "tip")
-    logs = workspace["added_reviews"], workspace["added_tips"]
-    _, merged = updates.log_interactions(arrivals, (tables["reviews"], tables["tips"]), logs)
+    touched = updates.touched_pairs(arrivals)
+    logs = [workspace[f"added_{name}"] for name in updates.VOTE_COLUMNS]
+
+    def with_exported(name: str, added: DataFrame) -> DataFrame:
+        history = ClusteredTable(spark, workspace.path(f"{name}_by_pair"))
+        votes = tables[name].select(*PAIR, *updates.VOTE_COLUMNS[name])
+        history.write_once(tables.fingerprint(name), votes, PAIR)
+        return materialize(union_all([added, restrict(history.around(touched.rows), touched)]))
+
+    sides = zip(updates.VOTE_COLUMNS, updates.log_interactions(arrivals, logs, touched))
+    merged = together(spark, *(partial(with_exported, *side) for side in sides))
     table = workspace["interaction_targets"]
     table.upsert(interaction_targets(*merged).withColumn("touched", F.lit(True)), PAIR)
     return table.read().fillna(False, ["touched"])
@@ -85,9 +120,9 @@ def embed_changed_businesses(
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     (profiles,) = _admit(tables, workspace, "embedded_businesses", "business")
-    embedder = CategoryEmbedder.load(spark, workspace.path("embedder"))
     table = workspace["embedded_businesses"]
-    updates.merge_embeddings(table, profiles, embedder)
+    updates.merge_embeddings(table, profiles, _embedder(workspace))
+    _sync_activity(workspace)
     return (
         table.read()
         .where("profile_version IS NOT NULL")
@@ -105,15 +140,12 @@ def rescore_changed_users(
     Returns every request with its prediction before and after.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    users, predictions = workspace["user_features"], workspace["predictions"]
+    users, predictions = workspace["user_features"], _provide_predictions(tables, workspace)
     scorer, (profiles,) = together(
         spark,
         lambda: workspace.saved_scorer(tables),
         lambda: admit(tables["feed_lines"], ["user"], workspace["quarantine/user_features"]),
     )
-    if not predictions.exists():
-        requests = tables["score_requests"].select("request_id", *PAIR)
-        predictions.write(scorer.score(requests).select(*requests.columns, "prediction"))
     updates.merge_users(users, profiles)
     updates.rescore_users(predictions, users.read(), scorer)
     return predictions.read().selectExpr(
@@ -123,3 +155,39 @@ def rescore_changed_users(
         "prediction",
         "profile_version IS NOT NULL AS rescored",
     )
+
+
+def refresh_and_rescore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry new business, check-in, photo and user records through to the stored predictions.
+
+    The embedder and both models stay as they are. Returns every request with its prediction from
+    before any refresh and its present one, and whether a record named its business or its user.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    sources = ["business", "checkin", "photo", "user"]
+    predictions, (*about_businesses, users), _ = together(
+        spark,
+        lambda: _provide_predictions(tables, workspace),
+        lambda: admit(tables["feed_lines"], sources, workspace["quarantine/predictions"]),
+        lambda: workspace.provide(tables, "business_features"),
+    )
+    embedded, profiles = workspace["embedded_businesses"], about_businesses[0]
+    together(
+        spark,
+        lambda: updates.merge_businesses(workspace["business_features"], *about_businesses),
+        lambda: updates.merge_embeddings(embedded, profiles, _embedder(workspace)),
+        lambda: updates.merge_users(workspace["user_features"], users),
+    )
+    _sync_activity(workspace)
+    businesses = union_all(records.select("business_id") for records in about_businesses)
+    updates.rescore_touched(predictions, businesses, users, workspace.saved_scorer(tables))
+    return predictions.read().selectExpr(
+        "request_id",
+        *PAIR,
+        "coalesce(first_prediction, prediction) AS old_prediction",
+        "prediction",
+        "business_touched <=> true AS business_touched",
+        "user_touched <=> true AS user_touched",
+    )

@@ -1,6 +1,6 @@
 """Streams that score requests as they arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from functools import lru_cache
 
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starcast.layout import PAIR
 from starcast.models.network import Network, load_network, save_network
 from starcast.models.network_updates import gather_evidence, refit_output
-from starcast.operators.interactions import pair_summaries, rows_per_pair
+from starcast.operators.interactions import merge_summaries, pair_summaries, rows_per_pair
+from starcast.operators.joins import restrict
 from starcast.operators.scoring import Scorer
-from starcast.operators.updates import log_interactions
+from starcast.operators.updates import log_interactions, touched_pairs
 from starcast.plans.assets import Workspace
+from starcast.sources.clustered import ClusteredTable
 from starcast.sources.feed import admit
 from starcast.sources.store import Table
 from starcast.sources.tables import Tables, schema_of
@@ -54,10 +57,14 @@ def stream_score_requests(
     output_dir: str,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rating_model: str | None = None,
 ) -> Stream:
-    """Score arriving requests with stored features and the ready-made models, each exactly once."""
+    """Score arriving requests with stored features and the ready-made models, each exactly once.
+
+    `rating_model` is the path of a trained model to use instead of the ready-made one.
+    """
     workspace = Workspace(spark, output_dir)
-    scorer = workspace.saved_scorer(Tables(spark, data_dir))
+    scorer = workspace.saved_scorer(Tables(spark, data_dir), rating_model)
     requests = read_stream(spark, request_dir, "score_requests", files_per_batch)
     table = workspace["streamed_predictions"]
     query = _append_scores(requests, scorer.score, "prediction double", table, interval)
@@ -71,28 +78,46 @@ class LiveNetwork:
         self.versions = workspace["live_interaction_model"]
         self.quarantine = workspace["quarantine/live_interaction_model"]
         self.logs = workspace["live_reviews"], workspace["live_tips"]
-        self.exported = tables["reviews"], tables["tips"]
+        self.tables = tables
+        self.exported = ClusteredTable(tables.spark, workspace.path("summaries_by_pair"))
         self.profiles, self.original = scorer.profiles, scorer.interaction_model
 
     def begin(self) -> None:
-        """Save the original network as version 1, with the evidence of all exported examples."""
+        """Save the original network as version 1, with the evidence of all exported examples.
+
+        Their summary per pair is stored too, so that no batch has to read reviews and tips.
+        """
+        summaries = pair_summaries(self.tables["reviews"], self.tables["tips"])
+        self.exported.write_once("the export that the stream began with", summaries, PAIR)
         if not self.versions.exists():
-            self._save(self.original, self._evidence(self._examples(self.exported, +1)))
+            self._save(self.original, self._evidence(self._weighted(summaries, +1)))
 
     def retrain(self, lines: DataFrame, batch_id: int) -> None:
-        """Exchange the examples of the pairs that a batch touches, and save the next version."""
+        """Exchange the examples of the pairs that a batch touches, and save the next version.
+
+        A line that an earlier batch brought already changes nothing.
+        """
         if is_applied(self.versions, batch_id):
             return
         arrivals = admit(lines, ["review", "tip"], self.quarantine)
-        before, after = log_interactions(arrivals, self.exported, self.logs)
-        change = self._evidence(self._examples(after, +1).union(self._examples(before, -1)))
-        if change.any():
-            evidence = change + self.versions.note("evidence")
-            self._save(refit_output(self.original, evidence), evidence, batch_id=batch_id)
+        touched = touched_pairs(arrivals)
+        logged = log_interactions(arrivals, self.logs, touched, batch_id)
+        is_new = F.col("first_batch") == batch_id
+        added = pair_summaries(*(side.where(is_new) for side in logged))
+        if added.isEmpty():
+            return
+        before = merge_summaries(
+            restrict(self.exported.around(touched.rows), touched),
+            pair_summaries(*(side.where(~is_new) for side in logged)),
+        )
+        after = merge_summaries(before, added)
+        change = self._evidence(self._weighted(after, +1).union(self._weighted(before, -1)))
+        evidence = change + self.versions.note("evidence")
+        self._save(refit_output(self.original, evidence), evidence, batch_id=batch_id)
 
     @staticmethod
-    def _examples(reviews_and_tips: Sequence[DataFrame], sign: int) -> DataFrame:
-        return pair_summaries(*reviews_and_tips).withColumn("weight", sign * rows_per_pair())
+    def _weighted(summaries: DataFrame, sign: int) -> DataFrame:
+        return summaries.withColumn("weight", sign * rows_per_pair())
 
     def _evidence(self, examples: DataFrame) -> np.ndarray:
         return gather_evidence(self.profiles.attach(examples), self.original)

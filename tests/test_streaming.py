@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from starcast.models.network import load_network
 from starcast.operators.interactions import pair_summaries
 from starcast.operators.metrics import interaction_errors
+from starcast.operators.pairs import labelled
 from starcast.operators.scoring import with_interactions
 from starcast.plans import evaluation
 from starcast.plans.assets import Workspace, saved_scorer
@@ -159,6 +160,13 @@ def test_monthly_error_adds_up(spark, awkward_dir, tmp_path, output_dir, run_acr
     squared = (months.rmse**2 * months.rating_count).sum()
     assert squared == pytest.approx(overall.rmse**2 * overall.rating_count)
 
+    tables = Tables(spark, awkward_dir)
+    scored = saved_scorer(tables).score(labelled(tables["ratings"], "rated_at")).toPandas()
+    misses = (scored.prediction - scored.true_star).abs()
+    for row in months.itertuples():
+        own = misses[scored.rated_at.dt.strftime("%Y-%m-01") == str(row.month)]
+        assert (row.mae, row.large_errors) == (pytest.approx(own.mean()), (own >= 2).sum())
+
 
 def test_each_request_is_scored_once(spark, awkward_dir, tmp_path, output_dir, run_across_crash):
     requests = Inbox(tmp_path, "score_requests")
@@ -204,6 +212,7 @@ def test_live_network_improves_and_does_not_depend_on_batching(spark, medium_dir
     def errors_after(*batches) -> dict[str, float]:
         live = scoring.LiveNetwork(tables, Workspace(spark), scorer)
         live.begin()
+        live.tables = None
         for batch_id, lines in batches:
             live.retrain(lines, batch_id)
         estimated = with_interactions(observed, load_network(spark, live.versions.path))
@@ -211,5 +220,6 @@ def test_live_network_improves_and_does_not_depend_on_batching(spark, medium_dir
 
     early, late = feed.where("line_id < 600"), feed.where("line_id >= 600")
     at_once = errors_after((0, feed))
-    assert errors_after((0, late), (1, early), (1, early)) == pytest.approx(at_once, rel=1e-9)
+    redelivered = errors_after((0, late), (1, feed), (1, feed), (2, early))
+    assert redelivered == pytest.approx(at_once, rel=1e-9)
     assert at_once["all"] < errors_after()["all"]

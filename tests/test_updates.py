@@ -2,6 +2,7 @@
 
 import pytest
 
+from starcast.operators.features import ACTIVITY_COLUMNS
 from starcast.plans import sql, updates
 from starcast.plans.assets import Workspace
 from tests import samples
@@ -31,6 +32,7 @@ def newest_first(tmp_path_factory) -> list[str]:
         updates.merge_interaction_targets,
         updates.embed_changed_businesses,
         updates.rescore_changed_users,
+        updates.refresh_and_rescore,
     ],
 )
 def test_late_batches_and_replays_change_nothing(spark, awkward_dir, newest_first, tmp_path, job):
@@ -54,3 +56,26 @@ def test_new_attributes_are_stored_without_counting_as_a_change(spark, tmp_path)
         "unchanged"
     )
     assert workspace["business_features"].read().first().attributes == {"Terrace": "True"}
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_checkins_and_photos_reach_the_table_that_scoring_reads(spark, awkward_dir, step):
+    workspace = Workspace(spark)
+    for job in [updates.upsert_business_features, updates.embed_changed_businesses][::step]:
+        job(spark, awkward_dir, workspace.folder)
+    features, embedded = (
+        workspace[name].read().select("business_id", *ACTIVITY_COLUMNS)
+        for name in ("business_features", "embedded_businesses")
+    )
+    assert_same_rows(embedded, features)
+
+
+def test_a_refresh_that_stopped_midway_can_be_run_again(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(updates.updates, "sync_activity", stop)
+        updates.refresh_and_rescore(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(sql.statements()["refresh_and_rescore"], awkward_dir)
+    assert_same_rows(updates.refresh_and_rescore(spark, awkward_dir, str(tmp_path)), expected)
