@@ -1,26 +1,55 @@
-"""Comparing the texts of groups of any size, two blocks of bounded size at a time."""
+"""Comparing the texts of groups of any size, a bounded number at a time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import Dimension, attach
+from starcast.runtime import stored
 
 
-def with_blocks(rows: DataFrame, side: Column, load: Column) -> DataFrame:
-    """Add `block`, which deals the rows of each side by `id` so that a block's loads sum to 1."""
+def with_blocks(rows: DataFrame, side: Column, load: Column, capacity: int) -> DataFrame:
+    """Deal each side's rows by `id` into blocks of about `capacity`, and store them.
+
+    The added `block` is a struct of the block's expected `load` and its `name`.
+    """
     sided = rows.withColumn("side", side)
-    parts = Dimension.computed(sided.groupBy("side").agg(F.ceil(F.sum(load)).alias("n")), "side")
-    block = F.xxhash64("side", F.pmod(F.xxhash64("id"), "n")).alias("block")
-    return attach(sided, parts).select(*rows.columns, block)
+    totals = stored(sided.groupBy("side").agg(F.sum(load).alias("total")))
+    parts = F.ceil(F.col("total") / capacity)
+    block = F.struct(
+        F.ceil(F.col("total") / parts).alias("load"),
+        F.xxhash64("side", F.pmod(F.xxhash64("id"), parts)).alias("name"),
+    )
+    dealt = attach(sided, Dimension.stored(totals, "side"))
+    return stored(dealt.select(*rows.columns, block.alias("block")))
 
 
 def meetings(members: DataFrame, group: str) -> DataFrame:
-    """Each `block` with every `partner` block that shares a group with it, itself included.
+    """Each pair of blocks that share a group, the fuller one as `host`; a block meets itself too.
 
     Blocks of the same `clique` do not meet, as all their texts are known to be similar already.
     """
-    present = members.selectExpr(group, "block", "clique", "xxhash64(clique) AS kind").distinct()
+    present = members.selectExpr(group, "block", "clique", "xxhash64(clique) AS kind")
+    present = stored(present.distinct())
     kinds = present.selectExpr(group, "kind AS other").distinct()
     wanted = present.join(kinds, group).where("kind != other OR clique IS NULL")
-    partners = present.selectExpr(group, "kind AS other", "block AS partner")
-    return wanted.join(partners, [group, "other"]).select("block", "partner").distinct()
+    guests = present.selectExpr(group, "kind AS other", "block AS guest")
+    pairs = wanted.join(guests, [group, "other"]).selectExpr("block AS host", "guest")
+    return pairs.where("host >= guest").distinct()
+
+
+def into_tiles(rows: DataFrame, pairs: DataFrame, capacity: int) -> DataFrame:
+    """Copy rows with a `block` to the tiles of its meetings, adding `host`, `party` and `is_guest`.
+
+    A host receives its guests in parties of about `capacity`, so that many small guests do not
+    cost as many copies of a full block. In party -1 it is alone.
+    """
+    arrival = Window.partitionBy("host").orderBy("guest")
+    before = F.sum("guest.load").over(arrival) - F.col("guest.load")
+    party = F.when(F.expr("host = guest"), -1).otherwise(F.floor(before / capacity))
+    seats = (
+        pairs.withColumn("party", party)
+        .withColumn("opens", ~F.lag("party").over(arrival).eqNullSafe(F.col("party")))
+        .withColumn("seated", F.expr("array(if(opens, host, NULL), if(party < 0, NULL, guest))"))
+        .selectExpr("host.name AS host", "party", "posexplode(seated) AS (is_guest, block)")
+    )
+    return rows.join(seats, "block")

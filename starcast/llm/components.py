@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import Dimension, attach
-from starcast.runtime import materialize
+from starcast.runtime import stored
 
 
 def _least_neighbours(edges: DataFrame) -> Dimension:
-    return Dimension.computed(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
+    least = stored(edges.groupBy("node").agg(F.min("root").alias("least")))
+    return Dimension.stored(least, "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(edges.distinct())
+    edges = stored(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = stored(_small_star(stored(_large_star(edges))))
     return edges

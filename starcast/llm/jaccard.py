@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import merge_labels, run_offsets
 from starcast.llm.batches import readable, report, whole_groups
-from starcast.llm.blocks import meetings, with_blocks
+from starcast.llm.blocks import into_tiles, meetings, with_blocks
 from starcast.llm.cliques import find_cliques
 from starcast.llm.components import connected_components
 from starcast.llm.lsh_forest import JoinSettings, candidate_groups, profile, shared_leaves
 from starcast.llm.shingles import overlaps, shingle_sets
 from starcast.operators.joins import Dimension, attach, restrict
-from starcast.runtime import materialize, shuffle_width, stored
+from starcast.runtime import shuffle_width, stored
 
 # However short its texts are, a block holds about this many at most.
 _BLOCK_TEXTS = 1000
@@ -51,41 +51,34 @@ def _cliques(docs: DataFrame, leaves: DataFrame, settings: JoinSettings) -> Dime
     if crowded.isEmpty():
         return Dimension(leaves.selectExpr("id", "id AS clique").limit(0), ("id",), 0)
     largest = F.max_by("subtree", F.struct("texts", "subtree")).alias("crowd")
-    crowds = materialize(crowded.groupBy("id").agg(largest))
+    crowds = stored(crowded.groupBy("id").agg(largest))
     crowds = stored(crowds.join(_texts_of(crowds, docs), "id"))
     members = find_cliques(crowds, settings.shingle_words, settings.threshold)
-    return Dimension.computed(members, "id")
+    return Dimension.stored(stored(members), "id")
 
 
 def _clique_links(cliques: Dimension, forest: DataFrame) -> DataFrame:
     """Per text of a clique: `id`, the clique's smallest id as `root`, and its `links` there."""
-    members = materialize(_with_weights(cliques.rows, forest))
+    members = stored(_with_weights(cliques.rows, forest))
     totals = members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("docs"))
-    linked = attach(members, Dimension.computed(totals, "clique"))
+    linked = attach(members, Dimension.stored(stored(totals), "clique"))
     return linked.selectExpr("id", "root", "docs - copies AS links")
 
 
 def _tiles(
-    docs: DataFrame, forest: DataFrame, groups: DataFrame, cliques: Dimension, block_shingles: int
+    docs: DataFrame, forest: DataFrame, groups: DataFrame, cliques: Dimension, capacity: int
 ) -> DataFrame:
-    """The candidate texts, sorted into tiles of a `host` block and a `guest` block."""
+    """The candidate texts, sorted into tiles of a `host` block and a `party` of guests."""
     homes = groups.groupBy("id").agg(F.min("leader").alias("home"))
-    homes = materialize(_with_weights(homes, forest))
-    load = F.least(F.col("size") / block_shingles + 1 / _BLOCK_TEXTS, F.lit(1.0))
-    blocks = with_blocks(attach(homes, cliques), F.coalesce("clique", "home"), load)
-    visits = blocks.join(meetings(groups.join(blocks, "id"), "leader"), "block")
+    homes = attach(stored(_with_weights(homes, forest)), cliques)
+    load = F.least(F.col("size") + capacity // _BLOCK_TEXTS, F.lit(capacity))
+    blocks = with_blocks(homes, F.coalesce("clique", "home"), load, capacity)
     return (
-        visits.join(_texts_of(homes, docs), "id")
-        .selectExpr(
-            "least(block, partner) AS host",
-            "greatest(block, partner) AS guest",
-            "int(block > partner) AS is_guest",
-            "id",
-            "copies",
-            "text",
-        )
-        .repartition(shuffle_width(docs.sparkSession), "host", "guest")
-        .sortWithinPartitions("host", "guest", "is_guest", "id")
+        into_tiles(blocks, meetings(groups.join(blocks, "id"), "leader"), capacity)
+        .join(_texts_of(blocks, docs), "id")
+        .select("host", "party", "is_guest", "id", "copies", "text")
+        .repartition(shuffle_width(docs.sparkSession), "host", "party")
+        .sortWithinPartitions("host", "party", "is_guest", "id")
     )
 
 
@@ -113,11 +106,11 @@ def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and text with links there: `id`, the `root` of its component, and those `links`."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "host", "guest"):
-            host, guest, is_guest, ids, copies = (column.to_numpy() for column in batch.columns[:5])
+        for batch in whole_groups(batches, "host", "party"):
+            host, party, is_guest, ids, copies = (column.to_numpy() for column in batch.columns[:5])
             sets = shingle_sets(batch["text"], settings.shingle_words)
             links, roots = np.zeros_like(ids), ids.copy()
-            for start, end in pairwise(run_offsets(host, guest)):
+            for start, end in pairwise(run_offsets(host, party)):
                 tile, own = slice(start, end), [next(sets) for _ in range(start, end)]
                 hosts = len(own) - is_guest[tile].sum()
                 links[tile], labels = _tile_links(own, copies[tile], hosts, settings.threshold)
@@ -132,7 +125,7 @@ def _links(docs: DataFrame, forest: DataFrame, settings: JoinSettings) -> DataFr
     """Rows of `id`, `root` and `links`: a text's links add up, and its roots are in its class."""
     leaves = stored(shared_leaves(forest, settings))
     cliques = _cliques(docs, leaves, settings)
-    groups = materialize(candidate_groups(attach(leaves, cliques), settings))
+    groups = stored(candidate_groups(leaves, cliques, settings))
     links = _verify(_tiles(docs, forest, groups, cliques, settings.block_shingles), settings)
     return links if cliques.is_empty else links.union(_clique_links(cliques, forest))
 
@@ -156,7 +149,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
         .groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *common)
     )
-    verified = materialize(_links(docs, forest, settings))
+    verified = stored(_links(docs, forest, settings))
     linked = (
         forest.select("digest", "id", "copies")
         .join(verified.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -165,7 +158,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
         .where("links > 0")
     )
     members = profiles.selectExpr("doc_id", "if(doc_id IS NULL, NULL, digest) AS digest")
-    return attach(members, Dimension.computed(linked, "digest")).selectExpr(
+    return attach(members, Dimension.stored(stored(linked), "digest")).selectExpr(
         "doc_id", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0) AS n_links"
     )
 
@@ -182,7 +175,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         .agg(F.expr("bool_or(doc_id = class_id) AS leads"), F.count("*").alias("rows"))
         .where("NOT leads OR rows > 1")
     )
-    exceptions = Dimension.computed(fates.select("doc_id", "leads"), "doc_id")
+    exceptions = Dimension.stored(stored(fates.select("doc_id", "leads")), "doc_id")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     kept = attach(rows, exceptions).where("leads IS NULL").select("row")
     repeated = Dimension.stored(exceptions.rows.where("leads"), "doc_id")

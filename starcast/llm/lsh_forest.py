@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from starcast.llm.arrays import merge_labels, offsets_of, owners_of, run_offsets, scramble
 from starcast.llm.batches import text_function, whole_groups
-from starcast.llm.blocks import meetings, with_blocks
+from starcast.llm.blocks import into_tiles, meetings, with_blocks
 from starcast.llm.shingles import shingle_sets
 from starcast.operators.joins import Dimension, attach
 from starcast.runtime import shuffle_width
@@ -136,13 +136,19 @@ def shared_leaves(forest: DataFrame, settings: JoinSettings) -> DataFrame:
     return attach(leaves, Dimension.computed(shared, "subtree")).where("texts IS NOT NULL")
 
 
-def _tiles(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The leaves sorted by `tile` and label. A tile is a subtree, or two blocks of a large one."""
-    dealt = with_blocks(leaves, F.xxhash64("subtree", "clique"), F.lit(1 / settings.block_leaves))
+def _tiles(leaves: DataFrame, cliques: Dimension, settings: JoinSettings) -> DataFrame:
+    """The leaves sorted by `tile` and label. A tile is a subtree, or part of a crowded one."""
+    is_crowded, capacity = F.col("texts") > settings.crowd_texts, settings.block_leaves
+    tiles, crowded = leaves.where(~is_crowded), leaves.where(is_crowded)
+    tiles = tiles.withColumnRenamed("subtree", "tile")
+    if not crowded.isEmpty():
+        side = F.xxhash64("subtree", "clique")
+        dealt = with_blocks(attach(crowded, cliques), side, F.lit(1), capacity)
+        split = into_tiles(dealt, meetings(dealt, "subtree"), capacity)
+        split = split.withColumn("tile", F.xxhash64("host", "party"))
+        tiles = tiles.union(split.select(tiles.columns))
     return (
-        dealt.join(meetings(dealt, "subtree"), "block")
-        .withColumn("tile", F.expr("xxhash64(least(block, partner), greatest(block, partner))"))
-        .repartition(shuffle_width(leaves.sparkSession), "tile")
+        tiles.repartition(shuffle_width(leaves.sparkSession), "tile")
         .sortWithinPartitions("tile", "branch")
         .select("tile", "id", "sketch")
     )
@@ -169,8 +175,8 @@ def _ascend(tiles: np.ndarray, sketches: np.ndarray, radius: int) -> np.ndarray:
     return labels
 
 
-def candidate_groups(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Distinct rows of `leader` and `id`, from `shared_leaves` with a `clique` or null.
+def candidate_groups(leaves: DataFrame, cliques: Dimension, settings: JoinSettings) -> DataFrame:
+    """Distinct rows of `leader` and `id`, from stored `shared_leaves` and the ids' cliques.
 
     Any two texts with one leader are candidates, the leader included. Their pairs stay implicit.
     """
@@ -187,4 +193,5 @@ def candidate_groups(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
             has_company = np.bincount(labels)[labels] > 1
             yield pa.record_batch({"leader": leaders[labels][has_company], "id": ids[has_company]})
 
-    return _tiles(leaves, settings).mapInArrow(group, "leader bigint, id bigint").distinct()
+    tiles = _tiles(leaves, cliques, settings)
+    return tiles.mapInArrow(group, "leader bigint, id bigint").distinct()

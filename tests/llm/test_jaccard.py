@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from starcast.llm.batches import report
-from starcast.llm.blocks import meetings
+from starcast.llm.blocks import into_tiles, meetings
 from starcast.llm.cliques import find_cliques
 from starcast.llm.components import connected_components
 from starcast.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -101,7 +101,15 @@ def test_a_tight_flood_is_one_clique_whose_blocks_never_meet(spark):
     assert set(cliques) == set(range(60)) and len(set(cliques.values())) == 1
     members = [(0, 1, 9), (0, 2, 9), (0, 3, None)]
     blocks = small_frame(spark, members, "g int, block int, clique int")
-    assert rows_of(meetings(blocks, "g")) == [(1, 3), (2, 3), (3, 1), (3, 2), (3, 3)]
+    assert rows_of(meetings(blocks, "g")) == [(3, 1), (3, 2), (3, 3)]
+
+
+def test_small_guests_share_a_copy_of_their_host(spark):
+    block = "struct(if(id = 0, 100, 10) AS load, id AS name)"
+    pairs = spark.range(26).selectExpr("struct(100 AS load, 0L AS name) host", f"{block} guest")
+    tiles = into_tiles(spark.range(26).selectExpr("id", f"{block} block"), pairs, 100)
+    assert rows_of(tiles.where("id = 0").select("party")) == [(-1,), (0,), (1,), (2,)]
+    assert sorted(row.id for row in tiles.where("is_guest = 1").collect()) == list(range(1, 26))
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
