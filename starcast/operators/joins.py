@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from starcast.runtime import materialize, shuffle_width, stored
+from starcast.runtime import materialize, shuffle_width
 
 # A table is broadcast only if its measured size stays within this session setting.
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastBytes"
@@ -199,7 +199,7 @@ def attach(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     """
     large_keys = [dimension.keys for dimension in dimensions if not dimension.is_small]
     if large_keys and not _is_scan(facts._jdf.queryExecution().optimizedPlan()):
-        facts = stored(facts)
+        facts = materialize(facts)
     usages = key_usage(facts, *large_keys)
     for dimension in dimensions:
         facts = dimension.join_onto(facts, usages.get(dimension.keys))
