@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
+from types import ModuleType
 from typing import get_args, get_origin
 
 from starcast.plans import (
@@ -45,11 +46,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every public function of the job modules whose first parameter is the session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -94,11 +95,11 @@ def _value_of(parameter: inspect.Parameter, given: dict):
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="starcast", description="Run a starcast job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -109,16 +110,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def parse(argv: Sequence[str] | None = None) -> tuple[Callable, dict, str | None]:
+def parse(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> tuple[Callable, dict, str | None]:
     """The job that a command line names, its arguments, and where its result should go."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(modules).parse_args(argv))
     arguments = {p.name: _value_of(p, given) for p in _parameters(given["job"])}
     return given["job"], arguments, given["result"]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and store its result or show the first rows."""
-    job, arguments, result_path = parse(argv)
+    job, arguments, result_path = parse(argv, modules)
     result = job(start_session(f"starcast {job.__name__}"), **arguments)
     if isinstance(result, Stream):
         result = result.wait()
