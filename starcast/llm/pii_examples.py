@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import text_function
+from starcast.llm.key_ranges import uniform_draw
 from starcast.llm.pii_patterns import Span, pattern_spans
-from starcast.runtime import small_frame
+from starcast.runtime import materialize, small_frame
 
 SPANS_COLUMN = "spans array<struct<kind string, start bigint, end bigint>>"
 
@@ -109,8 +110,9 @@ def corpus_examples(docs: DataFrame, max_lines: int = 400, max_chars: int = 300)
 
     They teach the tagger what the corpus's ordinary prose looks like.
     """
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    short = lines.where(F.length("text").between(1, max_chars))
-    drawn = short.orderBy(F.xxhash64("doc_id", "text")).limit(max_lines)
+    few = docs.where(uniform_draw("text") * docs.count() < max_lines)
+    lines = few.select(F.explode(F.split("text", "\n")).alias("text"))
+    short = lines.where(F.length("text").between(1, max_chars)).distinct()
+    drawn = materialize(short.orderBy(F.xxhash64("text")).limit(max_lines))
     spans = text_function(_pattern_labels, SPANS_COLUMN)("text")["spans"]
     return drawn.select("text", spans.alias("spans")).dropna()
