@@ -59,7 +59,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def is_possible(kind: str, value: str) -> bool:
-    """Whether a value of the right shape also has digits that its kind allows."""
+    """Whether a value of the right shape also has the digits or the length that its kind allows."""
+    if kind == "name":
+        return len(value.split()) <= 6
     if kind == "card":
         return any(map(_is_card, [value, *value.split()]))
     if kind == "ip":

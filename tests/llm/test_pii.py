@@ -101,7 +101,7 @@ def test_redaction_covers_what_patterns_miss(spark, tagger):
         "paid 4111 1111 1111 1111 from 192.0.2.1": "paid [CARD] from [IP]",
         None: None,
     }
-    harmless = ["Order 4111111111111112 of Version 2.0 ships 2031-04-12.", "The Quick Brown Fox"]
+    harmless = ["Order 4111111111111112 of Version 2.0 ships 2031-04-12.", "Buy Now " * 50]
     found = by_id(redact_personal_data(documents(spark, [*cases, *harmless]), tagger))
     assert [found[i].text for i in sorted(found)] == [*cases.values(), *harmless]
 
@@ -115,7 +115,7 @@ def test_sample_documents_keep_their_pattern_spans_and_prose_stays_clean(spark,
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(row.spans.split(","))
         wrongly_tagged += bool(row.spans) and not re.search("[0-9@]|[A-Z]{20}", doc.text)
-    assert wrongly_tagged <= 1
+    assert not wrongly_tagged
 
 
 def test_odd_rows_and_no_rows(spark, tagger):
