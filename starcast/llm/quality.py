@@ -16,22 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.planning import evaluated_once
-from starcast.llm.arrays import offsets_of, owners_of, run_sums, tally
+from starcast.llm.arrays import offsets_of, run_sums, tally
 from starcast.llm.batches import joined_bytes, pieces, text_function
-from starcast.llm.logistic import FitSettings, Logistic, SparseRows, draw_sample, softmax
+from starcast.llm.logistic import FitSettings, Logistic, Sample, SparseRows, draw_sample, softmax
+from starcast.llm.toxicity import ToxicityModel
+from starcast.llm.word_features import WORD_FEATURES, telling_features, text_offsets, word_keys
 from starcast.llm.words import Words
 from starcast.operators.joins import Dimension, attach
 from starcast.runtime import materialize, stored
 
 CLASSIFIER_SETTINGS = FitSettings(epochs=6, rate=0.5, smoothing=1.0, l1=0.5, l2=0.1)
 
-_WORD_FEATURES = 1 << 20
 _STEM_BYTES = 6
 
 # Each measure of a text's form lies in [0, 1], and has a feature for every step that it passes.
 _MEASURES = 8
 _STEPS = np.linspace(0, 1, 16, endpoint=False)
-_FEATURES = _WORD_FEATURES + _MEASURES * len(_STEPS)
+_FEATURES = WORD_FEATURES + _MEASURES * len(_STEPS)
 
 # Symbols that prose rarely has, capitals, and digits.
 _BYTE_KINDS = [
@@ -42,6 +43,9 @@ _BYTE_KINDS = [
 # A word is used if its G statistic against the label passes this, which chance rarely manages.
 _MIN_ASSOCIATION = 20.0
 
+# How many bad and good labels are assumed before any is seen.
+_PRIOR_LABELS = (1, 2)
+
 _MIN_CHANCE = 1e-6
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e9
 
@@ -53,7 +57,7 @@ def _form(texts: pa.Array, words: Words, keys: np.ndarray) -> np.ndarray:
     """Per text: its shares of each kind of byte, its length, word length and repetitiveness."""
     raw, text_starts = joined_bytes(texts)
     distinct, uses = tally(keys)
-    offsets, count = _text_offsets(distinct, len(texts)), np.maximum(words.counts, 1)
+    offsets, count = text_offsets(distinct, len(texts)), np.maximum(words.counts, 1)
 
     def share_of(kind: bytes) -> np.ndarray:
         places = np.flatnonzero(np.frombuffer(raw.translate(kind), bool))
@@ -70,57 +74,33 @@ def _form(texts: pa.Array, words: Words, keys: np.ndarray) -> np.ndarray:
     return np.column_stack(measures)
 
 
-def _word_keys(words: Words) -> np.ndarray:
-    """Each word's text and hashed feature in one number."""
-    return words.owners * _WORD_FEATURES + (words.hashes() % _WORD_FEATURES).astype(np.int64)
-
-
-def _text_offsets(sorted_keys: np.ndarray, texts: int) -> np.ndarray:
-    return np.searchsorted(sorted_keys, np.arange(texts + 1) * _WORD_FEATURES)
-
-
-def _features(texts: pa.Array) -> SparseRows:
+def _features(texts: pa.Array, words: Words) -> SparseRows:
     """Which words and word stems each text has, and which steps the measures of its form pass."""
-    words = Words.of(texts)
-    keys = _word_keys(words)
-    present, _ = tally(np.concatenate([keys, _word_keys(words.stems(_STEM_BYTES))]))
-    offsets = _text_offsets(present, len(texts))
+    keys = word_keys(words)
+    present, _ = tally(np.concatenate([keys, word_keys(words.stems(_STEM_BYTES))]))
+    offsets = text_offsets(present, len(texts))
     is_passed = _form(texts, words, keys)[:, :, None] >= _STEPS
     owners, steps = np.nonzero(is_passed.reshape(len(texts), -1))
-    features = np.insert(present % _WORD_FEATURES, offsets[owners + 1], _WORD_FEATURES + steps)
+    features = np.insert(present % WORD_FEATURES, offsets[owners + 1], WORD_FEATURES + steps)
     offsets = offsets + offsets_of(np.bincount(owners, minlength=len(texts)))
     return SparseRows(offsets, features.astype(np.int32), np.ones(len(features), np.float32))
 
 
-def _telling_features(rows: SparseRows, targets: np.ndarray) -> SparseRows:
-    """The rows without the words whose presence says nothing about the label."""
-    features, places = np.unique(rows.features, return_inverse=True)
-    having = np.bincount(2 * places + targets[owners_of(rows.offsets)], minlength=2 * len(features))
-    having, totals = having.reshape(-1, 2), np.bincount(targets, minlength=2)
-    association = np.zeros(len(features))
-    for seen in (having, totals - having):
-        expected = np.outer(seen.sum(axis=1), totals) / max(len(targets), 1)
-        association += 2 * (seen * np.log((seen + 1e-9) / (expected + 1e-9))).sum(axis=1)
-    is_kept = ((association >= _MIN_ASSOCIATION) | (features >= _WORD_FEATURES))[places]
-    offsets = offsets_of(is_kept)[rows.offsets]
-    return SparseRows(offsets, rows.features[is_kept], rows.values[is_kept])
-
-
 @dataclass(frozen=True)
-class _Head:
-    """A classifier of one 0/1 label, and the shift that undoes the balancing of its sample."""
+class _TextClassifier:
+    """A classifier of good texts, and the shift that undoes the balancing of its sample."""
 
     classifier: Logistic
     shift: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, usual: bool, settings: FitSettings) -> "_Head":
-        sample = draw_sample(labelled, settings)
+    def fit(cls, sample: Sample, settings: FitSettings) -> "_TextClassifier":
         classes = np.array(sample.classes, int)
         targets = classes[sample.targets]
-        rows = SparseRows.stack([_features(piece) for piece in pieces(sample.texts)])
-        classifier = Logistic.fit(_telling_features(rows, targets), targets, _FEATURES, 2, settings)
-        labels = np.bincount(classes, sample.class_rows, 2) + 1 + np.eye(2)[int(usual)]
+        rows = SparseRows.stack([_features(part, Words.of(part)) for part in pieces(sample.texts)])
+        rows = telling_features(rows, targets, _MIN_ASSOCIATION)
+        classifier = Logistic.fit(rows, targets, _FEATURES, 2, settings)
+        labels = np.bincount(classes, sample.class_rows, 2) + _PRIOR_LABELS
         return cls(classifier, np.log(labels / (np.bincount(targets, minlength=2) + 1)))
 
     def chance(self, rows: SparseRows) -> np.ndarray:
@@ -132,8 +112,8 @@ class _Head:
 class QualityModel:
     """Classifiers that judge a document by its text alone."""
 
-    good: _Head
-    toxic: _Head
+    good: _TextClassifier
+    toxic: ToxicityModel
 
     @classmethod
     def fit(
@@ -149,14 +129,15 @@ class QualityModel:
         )
         labelled = attach(docs.select("doc_id", "text"), Dimension.computed(verdicts, "doc_id"))
         good, toxic = (
-            _Head.fit(labelled.select(F.col(name).alias("label"), "text"), usual, settings)
-            for name, usual in (("good", True), ("toxic", False))
+            draw_sample(labelled.select(F.col(name).alias("label"), "text"), settings)
+            for name in ("good", "toxic")
         )
-        return cls(good, toxic)
+        return cls(_TextClassifier.fit(good, settings), ToxicityModel.fit(toxic))
 
     def _judge(self, texts: pa.Array) -> dict:
-        rows = _features(texts)
-        return {"text_score": self.good.chance(rows), "toxicity": self.toxic.chance(rows)}
+        words = Words.of(texts)
+        text_score = self.good.chance(_features(texts, words))
+        return {"text_score": text_score, "toxicity": self.toxic.chance(words)}
 
     def judge(self, text: Column | str) -> Column:
         """A struct of `text_score` and `toxicity`: the chances that the text is good, and toxic."""
