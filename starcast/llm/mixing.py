@@ -5,8 +5,10 @@ clamped, and its excess is shared out by weight until none is above its cap. A s
 all its documents for its whole epochs, and a seeded selection once more for the fraction.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +38,28 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")
 
 
+def _ranked_sources(docs: DataFrame) -> DataFrame:
+    """Each distinct `source` and its `rank` from 0, by code point with null last.
+
+    Every task numbers a range of the sources, and adds the sizes of the ranges before its own.
+    """
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    # Ranges are cut at sampled values, so only a stored numbering survives a retry.
+    numbered = stored(
+        ordered.selectExpr("source", "spark_partition_id() part", "monotonically_increasing_id() n")
+    )
+    parts = numbered.groupBy("part").agg(F.count("*").alias("sources"), F.min("n").alias("first"))
+    parts = sorted(parts.collect())
+    starts = accumulate((part.sources for part in parts), initial=0)
+    shifts = {part.part: start - part.first for part, start in zip(parts, starts)}
+    shift = F.from_json(F.lit(json.dumps(shifts)), "map<string, bigint>")[F.expr("string(part)")]
+    return numbered.select("source", (F.col("n") + shift).alias("rank"))
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: the cycle, repeated over the sources by code point with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in cycle])[turn % len(cycle)]
-    return docs.select("source").distinct().select("source", weight.alias("weight"))
+    weight = F.lit([float(value) for value in cycle])[F.col("rank") % len(cycle)]
+    return _ranked_sources(docs).select("source", weight.alias("weight"))
 
 
 def _source_key() -> Column:

@@ -68,6 +68,19 @@ def test_the_sample_is_the_report_and_depends_only_on_the_seed(spark):
     assert not re.search("Python|Arrow|Pandas", final_plan(mix.sample()))
 
 
+def test_many_sources_are_ranked_in_several_tasks(spark):
+    names = [None, "", "\uffff", "🙂", *(prose(number, 2) for number in range(500))]
+    docs = documents(spark, [(i, "text", "en", name) for i, name in enumerate(names * 2)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shares = cyclic_weights(docs, range(len(names)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    in_order = [*sorted(names[1:]), None]
+    assert dict(shares.collect()) == {name: rank for rank, name in enumerate(in_order)}
+    assert len(shares.inputFiles()) > 1 and "SinglePartition" not in final_plan(shares)
+
+
 def test_unweighted_sources_get_nothing_and_caps_may_leave_the_mix_short(spark):
     docs = documents(spark, [(i, "two words", "en", source) for i, source in enumerate("abcde")])
     shares = weights(spark, [("a", 1.0), ("b", 0.0), ("c", None), ("unknown", 9.0)])
