@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import run_sums, tally
 from starcast.llm.batches import document_frequencies, pieces, report, text_function
-from starcast.llm.logistic import FitSettings, Logistic, SparseRows, draw_sample, softmax
+from starcast.llm.logistic import (
+    FitSettings,
+    Logistic,
+    SparseRows,
+    draw_sample,
+    softmax,
+    text_marks,
+)
+from starcast.runtime import stored
 
 UNDETERMINED = "und"
 
@@ -76,7 +84,7 @@ class LanguageModel:
             usable, lambda texts: _gram_counts(texts).features, _FEATURES
         )
         idf = (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
-        sample = draw_sample(usable, settings)
+        sample = draw_sample(usable, stored(usable.select("label", *text_marks())), settings)
         languages = sample.classes or [UNDETERMINED]
         rows = SparseRows.stack([_tf_idf(piece, idf) for piece in pieces(sample.texts)])
         classifier = Logistic.fit(rows, sample.targets, _FEATURES, len(languages), settings)

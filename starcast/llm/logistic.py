@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import offsets_of, ranges, run_sums
@@ -49,14 +49,23 @@ class Sample(NamedTuple):
     class_rows: np.ndarray
 
 
-def draw_sample(labelled: DataFrame, settings: FitSettings) -> Sample:
-    """Draw distinct rows of `label` and `text` by the text's hash, with equal room per class."""
-    rows = labelled.dropna(subset="label").select("label", readable("text").alias("text"))
-    rows = rows.withColumn("draw", uniform_draw("text"))
+def text_marks() -> list[Column]:
+    """A random `draw` and the `size` of the column `text`, which together stand in for it."""
+    text = readable("text")
+    return [uniform_draw(text).alias("draw"), F.octet_length(text).alias("size")]
+
+
+def draw_sample(docs: DataFrame, marks: DataFrame, settings: FitSettings) -> Sample:
+    """Draw distinct labelled texts by their hash, with equal room per class.
+
+    `marks` are stored rows of a `label` and the `text_marks` of its document. The choice is made
+    among these, so that of all the texts only the chosen ones are ever moved.
+    """
+    rows = marks.dropna(subset="label").select("label", "draw", "size")
     totals = rows.groupBy("label").agg(
         F.count("*").alias("rows"),
         F.approx_count_distinct("draw").alias("texts"),
-        F.avg(F.octet_length("text") + 1).alias("text_bytes"),
+        F.avg(F.col("size") + 1).alias("text_bytes"),
     )
     totals = sorted(collect_at_most(totals, MAX_CLASSES, "classes"))
     classes = [total.label for total in totals]
@@ -69,7 +78,9 @@ def draw_sample(labelled: DataFrame, settings: FitSettings) -> Sample:
 
     rates = F.map_from_arrays(F.lit(classes), F.lit([rate(total) for total in totals]))
     drawn = rows.withColumn("rank", F.col("draw") / rates[F.col("label")]).where("rank < 1")
-    table = drawn.distinct().orderBy("rank", "label").limit(settings.max_examples).toArrow()
+    chosen = drawn.distinct().orderBy("rank", "label").limit(settings.max_examples)
+    texts = docs.select(readable("text").alias("text"), *text_marks())
+    table = texts.join(F.broadcast(chosen), ["draw", "size"]).distinct().toArrow()
     table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
     targets = pc.index_in(table["label"], pa.array(classes, table["label"].type)).to_numpy()
     class_rows = np.array([total.rows for total in totals])

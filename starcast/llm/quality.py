@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from starcast.functions.planning import evaluated_once
 from starcast.llm.arrays import offsets_of, run_sums, tally
 from starcast.llm.batches import joined_bytes, pieces, text_function
-from starcast.llm.logistic import FitSettings, Logistic, Sample, SparseRows, draw_sample, softmax
+from starcast.llm.logistic import (
+    FitSettings,
+    Logistic,
+    Sample,
+    SparseRows,
+    draw_sample,
+    softmax,
+    text_marks,
+)
 from starcast.llm.toxicity import ToxicityModel
 from starcast.llm.word_features import WORD_FEATURES, telling_features, text_offsets, word_keys
 from starcast.llm.words import Words
@@ -127,9 +135,11 @@ class QualityModel:
         verdicts = labels.groupBy("doc_id").agg(
             (F.min("quality") > 0).alias("good"), (F.max("toxic") > 0).alias("toxic")
         )
-        labelled = attach(docs.select("doc_id", "text"), Dimension.computed(verdicts, "doc_id"))
+        marks = stored(docs.select("doc_id", *text_marks()))
+        labelled = attach(marks, Dimension.computed(verdicts, "doc_id"))
+        labelled = stored(labelled.dropna(how="all", subset=["good", "toxic"]))
         good, toxic = (
-            draw_sample(labelled.select(F.col(name).alias("label"), "text"), settings)
+            draw_sample(docs, labelled.withColumnRenamed(name, "label"), settings)
             for name in ("good", "toxic")
         )
         return cls(_TextClassifier.fit(good, settings), ToxicityModel.fit(toxic))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm.language import LanguageModel, identify_languages, keep_languages
-from starcast.llm.logistic import FitSettings, best_temperature, draw_sample, softmax
+from starcast.llm.logistic import FitSettings, best_temperature, draw_sample, softmax, text_marks
 from starcast.llm.queries import document_languages
 from starcast.llm.tables import read_table
 from tests.comparison import rows_of
@@ -58,7 +58,8 @@ def test_temperature_undoes_overconfidence():
 def test_the_sample_is_bounded_distinct_and_keeps_rare_classes(spark):
     rows = [(i, prose(i % 1000, 5), "common") for i in range(3000)] + [(0, "seldom", "rare")]
     labelled = documents(spark, rows).withColumnRenamed("lang", "label")
-    sample = draw_sample(labelled, FitSettings(max_examples=100))
+    marks = labelled.select("label", *text_marks())
+    sample = draw_sample(labelled, marks, FitSettings(max_examples=100))
     assert 25 < len(sample.texts) == len(sample.texts.unique()) <= 100
     assert sample.targets.sum() == 1 and sample.class_rows.tolist() == [3000, 1]
 
