@@ -25,6 +25,7 @@ from starcast.operators.joins import Dimension, attach, restrict
 from starcast.operators.pairs import user_vectors
 from starcast.operators.scoring import Scorer
 from starcast.runtime import materialize, together, union_all
+from starcast.sources.clustered import ClusteredLog
 from starcast.sources.feed import latest_versions, line_version
 from starcast.sources.store import Table
 
@@ -146,7 +147,10 @@ def touched_pairs(arrivals: Sequence[DataFrame]) -> Dimension:
 
 
 def log_interactions(
-    arrivals: Sequence[DataFrame], logs: Sequence[Table], touched: Dimension, batch_id: int = 0
+    arrivals: Sequence[DataFrame],
+    logs: Sequence[ClusteredLog],
+    touched: Dimension,
+    batch_id: int = 0,
 ) -> list[DataFrame]:
     """Log new reviews and tips, and return all logged ones of the touched pairs.
 
@@ -154,12 +158,12 @@ def log_interactions(
     `first_batch` that brought it.
     """
 
-    def log_side(records: DataFrame, log: Table, counts: tuple) -> DataFrame:
+    def log_side(records: DataFrame, log: ClusteredLog, counts: tuple) -> DataFrame:
         new = records.select("line_id", *PAIR, *counts, F.expr(f"{batch_id}L AS first_batch"))
         if log.exists():
-            new = new.join(restrict(log.read(), touched), "line_id", "anti")
+            new = new.join(restrict(log.around(touched.rows), touched), "line_id", "anti")
         log.append(new.distinct())
-        return materialize(restrict(log.read(), touched))
+        return materialize(restrict(log.around(touched.rows), touched))
 
     sides = zip(arrivals, logs, VOTE_COLUMNS.values())
     return together(touched.rows.sparkSession, *(partial(log_side, *side) for side in sides))

@@ -17,7 +17,7 @@ from starcast.operators.joins import restrict
 from starcast.plans.assets import Workspace
 from starcast.plans.scoring import score_pairs_frozen
 from starcast.runtime import materialize, together, union_all
-from starcast.sources.clustered import ClusteredTable
+from starcast.sources.clustered import ClusteredLog, ClusteredTable
 from starcast.sources.feed import admit
 from starcast.sources.store import Table
 from starcast.sources.tables import Tables
@@ -95,7 +95,9 @@ def merge_interaction_targets(
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     arrivals = _admit(tables, workspace, "interaction_targets", "review", "tip")
     touched = updates.touched_pairs(arrivals)
-    logs = [workspace[f"added_{name}"] for name in updates.VOTE_COLUMNS]
+    logs = [
+        ClusteredLog(spark, workspace.path(f"added_{name}"), PAIR) for name in updates.VOTE_COLUMNS
+    ]
 
     def with_exported(name: str, added: DataFrame) -> DataFrame:
         history = ClusteredTable(spark, workspace.path(f"{name}_by_pair"))

@@ -1,18 +1,21 @@
-"""A stored table in which looking up a few keys reads only a few files."""
+"""Stored tables in which looking up a few keys reads only a few of the rows."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.runtime import materialize
-from starcast.sources.store import Output
+from starcast.sources.store import Output, Table
 
 # Beyond this many, buckets grow in size instead of in number.
 MAX_BUCKETS = 100_000
 
+# A lookup in a log names its buckets in one filter, which this keeps short.
+LOG_BUCKETS = 16_384
+
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket")
@@ -46,3 +49,30 @@ class ClusteredTable(Output):
         touched = _buckets_of(wanted, notes["keys"], notes["buckets"]).intersection(notes["filled"])
         folders = (f"{version.folder}/bucket={bucket}" for bucket in sorted(touched))
         return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*folders)
+
+
+class ClusteredLog(Table):
+    """A table that grows by appends, each of its parts sorted by the hash `bucket` of a key.
+
+    Parquet keeps a dictionary of the buckets in each row group, and skips the groups without a
+    wanted one. A lookup thus reads about one group per key and part, and parts are few.
+    """
+
+    group_rows = 100_000
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+        super().__init__(spark, path, max_changes)
+        self.keys = keys
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows, each with the bucket of its key."""
+        super().append(rows.select("*", _bucket(self.keys, LOG_BUCKETS)), **notes)
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold the keys in `wanted`."""
+        buckets = ", ".join(f"{own}L" for own in _buckets_of(wanted, self.keys, LOG_BUCKETS))
+        return self.read().where(f"bucket IN ({buckets or 'NULL'})").drop("bucket")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        clustered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        clustered.write.option("parquet.block.row.count.limit", self.group_rows).parquet(folder)

@@ -189,11 +189,14 @@ class Table(Output):
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {offered}")
         added = [field for field in rows.schema if field.name not in stored.names]
         with self.publish(**state) as version:
-            rows.write.parquet(version.folder)
+            self._save(rows, version.folder)
             version.notes["schema"] = StructType([*stored, *added]).jsonValue()
             version.notes[role] = [*state[role], version.number]
         return version.notes
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _rows(self, state: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
         base = reader.parquet(*map(self.folder, state["parts"]))

@@ -18,7 +18,7 @@ from starcast.operators.joins import restrict
 from starcast.operators.scoring import Scorer
 from starcast.operators.updates import log_interactions, touched_pairs
 from starcast.plans.assets import Workspace
-from starcast.sources.clustered import ClusteredTable
+from starcast.sources.clustered import ClusteredLog, ClusteredTable
 from starcast.sources.feed import admit
 from starcast.sources.store import Table
 from starcast.sources.tables import Tables, schema_of
@@ -77,7 +77,10 @@ class LiveNetwork:
     def __init__(self, tables: Tables, workspace: Workspace, scorer: Scorer):
         self.versions = workspace["live_interaction_model"]
         self.quarantine = workspace["quarantine/live_interaction_model"]
-        self.logs = workspace["live_reviews"], workspace["live_tips"]
+        self.logs = [
+            ClusteredLog(tables.spark, workspace.path(name), PAIR)
+            for name in ("live_reviews", "live_tips")
+        ]
         self.tables = tables
         self.exported = ClusteredTable(tables.spark, workspace.path("summaries_by_pair"))
         self.profiles, self.original = scorer.profiles, scorer.interaction_model

@@ -59,3 +59,9 @@ def final_plan(frame: DataFrame) -> str:
     """Run a frame and describe the physical plan that it ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a collected frame, which only filters one table, has read from its files."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 
 from starcast.runtime import small_frame
 from starcast.sources import files
-from starcast.sources.clustered import ClusteredTable
+from starcast.sources.clustered import ClusteredLog, ClusteredTable
 from starcast.sources.store import POINTER, Table
-from tests.comparison import rows_of
+from tests.comparison import rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -126,3 +126,18 @@ def test_looking_up_a_key_reads_one_bucket(spark, tmp_path, frame):
     assert near.count() < 200
     history.write_once("second", frame(), ["key"])
     assert history.around(frame(("key 7", 0))).count() == 0
+
+
+def test_a_lookup_in_a_log_skips_nearly_all_of_its_rows(spark, tmp_path):
+    log = ClusteredLog(spark, str(tmp_path), ["key"], max_changes=3)
+    log.group_rows = 1000
+    for batch in range(4):
+        log.append(spark.range(100_000).selectExpr("id AS key", f"{batch} AS batch"))
+    found = log.around(spark.range(2).selectExpr("id AS key"))
+    rows = {tuple(row) for row in found.collect()}
+    assert rows >= {(key, batch) for key in range(2) for batch in range(4)}
+    assert rows_scanned(found) <= 8 * log.group_rows
+
+    many = log.around(spark.range(30).selectExpr("id AS key")).where("key < 30")
+    assert len(many.collect()) == 120 and rows_scanned(many) <= 70 * log.group_rows
+    assert log.around(spark.range(0).selectExpr("id AS key")).count() == 0
