@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import offsets_of, ranges, run_sums
@@ -26,7 +26,7 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class FitSettings:
-    """The sample has at most `max_examples` whole texts, and fewer if they would pass `max_bytes`.
+    """The sample has at most `max_examples` whole texts, of at most `max_bytes` together.
 
     `rate` and `smoothing` are FTRL's alpha and beta; `l1` and `l2` are the penalties.
     """
@@ -59,7 +59,8 @@ def draw_sample(docs: DataFrame, marks: DataFrame, settings: FitSettings) -> Sam
     """Draw distinct labelled texts by their hash, with equal room per class.
 
     `marks` are stored rows of a `label` and the `text_marks` of its document. The choice is made
-    among these, so that of all the texts only the chosen ones are ever moved.
+    among these, so that of all the texts only the chosen ones are ever moved. A class whose draw
+    overfills its share of `max_bytes` gives up its longest texts.
     """
     rows = marks.dropna(subset="label").select("label", "draw", "size")
     totals = rows.groupBy("label").agg(
@@ -78,7 +79,13 @@ def draw_sample(docs: DataFrame, marks: DataFrame, settings: FitSettings) -> Sam
 
     rates = F.map_from_arrays(F.lit(classes), F.lit([rate(total) for total in totals]))
     drawn = rows.withColumn("rank", F.col("draw") / rates[F.col("label")]).where("rank < 1")
-    chosen = drawn.distinct().orderBy("rank", "label").limit(settings.max_examples)
+    chosen = (
+        drawn.distinct()
+        .orderBy("rank", "label")
+        .limit(settings.max_examples)
+        .withColumn("used", F.sum("size").over(Window.partitionBy("label").orderBy("size", "draw")))
+        .where(F.col("used") <= settings.max_bytes / len(totals))
+    )
     texts = docs.select(readable("text").alias("text"), *text_marks())
     table = texts.join(F.broadcast(chosen), ["draw", "size"]).distinct().toArrow()
     table = table.sort_by([("draw", "ascending"), ("label", "ascending")])

@@ -64,6 +64,16 @@ def test_the_sample_is_bounded_distinct_and_keeps_rare_classes(spark):
     assert sample.targets.sum() == 1 and sample.class_rows.tolist() == [3000, 1]
 
 
+def test_a_huge_text_cannot_push_the_sample_past_its_bytes(spark):
+    short = [(i, prose(i, 5), "en") for i in range(300)]
+    huge = documents(spark, [prose(i, 2000) for i in range(40)]).select("text", *text_marks())
+    luckiest = huge.orderBy("draw").first().text
+    labelled = documents(spark, [*short, (300, luckiest, "en")]).withColumnRenamed("lang", "label")
+    marks = labelled.select("label", *text_marks())
+    texts = draw_sample(labelled, marks, FitSettings(max_bytes=5000)).texts.to_pylist()
+    assert len(texts) > 20 and sum(len(text.encode()) for text in texts) <= 5000
+
+
 def test_odd_rows_are_predicted_filtered_and_learned_from(spark, model):
     docs = odd_documents(spark)
     for fitted in (model, LanguageModel.fit(docs)):
