@@ -5,7 +5,10 @@ import numpy as np
 from starcast.layout import BUSINESS_INPUTS, TARGETS, USER_INPUTS
 from starcast.models.network import Network
 from starcast.models.symmetric_trees import SymmetricTrees
-from starcast.operators.batches import BLOCK_ROWS, zero_filled
+from starcast.operators.batches import zero_filled
+
+# The hidden layers of this many pairs stay in the processor's cache.
+_BLOCK_ROWS = 256
 
 
 class PairGrid:
@@ -28,40 +31,45 @@ class PairGrid:
             self.user_sums = self.user_sums @ first.weights + first.bias
         self.activate = first.activate
 
-        self.trees = trees
-        # User parts include where each tree starts among the leaves of all trees.
-        starts = np.arange(len(trees), dtype=np.int32) * trees.leaves.shape[1]
-        self.user_parts = trees.leaf_parts(USER_INPUTS)(users) + starts
+        self.leaves = trees.leaves
+        self.tree_starts = np.arange(len(trees)) * trees.leaves.shape[1]
+        self.user_parts = trees.leaf_parts(USER_INPUTS)(users)
         self.business_parts = trees.leaf_parts(BUSINESS_INPUTS)(businesses)
         self.estimate_parts = trees.leaf_parts(TARGETS)
+        self._tabulate_ceilings(trees.best_leaves(TARGETS).astype(np.float32))
 
-    def ceilings(self) -> np.ndarray:
-        """For each user and business, a raw score that no interaction estimates could exceed.
+    def _tabulate_ceilings(self, best: np.ndarray) -> None:
+        """Write the sum of the trees' best leaves as a user matrix times a business matrix.
 
-        Each tree has only a few different user parts. Tabulating those per business turns the
-        sum over trees into one matrix product.
+        A case is a tree with one of its user parts, of which each tree has only a few.
         """
-        in_use = np.bincount(self.user_parts.ravel()) > 0
-        cases = np.flatnonzero(in_use)
-        chosen = np.zeros((len(self.user_parts), len(cases)))
-        np.put_along_axis(chosen, (in_use.cumsum() - 1)[self.user_parts], 1, axis=1)
-        best, owners = self.trees.best_leaves(TARGETS), cases // self.trees.leaves.shape[1]
-        ceilings = np.empty((len(self.user_parts), len(self.business_parts)))
-        for start in range(0, len(self.business_parts), BLOCK_ROWS):
-            block = slice(start, start + BLOCK_ROWS)
-            leaves = cases + self.business_parts[block].take(owners, axis=1)
-            ceilings[:, block] = chosen @ best.take(leaves).T
-        return ceilings
+        cases, own = np.unique(self.user_parts + self.tree_starts, return_inverse=True)
+        self.user_cases = np.zeros((len(self.user_parts), len(cases)), np.float32)
+        np.put_along_axis(self.user_cases, own, 1, axis=1)
+        self.case_leaves = np.empty((len(self.business_parts), len(cases)), np.float32)
+        for start in range(0, len(self.business_parts), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
+            parts = self.business_parts[block].take(cases // best.shape[1], axis=1)
+            self.case_leaves[block] = best.take(cases + parts)
+        # The most that single precision can lose of a sum with a term per tree.
+        self.rounding = len(best) * np.finfo(np.float32).eps * np.abs(best).max(axis=1).sum()
+
+    def ceilings(self, users: slice = slice(None)) -> np.ndarray:
+        """For these users and each business, a raw score that no interaction estimates exceed."""
+        return np.add(self.user_cases[users] @ self.case_leaves.T, self.rounding, dtype=float)
 
     def scores(self, users: np.ndarray, businesses: np.ndarray) -> np.ndarray:
         """The raw scores of pairs, given as row numbers of their users and businesses."""
         scores = np.empty(len(users))
-        for start in range(0, len(users), BLOCK_ROWS):
-            block = slice(start, start + BLOCK_ROWS)
+        for start in range(0, len(users), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
             user, business = users[block], businesses[block]
-            values = self.activate(self.user_sums[user] + self.business_sums[business])
+            sums = self.business_sums[business]
+            sums += self.user_sums[user]
+            values = self.activate(sums)
             for layer in self.deeper:
                 values = layer.apply(values)
             leaves = self.user_parts[user] + self.business_parts[business]
-            scores[block] = self.trees.leaves.take(leaves + self.estimate_parts(values)).sum(axis=1)
+            leaves += self.estimate_parts(values)
+            scores[block] = self.leaves.take(leaves + self.tree_starts).sum(axis=1)
         return scores

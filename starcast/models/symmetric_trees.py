@@ -59,17 +59,22 @@ class SymmetricTrees:
         return asked @ (1 << np.arange(self.positions.shape[1]))
 
     def leaf_parts(self, names: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from just the named inputs to their share of the leaf numbers, row by row."""
-        places = [RATING_INPUTS.index(name) for name in names]
-        trees, levels = np.nonzero(np.isin(self.positions, places))
-        columns = np.array([places.index(place) for place in self.positions[trees, levels]], int)
-        borders = self.borders[trees, levels]
-        bits = np.zeros((len(trees), len(self)), np.float32)
-        bits[np.arange(len(trees)), trees] = 1 << levels
+        """A function from just the named inputs to their share of the leaf numbers, row by row.
+
+        An input's share depends only on how many of its borders it passes, so it is tabulated.
+        """
+        level_values, tables = 1 << np.arange(self.positions.shape[1], dtype=np.uint16), []
+        for name in names:
+            is_asked = self.positions == RATING_INPUTS.index(name)
+            borders = np.unique(self.borders[is_asked])
+            passed = is_asked & (np.append(borders, np.inf)[:, None, None] > self.borders)
+            tables.append((borders, passed @ level_values))
 
         def parts(values: np.ndarray) -> np.ndarray:
-            passed = values.take(columns, axis=1) > borders
-            return (passed.astype(np.float32) @ bits).astype(np.int32)
+            shares = np.zeros((len(values), len(self)), np.uint16)
+            for column, (borders, table) in zip(np.fmax(values.T, -np.inf), tables):
+                shares += table.take(np.searchsorted(borders, column), axis=0)
+            return shares
 
         return parts
 

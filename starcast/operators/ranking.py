@@ -33,6 +33,9 @@ _PRECISION = 1e9
 # Candidates are scored in growing waves, with a look at each list in between.
 _MAX_WAVE = 128
 
+# A tile's users are ranked a few at a time, so that only about this many ceilings are held.
+_HELD_CEILINGS = 2_000_000
+
 
 def _best_first() -> list[Column]:
     return [F.rint(F.col("prediction") * _PRECISION).desc(), F.col("business_id")]
@@ -73,13 +76,14 @@ def recommend(
     businesses: DataFrame,
     scorer: Scorer,
     count: int = LIST_LENGTH,
-    tile_users: int = 512,
-    tile_businesses: int = 8192,
+    tile_users: int = 1024,
+    tile_businesses: int = 32_768,
 ) -> DataFrame:
     """For each user, the best-predicted open businesses of their usual city not yet rated by them.
 
     Returns `user_id`, `rank`, `business_id` and `prediction`. The scorer needs a `Network`
-    and `SymmetricTrees`.
+    and `SymmetricTrees`. The tile sizes change only the cost: the more businesses a tile has, the
+    smaller the share of them that is scored, and each takes about 5 KB of a task's memory.
     """
     located = businesses.dropna(subset=list(PLACE))
     places = Dimension.stored(located.select("business_id", *PLACE), "business_id")
@@ -101,64 +105,74 @@ def recommend(
     return best.select("user_id", "rank", "business_id", "prediction")
 
 
-def _best_in_tile(
-    network: Network, trees: SymmetricTrees, count: int, people: pa.Table, offers: pa.Table
-) -> tuple:
-    """The best `count` offers for each user. Rows of `people` that name a business exclude it."""
-    is_user = people["business_id"].is_null()
-    users, rated = people.filter(is_user), people.filter(pc.invert(is_user))
-    offers = offers.sort_by("business_id")
-    grid = PairGrid(
-        network,
-        trees,
-        to_matrix(users["user_inputs"], len(USER_INPUTS)),
-        to_matrix(offers["business_inputs"], len(BUSINESS_INPUTS)),
-    )
-    size = len(offers)
-
-    def to_merits(scores: np.ndarray, offer: np.ndarray) -> np.ndarray:
-        """Turn scores, in place, into whole numbers that order by prediction and then by id."""
-        scores.clip(MIN_STARS, MAX_STARS, out=scores)
-        scores *= _PRECISION
-        np.rint(scores, out=scores)
-        scores *= size
-        scores += size - 1 - offer
-        return scores
-
-    def offer_of(merits: np.ndarray) -> np.ndarray:
-        return size - 1 - merits.astype(np.int64) % size
-
-    ceilings = grid.ceilings()
-    # A ceiling and its score are summed in different orders, so allow for rounding.
-    ceilings += 1 / _PRECISION
-    hopes = to_merits(ceilings, np.arange(size))
-    rated = rated.filter(pc.is_in(rated["business_id"], offers["business_id"]))
-    hopes[
-        pc.index_in(rated["user_id"], users["user_id"]).to_numpy(),
-        pc.index_in(rated["business_id"], offers["business_id"]).to_numpy(),
-    ] = -1
+def _to_merits(scores: np.ndarray, offer: np.ndarray, offers: int) -> np.ndarray:
+    """Turn scores, in place, into whole numbers that order by prediction and then by id."""
+    scores.clip(MIN_STARS, MAX_STARS, out=scores)
+    scores *= _PRECISION
+    np.rint(scores, out=scores)
+    scores *= offers
+    scores += offers - 1 - offer
+    return scores
+
+
+def _offer_of(merits: np.ndarray, offers: int) -> np.ndarray:
+    return offers - 1 - merits.astype(np.int64) % offers
+
+
+def _best_offers(grid: PairGrid, users: slice, rated: np.ndarray, count: int) -> tuple:
+    """User, offer and raw score of the best `count` offers of some of a grid's users.
+
+    The two rows of `rated` are the users and offers of the pairs to leave out.
+    """
+    ceilings = grid.ceilings(users)
+    size = ceilings.shape[1]
+    hopes = _to_merits(ceilings, np.arange(size), size)
+    rater, offer = rated[:, (users.start <= rated[0]) & (rated[0] < users.stop)]
+    hopes[rater - users.start, offer] = -1
     hopes.sort()
     queue = hopes[:, ::-1]
 
-    best, best_scores = np.full((len(users), count), -1.0), np.zeros((len(users), count))
+    best, best_scores = np.full((len(queue), count), -1.0), np.zeros((len(queue), count))
     start = 0
     while start < size:
         wave = queue[:, start : start + max(count, min(start // 2, _MAX_WAVE))]
         user, slot = np.nonzero(wave > best[:, -1:])
         if not len(user):
             break
-        offer = offer_of(wave[user, slot])
+        offer = _offer_of(wave[user, slot], size)
         merits, scores = np.full(wave.shape, -1.0), np.zeros(wave.shape)
-        scores[user, slot] = grid.scores(user, offer)
-        merits[user, slot] = to_merits(scores[user, slot], offer)
+        scores[user, slot] = grid.scores(users.start + user, offer)
+        merits[user, slot] = _to_merits(scores[user, slot], offer, size)
         merits, scores = np.hstack([best, merits]), np.hstack([best_scores, scores])
         kept = np.argsort(-merits)[:, :count]
         best, best_scores = np.take_along_axis(merits, kept, 1), np.take_along_axis(scores, kept, 1)
         start += wave.shape[1]
 
     user, slot = np.nonzero(best >= 0)
-    return (
-        users["user_id"].take(user),
-        offers["business_id"].take(offer_of(best[user, slot])),
-        best_scores[user, slot].clip(MIN_STARS, MAX_STARS),
+    return users.start + user, _offer_of(best[user, slot], size), best_scores[user, slot]
+
+
+def _best_in_tile(
+    network: Network, trees: SymmetricTrees, count: int, people: pa.Table, offers: pa.Table
+) -> tuple:
+    """The best `count` offers for each user. Rows of `people` that name a business exclude it."""
+    is_user = people["business_id"].is_null()
+    users, offers = people.filter(is_user), offers.sort_by("business_id")
+    grid = PairGrid(
+        network,
+        trees,
+        to_matrix(users["user_inputs"], len(USER_INPUTS)),
+        to_matrix(offers["business_inputs"], len(BUSINESS_INPUTS)),
+    )
+    visits = people.filter(pc.is_in(people["business_id"], offers["business_id"]))
+    rated = np.stack(
+        [pc.index_in(visits[key], side[key]).to_numpy() for key, side in zip(PAIR, (users, offers))]
     )
+    step = max(_HELD_CEILINGS // len(offers), 1)
+    lists = [
+        _best_offers(grid, slice(start, start + step), rated, count)
+        for start in range(0, len(users), step)
+    ]
+    user, offer, scores = map(np.concatenate, zip(*lists))
+    predictions = scores.clip(MIN_STARS, MAX_STARS)
+    return users["user_id"].take(user), offers["business_id"].take(offer), predictions

@@ -6,7 +6,7 @@ import pytest
 from starcast.layout import PLACE
 from starcast.models.network import Layer, Network
 from starcast.models.pair_grid import PairGrid
-from starcast.operators import neighbours
+from starcast.operators import neighbours, ranking
 from starcast.operators.clusters import segment
 from starcast.operators.neighbours import nearest_neighbours
 from starcast.operators.ranking import recommend
@@ -26,6 +26,12 @@ def test_recommendations_do_not_depend_on_the_tiling(spark, request, folder):
     assert_same_rows(found, run_sql(sql.statements()["recommend_businesses"], tables.folder))
 
 
+def test_recommendations_do_not_depend_on_how_many_ceilings_are_held(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "_HELD_CEILINGS", 40)
+    found = discovery.recommend_businesses(spark, small_dir)
+    assert_same_rows(found, run_sql(sql.statements()["recommend_businesses"], small_dir))
+
+
 @pytest.mark.parametrize("compressed", [False, True])
 def test_grid_scores_equal_plain_scores_and_stay_under_the_ceiling(spark, small_dir, compressed):
     scorer = saved_scorer(Tables(spark, small_dir))
