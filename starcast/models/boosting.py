@@ -12,7 +12,7 @@ from starcast.functions.ratings import SEED
 from starcast.functions.vectors import fill_missing
 from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS, RATING_VECTORS
 from starcast.operators.pairs import assemble_inputs
-from starcast.runtime import arranged, small_frame, task_count
+from starcast.runtime import arranged, compact_task_count, small_frame
 from starcast.sources.store import Output
 
 # MLlib trees reject NaN, so a missing input becomes a value below all real ones. Binning could
@@ -104,7 +104,7 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        table = arranged(table, settings.tasks or task_count(rows), "_row").persist()
+        table = arranged(table, settings.tasks or compact_task_count(rows), "_row").persist()
         try:
             flagged = _positions_to_flag(table, len(inputs))
             ensemble = trainer.fit(table.select("*", _features(len(inputs), flagged)))

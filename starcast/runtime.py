@@ -36,6 +36,10 @@ SESSION_DEFAULTS = {
 # An iterative fit gets a task for this many rows, unless its caller sets the number of tasks.
 TASK_ROWS = 10_000
 
+# Beyond this many tasks, `compact_task_count` lets each one grow, up to this many rows.
+FEW_TASKS = 6
+MAX_TASK_ROWS = 250_000
+
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 128 * 1024
 
@@ -102,6 +106,16 @@ def task_count(rows: int) -> int:
     return max(math.ceil(rows / TASK_ROWS), 1)
 
 
+def compact_task_count(rows: int) -> int:
+    """Like `task_count`, for a fit whose tasks each send a model-sized summary at every step.
+
+    That traffic follows the number of tasks, so it grows only with the root of the rows, until
+    the tasks reach `MAX_TASK_ROWS`.
+    """
+    plain = task_count(rows)
+    return max(min(plain, math.ceil(math.sqrt(FEW_TASKS * plain))), math.ceil(rows / MAX_TASK_ROWS))
+
+
 def arranged(frame: DataFrame, tasks: int, key: str) -> DataFrame:
     """Lay out rows by a unique key, so that a seeded fit does not depend on how they arrived."""
     dealt = frame.withColumn("_place", F.xxhash64(key)).repartition(tasks, "_place")
