@@ -57,7 +57,8 @@ def _alternate(
     """Refit businesses, then users, `sweeps` times, and return the users and the businesses.
 
     `refit(joined, side, other)` sees the pairs with the other side's current columns; at first
-    that is `first_guess`. For a side too large to broadcast, the pairs are shuffled only once.
+    that is `first_guess`. For a side too large to broadcast in every sweep, the pairs are
+    shuffled only once.
     """
     fitted: dict[str, Dimension] = {}
     usages: dict[str, KeyUsage] = {}
@@ -72,7 +73,7 @@ def _alternate(
                 keep_lazy = fitted[side].is_small and not is_due
                 fitted[side] = replace(fitted[side], rows=rows if keep_lazy else materialize(rows))
             else:
-                fitted[side] = Dimension.computed(rows, f"{side}_id")
+                fitted[side] = replace(Dimension.computed(rows, f"{side}_id"), versions=sweeps)
                 if not fitted[side].is_small:
                     (usages[side],) = key_usage(pairs, fitted[side].keys).values()
                     settled[side] = usages[side].settle(pairs)

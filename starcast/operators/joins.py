@@ -136,11 +136,15 @@ def row_salt(rows: DataFrame, splits: Column | int) -> Column:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table with at most one row per key, and its measured size."""
+    """A table with at most one row per key, and its measured size.
+
+    An iteration that joins one version of the rows after another gives their number as `versions`.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
+    versions: int = 1
 
     @classmethod
     def stored(
@@ -161,8 +165,8 @@ class Dimension:
 
     @property
     def is_small(self) -> bool:
-        """Whether the rows may be broadcast."""
-        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
+        """Whether the rows may be broadcast. The limit holds for all their versions together."""
+        return self.size_bytes * self.versions <= broadcast_limit(self.rows.sparkSession)
 
     def join_onto(self, facts: DataFrame, usage: KeyUsage | None) -> DataFrame:
         """Left-join onto facts, whose `usage` of the key must be given unless the rows are small.

@@ -1,10 +1,14 @@
 """What fits shuffle, broadcast and hold in memory as their input grows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast import runtime
 from starcast.models import boosting
 from starcast.models.boosting import BoostedTrees, BoostingSettings
+from starcast.models.factors import fit_biases
+from starcast.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.comparison import assert_same_rows
 
 
 def test_compact_tasks_grow_slowly_but_stay_bounded_in_size():
@@ -23,3 +27,17 @@ def test_a_large_tree_fit_exchanges_few_histograms(spark, monkeypatch):
     for settings, tasks in ((BoostingSettings(), 25), (BoostingSettings(tasks=3), 3)):
         with pytest.raises(InterruptedError, match=f"^{tasks}$"):
             BoostedTrees.fit(examples, ["fans"], settings, rows=1_000_000)
+
+
+def test_the_broadcast_limit_holds_for_all_sweeps_together(spark, no_broadcast, monkeypatch):
+    ratings = spark.range(600).selectExpr(
+        "string(id % 200) user_id", "string(id % 7) business_id", "double(1 + id % 3) true_star"
+    )
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 1_000_000)
+    expected = fit_biases(ratings, sweeps=3)
+
+    sent, broadcast = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.add(rows.columns[0]) or broadcast(rows))
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 10_000)
+    assert_same_rows(fit_biases(ratings, sweeps=3), expected)
+    assert sent == {"business_id"}
