@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,16 @@ from starcast.functions.ratings import SEED
 from starcast.functions.vectors import fill_missing
 from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS, RATING_VECTORS
 from starcast.operators.pairs import assemble_inputs
-from starcast.runtime import arranged, compact_task_count, small_frame
+from starcast.runtime import arranged, compact_task_count, cores, small_frame
 from starcast.sources.store import Output
 
 # MLlib trees reject NaN, so a missing input becomes a value below all real ones. Binning could
 # still merge a rare one with its neighbours, which is why it also gets a flag of its own.
 MISSING = -1e30
 
+# MLlib caches about 500 bytes per example. Fits that run side by side share this many per core.
+CACHED_ROWS_PER_CORE = 500_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -41,6 +45,11 @@ def merge_repeats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits of this many examples can run without pushing each other out of memory."""
+    return max(cores(spark) * CACHED_ROWS_PER_CORE // max(rows, 1), 1)
+
+
 def _filled(inputs: Sequence[str]) -> Column:
     return fill_missing(assemble_inputs(inputs), len(inputs), MISSING).alias("_values")
 
@@ -104,7 +113,9 @@ class BoostedTrees:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        table = arranged(table, settings.tasks or compact_task_count(rows), "_row").persist()
+        table = arranged(table, settings.tasks or compact_task_count(rows), "_row")
+        # Memory is left to MLlib's binned copy, which every level of every tree reads again.
+        table.persist(StorageLevel.DISK_ONLY)
         try:
             flagged = _positions_to_flag(table, len(inputs))
             ensemble = trainer.fit(table.select("*", _features(len(inputs), flagged)))

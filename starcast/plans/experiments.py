@@ -25,7 +25,7 @@ from starcast.layout import (
     USER_INPUTS,
     profile_inputs,
 )
-from starcast.models.boosting import BoostedTrees, BoostingSettings, merge_repeats
+from starcast.models.boosting import BoostedTrees, BoostingSettings, fits_at_once, merge_repeats
 from starcast.models.embedder import CategoryEmbedder, EmbeddingSettings, embeddable, weigh_vectors
 from starcast.models.factors import FactorModel, FactorSettings, fit_biases
 from starcast.models.recommender import rating_examples, training_pairs
@@ -186,6 +186,7 @@ def tune_category_embedding(
         lambda: user_vectors(user_features(tables["user_profiles"])),
         *(partial(learn, size) for size in sizes),
     )
+    rows = training.count()
 
     def folder_of(size: int, smoothing: float) -> Workspace:
         return Workspace(spark, workspace.path(f"embedding_trials/{size}_{smoothing}"))
@@ -194,7 +195,7 @@ def tune_category_embedding(
         settings, folder = EmbeddingSettings(size, smoothing), folder_of(size, smoothing)
         embedded = folder.store_embedding(businesses, vectors, settings)
         profiles, inputs = Profiles(business_vectors(embedded, size), users), profile_inputs(size)
-        model = BoostedTrees.fit(profiles.attach(training), inputs, trees, training.count())
+        model = BoostedTrees.fit(profiles.attach(training), inputs, trees, rows)
         scored = with_ratings(profiles.attach(ratings.where(fold(seed) == "validation")), model)
         predictions = scored.select(*PAIR, "true_star", "prediction")
         stored = folder["validation_predictions"].write(predictions)
@@ -204,7 +205,8 @@ def tune_category_embedding(
         return size, smoothing, len(inputs), weight, *errors
 
     grid = product(zip(sizes, learned), smoothings)
-    results = together(spark, *(partial(trial, *sized, smoothing) for sized, smoothing in grid))
+    trials = (partial(trial, *sized, smoothing) for sized, smoothing in grid)
+    results = together(spark, *trials, at_once=fits_at_once(spark, rows))
     _, *best = min((error, size, smoothing) for size, smoothing, *_, error, _ in results)
     winner = CategoryEmbedder.load(spark, folder_of(*best).path("embedder"))
     winner.save(workspace.path("chosen_embedder"))

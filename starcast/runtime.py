@@ -138,10 +138,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(tasks)
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Submit the Spark jobs of independent steps side by side and return the steps' results."""
+def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 0) -> list:
+    """Submit the Spark jobs of independent steps side by side and return the steps' results.
+
+    With `at_once`, only so many steps run at a time.
+    """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(inherit(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -1,5 +1,7 @@
 """What fits shuffle, broadcast and hold in memory as their input grows."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from starcast.models import boosting
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import fit_biases
 from starcast.operators.joins import BROADCAST_LIMIT_SETTING
+from starcast.plans import experiments
 from tests.comparison import assert_same_rows
 
 
@@ -41,3 +44,28 @@ def test_the_broadcast_limit_holds_for_all_sweeps_together(spark, no_broadcast,
     spark.conf.set(BROADCAST_LIMIT_SETTING, 10_000)
     assert_same_rows(fit_biases(ratings, sweeps=3), expected)
     assert sent == {"business_id"}
+
+
+@pytest.fixture
+def fitting_threads(monkeypatch):
+    """The threads that fit trees, in a cluster whose memory one fit fills."""
+    threads, fit = set(), BoostedTrees.fit
+
+    def noted(*arguments, **options):
+        threads.add(threading.get_ident())
+        return fit(*arguments, **options)
+
+    monkeypatch.setattr(BoostedTrees, "fit", noted)
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 0)
+    return threads
+
+
+def test_only_small_fits_run_side_by_side(spark):
+    assert boosting.fits_at_once(spark, 0) >= boosting.fits_at_once(spark, 100_000) >= 4
+    assert boosting.fits_at_once(spark, 10**10) == 1
+
+
+def test_large_embedding_trials_take_turns(spark, small_dir, fitting_threads):
+    trees = BoostingSettings(tree_count=1)
+    report = experiments.tune_category_embedding(spark, small_dir, sizes=[4], trees=trees)
+    assert report.count() == 2 and len(fitting_threads) == 1
