@@ -9,7 +9,7 @@ from starcast.functions.ratings import SEED
 from starcast.functions.tags import split_tags
 from starcast.layout import EMBEDDING_SIZE
 from starcast.operators.tags import CONTEXT, MIN_COUNT, tag_counts
-from starcast.runtime import materialize, small_frame, task_count
+from starcast.runtime import compact_task_count, materialize, small_frame
 from starcast.sources.tables import schema_of
 
 # Training makes this many passes, at a rate that starts here and falls to zero.
@@ -51,7 +51,7 @@ def learn_tag_vectors(
         maxIter=PASSES,
         stepSize=STARTING_RATE,
         maxSentenceLength=_UNLIMITED_LENGTH,
-        numPartitions=tasks or task_count(tag_total),
+        numPartitions=tasks or compact_task_count(tag_total),
         seed=seed,
     )
     learned = trainer.fit(businesses.select(split_tags("categories").alias("tags"))).getVectors()

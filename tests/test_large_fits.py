@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast import runtime
-from starcast.models import boosting
+from starcast.models import boosting, word_vectors
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import fit_biases
 from starcast.operators.joins import BROADCAST_LIMIT_SETTING
@@ -69,3 +69,13 @@ def test_large_embedding_trials_take_turns(spark, small_dir, fitting_threads):
     trees = BoostingSettings(tree_count=1)
     report = experiments.tune_category_embedding(spark, small_dir, sizes=[4], trees=trees)
     assert report.count() == 2 and len(fitting_threads) == 1
+
+
+def test_a_large_tag_corpus_exchanges_few_copies_of_the_vectors(spark, monkeypatch):
+    def report_tasks(trainer, _):
+        raise InterruptedError(trainer.getNumPartitions())
+
+    monkeypatch.setattr(word_vectors.Word2Vec, "fit", report_tasks)
+    businesses = spark.range(250_000).selectExpr("string(id) business_id", "'A,B,C,D' categories")
+    with pytest.raises(InterruptedError, match="^25$"):
+        word_vectors.learn_tag_vectors(businesses)
