@@ -1,20 +1,21 @@
 """Data-parallel training of the interaction model, with early stopping.
 
-The examples are shuffled once into cached shards. A round is then one Spark job: every task
-makes a pass of mini-batch steps over its shard, and the resulting weights are averaged (local
+The examples are shuffled once into cached shards. A round is then one Spark job: every shard
+gets a pass of mini-batch steps from the same start, and the resulting weights are averaged (local
 SGD; Stich, ICLR 2019). Only weights and error sums leave the executors.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise, takewhile
+from itertools import count, groupby, islice, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import pack
@@ -29,7 +30,7 @@ from starcast.operators.batches import (
     side_by_side,
     zero_filled,
 )
-from starcast.runtime import materialize, task_count
+from starcast.runtime import compact_task_count, materialize, task_count
 
 # Training stops after this many rounds without a lower holdout error, or at the maximum.
 PATIENCE = 5
@@ -48,7 +49,7 @@ class NetworkSettings:
 
     After each round the learning rate is multiplied by `cooling`. A round counts as better only
     if it lowers the best holdout error by over `min_gain` of it. The examples are dealt to `tasks`
-    shards; by default their number grows with the examples.
+    shards; by default their number grows with the examples, and a task takes several of many.
     """
 
     hidden: tuple[int, ...] = (64, 32)
@@ -114,15 +115,16 @@ def train_network(
     unit = math.sqrt(np.diag(spread.covariance)[_INPUTS:].mean()) or 1.0
     layers = _scale_outputs(network.layers[len(scaling) :], 1 / unit)
     shard_count = settings.tasks or task_count(int(spread.weight))
-    shards = _to_shards(blocks, shard_count, Network(scaling), unit).persist()
+    tasks = settings.tasks or compact_task_count(int(spread.weight))
+    shards = _to_shards(blocks, shard_count, tasks, Network(scaling), unit).persist()
     paces = _paces(settings, spread.weight / shard_count)
     try:
         curve: list[Progress] = []
         # Each job measures the weights it is given while it trains the next ones.
-        _, trained = _run_round(shards, shard_count, layers, next(paces))
+        _, trained = _run_round(shards, tasks, layers, next(paces))
         while not curve or not should_stop(curve[-1], settings):
             layers = trained
-            errors, trained = _run_round(shards, shard_count, layers, next(paces))
+            errors, trained = _run_round(shards, tasks, layers, next(paces))
             curve.append(next_progress(curve, *(errors * unit**2).tolist(), settings.min_gain))
     finally:
         shards.unpersist()
@@ -156,16 +158,27 @@ def _fitted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield np.hstack([np.arcsinh(inputs), targets], dtype=float), 1.0 - held_out
 
 
-def _to_shards(blocks: DataFrame, shard_count: int, scaling: Network, unit: float) -> DataFrame:
-    """The blocks in random order, merged into larger ones, with inputs and targets scaled."""
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The number of each shard in a task, and its blocks one by one."""
+    return groupby(in_pieces(batches, 1), lambda block: block["shard"][0].as_py())
+
+
+def _to_shards(
+    blocks: DataFrame, shard_count: int, tasks: int, scaling: Network, unit: float
+) -> DataFrame:
+    """Each shard's blocks in random order, merged into larger ones, inputs and targets scaled."""
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inputs, targets, held_out in map(_rows_in, in_pieces(batches, _BLOCKS_AT_ONCE)):
-            rows = np.column_stack([scaling.predict(inputs), targets / unit, held_out])
-            yield pa.record_batch({"block": [rows.astype(np.float32).tobytes()]})
+        for shard, own in _by_shard(batches):
+            while merged := list(islice(own, _BLOCKS_AT_ONCE)):
+                inputs, targets, held_out = _rows_in(pa.concat_batches(merged))
+                rows = np.column_stack([scaling.predict(inputs), targets / unit, held_out])
+                block = rows.astype(np.float32).tobytes()
+                yield pa.record_batch({"shard": [shard], "block": [block]})
 
-    mixed = blocks.repartition(shard_count, "place").sortWithinPartitions("place")
-    return mixed.mapInArrow(scale, "block binary")
+    numbered = blocks.withColumn("shard", F.pmod(F.hash("place"), F.lit(shard_count)))
+    mixed = numbered.repartitionById(tasks, "shard").sortWithinPartitions("shard", "place")
+    return mixed.mapInArrow(scale, "shard bigint, block binary")
 
 
 def _new_network(spread: Moments, settings: NetworkSettings) -> Network:
@@ -221,7 +234,7 @@ def _as_layers(parameters: np.ndarray, like: Sequence[Layer]) -> list[Layer]:
 
 
 class _Learner:
-    """One task's copy of the weights, moved by Adam with decoupled weight decay."""
+    """One shard's copy of the weights, moved by Adam with decoupled weight decay."""
 
     def __init__(self, layers: Sequence[Layer], pace: _Pace):
         self.pace, self.steps = pace, 0
@@ -256,23 +269,26 @@ class _Learner:
 
 
 def _run_round(
-    shards: DataFrame, shard_count: int, layers: Sequence[Layer], pace: _Pace
+    shards: DataFrame, tasks: int, layers: Sequence[Layer], pace: _Pace
 ) -> tuple[np.ndarray, list[Layer]]:
     """The fit and holdout errors of `layers`, and the layers after one more pass."""
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        random = np.random.default_rng([*pace.seed, TaskContext.get().partitionId()])
+    def train_shard(shard: int, blocks: Iterable[pa.RecordBatch]) -> tuple:
+        random = np.random.default_rng([*pace.seed, shard])
         learner = _Learner(layers, pace)
         given = Network(tuple(_as_layers(learner.parameters.copy(), layers)))
         rows, errors = np.zeros(2), np.zeros(2)
-        for inputs, targets, side in map(_rows_in, in_pieces(batches, 1)):
+        for inputs, targets, side in map(_rows_in, blocks):
             rows += np.bincount(side, minlength=2)
             errors += np.bincount(side, np.square(given.predict(inputs) - targets).mean(axis=1), 2)
             order = random.permutation(np.flatnonzero(~side))
             steps = max(1, round(len(order) / pace.batch_rows))
             for chosen in filter(len, np.array_split(order, steps)):
                 learner.step(inputs[chosen], targets[chosen])
-        yield rows, errors, rows[0] * learner.parameters.astype(float)
+        return rows, errors, rows[0] * learner.parameters.astype(float)
+
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return (train_shard(shard, blocks) for shard, blocks in _by_shard(batches))
 
-    rows, errors, weighted = reduce_partitions(shards, train_shard, partitions=shard_count)
+    rows, errors, weighted = reduce_partitions(shards, train_shards, partitions=tasks)
     return errors / np.where(rows > 0, rows, np.nan), _as_layers(weighted / rows[0], layers)

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import runtime
 from starcast.layout import PAIR, TARGETS
+from starcast.models import network_training
 from starcast.models.network import load_network, network_from_table
 from starcast.models.network_training import (
     NetworkSettings,
@@ -54,6 +56,21 @@ def test_shards_learn_a_non_linear_function_and_can_go_on(curved_examples):
     assert second.curve[-1].holdout_mse < 0.05 * variance
 
 
+def test_many_shards_share_tasks_and_learn_the_same(curved_examples, monkeypatch):
+    tasks, reduce_partitions = [], network_training.reduce_partitions
+
+    def noted(shards, *arguments, **options):
+        tasks.append(shards.rdd.getNumPartitions())
+        return reduce_partitions(shards, *arguments, **options)
+
+    monkeypatch.setattr(network_training, "reduce_partitions", noted)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 400)
+    shared = train_network(curved_examples, NetworkSettings(max_rounds=2))
+    apart = train_network(curved_examples, NetworkSettings(max_rounds=2, tasks=24))
+    assert tasks == [12] * 3 + [24] * 3
+    assert np.array(shared.curve) == pytest.approx(np.array(apart.curve))
+
+
 def test_held_out_targets_do_not_move_the_weights(curved_examples):
     spoiled = curved_examples.withColumn("likes", F.expr("if(is_holdout, 9999, likes)"))
     run = train_network(spoiled, NetworkSettings(max_rounds=4))
