@@ -120,13 +120,14 @@ def tune_rating_model(
     training, examples, means = _examples(spark, data_dir, seed)
     if set(means) != set(FOLDS):
         return small_frame(spark, [], schema)
-    test = examples.where("fold = 'test'")
+    test, pair_count = examples.where("fold = 'test'"), training.count()
 
     def fit(depth: int) -> BoostedTrees:
         settings = BoostingSettings(max(tree_counts), depth, seed=seed, tasks=tasks)
-        return BoostedTrees.fit(training, settings=settings)
+        return BoostedTrees.fit(training, settings=settings, rows=pair_count)
 
-    largest = dict(zip(depths, together(spark, *(partial(fit, depth) for depth in depths))))
+    fits = (partial(fit, depth) for depth in depths)
+    largest = dict(zip(depths, together(spark, *fits, at_once=fits_at_once(spark, pair_count))))
     models = {(depth, size): largest[depth].first(size) for depth in depths for size in tree_counts}
     predictions = materialize(
         _predict_with_each(examples.where("fold != 'test'"), models, ("max_depth", "tree_count"))
@@ -226,8 +227,10 @@ def retrain_feature_ablation(
     """
     training, examples, means = _examples(spark, data_dir, seed)
     validation = examples.where((F.col("fold") == "validation") & F.lit("train" in means))
-    fit = partial(BoostedTrees.fit, training, settings=trees)
-    fitted = together(spark, *(partial(fit, inputs) for inputs in FEATURE_SETS.values()))
+    rows = training.count()
+    fit = partial(BoostedTrees.fit, training, settings=trees, rows=rows)
+    fits = (partial(fit, inputs) for inputs in FEATURE_SETS.values())
+    fitted = together(spark, *fits, at_once=fits_at_once(spark, rows))
     models = {(name, len(model.inputs)): model for name, model in zip(FEATURE_SETS, fitted)}
     predictions = Workspace(spark, output_dir)["ablation_predictions"].write(
         _predict_with_each(validation, models, ("feature_set", "input_count"))

@@ -71,6 +71,17 @@ def test_large_embedding_trials_take_turns(spark, small_dir, fitting_threads):
     assert report.count() == 2 and len(fitting_threads) == 1
 
 
+def test_large_feature_sets_take_turns(spark, small_dir, fitting_threads):
+    trees = BoostingSettings(tree_count=1)
+    report = experiments.retrain_feature_ablation(spark, small_dir, trees=trees)
+    assert report.count() == 4 and len(fitting_threads) == 1
+
+
+def test_large_fits_of_each_depth_take_turns(spark, small_dir, fitting_threads):
+    report = experiments.tune_rating_model(spark, small_dir, tree_counts=[1])
+    assert report.count() == 2 and len(fitting_threads) == 1
+
+
 def test_a_large_tag_corpus_exchanges_few_copies_of_the_vectors(spark, monkeypatch):
     def report_tasks(trainer, _):
         raise InterruptedError(trainer.getNumPartitions())
