@@ -29,7 +29,10 @@ def fill_missing(vector: Column | str, width: int, filler: float = 0.0) -> Colum
     """Replace null and NaN entries; a null vector becomes `width` fillers."""
     value = F.lit(float(filler))
     filled = F.transform(vector, lambda entry: F.coalesce(F.nanvl(entry, value), value))
-    return F.coalesce(filled, F.array_repeat(value, width))
+    # The search is compiled, where `transform` is interpreted. It gives null if an entry is null.
+    is_whole = ~F.array_contains(vector, float("nan"))
+    whole = F.when(is_whole, F.col(vector) if isinstance(vector, str) else vector)
+    return F.coalesce(whole, filled, F.array_repeat(value, width))
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

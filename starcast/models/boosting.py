@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import SEED
 from starcast.functions.vectors import fill_missing
-from starcast.layout import MAX_STARS, MIN_STARS, RATING_INPUTS, RATING_VECTORS
+from starcast.layout import INPUT_GROUPS, MAX_STARS, MIN_STARS, RATING_INPUTS, RATING_VECTORS
 from starcast.operators.pairs import assemble_inputs
 from starcast.runtime import arranged, compact_task_count, cores, small_frame
 from starcast.sources.store import Output
@@ -23,6 +24,8 @@ MISSING = -1e30
 # MLlib caches about 500 bytes per example. Fits that run side by side share this many per core.
 CACHED_ROWS_PER_CORE = 500_000
 
+_GROUP_OF = {name: group for group, names in INPUT_GROUPS.items() for name in names}
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -51,7 +54,10 @@ def fits_at_once(spark: SparkSession, rows: int) -> int:
 
 
 def _filled(inputs: Sequence[str]) -> Column:
-    return fill_missing(assemble_inputs(inputs), len(inputs), MISSING).alias("_values")
+    """The inputs as `_values`. Filling group by group spares rewriting those without gaps."""
+    groups = (list(names) for _, names in groupby(inputs, _GROUP_OF.get))
+    filled = (fill_missing(assemble_inputs(names), len(names), MISSING) for names in groups)
+    return F.concat(*filled).alias("_values")
 
 
 def _features(width: int, flagged: Sequence[int]) -> Column:

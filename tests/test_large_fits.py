@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast import runtime
+from starcast.functions.vectors import fill_missing
 from starcast.models import boosting, word_vectors
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import fit_biases
@@ -90,3 +91,15 @@ def test_a_large_tag_corpus_exchanges_few_copies_of_the_vectors(spark, monkeypat
     businesses = spark.range(250_000).selectExpr("string(id) business_id", "'A,B,C,D' categories")
     with pytest.raises(InterruptedError, match="^25$"):
         word_vectors.learn_tag_vectors(businesses)
+
+
+def test_only_vectors_with_gaps_are_rewritten(spark, monkeypatch):
+    vectors = [[1.0, 2.0], [1.0, None], [float("nan"), 2.0], [None, float("nan")], None]
+    rows = spark.createDataFrame(enumerate(vectors), "id int, vector array<double>").orderBy("id")
+
+    def filled() -> list:
+        return [vector for (vector,) in rows.select(fill_missing("vector", 2, 9)).collect()]
+
+    assert filled() == [[1, 2], [1, 9], [9, 2], [9, 9], [9, 9]]
+    monkeypatch.setattr(F, "transform", lambda *_: F.array(F.lit(-1.0)))
+    assert filled() == [[1, 2], [-1], [-1], [-1], [-1]]
