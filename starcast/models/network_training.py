@@ -24,6 +24,7 @@ from starcast.models.network import Layer, Network
 from starcast.models.scaler import VARIANCE_FLOOR
 from starcast.operators.batches import (
     Moments,
+    batches_up_to,
     in_pieces,
     matrix_moments,
     reduce_partitions,
@@ -42,6 +43,9 @@ _ROW_WIDTH = _INPUTS + len(TARGETS) + 1
 _BLOCK_ROWS = 64
 _BLOCKS_AT_ONCE = 128
 
+# Spark counts a block as one row, so its limit on the rows of a batch does not keep batches small.
+_BATCH_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -105,6 +109,11 @@ def train_network(
     decide when to stop. Layers ahead of the first ReLU scale the inputs and are not trained.
     The default rate suits networks made here; one trained elsewhere may need a far smaller one.
     """
+    with batches_up_to(examples.sparkSession, _BATCH_BYTES):
+        return _train(examples, settings, start)
+
+
+def _train(examples: DataFrame, settings: NetworkSettings, start: Network | None) -> TrainingRun:
     blocks = materialize(_to_blocks(examples, settings.seed))
     spread = matrix_moments(blocks, _fitted_rows, _ROW_WIDTH - 1, blocks.rdd.getNumPartitions())
     network = start or _new_network(spread, settings)

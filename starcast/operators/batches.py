@@ -3,12 +3,13 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 512
@@ -16,6 +17,22 @@ BLOCK_ROWS = 512
 # No more partial results than this are ever collected.
 _MAX_COLLECTED = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def batches_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Within the block, the session ends a batch for Python once it holds `limit` bytes."""
+    earlier = spark.conf.get(BATCH_BYTES_SETTING)
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(earlier) <= limit:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, earlier)
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One matrix row per vector. Null entries and null vectors become NaN."""

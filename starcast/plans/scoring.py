@@ -60,7 +60,9 @@ def score_pairs(
         lambda: load_rating_model(tables, rating_model),
     )
     run, _, profiles = store_interaction_model(tables, workspace, network, seed)
-    scored = with_ratings(with_interactions(profiles.attach(pairs), run.network), trees)
+    # In one stage, the two models would hold two Python workers for every task.
+    estimated = materialize(with_interactions(profiles.attach(pairs), run.network))
+    scored = with_ratings(estimated, trees)
     estimates = unpack("interaction_inputs", TARGETS)
     stored = workspace["scored_pairs"].write(scored.select(*PAIR, *estimates, "prediction"))
     write_predictions(stored, prediction_path)

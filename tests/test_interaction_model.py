@@ -16,6 +16,7 @@ from starcast.models.network_training import (
 )
 from starcast.models.recommender import interaction_examples
 from starcast.models.scaler import Scaler
+from starcast.operators.batches import BATCH_BYTES_SETTING, reduce_partitions
 from starcast.operators.scoring import with_interactions
 from starcast.plans import datasets, sql, training
 from starcast.plans.assets import Workspace
@@ -57,7 +58,7 @@ def test_shards_learn_a_non_linear_function_and_can_go_on(curved_examples):
 
 
 def test_many_shards_share_tasks_and_learn_the_same(curved_examples, monkeypatch):
-    tasks, reduce_partitions = [], network_training.reduce_partitions
+    tasks = []
 
     def noted(shards, *arguments, **options):
         tasks.append(shards.rdd.getNumPartitions())
@@ -71,6 +72,20 @@ def test_many_shards_share_tasks_and_learn_the_same(curved_examples, monkeypatch
     assert np.array(shared.curve) == pytest.approx(np.array(apart.curve))
 
 
+def test_a_large_task_reaches_python_in_small_batches(spark, curved_examples, monkeypatch):
+    largest, setting = [], spark.conf.get(BATCH_BYTES_SETTING)
+
+    def measured(shards, *arguments, **options):
+        largest.extend(reduce_partitions(shards, lambda given: ((b.nbytes,) for b in given), max))
+        return reduce_partitions(shards, *arguments, **options)
+
+    monkeypatch.setattr(network_training, "reduce_partitions", measured)
+    examples = curved_examples.withColumn("copy", F.expr("explode(sequence(1, 8))"))
+    train_network(examples, NetworkSettings(max_rounds=1, tasks=1))
+    assert max(largest) < 12 * 1024 * 1024
+    assert spark.conf.get(BATCH_BYTES_SETTING) == setting
+
+
 def test_held_out_targets_do_not_move_the_weights(curved_examples):
     spoiled = curved_examples.withColumn("likes", F.expr("if(is_holdout, 9999, likes)"))
     run = train_network(spoiled, NetworkSettings(max_rounds=4))

@@ -8,6 +8,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from starcast.layout import PAIR, RATING_INPUTS, TARGETS
+from starcast.models.network_training import NetworkSettings
 from starcast.models.symmetric_trees import trees_from_table
 from starcast.operators.scoring import with_ratings
 from starcast.plans import scoring
@@ -87,3 +88,14 @@ def test_main_run_feeds_fresh_estimates_to_the_saved_trees(spark, small_dir, sco
     written = read_predictions(spark, str(tmp_path / "out"))
     assert rows_of(written) == rows_of(scored.drop(*TARGETS))
     assert_same_rows(written, expected.select(*written.columns))
+
+
+def test_main_run_needs_one_python_worker_per_task(spark, small_dir, tmp_path, monkeypatch):
+    def report_workers(pairs, model):
+        raise InterruptedError(final_plan(with_ratings(pairs, model)).count("ArrowEvalPython"))
+
+    monkeypatch.setattr(scoring, "with_ratings", report_workers)
+    pair_file = samples.write_pair_file(tmp_path / "pairs.csv", small_dir, "ratings", "stars")
+    network = NetworkSettings(max_rounds=1)
+    with pytest.raises(InterruptedError, match="^1$"):
+        scoring.score_pairs(spark, small_dir, pair_file, str(tmp_path / "out"), network=network)
