@@ -7,6 +7,7 @@ SGD; Stich, ICLR 2019). Only weights and error sums leave the executors.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import count, groupby, islice, pairwise, takewhile
 from typing import NamedTuple
@@ -31,7 +32,7 @@ from starcast.operators.batches import (
     side_by_side,
     zero_filled,
 )
-from starcast.runtime import compact_task_count, materialize, task_count
+from starcast.runtime import at_most, compact_task_count, materialize, task_count
 
 # Training stops after this many rounds without a lower holdout error, or at the maximum.
 PATIENCE = 5
@@ -46,6 +47,14 @@ _BLOCKS_AT_ONCE = 128
 # Spark counts a block as one row, so its limit on the rows of a batch does not keep batches small.
 _BATCH_BYTES = 8 * 1024 * 1024
 
+# Examples are several times as large as the shuffled rows that they are joined from. Where they
+# stay in the join's tasks, those are kept short, so that a round keeps all cores busy to its end.
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_JOIN_TASK_BYTES = 16 * 1024 * 1024
+
+# Partitions with fewer shards than this would make them uneven in size and poorly mixed.
+_MIN_SHARDS_IN_PLACE = 3
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -101,21 +110,32 @@ def should_stop(progress: Progress, settings: NetworkSettings) -> bool:
 
 
 def train_network(
-    examples: DataFrame, settings: NetworkSettings = NetworkSettings(), start: Network | None = None
+    examples: DataFrame,
+    settings: NetworkSettings = NetworkSettings(),
+    start: Network | None = None,
+    scattered: bool = False,
 ) -> TrainingRun:
     """Fit the four targets under squared error, from scratch or onward from `start`.
 
     `examples` has the profile vectors, the target columns and `is_holdout`. Held-out rows only
     decide when to stop. Layers ahead of the first ReLU scale the inputs and are not trained.
     The default rate suits networks made here; one trained elsewhere may need a far smaller one.
+
+    `scattered` says that a hash has dealt the examples to their partitions, as a large join does.
+    Unless `tasks` is set, each partition then forms shards of its own, and nothing moves again.
     """
-    with batches_up_to(examples.sparkSession, _BATCH_BYTES):
-        return _train(examples, settings, start)
+    spark, in_place = examples.sparkSession, scattered and not settings.tasks
+    with batches_up_to(spark, _BATCH_BYTES):
+        with at_most(spark, _TASK_BYTES_SETTING, _JOIN_TASK_BYTES) if in_place else nullcontext():
+            blocks = materialize(_to_blocks(examples, settings.seed))
+        return _train(blocks, settings, start, in_place)
 
 
-def _train(examples: DataFrame, settings: NetworkSettings, start: Network | None) -> TrainingRun:
-    blocks = materialize(_to_blocks(examples, settings.seed))
-    spread = matrix_moments(blocks, _fitted_rows, _ROW_WIDTH - 1, blocks.rdd.getNumPartitions())
+def _train(
+    blocks: DataFrame, settings: NetworkSettings, start: Network | None, in_place: bool
+) -> TrainingRun:
+    tasks = blocks.rdd.getNumPartitions()
+    spread = matrix_moments(blocks, _fitted_rows, _ROW_WIDTH - 1, tasks)
     network = start or _new_network(spread, settings)
     if not spread.weight:
         return TrainingRun(network, [])
@@ -124,8 +144,12 @@ def _train(examples: DataFrame, settings: NetworkSettings, start: Network | None
     unit = math.sqrt(np.diag(spread.covariance)[_INPUTS:].mean()) or 1.0
     layers = _scale_outputs(network.layers[len(scaling) :], 1 / unit)
     shard_count = settings.tasks or task_count(int(spread.weight))
-    tasks = settings.tasks or compact_task_count(int(spread.weight))
-    shards = _to_shards(blocks, shard_count, tasks, Network(scaling), unit).persist()
+    if in_place and shard_count >= _MIN_SHARDS_IN_PLACE * tasks:
+        dealt = _deal_in_place(blocks, spread.weight / shard_count)
+    else:
+        tasks = settings.tasks or compact_task_count(int(spread.weight))
+        dealt = _deal_by_shuffle(blocks, shard_count, tasks)
+    shards = _to_shards(dealt, Network(scaling), unit).persist()
     paces = _paces(settings, spread.weight / shard_count)
     try:
         curve: list[Progress] = []
@@ -148,11 +172,15 @@ def _to_blocks(examples: DataFrame, seed: int) -> DataFrame:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in filter(len, batches):
             rows = random.permutation(zero_filled(side_by_side(batch, vectors)).astype(np.float32))
-            blocks = [rows[i : i + _BLOCK_ROWS].tobytes() for i in range(0, len(rows), _BLOCK_ROWS)]
-            yield pa.record_batch({"place": random.random(len(blocks)), "block": blocks})
+            starts = np.arange(0, len(rows), _BLOCK_ROWS)
+            blocks = [rows[i : i + _BLOCK_ROWS].tobytes() for i in starts]
+            fitted = np.add.reduceat(rows[:, -1] == 0, starts, dtype=np.int64)
+            places = random.random(len(starts))
+            yield pa.record_batch({"place": places, "fitted": fitted, "block": blocks})
 
     labels = pack((*TARGETS, "is_holdout")).alias("_labels")
-    return examples.select(*PROFILE_VECTORS, labels).mapInArrow(cut, "place double, block binary")
+    schema = "place double, fitted bigint, block binary"
+    return examples.select(*PROFILE_VECTORS, labels).mapInArrow(cut, schema)
 
 
 def _rows_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,9 +200,22 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby(in_pieces(batches, 1), lambda block: block["shard"][0].as_py())
 
 
-def _to_shards(
-    blocks: DataFrame, shard_count: int, tasks: int, scaling: Network, unit: float
-) -> DataFrame:
+def _deal_by_shuffle(blocks: DataFrame, shard_count: int, tasks: int) -> DataFrame:
+    """Give each block any `shard`, and bring the blocks of a shard together."""
+    numbered = blocks.withColumn("shard", F.pmod(F.hash("place"), F.lit(shard_count)))
+    return numbered.repartitionById(tasks, "shard")
+
+
+def _deal_in_place(blocks: DataFrame, shard_rows: float) -> DataFrame:
+    """Give each stored block a `shard` of its own partition, with about so many fitted rows."""
+    placed = blocks.withColumn("_part", F.spark_partition_id())
+    sizes = dict(placed.groupBy("_part").sum("fitted").collect())
+    counts = [max(round(sizes.get(part, 0) / shard_rows), 1) for part in range(max(sizes) + 1)]
+    own = F.pmod(F.hash("place"), F.lit(counts)[F.col("_part")])
+    return placed.withColumn("shard", own.cast("long") * len(counts) + F.col("_part"))
+
+
+def _to_shards(blocks: DataFrame, scaling: Network, unit: float) -> DataFrame:
     """Each shard's blocks in random order, merged into larger ones, inputs and targets scaled."""
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +226,7 @@ def _to_shards(
                 block = rows.astype(np.float32).tobytes()
                 yield pa.record_batch({"shard": [shard], "block": [block]})
 
-    numbered = blocks.withColumn("shard", F.pmod(F.hash("place"), F.lit(shard_count)))
-    mixed = numbered.repartitionById(tasks, "shard").sortWithinPartitions("shard", "place")
+    mixed = blocks.sortWithinPartitions("shard", "place").select("shard", "block")
     return mixed.mapInArrow(scale, "shard bigint, block binary")
 
 

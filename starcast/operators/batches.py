@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.runtime import at_most
+
 BLOCK_ROWS = 512
 
 # No more partial results than this are ever collected.
@@ -20,18 +22,9 @@ _MAX_COLLECTED = 64
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@contextmanager
-def batches_up_to(spark: SparkSession, limit: int) -> Iterator[None]:
+def batches_up_to(spark: SparkSession, limit: int) -> AbstractContextManager[None]:
     """Within the block, the session ends a batch for Python once it holds `limit` bytes."""
-    earlier = spark.conf.get(BATCH_BYTES_SETTING)
-    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(earlier) <= limit:
-        yield
-        return
-    spark.conf.set(BATCH_BYTES_SETTING, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(BATCH_BYTES_SETTING, earlier)
+    return at_most(spark, BATCH_BYTES_SETTING, limit)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

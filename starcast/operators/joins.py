@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from starcast.runtime import materialize, shuffle_width
+from starcast.runtime import materialize, shuffle_width, union_all
 
 # A table is broadcast only if its measured size stays within this session setting.
 BROADCAST_LIMIT_SETTING = "spark.starcast.broadcastBytes"
@@ -20,6 +20,9 @@ CAUTIOUS_BROADCAST_LIMIT = 1024 * 1024
 # skew handling of adaptive execution.
 MAX_HOT_KEYS = 200
 
+# An outer join reads its sides once more if that keeps at least this many rows out of its shuffle.
+MIN_SPARED_ROWS = 1_000_000
+
 _SPLITS_PER_PARTITION = 32
 _MIN_SPLIT_ROWS = 64
 _HASH_BYTES = 24
@@ -230,15 +233,27 @@ def side_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def _census(left: DataFrame, right: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
+    """The `count` of rows of each key `_hash` that is on both sides or has over `slice_rows` rows.
+
+    All other rows are counted together, under a null hash.
+    """
+    hashes = (side.select(F.xxhash64(*keys).alias("_hash")) for side in (left, right))
+    rows = F.col("left_rows") + F.col("right_rows")
+    is_listed = (F.least("left_rows", "right_rows") > 0) | (rows > slice_rows)
+    listed = F.when(is_listed, F.col("_hash")).alias("_hash")
+    counts = side_counts(*hashes, ["_hash"]).groupBy(listed).agg(F.sum(rows).alias("count"))
+    return materialize(counts)
+
+
 def _crowded_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], slice_rows: int
+    left: DataFrame, right: DataFrame, keys: list[str], slice_rows: int, counts: DataFrame
 ) -> Dimension | None:
     """The keys with over `slice_rows` rows and how many slices each side needs, if there are any.
 
     The count over all rows shuffles only hashes. Just the suspects are counted by their keys.
     """
     hashed = [side.select(*keys, F.xxhash64(*keys).alias("_hash")) for side in (left, right)]
-    counts = hashed[0].union(hashed[1]).groupBy("_hash").count()
     suspects = Dimension.computed(counts.where(F.col("count") > slice_rows), "_hash")
     if suspects.is_empty:
         return None
@@ -257,10 +272,34 @@ def full_outer_join(
 
     Adaptive execution cannot split a full outer join, and cannot foresee how rows multiply. So a
     key with over `slice_rows` rows has both sides cut into slices of about that size, and each
-    combination of two slices is joined on its own.
+    combination of two slices is joined on its own. Where many rows have a key hash that the
+    other side lacks, they go straight to the result, and only the rest are shuffled.
     """
-    keys = list(keys)
-    crowded = _crowded_keys(left, right, keys, slice_rows)
+    keys, sides = list(keys), (left, right)
+    census = _census(left, right, keys, slice_rows)
+    counts = census.where("_hash IS NOT NULL")
+    spared_rows = F.sum(F.when(F.isnull("_hash"), F.col("count")))
+    hashes = counts.select("_hash")
+    spared, size_bytes = census.agg(spared_rows, total_bytes(hashes)).first()
+    kinds, right_kinds = ([kind for _, kind in side.select(*keys).dtypes] for side in sides)
+    hash_alike = kinds == right_kinds and set(kinds) <= set(_EXACT_TYPES)
+    pays = (spared or 0) >= MIN_SPARED_ROWS and size_bytes <= broadcast_limit(left.sparkSession)
+    if not (hash_alike and pays):
+        return _sliced_join(left, right, keys, slice_rows, counts)
+
+    is_listed = F.xxhash64(*keys) == hashes["_hash"]
+    listed, alone = (
+        [side.join(F.broadcast(hashes), is_listed, how) for side in sides]
+        for how in ("semi", "anti")
+    )
+    return union_all([_sliced_join(*listed, keys, slice_rows, counts), *alone])
+
+
+def _sliced_join(
+    left: DataFrame, right: DataFrame, keys: list[str], slice_rows: int, counts: DataFrame
+) -> DataFrame:
+    """The full outer join by shuffle, with crowded keys cut into slices."""
+    crowded = _crowded_keys(left, right, keys, slice_rows, counts)
     if crowded is None:
         return left.join(right, keys, "full")
 

@@ -67,13 +67,18 @@ class Profiles:
         steps = (lambda: business_vectors(embedded), lambda: user_vectors(users))
         return cls(*together(users.sparkSession, *steps))
 
+    @property
+    def are_small(self) -> bool:
+        """Whether both tables are broadcast, so that `attach` needs no shuffle by key."""
+        return self.users.is_small and self.businesses.is_small
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add `business_inputs` and `user_inputs`; a vector is null for an unknown or null id.
 
         Users are joined first, so that the much wider business vectors are never shuffled
         along with the pairs.
         """
-        if self.users.is_small and self.businesses.is_small:
+        if self.are_small:
             pairs = spread(pairs)
         return attach(pairs, self.users, self.businesses).select(*pairs.columns, *PROFILE_VECTORS)
 

@@ -39,6 +39,13 @@ from starcast.sources.json_lines import JsonExport
 from starcast.sources.tables import Tables
 
 
+def _fit_network(
+    targets: DataFrame, profiles: Profiles, network: NetworkSettings, seed: int
+) -> TrainingRun:
+    examples = interaction_examples(targets, profiles, seed)
+    return train_network(examples, network, scattered=not profiles.are_small)
+
+
 def _fit_trees(
     ratings: DataFrame, profiles: Profiles, network: Network, trees: BoostingSettings, seed: int
 ) -> BoostedTrees:
@@ -61,7 +68,7 @@ def store_interaction_model(
     workspace.provide(tables, "embedded_businesses", "user_features", "interaction_targets")
     targets = workspace["interaction_targets"].read().select(*PAIR, *TARGETS)
     profiles = workspace.profiles()
-    run = train_network(interaction_examples(targets, profiles, seed), settings)
+    run = _fit_network(targets, profiles, settings, seed)
     save_network(tables.spark, run.network, workspace.path("interaction_model"), **asdict(settings))
     return run, targets, profiles
 
@@ -194,7 +201,7 @@ def _interaction_stage(
     model = workspace["interaction_model"]
     if not model.is_made_from(stamp):
         targets = targets_of(workspace["interactions"].read())
-        run = train_network(interaction_examples(targets, profiles, seed), network)
+        run = _fit_network(targets, profiles, network, seed)
         save_network(workspace.spark, run.network, model.path, made_from=stamp)
 
 
@@ -219,7 +226,7 @@ def save_and_reload_models(
     )
     embedder, embedded = CategoryEmbedder.fit_transform(embeddable(businesses), vectors)
     profiles = Profiles.of(embedded, users)
-    run = train_network(interaction_examples(targets, profiles, seed), network)
+    run = _fit_network(targets, profiles, network, seed)
     rating_model = _fit_trees(labelled(tables["ratings"]), profiles, run.network, trees, seed)
 
     path = Workspace(spark, output_dir).path("recommender")

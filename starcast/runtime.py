@@ -4,8 +4,9 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -55,6 +56,20 @@ def start_session(app_name: str = "starcast", settings: dict | None = None) -> S
     return SparkSession.builder.config(map=options).appName(app_name).getOrCreate()
 
 
+@contextmanager
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Within the block, a session setting that is a count or a size does not exceed `limit`."""
+    earlier = spark.conf.get(setting)
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(earlier) <= limit:
+        yield
+        return
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by `spark.checkpoint.dir`.
 

@@ -21,7 +21,7 @@ from starcast.operators.scoring import with_interactions
 from starcast.plans import datasets, sql, training
 from starcast.plans.assets import Workspace
 from starcast.sources.tables import Tables
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, shuffled_bytes
 
 
 @pytest.fixture
@@ -72,6 +72,24 @@ def test_many_shards_share_tasks_and_learn_the_same(curved_examples, monkeypatch
     assert np.array(shared.curve) == pytest.approx(np.array(apart.curve))
 
 
+def test_scattered_examples_all_train_where_they_are(spark, curved_examples, monkeypatch):
+    seen = []
+
+    def noted(*arguments, **options):
+        summary = reduce_partitions(*arguments, **options)
+        seen.append(list(summary[0]))
+        return summary
+
+    monkeypatch.setattr(network_training, "reduce_partitions", noted)
+    examples = curved_examples.withColumn("copy", F.expr("explode(sequence(1, 15))"))
+    settings, before = NetworkSettings(max_rounds=6), shuffled_bytes(spark)
+    in_place = train_network(examples, settings, scattered=True)
+    assert shuffled_bytes(spark) - before < 10_000
+    assert seen == [[144_000, 36_000]] * 7
+    moved = train_network(examples, settings)
+    assert in_place.curve[-1].holdout_mse == pytest.approx(moved.curve[-1].holdout_mse, rel=0.2)
+
+
 def test_a_large_task_reaches_python_in_small_batches(spark, curved_examples, monkeypatch):
     largest, setting = [], spark.conf.get(BATCH_BYTES_SETTING)
 

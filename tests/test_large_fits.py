@@ -10,9 +10,10 @@ from starcast.functions.vectors import fill_missing
 from starcast.models import boosting, word_vectors
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import fit_biases
+from starcast.operators import joins
 from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.plans import experiments
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffled_bytes
 
 
 def test_compact_tasks_grow_slowly_but_stay_bounded_in_size():
@@ -103,3 +104,23 @@ def test_only_vectors_with_gaps_are_rewritten(spark, monkeypatch):
     assert filled() == [[1, 2], [1, 9], [9, 2], [9, 9], [9, 9]]
     monkeypatch.setattr(F, "transform", lambda *_: F.array(F.lit(-1.0)))
     assert filled() == [[1, 2], [-1], [-1], [-1], [-1]]
+
+
+@pytest.mark.parametrize("slice_rows", [1000, 3])
+def test_rows_without_a_partner_are_not_shuffled(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(joins, "MIN_SPARED_ROWS", 1000, raising=False)
+    text = "concat_ws('', transform(sequence(1, 20), n -> sha(concat(id, '-', n)))) AS text"
+    left = spark.range(3000).selectExpr("string(nullif(id DIV 2, 7)) AS key", text)
+    right = spark.range(-90, 90).selectExpr("string(nullif(id DIV 3, 9)) AS key", "id")
+    before = shuffled_bytes(spark)
+    joined = runtime.materialize(joins.full_outer_join(left, right, ["key"], slice_rows))
+    assert shuffled_bytes(spark) - before < 3000 * 800 / 4
+    assert joined.columns == ["key", "text", "id"]
+    assert_same_rows(joined, left.join(right, "key", "full"))
+
+
+def test_keys_of_different_types_still_find_their_partners(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SPARED_ROWS", 0, raising=False)
+    left = spark.range(9).selectExpr("int(id) AS key", "id AS first")
+    right = spark.range(5, 14).selectExpr("id AS key", "id AS second")
+    assert_same_rows(joins.full_outer_join(left, right, ["key"]), left.join(right, "key", "full"))
