@@ -1,6 +1,6 @@
 """Data-parallel training of the interaction model, with early stopping.
 
-The examples are shuffled once into cached shards. A round is then one Spark job: every shard
+The examples are dealt once into cached shards. A round is then one Spark job: every shard
 gets a pass of mini-batch steps from the same start, and the resulting weights are averaged (local
 SGD; Stich, ICLR 2019). Only weights and error sums leave the executors.
 """
@@ -26,6 +26,7 @@ from starcast.models.scaler import VARIANCE_FLOOR
 from starcast.operators.batches import (
     Moments,
     batches_up_to,
+    floats_in,
     in_pieces,
     matrix_moments,
     reduce_partitions,
@@ -44,6 +45,15 @@ _ROW_WIDTH = _INPUTS + len(TARGETS) + 1
 _BLOCK_ROWS = 64
 _BLOCKS_AT_ONCE = 128
 
+# Every round copies the cached examples several times on their way to Python. In pieces and
+# batches of these sizes, they stay in the processor's cache meanwhile.
+_PIECE_ROWS = 256
+
+# Spark would otherwise cache all the pieces of a task in one buffer, however many they are.
+_CACHED_ROWS_SETTING = "spark.sql.inMemoryColumnarStorage.batchSize"
+_PIECES_CACHED_TOGETHER = 8
+_ROUND_BATCH_BYTES = 1024 * 1024
+
 # Spark counts a block as one row, so its limit on the rows of a batch does not keep batches small.
 _BATCH_BYTES = 8 * 1024 * 1024
 
@@ -128,7 +138,8 @@ def train_network(
     with batches_up_to(spark, _BATCH_BYTES):
         with at_most(spark, _TASK_BYTES_SETTING, _JOIN_TASK_BYTES) if in_place else nullcontext():
             blocks = materialize(_to_blocks(examples, settings.seed))
-        return _train(blocks, settings, start, in_place)
+        with at_most(spark, _CACHED_ROWS_SETTING, _PIECES_CACHED_TOGETHER):
+            return _train(blocks, settings, start, in_place)
 
 
 def _train(
@@ -185,7 +196,7 @@ def _to_blocks(examples: DataFrame, seed: int) -> DataFrame:
 
 def _rows_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, targets and holdout flags of a batch of blocks."""
-    rows = np.frombuffer(b"".join(batch["block"].to_pylist()), np.float32).reshape(-1, _ROW_WIDTH)
+    rows = floats_in(batch["block"]).reshape(-1, _ROW_WIDTH)
     return rows[:, :_INPUTS], rows[:, _INPUTS:-1], rows[:, -1] > 0
 
 
@@ -195,9 +206,18 @@ def _fitted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield np.hstack([np.arcsinh(inputs), targets], dtype=float), 1.0 - held_out
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """The number of each shard in a task, and its blocks one by one."""
-    return groupby(in_pieces(batches, 1), lambda block: block["shard"][0].as_py())
+def _grouped(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each number in a sorted column, and the slices of the batches that have it."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch[column].to_numpy())) + 1
+            for start, end in pairwise((0, *changes, len(batch))):
+                yield batch.slice(start, end - start)
+
+    return groupby(slices(), lambda rows: rows[column][0].as_py())
 
 
 def _deal_by_shuffle(blocks: DataFrame, shard_count: int, tasks: int) -> DataFrame:
@@ -216,18 +236,25 @@ def _deal_in_place(blocks: DataFrame, shard_rows: float) -> DataFrame:
 
 
 def _to_shards(blocks: DataFrame, scaling: Network, unit: float) -> DataFrame:
-    """Each shard's blocks in random order, merged into larger ones, inputs and targets scaled."""
+    """Each shard's blocks in random order and scaled, as pieces of numbered stretches."""
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, own in _by_shard(batches):
+        for shard, slices in _grouped(batches, "shard"):
+            own, stretches = in_pieces(slices, 1), count()
             while merged := list(islice(own, _BLOCKS_AT_ONCE)):
                 inputs, targets, held_out = _rows_in(pa.concat_batches(merged))
                 rows = np.column_stack([scaling.predict(inputs), targets / unit, held_out])
-                block = rows.astype(np.float32).tobytes()
-                yield pa.record_batch({"shard": [shard], "block": [block]})
+                pieces = np.split(rows, range(_PIECE_ROWS, len(rows), _PIECE_ROWS))
+                yield pa.record_batch(
+                    {
+                        "shard": [shard] * len(pieces),
+                        "stretch": [next(stretches)] * len(pieces),
+                        "block": [piece.astype(np.float32).tobytes() for piece in pieces],
+                    }
+                )
 
     mixed = blocks.sortWithinPartitions("shard", "place").select("shard", "block")
-    return mixed.mapInArrow(scale, "shard bigint, block binary")
+    return mixed.mapInArrow(scale, "shard bigint, stretch bigint, block binary")
 
 
 def _new_network(spread: Moments, settings: NetworkSettings) -> Network:
@@ -317,19 +344,28 @@ class _Learner:
         self.parameters -= rate / (1 - 0.9**self.steps) * self.momentum / size
 
 
+def _squared_errors(layers: Sequence[Layer], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Each row's mean squared error, for inputs without gaps."""
+    values = inputs
+    for layer in layers:
+        values = layer.apply(values)
+    return np.square(values - targets).mean(axis=1)
+
+
 def _run_round(
     shards: DataFrame, tasks: int, layers: Sequence[Layer], pace: _Pace
 ) -> tuple[np.ndarray, list[Layer]]:
     """The fit and holdout errors of `layers`, and the layers after one more pass."""
 
-    def train_shard(shard: int, blocks: Iterable[pa.RecordBatch]) -> tuple:
+    def train_shard(shard: int, pieces: Iterable[pa.RecordBatch]) -> tuple:
         random = np.random.default_rng([*pace.seed, shard])
         learner = _Learner(layers, pace)
-        given = Network(tuple(_as_layers(learner.parameters.copy(), layers)))
+        given = _as_layers(learner.parameters.copy(), layers)
         rows, errors = np.zeros(2), np.zeros(2)
-        for inputs, targets, side in map(_rows_in, blocks):
+        for _, stretch in _grouped(pieces, "stretch"):
+            inputs, targets, side = _rows_in(pa.concat_batches(list(stretch)))
             rows += np.bincount(side, minlength=2)
-            errors += np.bincount(side, np.square(given.predict(inputs) - targets).mean(axis=1), 2)
+            errors += np.bincount(side, _squared_errors(given, inputs, targets), 2)
             order = random.permutation(np.flatnonzero(~side))
             steps = max(1, round(len(order) / pace.batch_rows))
             for chosen in filter(len, np.array_split(order, steps)):
@@ -337,7 +373,8 @@ def _run_round(
         return rows, errors, rows[0] * learner.parameters.astype(float)
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return (train_shard(shard, blocks) for shard, blocks in _by_shard(batches))
+        return (train_shard(shard, pieces) for shard, pieces in _grouped(batches, "shard"))
 
-    rows, errors, weighted = reduce_partitions(shards, train_shards, partitions=tasks)
+    with batches_up_to(shards.sparkSession, _ROUND_BATCH_BYTES):
+        rows, errors, weighted = reduce_partitions(shards, train_shards, partitions=tasks)
     return errors / np.where(rows > 0, rows, np.nan), _as_layers(weighted / rows[0], layers)

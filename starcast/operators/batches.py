@@ -27,11 +27,35 @@ def batches_up_to(spark: SparkSession, limit: int) -> AbstractContextManager[Non
     return at_most(spark, BATCH_BYTES_SETTING, limit)
 
 
+def floats_in(values: pa.Array) -> np.ndarray:
+    """A view of binary values without nulls, laid end to end, as float32 numbers."""
+    if not len(values):
+        return np.empty(0, np.float32)
+    _, offsets, content = values.buffers()
+    kind = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    start, end = np.frombuffer(offsets, kind, values.offset + len(values) + 1)[[values.offset, -1]]
+    return np.frombuffer(content[int(start) : int(end)], np.float32)
+
+
+def compacted(vector: str, width: int) -> Column:
+    """A vector column as the bytes of float32 entries, which reach Python in one copy."""
+
+    def compact(vectors: pa.Array) -> pa.Array:
+        content = pa.py_buffer(to_matrix(vectors, width).astype(np.float32).tobytes())
+        rows = pa.Array.from_buffers(pa.binary(4 * width), len(vectors), [None, content])
+        return rows.cast(pa.binary())
+
+    return F.arrow_udf(compact, "binary")(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One matrix row per vector. Null entries and null vectors become NaN."""
+    """One matrix row per vector, plain or `compacted`. Null entries and vectors become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    entries = vectors.flatten().to_numpy(zero_copy_only=False)
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        entries = floats_in(vectors.drop_null())
+    else:
+        entries = vectors.flatten().to_numpy(zero_copy_only=False)
     present = entries.reshape(len(vectors) - vectors.null_count, width)
     if not vectors.null_count:
         return present

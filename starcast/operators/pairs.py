@@ -21,6 +21,7 @@ from starcast.layout import (
     USER_NUMBERS,
     category_columns,
 )
+from starcast.operators.batches import compacted
 from starcast.operators.joins import Dimension, attach
 from starcast.runtime import spread, together
 
@@ -72,6 +73,14 @@ class Profiles:
         """Whether both tables are broadcast, so that `attach` needs no shuffle by key."""
         return self.users.is_small and self.businesses.is_small
 
+    def compact(self) -> "Profiles":
+        """The same profiles with `compacted` vectors, for work that is done in float32 anyway."""
+        sides = (
+            replace(side, rows=side.rows.withColumn(name, compacted(name, width)))
+            for side, (name, width) in zip((self.businesses, self.users), PROFILE_VECTORS.items())
+        )
+        return Profiles(*sides)
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add `business_inputs` and `user_inputs`; a vector is null for an unknown or null id.
 

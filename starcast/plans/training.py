@@ -42,7 +42,7 @@ from starcast.sources.tables import Tables
 def _fit_network(
     targets: DataFrame, profiles: Profiles, network: NetworkSettings, seed: int
 ) -> TrainingRun:
-    examples = interaction_examples(targets, profiles, seed)
+    examples = interaction_examples(targets, profiles.compact(), seed)
     return train_network(examples, network, scattered=not profiles.are_small)
 
 

@@ -17,9 +17,10 @@ from starcast.models.network_training import (
 from starcast.models.recommender import interaction_examples
 from starcast.models.scaler import Scaler
 from starcast.operators.batches import BATCH_BYTES_SETTING, reduce_partitions
+from starcast.operators.interactions import interaction_targets
 from starcast.operators.scoring import with_interactions
 from starcast.plans import datasets, sql, training
-from starcast.plans.assets import Workspace
+from starcast.plans.assets import Workspace, pretrained_profiles
 from starcast.sources.tables import Tables
 from tests.comparison import assert_same_rows, run_sql, shuffled_bytes
 
@@ -104,6 +105,31 @@ def test_a_large_task_reaches_python_in_small_batches(spark, curved_examples, mo
     assert spark.conf.get(BATCH_BYTES_SETTING) == setting
 
 
+def test_cached_examples_travel_in_small_pieces(curved_examples, monkeypatch):
+    def report_sizes(shards, *_, **__):
+        piece, total = shards.selectExpr("max(length(block))", "sum(length(block))").first()
+        (batch,) = reduce_partitions(shards, lambda given: ((b.nbytes,) for b in given), max)
+        raise InterruptedError((piece, batch, total))
+
+    monkeypatch.setattr(network_training, "reduce_partitions", report_sizes)
+    with pytest.raises(InterruptedError) as report:
+        train_network(curved_examples)
+    piece, batch, total = report.value.args[0]
+    assert piece < 128 * 1024 and batch < 1280 * 1024 and total == 12_000 * 86 * 4
+
+
+def test_compact_profiles_train_the_same_network(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    targets = runtime.materialize(interaction_targets(tables["reviews"], tables["tips"]))
+    profiles = pretrained_profiles(tables)
+    plain, compact = (
+        train_network(interaction_examples(targets, given), NetworkSettings(max_rounds=1)).network
+        for given in (profiles, profiles.compact())
+    )
+    for one, other in zip(plain.layers, compact.layers, strict=True):
+        assert np.array_equal(one.weights, other.weights) and np.array_equal(one.bias, other.bias)
+
+
 def test_held_out_targets_do_not_move_the_weights(curved_examples):
     spoiled = curved_examples.withColumn("likes", F.expr("if(is_holdout, 9999, likes)"))
     run = train_network(spoiled, NetworkSettings(max_rounds=4))
