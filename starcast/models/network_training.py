@@ -24,6 +24,8 @@ from starcast.layout import PROFILE_INPUTS, PROFILE_VECTORS, TARGETS
 from starcast.models.network import Layer, Network
 from starcast.models.scaler import VARIANCE_FLOOR
 from starcast.operators.batches import (
+    BLOCK_ROWS,
+    SMALL_BATCH_BYTES,
     Moments,
     batches_up_to,
     floats_in,
@@ -44,15 +46,15 @@ _INPUTS = len(PROFILE_INPUTS)
 _ROW_WIDTH = _INPUTS + len(TARGETS) + 1
 _BLOCK_ROWS = 64
 _BLOCKS_AT_ONCE = 128
+_BLOCKS_MEASURED_AT_ONCE = 16
 
-# Every round copies the cached examples several times on their way to Python. In pieces and
-# batches of these sizes, they stay in the processor's cache meanwhile.
+# Every round copies the cached examples several times on their way to Python. In small batches
+# and pieces of this size, they stay in the processor's cache meanwhile.
 _PIECE_ROWS = 256
 
 # Spark would otherwise cache all the pieces of a task in one buffer, however many they are.
 _CACHED_ROWS_SETTING = "spark.sql.inMemoryColumnarStorage.batchSize"
 _PIECES_CACHED_TOGETHER = 8
-_ROUND_BATCH_BYTES = 1024 * 1024
 
 # Spark counts a block as one row, so its limit on the rows of a batch does not keep batches small.
 _BATCH_BYTES = 8 * 1024 * 1024
@@ -138,8 +140,11 @@ def train_network(
     with batches_up_to(spark, _BATCH_BYTES):
         with at_most(spark, _TASK_BYTES_SETTING, _JOIN_TASK_BYTES) if in_place else nullcontext():
             blocks = materialize(_to_blocks(examples, settings.seed))
-        with at_most(spark, _CACHED_ROWS_SETTING, _PIECES_CACHED_TOGETHER):
-            return _train(blocks, settings, start, in_place)
+    with (
+        batches_up_to(spark, SMALL_BATCH_BYTES),
+        at_most(spark, _CACHED_ROWS_SETTING, _PIECES_CACHED_TOGETHER),
+    ):
+        return _train(blocks, settings, start, in_place)
 
 
 def _train(
@@ -182,7 +187,11 @@ def _to_blocks(examples: DataFrame, seed: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in filter(len, batches):
-            rows = random.permutation(zero_filled(side_by_side(batch, vectors)).astype(np.float32))
+            rows = np.empty((len(batch), _ROW_WIDTH), np.float32)
+            positions = np.argsort(random.permutation(len(batch)))
+            for start in range(0, len(batch), BLOCK_ROWS):
+                piece = side_by_side(batch.slice(start, BLOCK_ROWS), vectors)
+                rows[positions[start : start + BLOCK_ROWS]] = zero_filled(piece)
             starts = np.arange(0, len(rows), _BLOCK_ROWS)
             blocks = [rows[i : i + _BLOCK_ROWS].tobytes() for i in starts]
             fitted = np.add.reduceat(rows[:, -1] == 0, starts, dtype=np.int64)
@@ -202,7 +211,7 @@ def _rows_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _fitted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Compressed inputs beside the targets, with weight 0 for held-out rows."""
-    for inputs, targets, held_out in map(_rows_in, in_pieces(batches, _BLOCKS_AT_ONCE)):
+    for inputs, targets, held_out in map(_rows_in, in_pieces(batches, _BLOCKS_MEASURED_AT_ONCE)):
         yield np.hstack([np.arcsinh(inputs), targets], dtype=float), 1.0 - held_out
 
 
@@ -238,20 +247,20 @@ def _deal_in_place(blocks: DataFrame, shard_rows: float) -> DataFrame:
 def _to_shards(blocks: DataFrame, scaling: Network, unit: float) -> DataFrame:
     """Each shard's blocks in random order and scaled, as pieces of numbered stretches."""
 
+    def scaled(inputs: np.ndarray, targets: np.ndarray, held_out: np.ndarray) -> bytes:
+        rows = np.column_stack([scaling.predict(inputs), targets / unit, held_out])
+        return rows.astype(np.float32).tobytes()
+
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, slices in _grouped(batches, "shard"):
             own, stretches = in_pieces(slices, 1), count()
             while merged := list(islice(own, _BLOCKS_AT_ONCE)):
                 inputs, targets, held_out = _rows_in(pa.concat_batches(merged))
-                rows = np.column_stack([scaling.predict(inputs), targets / unit, held_out])
-                pieces = np.split(rows, range(_PIECE_ROWS, len(rows), _PIECE_ROWS))
-                yield pa.record_batch(
-                    {
-                        "shard": [shard] * len(pieces),
-                        "stretch": [next(stretches)] * len(pieces),
-                        "block": [piece.astype(np.float32).tobytes() for piece in pieces],
-                    }
-                )
+                cuts = range(_PIECE_ROWS, len(inputs), _PIECE_ROWS)
+                parts = (np.split(part, cuts) for part in (inputs, targets, held_out))
+                pieces = list(map(scaled, *parts))
+                numbers = ([number] * len(pieces) for number in (shard, next(stretches)))
+                yield pa.record_batch([*numbers, pieces], ["shard", "stretch", "block"])
 
     mixed = blocks.sortWithinPartitions("shard", "place").select("shard", "block")
     return mixed.mapInArrow(scale, "shard bigint, stretch bigint, block binary")
@@ -375,6 +384,5 @@ def _run_round(
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         return (train_shard(shard, pieces) for shard, pieces in _grouped(batches, "shard"))
 
-    with batches_up_to(shards.sparkSession, _ROUND_BATCH_BYTES):
-        rows, errors, weighted = reduce_partitions(shards, train_shards, partitions=tasks)
+    rows, errors, weighted = reduce_partitions(shards, train_shards, partitions=tasks)
     return errors / np.where(rows > 0, rows, np.nan), _as_layers(weighted / rows[0], layers)

@@ -21,6 +21,9 @@ _MAX_COLLECTED = 64
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A reused worker keeps the memory of its largest batch, and of all that was computed from it.
+SMALL_BATCH_BYTES = 1024 * 1024
+
 
 def batches_up_to(spark: SparkSession, limit: int) -> AbstractContextManager[None]:
     """Within the block, the session ends a batch for Python once it holds `limit` bytes."""
@@ -104,7 +107,11 @@ def apply_to_vectors(
     widths = list(vectors.values())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return to_arrow(in_blocks(function, np.hstack(list(map(to_matrix, columns, widths)))))
+        results = []
+        for start in range(0, max(len(columns[0]), 1), BLOCK_ROWS):
+            block = (column.slice(start, BLOCK_ROWS) for column in columns)
+            results.append(in_blocks(function, np.hstack(list(map(to_matrix, block, widths)))))
+        return to_arrow(np.concatenate(results))
 
     return F.arrow_udf(apply, returns)(*vectors)
 

@@ -16,6 +16,7 @@ from starcast.functions.vectors import unpack
 from starcast.layout import PAIR, TARGETS
 from starcast.models.network_training import NetworkSettings
 from starcast.models.recommender import Recommender
+from starcast.operators.batches import SMALL_BATCH_BYTES, batches_up_to
 from starcast.operators.explanations import group_contributions
 from starcast.operators.features import user_features
 from starcast.operators.history import version_as_of
@@ -60,11 +61,12 @@ def score_pairs(
         lambda: load_rating_model(tables, rating_model),
     )
     run, _, profiles = store_interaction_model(tables, workspace, network, seed)
-    # In one stage, the two models would hold two Python workers for every task.
-    estimated = materialize(with_interactions(profiles.attach(pairs), run.network))
-    scored = with_ratings(estimated, trees)
-    estimates = unpack("interaction_inputs", TARGETS)
-    stored = workspace["scored_pairs"].write(scored.select(*PAIR, *estimates, "prediction"))
+    with batches_up_to(spark, SMALL_BATCH_BYTES):
+        # In one stage, the two models would hold two Python workers for every task.
+        estimated = materialize(with_interactions(profiles.attach(pairs), run.network))
+        scored = with_ratings(estimated, trees)
+        estimates = unpack("interaction_inputs", TARGETS)
+        stored = workspace["scored_pairs"].write(scored.select(*PAIR, *estimates, "prediction"))
     write_predictions(stored, prediction_path)
     return stored
 

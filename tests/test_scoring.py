@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.layout import PAIR, RATING_INPUTS, TARGETS
 from starcast.models.network_training import NetworkSettings
 from starcast.models.symmetric_trees import trees_from_table
+from starcast.operators.batches import BATCH_BYTES_SETTING, reduce_partitions
 from starcast.operators.scoring import with_ratings
 from starcast.plans import scoring
 from starcast.plans.assets import saved_scorer
@@ -99,3 +100,18 @@ def test_main_run_needs_one_python_worker_per_task(spark, small_dir, tmp_path, m
     network = NetworkSettings(max_rounds=1)
     with pytest.raises(InterruptedError, match="^1$"):
         scoring.score_pairs(spark, small_dir, pair_file, str(tmp_path / "out"), network=network)
+
+
+def test_main_run_scores_in_small_batches(spark, small_dir, tmp_path, monkeypatch):
+    def report_largest(pairs, _):
+        many = pairs.crossJoin(spark.range(20)).coalesce(1)
+        (largest,) = reduce_partitions(many, lambda given: ((b.nbytes,) for b in given), max)
+        raise InterruptedError(largest)
+
+    monkeypatch.setattr(scoring, "with_ratings", report_largest)
+    pair_file = samples.write_pair_file(tmp_path / "pairs.csv", small_dir, "ratings", "stars")
+    network, setting = NetworkSettings(max_rounds=1), spark.conf.get(BATCH_BYTES_SETTING)
+    with pytest.raises(InterruptedError) as report:
+        scoring.score_pairs(spark, small_dir, pair_file, str(tmp_path / "out"), network=network)
+    assert report.value.args[0] < 1280 * 1024
+    assert spark.conf.get(BATCH_BYTES_SETTING) == setting
