@@ -35,6 +35,13 @@ def rating_examples(
     return with_interactions(attached, interaction_model)
 
 
+def as_rating_examples(
+    attached: DataFrame, interaction_model: Model, seed: int = SEED
+) -> DataFrame:
+    """Like `rating_examples`, for labelled pairs that already have their profile vectors."""
+    return with_interactions(attached.withColumn("fold", fold(seed)), interaction_model)
+
+
 @dataclass(frozen=True)
 class Recommender:
     """Three models that only make sense together, as each was trained on the one before."""

@@ -23,7 +23,7 @@ from starcast.layout import (
 )
 from starcast.operators.batches import compacted
 from starcast.operators.joins import Dimension, attach
-from starcast.runtime import spread, together
+from starcast.runtime import shuffled_once, spread, together, union_all
 
 _ENTRY_NAMES = dict(zip(RATING_VECTORS, (TARGETS, BUSINESS_INPUTS, USER_INPUTS)))
 _ENTRY_PLACES = {
@@ -91,6 +91,21 @@ class Profiles:
             pairs = spread(pairs)
         return attach(pairs, self.users, self.businesses).select(*pairs.columns, *PROFILE_VECTORS)
 
+    def attach_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """Like `attach` for each of several tables, but large profiles are shuffled only once.
+
+        A pair that is in several tables travels beside its copies, which compress to little.
+        Columns of the same name must have the same type.
+        """
+        if self.are_small or len(tables) < 2:
+            return [self.attach(pairs) for pairs in tables]
+        marked = (pairs.withColumn("_table", F.lit(number)) for number, pairs in enumerate(tables))
+        joined = shuffled_once(self.attach(union_all(marked)))
+        return [
+            joined.where(F.col("_table") == number).select(*pairs.columns, *PROFILE_VECTORS)
+            for number, pairs in enumerate(tables)
+        ]
+
     def attach_filled(
         self, pairs: DataFrame, mean: np.ndarray | float = 0.0, deviation: np.ndarray | float = 1.0
     ) -> DataFrame:

@@ -87,7 +87,10 @@ class Scorer:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the profile vectors, `raw_score` and `prediction`. Every row is kept and scored."""
-        attached = self.profiles.attach(pairs)
+        return self.score_attached(self.profiles.attach(pairs))
+
+    def score_attached(self, attached: DataFrame) -> DataFrame:
+        """Like `score`, for pairs that already have their profile vectors."""
         if any(isinstance(m, Transformer) for m in (self.interaction_model, self.rating_model)):
             estimated = with_interactions(attached, self.interaction_model)
             return with_ratings(estimated, self.rating_model)

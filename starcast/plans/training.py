@@ -6,6 +6,7 @@ CSV file, at the price of one task per file.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from starcast.models.network import Network, load_network, save_network
 from starcast.models.network_training import NetworkSettings, TrainingRun, train_network
 from starcast.models.recommender import (
     Recommender,
+    as_rating_examples,
     interaction_examples,
-    rating_examples,
     training_pairs,
 )
 from starcast.models.word_vectors import learn_tag_vectors
@@ -47,11 +48,18 @@ def _fit_network(
 
 
 def _fit_trees(
-    ratings: DataFrame, profiles: Profiles, network: Network, trees: BoostingSettings, seed: int
-) -> BoostedTrees:
+    ratings: DataFrame,
+    profiles: Profiles,
+    network: Network,
+    trees: BoostingSettings,
+    seed: int,
+    to_score: Sequence[DataFrame] = (),
+) -> tuple[BoostedTrees, list[DataFrame]]:
+    """The rating model, and the tables `to_score` with profile vectors from the same join."""
     pairs = training_pairs(ratings, seed)
-    examples = rating_examples(pairs, profiles, network, seed)
-    return BoostedTrees.fit(examples, settings=trees, rows=pairs.count())
+    training, *attached = profiles.attach_all(pairs, *to_score)
+    examples = as_rating_examples(training, network, seed)
+    return BoostedTrees.fit(examples, settings=trees, rows=pairs.count()), attached
 
 
 def _labelled_pairs(spark: SparkSession, ratings_file: str, multiline: bool) -> DataFrame:
@@ -130,9 +138,9 @@ def train_rating_model(
         lambda: _labelled_pairs(spark, ratings_file, multiline),
         lambda: profiles_and_network(Tables(spark, data_dir)),
     )
-    model = _fit_trees(ratings, profiles, network, trees, seed)
+    model, (attached,) = _fit_trees(ratings, profiles, network, trees, seed, to_score=[ratings])
     model.save(spark, Workspace(spark, output_dir).path("rating_model"), **asdict(trees))
-    examples = rating_examples(ratings, profiles, network, seed)
+    examples = as_rating_examples(attached, network, seed)
     return with_ratings(examples, model).select(*PAIR, "true_star", "fold", "prediction")
 
 
@@ -166,16 +174,19 @@ def train_and_evaluate(
     bundle, labels = workspace["recommender"], files.fingerprint(spark, ratings_file)
     stamp = workspace.stamp("interaction_model", labels=labels, trees=trees)
     if bundle.is_made_from(stamp):
-        models = Recommender.load(spark, bundle.path)
+        models, attached = Recommender.load(spark, bundle.path), None
     else:
         embedder = CategoryEmbedder.load(spark, workspace.path("embedder"))
         interaction_model = load_network(spark, workspace.path("interaction_model"))
-        rating_model = _fit_trees(ratings, profiles, interaction_model, trees, seed)
+        rating_model, (attached,) = _fit_trees(
+            ratings, profiles, interaction_model, trees, seed, to_score=[ratings]
+        )
         models = Recommender(embedder, interaction_model, rating_model)
         models.save(spark, bundle.path, made_from=stamp)
 
     def predictions() -> DataFrame:
-        scored = Scorer(profiles, models.interaction_model, models.rating_model).score(ratings)
+        scorer = Scorer(profiles, models.interaction_model, models.rating_model)
+        scored = scorer.score(ratings) if attached is None else scorer.score_attached(attached)
         return scored.select(*PAIR, "true_star", fold(seed).alias("fold"), "prediction")
 
     stored = workspace["rated_predictions"].write_once(workspace.stamp("recommender"), predictions)
@@ -227,7 +238,7 @@ def save_and_reload_models(
     embedder, embedded = CategoryEmbedder.fit_transform(embeddable(businesses), vectors)
     profiles = Profiles.of(embedded, users)
     run = _fit_network(targets, profiles, network, seed)
-    rating_model = _fit_trees(labelled(tables["ratings"]), profiles, run.network, trees, seed)
+    rating_model, _ = _fit_trees(labelled(tables["ratings"]), profiles, run.network, trees, seed)
 
     path = Workspace(spark, output_dir).path("recommender")
     Recommender(embedder, run.network, rating_model).save(spark, path, seed=seed)

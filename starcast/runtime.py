@@ -106,6 +106,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def shuffled_once(frame: DataFrame) -> DataFrame:
+    """Run a frame's shuffles now. Each use of the result repeats only the stage after them.
+
+    Nothing more is written, and Spark recomputes the shuffle files of a lost executor.
+    """
+    spark, rows = frame.sparkSession, frame._jdf
+    # This is `createDataFrame(frame.rdd, frame.schema)`, without converting every row twice.
+    rebuild = spark._jsparkSession.internalCreateDataFrame
+    return DataFrame(rebuild(rows.queryExecution().toRdd(), rows.schema(), False), spark)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

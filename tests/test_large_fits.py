@@ -10,9 +10,13 @@ from starcast.functions.vectors import fill_missing
 from starcast.models import boosting, word_vectors
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import fit_biases
+from starcast.models.network_training import NetworkSettings
 from starcast.operators import joins
 from starcast.operators.joins import BROADCAST_LIMIT_SETTING
-from starcast.plans import experiments
+from starcast.operators.pairs import Profiles
+from starcast.plans import experiments, training
+from starcast.plans.assets import Workspace
+from tests import samples
 from tests.comparison import assert_same_rows, shuffled_bytes
 
 
@@ -124,3 +128,46 @@ def test_keys_of_different_types_still_find_their_partners(spark, monkeypatch):
     left = spark.range(9).selectExpr("int(id) AS key", "id AS first")
     right = spark.range(5, 14).selectExpr("id AS key", "id AS second")
     assert_same_rows(joins.full_outer_join(left, right, ["key"]), left.join(right, "key", "full"))
+
+
+def test_tables_that_share_a_join_keep_their_rows_and_shuffle_no_more(spark, no_broadcast):
+    def profile(side: str) -> joins.Dimension:
+        columns = f"string(id) AS {side}_id", f"array(id / 7, NULL) AS {side}_inputs"
+        return joins.Dimension.stored(spark.range(40).selectExpr(*columns), f"{side}_id")
+
+    profiles = Profiles(profile("business"), profile("user"))
+    pairs = spark.range(900).selectExpr(
+        "string(nullif(id % 50, 3)) AS user_id",
+        "string(if(id < 600, 1, nullif(id % 45, 4))) AS business_id",
+    )
+    tables = pairs, pairs.selectExpr("*", "2L AS weight"), pairs.where("false")
+    attached = profiles.attach_all(*tables)
+    before = shuffled_bytes(spark)
+    found = [rows.toArrow() for rows in attached]
+    assert shuffled_bytes(spark) == before
+    for rows, table in zip(found, tables, strict=True):
+        assert_same_rows(rows, profiles.attach(table))
+
+
+def test_fitting_and_scoring_share_one_join_with_large_profiles(
+    spark, small_dir, tmp_path, no_broadcast, monkeypatch
+):
+    export, workspace = samples.write_export(tmp_path, small_dir), Workspace(spark)
+    settings = {"network": NetworkSettings(max_rounds=1), "trees": BoostingSettings(tree_count=2)}
+    joined, attach = [], Profiles.attach
+
+    def noted(profiles, pairs):
+        joined.extend(pairs.columns)
+        return attach(profiles, pairs)
+
+    def predictions(file_name: str):
+        ratings_file = samples.write_pair_file(tmp_path / file_name, small_dir, "ratings", "stars")
+        training.train_and_evaluate(spark, export, workspace.folder, ratings_file, **settings)
+        return workspace["rated_predictions"].read()
+
+    monkeypatch.setattr(Profiles, "attach", noted)
+    shared = predictions("first.csv")
+    assert joined.count("true_star") == 1
+    spark.conf.set(BROADCAST_LIMIT_SETTING, joins.DEFAULT_BROADCAST_LIMIT)
+    assert_same_rows(shared, predictions("second.csv"))
+    assert workspace["recommender"].current().number == 2
