@@ -29,6 +29,7 @@ from starcast.operators.batches import (
     Moments,
     batches_up_to,
     floats_in,
+    held_back,
     in_pieces,
     matrix_moments,
     reduce_partitions,
@@ -200,7 +201,8 @@ def _to_blocks(examples: DataFrame, seed: int) -> DataFrame:
 
     labels = pack((*TARGETS, "is_holdout")).alias("_labels")
     schema = "place double, fitted bigint, block binary"
-    return examples.select(*PROFILE_VECTORS, labels).mapInArrow(cut, schema)
+    labelled = examples.select(*PROFILE_VECTORS, labels)
+    return labelled.mapInArrow(lambda batches: held_back(cut(batches)), schema)
 
 
 def _rows_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -263,7 +265,8 @@ def _to_shards(blocks: DataFrame, scaling: Network, unit: float) -> DataFrame:
                 yield pa.record_batch([*numbers, pieces], ["shard", "stretch", "block"])
 
     mixed = blocks.sortWithinPartitions("shard", "place").select("shard", "block")
-    return mixed.mapInArrow(scale, "shard bigint, stretch bigint, block binary")
+    schema = "shard bigint, stretch bigint, block binary"
+    return mixed.mapInArrow(lambda batches: held_back(scale(batches)), schema)
 
 
 def _new_network(spread: Moments, settings: NetworkSettings) -> Network:

@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import reduce
@@ -30,6 +31,26 @@ def batches_up_to(spark: SparkSession, limit: int) -> AbstractContextManager[Non
     return at_most(spark, BATCH_BYTES_SETTING, limit)
 
 
+def held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, but only once the last is made. They wait in a temporary file.
+
+    A worker that sends large results while it still has input to read fills its socket in both
+    directions, and the connection can then stall for good.
+    """
+    remaining = iter(batches)
+    first = next(remaining, None)
+    if first is None:
+        return
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with tempfile.TemporaryFile() as waiting:
+        with pa.ipc.new_stream(waiting, first.schema, options=options) as writer:
+            for batch in remaining:
+                writer.write_batch(batch)
+        waiting.seek(0)
+        yield first
+        yield from pa.ipc.open_stream(waiting, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def floats_in(values: pa.Array) -> np.ndarray:
     """A view of binary values without nulls, laid end to end, as float32 numbers."""
     if not len(values):
@@ -43,10 +64,13 @@ def floats_in(values: pa.Array) -> np.ndarray:
 def compacted(vector: str, width: int) -> Column:
     """A vector column as the bytes of float32 entries, which reach Python in one copy."""
 
-    def compact(vectors: pa.Array) -> pa.Array:
+    def as_bytes(vectors: pa.Array) -> pa.RecordBatch:
         content = pa.py_buffer(to_matrix(vectors, width).astype(np.float32).tobytes())
         rows = pa.Array.from_buffers(pa.binary(4 * width), len(vectors), [None, content])
-        return rows.cast(pa.binary())
+        return pa.record_batch({"bytes": rows.cast(pa.binary())})
+
+    def compact(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (batch["bytes"] for batch in held_back(map(as_bytes, columns)))
 
     return F.arrow_udf(compact, "binary")(vector)
 

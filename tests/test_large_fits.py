@@ -2,16 +2,19 @@
 
 import threading
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starcast import runtime
 from starcast.functions.vectors import fill_missing
+from starcast.layout import PROFILE_VECTORS, TARGETS
 from starcast.models import boosting, word_vectors
 from starcast.models.boosting import BoostedTrees, BoostingSettings
 from starcast.models.factors import fit_biases
-from starcast.models.network_training import NetworkSettings
-from starcast.operators import joins
+from starcast.models.network_training import NetworkSettings, train_network
+from starcast.operators import batches, joins
 from starcast.operators.joins import BROADCAST_LIMIT_SETTING
 from starcast.operators.pairs import Profiles
 from starcast.plans import experiments, training
@@ -171,3 +174,45 @@ def test_fitting_and_scoring_share_one_join_with_large_profiles(
     spark.conf.set(BROADCAST_LIMIT_SETTING, joins.DEFAULT_BROADCAST_LIMIT)
     assert_same_rows(shared, predictions("second.csv"))
     assert workspace["recommender"].current().number == 2
+
+
+def test_examples_leave_a_worker_only_after_it_has_read_them_all(spark, monkeypatch):
+    vectors = (f"array_repeat(id / 7, {size}) AS {name}" for name, size in PROFILE_VECTORS.items())
+    targets = (f"id % 3 AS {name}" for name in TARGETS)
+    examples = spark.range(0, 25_000, 1, 1).selectExpr(*vectors, *targets, "id % 5 = 0 is_holdout")
+    checked, map_in_arrow = [], type(examples).mapInArrow
+
+    def one_way(rows, function, schema):
+        def strict(incoming):
+            for batch in function(incoming):
+                if next(incoming, None) is not None:
+                    raise ConnectionError("sent a result while input was waiting")
+                yield batch
+
+        checked.append(schema)
+        return map_in_arrow(rows, strict, schema)
+
+    monkeypatch.setattr(type(examples), "mapInArrow", one_way)
+    assert len(train_network(examples, NetworkSettings(max_rounds=1)).curve) == 1
+    assert sum("block binary" in schema for schema in checked) == 2
+
+
+def test_compacted_vectors_leave_a_worker_only_after_it_has_read_them_all(monkeypatch):
+    incoming = iter([pa.array([[1.0, 2.0]]), pa.array([[3.0, 4.0], [5.0, 6.0]])])
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: lambda _: function(incoming))
+    sent = batches.compacted("vector", 2)
+    assert batches.to_matrix(next(sent), 2).tolist() == [[1, 2]]
+    assert next(incoming, None) is None
+    assert [batches.to_matrix(rest, 2).tolist() for rest in sent] == [[[3, 4], [5, 6]]]
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_batches_that_are_held_back_stay_the_same_and_out_of_memory(count):
+    def made():
+        for number in range(count):
+            yield pa.record_batch({"value": pa.array(np.arange(100_000) + number).cast("double")})
+
+    before = pa.total_allocated_bytes()
+    for found, expected in zip(batches.held_back(made()), made(), strict=True):
+        assert found.equals(expected)
+        assert pa.total_allocated_bytes() - before < 10 * expected.nbytes
